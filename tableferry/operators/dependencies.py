@@ -1,0 +1,200 @@
+"""Load order and cutover groups from foreign keys.
+
+All three jobs shorten or contract the graph in every pass, so a chain of n links takes about
+log(n) passes rather than n. Every pass ends in a reliable checkpoint, and joins go through
+``lookup``, because one hub may be the parent of a large part of the graph.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tableferry.functions.names import named
+from tableferry.operators.joins import lookup
+from tableferry.storage import Pinned, pin
+
+# Steps along a cycle double in every pass without meaning anything; this keeps them in range.
+_MOST_STEPS = 2**40
+
+
+def load_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
+    """Per table, its distinct ``parents`` and its ``wave``: its longest chain of parents.
+
+    The wave is null for a table that lies on a cycle or leads into one.
+
+    The state is a set of bounds: a table's wave is at least ``steps`` above that of ``parent``, or
+    at least ``steps`` if the parent is null. A pass replaces each parent that has at most one
+    parent left by that parent's own bounds, so the state never grows.
+    """
+    edges = _known_links(tables, links).frame
+    floors = tables.select(F.col("table_name").alias("child"), F.lit(0).cast("long").alias("steps"))
+    bounds = pin(floors.unionByName(edges.withColumn("steps", F.lit(1)), allowMissingColumns=True))
+    while True:
+        bounds = pin(_substitute_parents(bounds.frame), settled=F.count_if("settled"))
+        if not bounds.metrics["settled"]:
+            break
+    parents = edges.groupBy("child").agg(F.count("*").alias("parents"))
+    return (
+        _summarize_bounds(bounds.frame)
+        .join(parents, "child", "left")
+        .select(
+            F.col("child").alias("table_name"),
+            F.zeroifnull("parents").alias("parents"),
+            F.when(F.col("open") == 0, F.col("floor")).cast("int").alias("wave"),
+        )
+    )
+
+
+def _summarize_bounds(bounds: DataFrame) -> DataFrame:
+    is_floor = F.isnull("parent")
+    return bounds.groupBy("child").agg(
+        F.count("parent").alias("open"),
+        F.max(F.when(is_floor, F.col("steps"))).alias("floor"),
+        F.max("parent").alias("next_parent"),
+        F.max(F.when(~is_floor, F.col("steps"))).alias("next_steps"),
+    )
+
+
+def _substitute_parents(bounds: DataFrame) -> DataFrame:
+    """One pass. ``settled`` marks the bounds that took in a parent whose wave is final."""
+    simple = _summarize_bounds(bounds).where(F.col("open") <= 1)
+    joined = lookup(bounds, simple.withColumnRenamed("child", "parent"), "parent", "left")
+
+    def bound(parent, further_steps):
+        steps = F.least(F.col("steps") + further_steps, F.lit(_MOST_STEPS))
+        return F.struct(parent.alias("parent"), steps.alias("steps"))
+
+    floor = bound(F.lit(None).cast("string"), F.col("floor"))
+    onward = bound(F.col("next_parent"), F.col("next_steps"))
+    replacements = (
+        F.when(F.col("open") == 0, F.array(floor))
+        .when(F.col("open") == 1, F.array(floor, onward))
+        .otherwise(F.array(bound(F.col("parent"), 0)))
+    )
+    return (
+        joined.select("child", "open", F.inline(replacements))
+        .groupBy("child", "parent")
+        .agg(F.max("steps").alias("steps"), F.bool_or(F.col("open") == 0).alias("settled"))
+    )
+
+
+def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
+    """Per table, the ``group_name`` and ``group_size`` of all tables tied to it by foreign keys.
+
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020): in every pass each node
+    joins the neighbour with the lowest hash, until no edge is left.
+    """
+    edges = _known_links(tables, links)
+    contractions = []
+    for seed in count():
+        if not edges.rows:
+            break
+        leaders = pin(_choose_leaders(edges.frame, seed))
+        contractions.append(leaders)
+        edges = pin(_contract(edges.frame, leaders))
+
+    # The later contractions are the small ones, so composing from the end does the least work.
+    members = tables.select(F.col("table_name").alias("node"), F.col("table_name").alias("leader"))
+    final = None
+    for earlier in reversed([members, *(leaders.frame for leaders in contractions)]):
+        final = pin(earlier if final is None else _follow(earlier, "leader", final))
+    groups = final.frame.groupBy("leader").agg(
+        F.min("node").alias("group_name"), F.count("*").alias("group_size")
+    )
+    return lookup(final.frame, groups, "leader").select(
+        F.col("node").alias("table_name"), "group_name", "group_size"
+    )
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    ends = ("child", "parent")
+    lots = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in ends)
+    return (
+        edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*lots).alias("lot"))
+        .groupBy("node")
+        .agg(F.min("lot")["leader"].alias("leader"))
+    )
+
+
+def _contract(edges: DataFrame, leaders: Pinned) -> DataFrame:
+    return (
+        _follow(_follow(edges, "child", leaders), "parent", leaders)
+        .where(F.col("child") != F.col("parent"))
+        .select(
+            F.least("child", "parent").alias("child"),
+            F.greatest("child", "parent").alias("parent"),
+        )
+        .distinct()
+    )
+
+
+def _follow(rows: DataFrame, column: str, leaders: Pinned) -> DataFrame:
+    """Replace the node in ``column`` by its leader, if it has one."""
+    joined = lookup(rows, leaders.renamed(node=column, leader="_leader"), column, "left")
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
+def _known_links(tables: DataFrame, links: DataFrame) -> Pinned:
+    """The distinct ``child`` and ``parent`` pairs between two different tables of the catalog."""
+    names = pin(tables.select("table_name"))
+    pairs = links.select(F.col("child_table").alias("child"), F.col("parent_table").alias("parent"))
+    for end in ("child", "parent"):
+        pairs = lookup(pairs, names.renamed(table_name=end), end, "semi")
+    return pin(pairs.where(F.col("child") != F.col("parent")).distinct())
+
+
+def parent_first_layers(rows: DataFrame, key: str, parent_key: str) -> DataFrame:
+    """Per row of a table that refers to itself: ``status``, ``top_id`` and ``depth`` below it.
+
+    A chain of parents is ``rooted`` if it ends at a row without a parent or with itself as parent,
+    ``dangling`` if it ends at a parent that the table lacks, and a ``cycle`` if it never ends.
+
+    Every row points at an ancestor and takes over that ancestor's pointer in each pass. Once a
+    pass brings no further row to the end of its chain, all that are left are on or under cycles.
+    """
+    node, parent = named(key), named(parent_key)
+    is_root = F.isnull(parent) | (parent == node)
+    ended = F.count("status")
+    state = pin(
+        rows.select(
+            node.alias("node"),
+            F.when(is_root, "rooted").alias("status"),
+            node.alias("top"),
+            F.lit(0).cast("long").alias("steps"),
+            F.when(~is_root, parent).alias("above"),
+        ),
+        ended=ended,
+    )
+    ended_before = None
+    while state.metrics["ended"] not in (ended_before, state.rows):
+        ended_before = state.metrics["ended"]
+        state = pin(_jump_to_ancestors(state), ended=ended)
+    has_end = F.isnotnull("status")
+    return state.frame.select(
+        F.col("node").alias(key),
+        F.coalesce("status", F.lit("cycle")).alias("status"),
+        F.when(has_end, F.col("top")).alias("top_id"),
+        F.when(has_end, F.col("steps")).cast("int").alias("depth"),
+    )
+
+
+def _jump_to_ancestors(state: Pinned) -> DataFrame:
+    """``top`` is the highest ancestor known so far, ``steps`` away; ``above`` is its parent."""
+    ancestors = state.renamed(
+        above="its_above", status="its_status", top="its_top", steps="its_steps", node="above"
+    )
+    steps = F.least(F.col("steps") + F.col("its_steps") + 1, F.lit(_MOST_STEPS))
+    absent = F.isnull("its_top")
+    jumped = lookup(state.frame.where(F.isnull("status")), ancestors, "above", "left").select(
+        "node",
+        F.when(absent, "dangling").otherwise(F.col("its_status")).alias("status"),
+        F.coalesce("its_top", "top").alias("top"),
+        F.when(absent, F.col("steps")).otherwise(steps).alias("steps"),
+        F.col("its_above").alias("above"),
+    )
+    # Without the coalesce, the union would double the number of partitions in every pass.
+    partitions = int(jumped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return state.frame.where(F.isnotnull("status")).unionByName(jumped).coalesce(partitions)
