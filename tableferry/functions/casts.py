@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableferry.functions.json_text import parse_strict_json
+from tableferry.functions.times import utc_from_micros
 
 INTEGER_TYPES = ("smallint", "int", "bigint")
 
@@ -90,8 +91,7 @@ def to_timestamp(text: Column) -> Column:
     plain = f"{_YEAR}(?:-{_FIELD}(?:-{_FIELD}(?:{minutes}(?:{_SECONDS})?)?)?)?"
     zoned = f"{_YEAR}-{_FIELD}-{_FIELD}{minutes}{_SECONDS} ?[A-Za-z+-][!-~]*+"
     micros = F.unix_micros(text.try_cast("timestamp_ltz"))
-    in_range = F.when(micros.between(_FIRST_MICROSECOND, _LAST_MICROSECOND), micros)
-    in_utc = F.timestamp_add("MICROSECOND", in_range, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    in_utc = utc_from_micros(F.when(micros.between(_FIRST_MICROSECOND, _LAST_MICROSECOND), micros))
     return F.when(_spelled(text, plain), text.try_cast("timestamp_ntz")).when(
         _spelled(text, zoned), in_utc
     )

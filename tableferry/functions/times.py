@@ -15,5 +15,10 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
+def utc_from_micros(micros: Column) -> Column:
+    """The time in UTC that lies so many microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def start_of_hour(moment: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))

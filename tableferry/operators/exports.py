@@ -30,12 +30,12 @@ def export_outcomes(tasks: DataFrame, polls: DataFrame) -> DataFrame:
 
     The first poll that is not ``waiting`` decides; later ones change nothing.
     """
-    return _with_outcome(tasks, _decisions(polls))
+    return with_outcomes(tasks, first_decisions(polls))
 
 
 def await_exports(tasks: DataFrame, polls: DataFrame) -> DataFrame:
     """``export_outcomes`` and the number of different ``polls`` it took to get there."""
-    decisions = pin(_decisions(polls))
+    decisions = pin(first_decisions(polls))
     needed = F.isnull("decision") | (_poll_order() <= F.col("decision.poll"))
     counts = (
         lookup(polls.select("task_id", "polled_at", "poll_id"), decisions, "task_id", "left")
@@ -43,7 +43,7 @@ def await_exports(tasks: DataFrame, polls: DataFrame) -> DataFrame:
         .groupBy("task_id")
         .agg(F.count_distinct("poll_id").alias("polls"))
     )
-    outcomes = _with_outcome(tasks, decisions.frame).join(counts, "task_id", "left")
+    outcomes = with_outcomes(tasks, decisions.frame).join(counts, "task_id", "left")
     return outcomes.withColumn("polls", F.zeroifnull("polls"))
 
 
@@ -123,17 +123,15 @@ def migration_coverage(
     )
 
 
-def _poll_order() -> Column:
-    return F.struct("polled_at", "poll_id")
-
-
-def _decisions(polls: DataFrame) -> DataFrame:
+def first_decisions(polls: DataFrame) -> DataFrame:
+    """Per decided task, its ``decision``: the deciding poll and its state. Works on a stream."""
     first = F.min(F.struct(_poll_order().alias("poll"), "state"))
     deciding = classify_exports(polls).where(F.col("state") != WAITING)
     return deciding.groupBy("task_id").agg(first.alias("decision"))
 
 
-def _with_outcome(tasks: DataFrame, decisions: DataFrame) -> DataFrame:
+def with_outcomes(tasks: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``export_outcomes`` from decisions that have been found already."""
     decided_at = F.col("decision.poll.polled_at")
     waited = F.floor(seconds_between(F.col("started_at"), decided_at)).cast("bigint")
     return (
@@ -147,3 +145,7 @@ def _with_outcome(tasks: DataFrame, decisions: DataFrame) -> DataFrame:
         )
         .drop("decision")
     )
+
+
+def _poll_order() -> Column:
+    return F.struct("polled_at", "poll_id")

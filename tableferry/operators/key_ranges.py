@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
@@ -80,5 +79,4 @@ def _resolve_large_keys(keys: DataFrame, bounds: list[float]) -> list[int]:
     ranked = [(rank, step.last_key) for rank, step in zip(ranks, steps)]
     candidates = [(rank, key) for rank, key in ranked if float(key) in bounds]
     wanted = (ranks[-1] * part / (len(bounds) + 1) for part in range(1, len(bounds) + 1))
-    places = (bisect_left(candidates, (rank,)) for rank in wanted)
-    return [candidates[min(place, len(candidates) - 1)][1] for place in places]
+    return [min((abs(rank - ideal), key) for rank, key in candidates)[1] for ideal in wanted]

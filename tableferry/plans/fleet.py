@@ -20,6 +20,7 @@ from tableferry.operators.exports import export_outcomes
 from tableferry.operators.joins import lookup
 from tableferry.operators.reconcile import row_counts
 from tableferry.operators.selection import selected_tables
+from tableferry.plans.load import LoadMode
 from tableferry.plans.migrate import export_and_migrate, migrate_staged
 from tableferry.session import run_concurrently, small_frame
 from tableferry.sources.catalogs import CatalogEntry
@@ -28,14 +29,11 @@ from tableferry.sources.target import Destination
 from tableferry.storage import pin
 
 LOADED = "loaded"
-TABLES_AT_ONCE = 8
+TASK_REPORT_SCHEMA = "task_id bigint, table_name string, outcome string, loaded_rows bigint"
 
 
 def migrate_all_tables(
-    staged: DataFrame,
-    catalog: CatalogFrames,
-    destination: Destination,
-    tables_at_once: int = TABLES_AT_ONCE,
+    staged: DataFrame, catalog: CatalogFrames, destination: Destination, mode: LoadMode = "create"
 ) -> DataFrame:
     """Migrate every entry that has records, and report on each.
 
@@ -48,7 +46,7 @@ def migrate_all_tables(
     def migrate(entry: CatalogEntry) -> tuple:
         target = destination.table(entry.name)
         try:
-            report = migrate_staged(read_entry(spark, entry), target)
+            report = migrate_staged(read_entry(spark, entry), target, mode=mode)
         except LoadRefused as refusal:
             return entry.name, refusal.reason, None, None
         filled = target.read().agg(*(F.count(named(name)) for name in entry.column_names)).first()
@@ -58,7 +56,7 @@ def migrate_all_tables(
     entries = lay_out_tables(staged, checked.where(F.isnull("problem")))
     reports = small_frame(
         spark,
-        run_concurrently(spark, migrate, entries, tables_at_once),
+        run_concurrently(spark, migrate, entries, destination.tables_at_once),
         "table_name string, result string, target_rows bigint, null_values bigint",
     )
     return checked.join(reports, "table_name", "left").select(
@@ -82,6 +80,13 @@ def run_workflow(
     Where several tasks exported one table, the first to finish loads it and the others find that
     the target exists. So does a later run, which therefore loads only what has become ready since.
     """
+    return finish_tasks(export_outcomes(tasks, polls), staged, catalog, destination)
+
+
+def finish_tasks(
+    awaited: DataFrame, staged: DataFrame, catalog: CatalogFrames, destination: Destination
+) -> DataFrame:
+    """``run_workflow`` for tasks that already carry the outcome of their export."""
     name = F.col("table_name")
     obstacle = (
         F.when(F.col("outcome") != READY, F.col("outcome"))
@@ -89,7 +94,7 @@ def run_workflow(
         .when(~is_valid_table_name(name), "invalid_name")
     )
     requests = pin(
-        export_outcomes(selected_tables(tasks), polls).select(
+        selected_tables(awaited).select(
             "task_id",
             "decided_at",
             F.when(F.col("outcome") == READY, name).alias("spelled_name"),
@@ -125,7 +130,6 @@ def migrate_schema(
     stage: FileStage,
     staging_root: str,
     destination: Destination,
-    tables_at_once: int = TABLES_AT_ONCE,
 ) -> DataFrame:
     """Export and migrate every source table, then compare each target with its source.
 
@@ -141,6 +145,6 @@ def migrate_schema(
 
     return small_frame(
         spark,
-        run_concurrently(spark, move, sources, tables_at_once),
+        run_concurrently(spark, move, sources, destination.tables_at_once),
         "table_name string, source_rows bigint, target_rows bigint, altered_rows bigint",
     )

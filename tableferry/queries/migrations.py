@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tableferry.queries.inputs import (
 )
 from tableferry.sources.database import Database
 from tableferry.sources.stages import RecordStage, find_entry, records_of
+from tableferry.sources.target import Destination
 from tableferry.storage import runs_in_one_process
 
 SOURCE_SCHEMA = (
@@ -89,14 +93,20 @@ def load_remote_database(spark: SparkSession, data_dir: str) -> DataFrame:
     Without such settings the run is a rehearsal: over JDBC into an embedded database in a local
     session, and into a work folder on a cluster. The report's ``destination`` says which it was.
     """
-    if destination := Database.from_settings(spark):
-        kind = "remote database"
+    with _configured_destination(spark) as (destination, kind):
+        report = fleet.migrate_all_tables(*read_staged(spark, data_dir), destination)
+    return report.withColumn("destination", F.lit(kind))
+
+
+@contextmanager
+def _configured_destination(spark: SparkSession) -> Iterator[tuple[Destination, str]]:
+    if database := Database.from_settings(spark):
+        yield database, "remote database"
     elif runs_in_one_process(spark):
-        destination, kind = Database.embedded(spark), "rehearsal in an embedded database"
+        with Database.embedded(spark) as database:
+            yield database, "rehearsal in an embedded database"
     else:
-        destination, kind = new_destination(spark), "rehearsal in a work folder"
-    report = fleet.migrate_all_tables(*read_staged(spark, data_dir), destination)
-    return report.withColumn("destination", F.lit(kind))
+        yield new_destination(spark), "rehearsal in a work folder"
 
 
 def _migrate_staged(spark: SparkSession, data_dir: str, name: str, rules: LoadRules) -> DataFrame:

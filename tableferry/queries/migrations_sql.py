@@ -113,6 +113,10 @@ LEFT JOIN (
 ) USING (table_name)
 """
 
+LOAD_REMOTE_DATABASE = f"""
+SELECT *, 'rehearsal in an embedded database' AS destination FROM ({MIGRATE_ALL_TABLES})
+"""
+
 RUN_MIGRATION_WORKFLOW = f"""
 WITH {_TABLE_REPORTS}, {TASK_OUTCOMES}, {TASK_TABLES},
 judged_tasks AS (

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.changes import before_any_change
+from tableferry.plans.fleet import finish_tasks
 from tableferry.queries.inputs import (
     POSTING_PLANS,
+    new_destination,
     new_target,
     read_staged,
     read_table,
@@ -16,6 +18,19 @@ from tableferry.queries.inputs import (
 from tableferry.sources.stages import find_entry
 from tableferry.streaming import loads, monitors
 from tableferry.streaming.runner import replay
+from tableferry.streaming.workflow import launch_loads
+
+
+def stream_migration_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each table as soon as a poll shows its export complete; returns the decided tasks."""
+    tasks, polls = read_tables(spark, data_dir, "export_tasks", "task_polls")
+    destination, board = new_destination(spark), new_target(spark, "decided_tasks")
+
+    def finish(decided: DataFrame) -> DataFrame:
+        return finish_tasks(decided, *read_staged(spark, data_dir), destination)
+
+    replay(polls, "polled_at", lambda stream: launch_loads(stream, tasks, finish, board))
+    return board.read()
 
 
 def stream_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:

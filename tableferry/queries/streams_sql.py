@@ -1,6 +1,6 @@
 """The final results of the streaming jobs in DuckDB's SQL."""
 
-from tableferry.queries import reconciliation_sql
+from tableferry.queries import migrations_sql, reconciliation_sql
 from tableferry.queries.shared_sql import (
     EXPORT_STATE,
     POSTING_CONVERSIONS,
@@ -13,6 +13,10 @@ from tableferry.queries.shared_sql import (
     records_of,
 )
 
+STREAM_MIGRATION_WORKFLOW = f"""
+SELECT * FROM ({migrations_sql.RUN_MIGRATION_WORKFLOW}) WHERE outcome <> 'waiting'
+"""
+
 STREAM_STAGED_LOAD = f"""
 WITH {RECORDS}
 SELECT {as_integer("fields[2]")} AS payment_id,

@@ -54,7 +54,14 @@ def unknown_table(name: str) -> LoadRefused:
     return LoadRefused("unknown_table", f"the catalog has no table {name!r}")
 
 
+def already_registered(name: str) -> LoadRefused:
+    return LoadRefused("entry_exists", f"the catalog already has a table {name!r}")
+
+
 class Catalog(Protocol):
+    def __contains__(self, name: str) -> bool:
+        """Whether there is an entry of this name. An invalid name is refused."""
+
     def register(self, entry: CatalogEntry) -> None:
         """Add an entry. A name that is already taken is refused."""
 
@@ -69,17 +76,18 @@ class FolderCatalog:
         self._folder = folder
         self._files = SmallFiles(spark, folder)
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
     def register(self, entry: CatalogEntry) -> None:
-        path = self._path(entry.name)
-        if self._files.exists(path):
-            raise _already_registered(entry.name)
-        self._files.write(path, entry.to_json())
+        if entry.name in self:
+            raise already_registered(entry.name)
+        self._files.write(self._path(entry.name), entry.to_json())
 
     def lookup(self, name: str) -> CatalogEntry:
-        path = self._path(name)
-        if not self._files.exists(path):
+        if name not in self:
             raise unknown_table(name)
-        return CatalogEntry.from_json(self._files.read(path))
+        return CatalogEntry.from_json(self._files.read(self._path(name)))
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{require_valid_table_name(name).lower()}.json"
@@ -91,16 +99,19 @@ class MetastoreCatalog:
     Entries made by others are read from their location and column list alone.
     """
 
-    _ENTRY_OPTION = "tableferry.entry"
+    _ENTRY_PROPERTY = "tableferry.entry"
 
     def __init__(self, spark: SparkSession, database: str):
         self._spark = spark
         self._database = database
 
+    def __contains__(self, name: str) -> bool:
+        return self._spark.catalog.tableExists(self._table(name))
+
     def register(self, entry: CatalogEntry) -> None:
+        if entry.name in self:
+            raise already_registered(entry.name)
         table = self._table(entry.name)
-        if self._spark.catalog.tableExists(table):
-            raise _already_registered(entry.name)
         # Spark allows neither nested types nor a second column named like the flag in a CSV table,
         # so SQL users see text fields and the entry itself travels as a property.
         names = [FLAG_COLUMN, *entry.column_names]
@@ -114,16 +125,16 @@ class MetastoreCatalog:
             **entry.csv_format.options(),
         )
         self._spark.sql(
-            f"ALTER TABLE {table} SET TBLPROPERTIES ('{self._ENTRY_OPTION}' = :entry)",
+            f"ALTER TABLE {table} SET TBLPROPERTIES ('{self._ENTRY_PROPERTY}' = :entry)",
             args={"entry": entry.to_json()},
         )
 
     def lookup(self, name: str) -> CatalogEntry:
-        table = self._table(name)
-        if not self._spark.catalog.tableExists(table):
+        if name not in self:
             raise unknown_table(name)
+        table = self._table(name)
         details = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-        if own_entry := details.get("table_properties", {}).get(self._ENTRY_OPTION):
+        if own_entry := details.get("table_properties", {}).get(self._ENTRY_PROPERTY):
             return CatalogEntry.from_json(own_entry)
         # Unlike the table's schema, its description keeps the widths of varchar and char.
         described = self._spark.sql(f"DESCRIBE {table}").head(len(details["columns"]))
@@ -135,7 +146,3 @@ class MetastoreCatalog:
 
     def _table(self, name: str) -> str:
         return f"{backquoted(self._database)}.{backquoted(require_valid_table_name(name))}"
-
-
-def _already_registered(name: str) -> LoadRefused:
-    return LoadRefused("entry_exists", f"the catalog already has a table {name!r}")

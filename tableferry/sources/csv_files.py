@@ -8,14 +8,18 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import accumulate
+from urllib import parse
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableferry.errors import LoadRefused
 from tableferry.functions import staged_text
+from tableferry.functions.fields import raw_fields, unquote
 from tableferry.functions.names import named
+from tableferry.sources.large_files import collect_records
 
 # The flag's column name in a catalog, and its value in a full load.
 FLAG_COLUMN = "op"
@@ -23,6 +27,8 @@ INSERT_FLAG = "I"
 # Spark cannot split a file with multi-line records, so exports are written as bounded files.
 ROWS_PER_FILE = 100_000
 
+_FIRST_RECORD_LINES = (100, 10_000, 1_000_000)
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -77,13 +83,24 @@ def write_full_load(
 
 
 def read_fields(
-    spark: SparkSession, folder: str, width: int, csv_format: CsvFormat = DEFAULT_FORMAT
+    spark: SparkSession,
+    folder: str,
+    width: int,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
+    in_blocks: bool = False,
 ) -> DataFrame:
     """The first ``width`` fields of every record, flag first, as text columns ``_c0``, ``_c1``, …
 
-    Missing fields are null and blank lines give no row. No type is inferred.
+    Missing fields are null and blank lines give no row. No type is inferred. ``in_blocks`` lets
+    several tasks share one multi-line file, at the cost of a shuffle.
     """
-    fields = text_reader(spark, width, csv_format).option("recursiveFileLookup", True).csv(folder)
+    if in_blocks:
+        records = collect_records(spark, folder, csv_format.line_end)
+        text = F.col("record_text")
+        split = records.where(text != "").select(raw_fields(text).alias("fields"))
+        fields = split.select(*(unquote(F.get("fields", i)).alias(f"_c{i}") for i in range(width)))
+    else:
+        fields = text_reader(spark, width, csv_format).csv(folder, recursiveFileLookup=True)
     if not csv_format.keeps_empty:
         return fields
     return fields.select(
@@ -108,12 +125,31 @@ def first_record_width(
 ) -> int | None:
     """The number of fields in the first record of the first file; None if there is no record."""
     for path in sorted(read_fields(spark, folder, 1, csv_format).inputFiles()):
-        first = spark.read.options(**csv_format.options()).csv(_literal_path(path))
-        if first.columns:
-            return len(first.columns)
+        lines = spark.read.text(_literal_path(path), lineSep=csv_format.line_end)
+        if record := _first_record(lines.where(F.col("value") != ""), path):
+            outside_quotes = record.split('"')[::2]
+            return "".join(outside_quotes).count(",") + 1
     return None
 
 
+def largest_file_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of the largest file below ``folder``, from the listing alone."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.max("length")).first()[0] or 0
+
+
+def _first_record(lines: DataFrame, path: str) -> str:
+    """The first lines, up to the one that closes all quotes; empty if there are no lines."""
+    for limit in _FIRST_RECORD_LINES:
+        head = [line for line, in lines.head(limit)]
+        for last, quotes in enumerate(accumulate(line.count('"') for line in head)):
+            if quotes % 2 == 0:
+                return "".join(head[: last + 1])
+        if not head:
+            return ""
+    raise LoadRefused("unclosed_quote", f"the first record of {path} does not end")
+
+
 def _literal_path(uri: str) -> str:
     """A listed file's URI as a path that Spark will not take for a glob."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(uri))
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", parse.unquote(uri))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -59,6 +59,7 @@ class Database:
     wave_batches: int = WAVE_BATCHES
     exactly_once: bool = True
     connections: int = 16
+    tables_at_once: int = 4
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
@@ -81,13 +82,23 @@ class Database:
         return cls(spark, url, properties, current_password if password_file else None)
 
     @classmethod
-    def embedded(cls, spark: SparkSession, **settings) -> Database:
-        """A new in-memory database inside the session's own JVM, which opens no port."""
+    @contextmanager
+    def embedded(cls, spark: SparkSession, **settings) -> Iterator[Database]:
+        """A new database in the memory of the session's own JVM, for as long as the block runs.
+
+        It is no server and opens no port. It does one thing at a time, because its DDL deadlocks
+        with other statements.
+        """
         if not runs_in_one_process(spark):
             raise ValueError("executors in other processes cannot see an embedded database")
         url = f"jdbc:derby:memory:ferry_{uuid.uuid4().hex}"
         cls(spark, f"{url};create=true", dialect=Derby()).execute()
-        return cls(spark, url, dialect=Derby(), **{"connections": 1, **settings})
+        try:
+            yield cls(spark, url, dialect=Derby(), connections=1, tables_at_once=1, **settings)
+        finally:
+            # Derby reports even a successful drop as an error.
+            with suppress(Py4JJavaError):
+                cls(spark, f"{url};drop=true", dialect=Derby()).execute()
 
     def table(self, name: str, schema: T.StructType | None = None) -> DatabaseTarget:
         """``schema`` lets an existing table be read back in the types it was loaded from."""
@@ -226,6 +237,7 @@ class DatabaseTarget(Target):
             self._send_through_transit(wave, replace)
 
     def count(self) -> int:
+        self._require_present()
         return self._database.query(f"SELECT COUNT(*) AS n FROM {self._table}").first()[0]
 
     def sample(self, rows: int) -> DataFrame:

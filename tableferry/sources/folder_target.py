@@ -42,6 +42,7 @@ class FolderDestination:
     root: str
     batch_rows: int = BATCH_ROWS
     merges_before_compaction: int = MERGES_BEFORE_COMPACTION
+    tables_at_once: int = 8
 
     def table(self, name: str) -> FolderTarget:
         return FolderTarget(self, name)

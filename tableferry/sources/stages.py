@@ -19,10 +19,18 @@ from tableferry.operators.cells import without_blank_lines
 from tableferry.operators.conform import bind_columns, drop_op_flag
 from tableferry.operators.joins import lookup
 from tableferry.sources import csv_files
-from tableferry.sources.catalogs import Catalog, CatalogEntry, declared_columns, unknown_table
+from tableferry.sources.catalogs import (
+    Catalog,
+    CatalogEntry,
+    already_registered,
+    declared_columns,
+    unknown_table,
+)
 from tableferry.sources.csv_files import DEFAULT_FORMAT, ROWS_PER_FILE, CsvFormat
 from tableferry.storage import work_folder
 
+LARGE_FILE_BYTES = 2**30
+
 
 @dataclass(frozen=True)
 class StagedTable:
@@ -38,10 +46,16 @@ class Stage(Protocol):
 
 
 class FileStage:
-    """CSV files at the locations that a catalog names."""
+    """CSV files at the locations that a catalog names.
+
+    An export with a multi-line file above ``large_file_bytes`` is read in blocks.
+    """
 
-    def __init__(self, spark: SparkSession, catalog: Catalog):
+    def __init__(
+        self, spark: SparkSession, catalog: Catalog, large_file_bytes: int = LARGE_FILE_BYTES
+    ):
         self._spark = spark
+        self._large_file_bytes = large_file_bytes
         self.catalog = catalog
 
     def export_table(
@@ -51,7 +65,8 @@ class FileStage:
 
         The entry is registered last, so no load can find an export that is not complete.
         """
-        require_valid_table_name(name)
+        if name in self.catalog:
+            raise already_registered(name)
         columns = declared_columns((field.name, declared_type_of(field)) for field in rows.schema)
         exported_rows = csv_files.write_full_load(rows, location, csv_format)
         entry = CatalogEntry(name, location, columns, csv_format, exported_rows)
@@ -61,13 +76,20 @@ class FileStage:
     def read_fields(self, name: str) -> DataFrame:
         """The export's fields as text under their catalog names, the flag included."""
         entry = self.catalog.lookup(name)
-        return _read_fields(self._spark, entry).toDF(csv_files.FLAG_COLUMN, *entry.column_names)
+        fields = _read_fields(self._spark, entry, self._has_large_file(entry))
+        return fields.toDF(csv_files.FLAG_COLUMN, *entry.column_names)
 
     def read_table(self, name: str) -> StagedTable:
         entry = self.catalog.lookup(name)
         width = csv_files.first_record_width(self._spark, entry.location, entry.csv_format)
         _require_width(entry, width)
-        return read_entry(self._spark, entry)
+        return read_entry(self._spark, entry, self._has_large_file(entry))
+
+    def _has_large_file(self, entry: CatalogEntry) -> bool:
+        """Only other tools' exports can have one; ``export_table`` writes bounded files."""
+        if entry.exported_rows is not None or not entry.csv_format.multiline:
+            return False
+        return csv_files.largest_file_bytes(self._spark, entry.location) > self._large_file_bytes
 
 
 class RecordStage:
@@ -103,9 +125,9 @@ def records_of(staged: DataFrame, entry: CatalogEntry) -> DataFrame:
     return without_blank_lines(staged).where(F.col("location") == entry.location)
 
 
-def read_entry(spark: SparkSession, entry: CatalogEntry) -> StagedTable:
+def read_entry(spark: SparkSession, entry: CatalogEntry, in_blocks: bool = False) -> StagedTable:
     """Read the files of an entry, drop the flag and bind the other fields by position."""
-    fields = drop_op_flag(_read_fields(spark, entry))
+    fields = drop_op_flag(_read_fields(spark, entry, in_blocks))
     return StagedTable(entry, bind_columns(fields, entry.column_names))
 
 
@@ -132,8 +154,10 @@ def folder_name(*names: Column) -> Column:
     return row_digest(*names)
 
 
-def _read_fields(spark: SparkSession, entry: CatalogEntry) -> DataFrame:
-    return csv_files.read_fields(spark, entry.location, entry.record_width, entry.csv_format)
+def _read_fields(spark: SparkSession, entry: CatalogEntry, in_blocks: bool) -> DataFrame:
+    return csv_files.read_fields(
+        spark, entry.location, entry.record_width, entry.csv_format, in_blocks
+    )
 
 
 def _entry_of(layout: Row) -> CatalogEntry:

@@ -85,7 +85,9 @@ class Target(ABC):
 
 
 class Destination(Protocol):
-    """A place that holds target tables."""
+    """A place that holds target tables, of which ``tables_at_once`` may be loaded side by side."""
+
+    tables_at_once: int
 
     def table(self, name: str) -> Target:
         """The target of this name, whether or not it exists. An invalid name is refused."""
