@@ -1,8 +1,8 @@
 """Lenient conversions of exported text: what cannot be read becomes null.
 
-The results do not depend on the session's ANSI mode or time zone. Each conversion checks the
-spelling with a pattern before it casts. That pins down what is readable, and it keeps junk away
-from ``try_cast``, which throws and catches an exception for every bad value.
+The results do not depend on the session's ANSI mode or time zone. Where Spark's cast reads more or
+less than it should, a pattern checks the spelling first. That also keeps junk away from
+``try_cast``, which throws and catches an exception for every bad number.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from tableferry.functions.times import utc_from_micros
 
 INTEGER_TYPES = ("smallint", "int", "bigint")
 
-_PADDING = r"[\x00-\x20]*+"
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"[eE][+-]?[0-9]++"
-_YEAR = r"(?!0000)[0-9]{4}"
-_FIELD = r"[0-9]{1,2}"
-_SECONDS = rf":{_FIELD}(?:\.[0-9]++)?"
+# No two repetitions in a row may match the same characters, or long junk would take quadratic time.
+_PADDING = r"[\x00-\x20]*"
+_MANTISSA = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_EXPONENT = r"[eE][+-]?\d+"
+_YEAR = r"(?!0000)\d{4}"
+_FIELD = r"\d\d?"
+_SECONDS = rf":{_FIELD}(?:\.\d+)?"
 
 _MAX_DECIMAL_DIGITS = 38
 # Microseconds since 1970 at the start of year 1 and at the end of year 9999.
@@ -40,8 +41,8 @@ def to_integer(text: Column, integer_type: str = "bigint") -> Column:
     The digits never pass through floating point. Exponents and overflow give null.
     """
     whole_part = F.substring_index(text, ".", 1)
-    digits = F.when(_spelled(text, r"[+-]?[0-9]++(?:\.[0-9]*+)?"), whole_part)
-    return digits.when(_spelled(text, r"[+-]?\.[0-9]++"), "0").try_cast(integer_type)
+    digits = F.when(_spelled(text, r"[+-]?\d+(?:\.\d*)?"), whole_part)
+    return digits.when(_spelled(text, r"[+-]?\.\d+"), "0").try_cast(integer_type)
 
 
 def is_number(text: Column) -> Column:
@@ -69,13 +70,12 @@ def to_decimal(text: Column, precision: int, scale: int = 0) -> Column:
 
 def to_double(text: Column) -> Column:
     """The nearest double. Takes exponents, a ``d`` or ``f`` suffix, NaN and the infinities."""
-    pattern = f"{_MANTISSA}(?:{_EXPONENT})?[dDfF]?|(?i:nan|[+-]?inf(?:inity)?)"
-    return F.when(_spelled(text, pattern), text).try_cast("double")
+    return text.try_cast("double")
 
 
 def to_boolean(text: Column) -> Column:
     """Takes true, t, yes, y, 1 and false, f, no, n, 0, in any case."""
-    readable = _spelled(text, "(?i:true|t|yes|y|1|false|f|no|n|0)", r"[\x00-\x20\x7f]*+")
+    readable = _spelled(text, "(?i:true|t|yes|y|1|false|f|no|n|0)", r"[\x00-\x20\x7f]*")
     return F.when(readable, text).try_cast("boolean")
 
 
@@ -89,7 +89,7 @@ def to_timestamp(text: Column) -> Column:
     """ISO-style text as a UTC ``timestamp_ntz``. An offset or zone after the seconds is applied."""
     minutes = f"[ T]{_FIELD}:{_FIELD}"
     plain = f"{_YEAR}(?:-{_FIELD}(?:-{_FIELD}(?:{minutes}(?:{_SECONDS})?)?)?)?"
-    zoned = f"{_YEAR}-{_FIELD}-{_FIELD}{minutes}{_SECONDS} ?[A-Za-z+-][!-~]*+"
+    zoned = f"{_YEAR}-{_FIELD}-{_FIELD}{minutes}{_SECONDS} ?[A-Za-z+-][!-~]*"
     micros = F.unix_micros(text.try_cast("timestamp_ltz"))
     in_utc = utc_from_micros(F.when(micros.between(_FIRST_MICROSECOND, _LAST_MICROSECOND), micros))
     return F.when(_spelled(text, plain), text.try_cast("timestamp_ntz")).when(

@@ -1,30 +1,48 @@
-"""Digests of whole groups of rows that can be built from partial sums."""
+"""Digests that stand in for rows, and for whole groups of rows, when tables are compared.
+
+A digest has 128 bits, so a fault goes unnoticed with a chance that is negligible at any table
+size. It guards against accidents, not against someone who constructs a collision.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tableferry.functions.names import named
+from tableferry.functions.staged_text import NESTED_TYPES, to_json_text
 
-from tableferry.functions.staged_text import to_json_text
+# The two 64-bit columns of a row's digest.
+DIGEST = ("_digest_1", "_digest_2")
 
-_LANES = 3
-_HEX_DIGITS_PER_LANE = 15
+# Digests are summed in pieces this wide, so that four trillion rows cannot overflow a sum.
+_PIECE_BITS = 21
 
 
-def row_digest(*values: Column) -> Column:
-    """The SHA-256 of some values. Null, empty text and the borders between values all matter."""
-    return F.sha2(to_json_text(F.struct(*values)), 256)
+def row_digest(fields: Iterable[T.StructField]) -> list[Column]:
+    """The ``DIGEST`` columns. Null, empty text and the borders between values all matter."""
+    parts = []
+    for field in fields:
+        value = named(field.name)
+        # Spark's hash passes over nulls, inside nested values too.
+        nested = isinstance(field.dataType, NESTED_TYPES)
+        parts += [F.isnull(value), to_json_text(value) if nested else value]
+    return [F.xxhash64(F.lit(seed), *parts).alias(name) for seed, name in enumerate(DIGEST)]
 
 
-def group_digest(digest: Column) -> Column:
+def group_digest(counted: Column | None = None) -> Column:
     """An aggregate of row digests that depends on how often each occurs, but not on their order.
 
-    It adds up 180 bits of every digest, so two different groups agree with a chance that is
-    negligible at any table size. Sums combine on the map side: a group of any size sends one
-    small row per task through the shuffle.
+    Sums combine on the map side: a group of any size sends one small row per task through the
+    shuffle. ``counted`` limits it to some of the group's rows.
     """
-    lanes = (
-        F.conv(F.substring(digest, 1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE), 16, 10)
-        for lane in range(_LANES)
+    halves = [F.col(name) if counted is None else F.when(counted, F.col(name)) for name in DIGEST]
+    pieces = (
+        F.shiftright(half, shift).bitwiseAND(2**_PIECE_BITS - 1)
+        for half in halves
+        for shift in (0, _PIECE_BITS, 2 * _PIECE_BITS)
     )
-    return F.array(*(F.sum(lane.cast("decimal(28,0)")) for lane in lanes))
+    return F.array(*map(F.sum, pieces))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# The possessive group keeps the match linear and off the stack, however many quotes a field holds.
+_FIELD_AND_COMMA = r'((?:"[^"]*")++|[^,]*),'
 
 
 def raw_fields(record: Column) -> Column:
@@ -21,13 +21,21 @@ def raw_fields(record: Column) -> Column:
 
 def unquote(raw_field: Column) -> Column:
     """The value of a raw field. An empty field, quoted or not, is null."""
+    mark = F.lit('"')
     inner = F.substring(raw_field, 2, F.length(raw_field) - 2)
+    quoted = F.startswith(raw_field, mark) & F.endswith(raw_field, mark)
     return (
         F.when(raw_field.isin("", '""'), None)
-        .when(F.like(raw_field, F.lit('"%"')), F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(quoted, F.replace(inner, F.lit('""'), mark))
         .otherwise(raw_field)
     )
 
 
+def quote(value: Column) -> Column:
+    """The raw field that holds ``value``."""
+    mark = F.lit('"')
+    return F.concat(mark, F.replace(value, mark, F.lit('""')), mark)
+
+
 def field_count(record: Column) -> Column:
     return F.array_size(raw_fields(record))

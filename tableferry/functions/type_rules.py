@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 
 class TypeRule(NamedTuple):
-    """``$1`` and ``$2`` stand for the groups of the pattern; no types means unusable."""
+    """A rule without types marks what it matches as unusable.
+
+    The pattern is either words separated by ``|``, or a regular expression without ``|`` outside
+    its groups. In the types, ``$1`` and ``$2`` stand for those groups.
+    """
 
     pattern: str
     load_type: str | None
@@ -38,7 +42,8 @@ _SIZED_TEXT_RULES = (
 
 IDENTIFIER_RULES = (
     *_SIZED_TEXT_RULES,
-    TypeRule("decimal.*|int|integer|bigint|long|numeric", "bigint", "BIGINT"),
+    TypeRule("int|integer|bigint|long|numeric", "bigint", "BIGINT"),
+    TypeRule("decimal.*", "bigint", "BIGINT"),
     TypeRule(".*", "string", "VARCHAR(30)"),
 )
 
@@ -79,9 +84,13 @@ def resolve_types(declared_type: str | None, identifier: bool) -> tuple[str, str
     )
 
 
-def mapped_types(declared_type: Column, rules: Sequence[TypeRule]) -> Column:
-    """A struct of ``load_type`` and ``target_type`` for a column of declared types."""
-    declared = F.replace(F.lower(F.coalesce(declared_type, F.lit(""))), F.lit(" "))
+def normalized(declared_type: Column) -> Column:
+    """A declared type in the form that the rules match."""
+    return F.replace(F.lower(F.coalesce(declared_type, F.lit(""))), F.lit(" "))
+
+
+def mapped_types(declared: Column, rules: Sequence[TypeRule]) -> Column:
+    """A struct of ``load_type`` and ``target_type`` for a column of ``normalized`` types."""
 
     def apply(rule: TypeRule) -> Column:
         whole = rf"(?s)\A(?:{rule.pattern})\z"
@@ -91,7 +100,12 @@ def mapped_types(declared_type: Column, rules: Sequence[TypeRule]) -> Column:
                 return F.regexp_replace(declared, whole, template)
             return F.lit(template)
 
-        applies = F.rlike(declared, F.lit(whole))
+        # Most rules are a list of words or start with one, which is far cheaper to test.
+        if re.fullmatch("[a-z|]+", rule.pattern):
+            applies = declared.isin(rule.pattern.split("|"))
+        else:
+            first_word = re.match("[a-z]*", rule.pattern)[0]
+            applies = F.startswith(declared, F.lit(first_word)) & F.rlike(declared, F.lit(whole))
         if rule.scale_within_precision:
             applies &= filled("$2").try_cast("int") <= filled("$1").try_cast("int")
         return F.when(applies, F.struct(filled(rule.load_type), filled(rule.target_type)))

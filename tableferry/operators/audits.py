@@ -12,42 +12,40 @@ from tableferry.functions.fields import raw_fields, unquote
 from tableferry.functions.names import backquoted
 from tableferry.functions.type_rules import text_width
 from tableferry.operators.catalog import CatalogFrames, layout_problem
-from tableferry.operators.cells import bind_cells, staged_layouts, without_blank_lines
+from tableferry.operators.cells import (
+    COLUMN,
+    bind_cells,
+    staged_layouts,
+    typed_cells,
+    without_blank_lines,
+)
 from tableferry.operators.conform import DEFAULT_MAX_CHARS
 from tableferry.operators.joins import lookup
 from tableferry.storage import pin
 
-COLUMN = ["table_name", "ordinal", "column_name"]
-
 
 def conversion_losses(
     staged: DataFrame, catalog: CatalogFrames, max_chars: int = DEFAULT_MAX_CHARS
 ) -> DataFrame:
     """Per staged column, how many ``filled`` cells would be ``nulled``, ``cut`` or ``rounded``.
 
-    One pass covers all tables: the load type is data here, not part of the plan.
+    One pass covers all tables: the load type is data here, not part of the plan. Decimals are
+    therefore judged by their digits, since a cast needs its precision and scale in advance.
     """
     value, load_type = F.col("value"), F.col("load_type")
-    is_decimal = load_type.startswith("decimal")
-    is_exact = is_decimal | load_type.isin(*casts.INTEGER_TYPES)
-    parameters = F.split(load_type, "[(,)]")
-
-    cells = bind_cells(staged, staged_layouts(staged, catalog, typed=True))
-    numbers = cells.withColumns(
-        {
-            "number": F.when(is_exact & casts.is_number(value), value),
-            "precision": F.when(is_decimal, F.get(parameters, 1).cast("int")),
-            "scale": F.when(is_decimal, F.get(parameters, 2).cast("int")).otherwise(0),
-        }
-    )
     readable = F.when(F.isnull(value) | load_type.isin(*casts.TEXT_TYPES), True)
-    readable = readable.when(is_decimal, F.coalesce(_fits_decimal(), F.lit(False)))
+    readable = readable.when(F.isnotnull("scale"), F.coalesce(_fits_decimal(), "plainly_fits"))
     for name, convert in casts.CONVERSIONS.items():
         readable = readable.when(load_type == name, F.isnotnull(convert(value)))
     places = F.length(F.rtrim("digits", F.lit("0"))) - F.col("magnitude")
-    loses_places = (F.col("digits") != "") & (places > F.col("scale"))
+    has_fraction = value.contains(".") & F.substring_index(value, ".", -1).rlike(r"\A0*[1-9]")
+    loses_places = F.when(load_type.isin(*casts.INTEGER_TYPES), has_fraction).when(
+        F.col("digits") != "", places > F.col("scale")
+    )
     return (
-        _with_significant_digits(numbers)
+        typed_cells(staged, catalog, lambda column: F.isnotnull(column["load_type"]))
+        .transform(_with_doubtful_decimals)
+        .transform(_with_significant_digits)
         .withColumn("readable", readable)
         .groupBy(*COLUMN, "load_type")
         .agg(
@@ -56,7 +54,27 @@ def conversion_losses(
             F.count_if((load_type == "string") & (F.length(value) > max_chars)).alias("cut"),
             F.count_if(F.col("readable") & loses_places).alias("rounded"),
         )
-        .where(load_type.isNotNull())
+    )
+
+
+def _with_doubtful_decimals(cells: DataFrame) -> DataFrame:
+    """Most decimals are so short that it is plain that they fit. ``number`` holds the others."""
+    value, load_type = F.col("value"), F.col("load_type")
+    parameters = F.when(load_type.startswith("decimal"), F.substring_index(load_type, "(", -1))
+    precision = F.substring_index(parameters, ",", 1).cast("int")
+    scale = F.substring_index(F.substring_index(parameters, ",", -1), ")", 1).cast("int")
+    before_point = F.octet_length(F.substring_index(value, ".", 1))
+    plainly_fits = (
+        F.isnotnull("scale")
+        & (before_point <= F.col("precision") - F.col("scale"))
+        & (F.octet_length(value) - before_point - 1 <= F.col("scale"))
+        & value.rlike(r"\A-?\d+(?:\.\d*)?\z")
+    )
+    doubtful = F.isnotnull("scale") & ~F.col("plainly_fits") & casts.is_number(value)
+    return (
+        cells.withColumns({"precision": precision, "scale": scale})
+        .withColumn("plainly_fits", plainly_fits)
+        .withColumn("number", F.when(doubtful, value))
     )
 
 
@@ -90,17 +108,16 @@ def overflowing_columns(
     staged: DataFrame, catalog: CatalogFrames, max_chars: int = DEFAULT_MAX_CHARS
 ) -> DataFrame:
     """Text columns with cells that are too long for their target even after the cut."""
-    cells = bind_cells(staged, staged_layouts(staged, catalog, typed=True))
-    by_length = cells.groupBy(
-        *COLUMN, "target_type", stored_length(F.col("value"), max_chars).alias("length")
-    ).agg(F.count("*").alias("cells"), F.min("record_id").alias("record_id"))
+    table_layouts = staged_layouts(staged, catalog, typed=True)
+    narrow = table_layouts.withColumn("columns", _narrow_columns(max_chars))
+    length = stored_length(F.col("value"), max_chars)
     return (
-        by_length.withColumn("width", text_width(F.col("target_type")))
-        .where(F.col("length") > F.col("width"))
+        bind_cells(staged, narrow)
+        .where(length > F.col("width"))
         .groupBy(*COLUMN, "width")
         .agg(
-            F.sum("cells").alias("too_long"),
-            F.max("length").alias("longest"),
+            F.count("*").alias("too_long"),
+            F.max(length).alias("longest"),
             F.min("record_id").alias("first_record_id"),
         )
     )
@@ -113,28 +130,18 @@ def check_staged_tables(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     ``too_narrow``, for a first record with too few fields, or ``too_long``, for text that would
     overflow its target column. One pass over the records checks all tables.
     """
-    table_layouts = pin(staged_layouts(staged, catalog, typed=True)).frame
-
-    def limit(target_type: Column) -> Column:
-        return F.when(text_width(target_type) < DEFAULT_MAX_CHARS, text_width(target_type))
-
-    def overflows(width: Column, field: Column) -> Column:
-        return width < stored_length(unquote(field))
-
-    limits = table_layouts.select(
-        "location", "table_name", F.transform("columns.target_type", limit).alias("limits")
-    )
-    records = without_blank_lines(staged).select(
-        "location", "record_id", raw_fields(F.col("record_text")).alias("fields")
-    )
-    overflow = F.zip_with("limits", F.slice("fields", 2, F.array_size("limits")), overflows)
+    table_layouts = staged_layouts(staged, catalog, typed=True)
+    with_limits = pin(table_layouts.withColumn("narrow", _narrow_columns(DEFAULT_MAX_CHARS)))
+    value = unquote(F.get("fields", F.col("column.position")))
     findings = (
-        lookup(records, limits, "location")
+        lookup(without_blank_lines(staged), with_limits, "location")
+        .withColumn("fields", raw_fields(F.col("record_text")))
+        .select("*", F.posexplode_outer("narrow").alias("index", "column"))
         .groupBy("table_name")
         .agg(
-            F.count("*").alias("staged_rows"),
+            F.count_if(F.zeroifnull("index") == 0).alias("staged_rows"),
             F.min_by(F.array_size("fields"), "record_id").alias("first_width"),
-            F.bool_or(F.array_contains(overflow, True)).alias("overflows"),
+            F.bool_or(stored_length(value) > F.col("column.width")).alias("overflows"),
         )
     )
     problem = (
@@ -142,11 +149,20 @@ def check_staged_tables(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
         .when(F.col("first_width") <= F.array_size("columns"), "too_narrow")
         .when(F.col("overflows"), "too_long")
     )
-    return table_layouts.join(findings, "table_name").select(
+    return with_limits.frame.join(findings, "table_name").select(
         *table_layouts.columns, "staged_rows", problem.alias("problem")
     )
 
 
+def _narrow_columns(max_chars: int) -> Column:
+    """Those ``columns`` of a typed layout that cut text can overflow, each with its ``width``."""
+
+    def with_width(column: Column) -> Column:
+        return column.withField("width", text_width(column["target_type"]))
+
+    return F.filter(F.transform("columns", with_width), lambda column: column["width"] < max_chars)
+
+
 def truncation_collisions(
     text: DataFrame, columns: Sequence[str], max_chars: int = DEFAULT_MAX_CHARS
 ) -> DataFrame:

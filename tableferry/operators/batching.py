@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.joins import lookup
 from tableferry.session import small_frame
-from tableferry.storage import Pinned, pin, work_folder
+from tableferry.storage import store, work_folder
 
 # The most rows that one write transaction may hold.
 BATCH_ROWS = 9_900
@@ -43,11 +43,15 @@ def whole_division(number: Column, divisor: int) -> Column:
 
 @dataclass(frozen=True)
 class Batches:
-    """Rows with a ``BATCH`` column whose values lie in ``numbers``, and their count if known."""
+    """Rows with a ``BATCH`` column whose values lie in ``numbers``."""
 
     rows: DataFrame
     numbers: range
-    row_count: int | None = None
+
+    @classmethod
+    def within(cls, rows: DataFrame, numbers: range) -> Batches:
+        """Those of ``rows`` whose batch is one of ``numbers``."""
+        return cls(rows.where(F.col(BATCH).between(numbers.start, numbers.stop - 1)), numbers)
 
     def one_per_task(self) -> DataFrame:
         """The rows with each batch in a partition of its own, which a writer commits as one."""
@@ -80,20 +84,17 @@ def assign_batches(rows: DataFrame, batch_rows: int = BATCH_ROWS) -> Batches:
     number is its position in its partition plus the rows of all partitions before, so only one
     count per partition leaves the executors.
     """
-    serial = _pin_with_serials(rows)
-    sizes = sorted(serial.frame.groupBy(_PARTITION).count().collect())
-    starts = accumulate((size for _, size in sizes), initial=0)
+    serial = _store_with_serials(rows)
+    sizes = sorted(serial.groupBy(_PARTITION).count().collect())
+    *starts, total = accumulate((size for _, size in sizes), initial=0)
     shifts = small_frame(
         rows.sparkSession,
         [(part, start - (part << _POSITION_BITS)) for (part, _), start in zip(sizes, starts)],
         f"{_PARTITION} bigint, {_SHIFT} bigint",
     )
     numbered = _apply_shifts(serial, shifts, [_PARTITION], BATCH)
-    return Batches(
-        numbered.withColumn(BATCH, whole_division(F.col(BATCH), batch_rows)),
-        range(batch_count(serial.rows, batch_rows)),
-        serial.rows,
-    )
+    batched = numbered.withColumn(BATCH, whole_division(F.col(BATCH), batch_rows))
+    return Batches(batched, range(batch_count(total, batch_rows)))
 
 
 def partition_by_rows(rows: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
@@ -113,9 +114,9 @@ def number_rows(
         in_runs = rows.sortWithinPartitions(*within)
     else:
         in_runs = rows.repartitionByRange(*within, order_by).sortWithinPartitions(*within, order_by)
-    serial = _pin_with_serials(in_runs)
+    serial = _store_with_serials(in_runs)
     run_key = [*within, _PARTITION]
-    runs = serial.frame.groupBy(*run_key).agg(
+    runs = serial.groupBy(*run_key).agg(
         F.count("*").alias("_run_rows"), F.max(_SERIAL).alias("_run_end")
     )
     rows_so_far = F.sum("_run_rows").over(Window.partitionBy(*within).orderBy(_PARTITION))
@@ -123,13 +124,13 @@ def number_rows(
     return _apply_shifts(serial, shifts, run_key, name)
 
 
-def _pin_with_serials(rows: DataFrame) -> Pinned:
+def _store_with_serials(rows: DataFrame) -> DataFrame:
     """Serials depend on the order in which a task saw its rows, so they are stored before use."""
     serial = rows.withColumn(_SERIAL, F.monotonically_increasing_id())
-    return pin(serial.withColumn(_PARTITION, F.shiftright(_SERIAL, _POSITION_BITS)))
+    return store(serial.withColumn(_PARTITION, F.shiftright(_SERIAL, _POSITION_BITS)))
 
 
-def _apply_shifts(serial: Pinned, shifts: DataFrame, run_key: list[str], name: str) -> DataFrame:
+def _apply_shifts(serial: DataFrame, shifts: DataFrame, run_key: list[str], name: str) -> DataFrame:
     number = F.col(_SERIAL) + F.col(_SHIFT)
-    numbered = lookup(serial.frame, shifts, run_key).withColumn(name, number)
+    numbered = lookup(serial, shifts, run_key).withColumn(name, number)
     return numbered.drop(_SERIAL, _PARTITION, _SHIFT)

@@ -14,6 +14,7 @@ from tableferry.functions.type_rules import (
     PLAIN_RULES,
     is_identifier,
     mapped_types,
+    normalized,
 )
 from tableferry.sources.csv_files import FLAG_COLUMN
 
@@ -32,9 +33,9 @@ class CatalogFrames:
     columns: DataFrame
 
     def only(self, wanted: DataFrame, on: str) -> CatalogFrames:
-        """The entries whose value of ``on`` occurs in ``wanted``."""
+        """The entries whose value of ``on`` occurs in ``wanted``, and only their columns."""
         tables = self.tables.join(wanted.select(on).distinct(), on, "semi")
-        return CatalogFrames(tables, self.columns)
+        return CatalogFrames(tables, self.columns.join(tables, "table_name", "semi"))
 
 
 def flag_table_names(tables: DataFrame, name_column: str = "table_name") -> DataFrame:
@@ -49,11 +50,11 @@ def business_columns(columns: DataFrame) -> DataFrame:
 
 def map_catalog(columns: DataFrame) -> DataFrame:
     """Give every business column its ``load_type`` and ``target_type``, both null if unusable."""
-    declared = F.col("declared_type")
+    declared = F.col("_declared")
     types = F.when(
         is_identifier(F.col("column_name")), mapped_types(declared, IDENTIFIER_RULES)
     ).otherwise(mapped_types(declared, PLAIN_RULES))
-    return business_columns(columns).withColumn("types", types).select(*columns.columns, "types.*")
+    return _with_declared(columns).withColumn("types", types).select(*columns.columns, "types.*")
 
 
 def accidental_identifiers(columns: DataFrame) -> DataFrame:
@@ -61,10 +62,10 @@ def accidental_identifiers(columns: DataFrame) -> DataFrame:
 
     ``plain_type`` is the target type they would get otherwise.
     """
-    name, declared = F.col("column_name"), F.col("declared_type")
+    name, declared = F.col("column_name"), F.col("_declared")
     meant_as_identifier = F.array_contains(F.split(F.lower(name), "_"), IDENTIFIER_MARK)
     return (
-        business_columns(columns)
+        _with_declared(columns)
         .where(is_identifier(name) & ~meant_as_identifier)
         .select(
             "table_name",
@@ -87,11 +88,13 @@ def layouts(catalog: CatalogFrames, typed: bool = False) -> DataFrame:
     columns = map_catalog(catalog.columns) if typed else business_columns(catalog.columns)
     members = ["ordinal", "column_name", "declared_type"]
     members += ["load_type", "target_type"] if typed else []
-    column = F.when(F.isnotnull("ordinal"), F.struct(*members))
+    in_order = F.sort_array(F.collect_list("column"))
     return (
-        catalog.tables.join(columns, "table_name", "left")
-        .groupBy("table_name", "location")
-        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
+        columns.select("table_name", F.struct(*members).alias("column"))
+        .unionByName(catalog.tables.select("table_name", "location"), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(F.max("location").alias("location"), in_order.alias("columns"))
+        .where(F.isnotnull("location"))
     )
 
 
@@ -121,3 +124,8 @@ def target_ddl(catalog: CatalogFrames) -> DataFrame:
         .withColumn("problem", layout_problem())
         .select("table_name", "problem", F.when(F.isnull("problem"), statement).alias("ddl"))
     )
+
+
+def _with_declared(columns: DataFrame) -> DataFrame:
+    """Normalizing in a projection of its own does it once per row instead of once per rule."""
+    return business_columns(columns).withColumn("_declared", normalized(F.col("declared_type")))

@@ -7,7 +7,7 @@ under one business column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from tableferry.functions.type_rules import is_identifier
 from tableferry.operators.catalog import CatalogFrames, layouts
 from tableferry.operators.conform import DEFAULT_MAX_CHARS
 from tableferry.operators.joins import lookup
-from tableferry.storage import Pinned
 
+# The columns that name a business column in reports.
+COLUMN = ["table_name", "ordinal", "column_name"]
 FIELD_COUNT = "_field_count"
 
 
@@ -35,28 +36,39 @@ def bind_records(records: DataFrame, names: Sequence[str], *keep: Column) -> Dat
 
 
 def staged_layouts(staged: DataFrame, catalog: CatalogFrames, typed: bool = False) -> DataFrame:
-    """The layouts of only those entries at whose location something is staged.
+    """The layouts of the entries at whose location something is staged, with field positions.
 
     A catalog may list far more tables than are staged at a time. Narrowing it first, with a scan
     of one column, usually makes it small enough to broadcast.
     """
-    return layouts(catalog.only(staged, "location"), typed)
+    placed = F.transform("columns", lambda column, index: column.withField("position", index + 1))
+    return layouts(catalog.only(staged, "location"), typed).withColumn("columns", placed)
 
 
-def bind_cells(staged: DataFrame, table_layouts: DataFrame | Pinned) -> DataFrame:
+def bind_cells(staged: DataFrame, table_layouts: DataFrame) -> DataFrame:
     """One row per entry, record and column: the layout's members, ``record_id`` and ``value``.
 
-    The flag and surplus fields are dropped. Missing and empty fields are null.
+    The flag and surplus fields are dropped. Missing and empty fields are null. The layouts may
+    list only some columns; the records of a table without any are not even split.
     """
-    fields = F.slice(raw_fields(F.col("record_text")), 2, F.array_size("columns"))
-    cells = F.inline(F.arrays_zip("columns", fields)).alias("column", "field")
+    with_columns = table_layouts.where(F.array_size("columns") > 0)
     return (
-        lookup(without_blank_lines(staged), table_layouts, "location")
-        .select("table_name", "record_id", cells)
-        .select("table_name", "record_id", "column.*", unquote(F.col("field")).alias("value"))
+        lookup(without_blank_lines(staged), with_columns, "location")
+        .withColumn("fields", raw_fields(F.col("record_text")))
+        .select("table_name", "record_id", "fields", F.inline("columns"))
+        .withColumn("value", unquote(F.get("fields", F.col("position"))))
+        .drop("fields")
     )
 
 
+def typed_cells(
+    staged: DataFrame, catalog: CatalogFrames, wanted: Callable[[Column], Column]
+) -> DataFrame:
+    """The cells of the ``wanted`` columns of all staged tables, with load and target type."""
+    table_layouts = staged_layouts(staged, catalog, typed=True)
+    return bind_cells(staged, table_layouts.withColumn("columns", F.filter("columns", wanted)))
+
+
 def fields_by_position(staged: DataFrame, *keep: str) -> DataFrame:
     """One row per field: ``location``, the columns in ``keep``, ``position`` and ``value``.
 
@@ -71,7 +83,7 @@ def fields_by_position(staged: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def attach_to_columns(figures: DataFrame, catalog: CatalogFrames, typed: bool = False) -> DataFrame:
+def attach_to_columns(figures: DataFrame, table_layouts: DataFrame) -> DataFrame:
     """Turn figures per ``location`` and ``position`` into figures per business column.
 
     Each business column of an entry with records gets a row. Its struct ``figures`` is null if no
@@ -81,13 +93,11 @@ def attach_to_columns(figures: DataFrame, catalog: CatalogFrames, typed: bool =
     by_position = F.map_from_entries(F.collect_list(F.struct("position", F.struct(*members))))
     by_location = figures.groupBy("location").agg(by_position.alias("by_position"))
     return (
-        layouts(catalog, typed)
-        .join(by_location, "location")
-        .select("table_name", "by_position", F.posexplode("columns").alias("index", "column"))
+        table_layouts.join(by_location, "location")
+        .select("table_name", "by_position", F.inline("columns"))
         .select(
-            "table_name",
-            "column.*",
-            F.try_element_at("by_position", F.col("index") + 1).alias("figures"),
+            *COLUMN,
+            F.try_element_at("by_position", F.col("position")).alias("figures"),
             F.try_element_at("by_position", F.lit(0)).alias("flag_figures"),
         )
     )
@@ -95,9 +105,9 @@ def attach_to_columns(figures: DataFrame, catalog: CatalogFrames, typed: bool =
 
 def normalize_identifiers(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     """Every identifier cell as it would load: ``id_number`` if numeric, else ``id_text``."""
-    cells = bind_cells(staged, staged_layouts(staged, catalog, typed=True))
+    cells = typed_cells(staged, catalog, lambda column: is_identifier(column["column_name"]))
     numeric = F.col("load_type") == "bigint"
-    return cells.where(is_identifier(F.col("column_name"))).select(
+    return cells.select(
         "table_name",
         "record_id",
         "ordinal",

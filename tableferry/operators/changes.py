@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import named
 from tableferry.operators.key_ranges import with_slice
+from tableferry.session import shuffle_partitions
 from tableferry.sources.csv_files import INSERT_FLAG
 from tableferry.sources.target import REMOVED
 
@@ -47,7 +48,7 @@ def change_conflicts(log: DataFrame, exported: DataFrame, key: str) -> DataFrame
     into even slices and ordered within key and slice. The first change of a slice takes its
     predecessor from a second window that sees only one row per key and slice.
     """
-    slices = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(log.sparkSession)
     narrow = log.select(named(key).alias("key"), "change_seq", "op")
     changes = with_slice(narrow, "change_seq", "slice", slices).distinct()
     outcome = F.struct("change_seq", (F.col("op") != DELETE_FLAG).alias("exists"))

@@ -1,19 +1,20 @@
 """Load order and cutover groups from foreign keys.
 
 All three jobs shorten or contract the graph in every pass, so a chain of n links takes about
-log(n) passes rather than n. Every pass ends in a reliable checkpoint, and joins go through
+log(n) passes rather than n. Every pass is stored in the shared folder, and joins go through
 ``lookup``, because one hub may be the parent of a large part of the graph.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import named
-from tableferry.operators.joins import lookup
+from tableferry.operators.joins import fits_broadcast, lookup
 from tableferry.storage import Pinned, pin
 
 # Steps along a cycle double in every pass without meaning anything; this keeps them in range.
@@ -27,7 +28,8 @@ def load_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
 
     The state is a set of bounds: a table's wave is at least ``steps`` above that of ``parent``, or
     at least ``steps`` if the parent is null. A pass replaces each parent that has at most one
-    parent left by that parent's own bounds, so the state never grows.
+    parent left by that parent's own bounds, so the state never grows. Only a braid, in which
+    every table keeps several unsettled parents, takes a pass for every few of its levels.
     """
     edges = _known_links(tables, links).frame
     floors = tables.select(F.col("table_name").alias("child"), F.lit(0).cast("long").alias("steps"))
@@ -96,15 +98,12 @@ def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
         contractions.append(leaders)
         edges = pin(_contract(edges.frame, leaders))
 
-    # The later contractions are the small ones, so composing from the end does the least work.
-    members = tables.select(F.col("table_name").alias("node"), F.col("table_name").alias("leader"))
-    final = None
-    for earlier in reversed([members, *(leaders.frame for leaders in contractions)]):
-        final = pin(earlier if final is None else _follow(earlier, "leader", final))
-    groups = final.frame.groupBy("leader").agg(
+    nodes = tables.select(F.col("table_name").alias("node"), F.col("table_name").alias("leader"))
+    members = _follow_all(nodes, _compose(contractions)).frame
+    groups = members.groupBy("leader").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
     )
-    return lookup(final.frame, groups, "leader").select(
+    return lookup(members, groups, "leader").select(
         F.col("node").alias("table_name"), "group_name", "group_size"
     )
 
@@ -131,6 +130,21 @@ def _contract(edges: DataFrame, leaders: Pinned) -> DataFrame:
     )
 
 
+def _compose(contractions: list[Pinned]) -> list[Pinned]:
+    """Contractions with the same effect, of which at most one is too large to broadcast.
+
+    The later ones are the small ones, so merging from the end does the least work.
+    """
+    later = []
+    for leaders in reversed(contractions):
+        later = [leaders, *later] if fits_broadcast(leaders) else [_follow_all(leaders.frame, later)]
+    return later
+
+
+def _follow_all(members: DataFrame, contractions: list[Pinned]) -> Pinned:
+    return pin(reduce(lambda rows, step: _follow(rows, "leader", step), contractions, members))
+
+
 def _follow(rows: DataFrame, column: str, leaders: Pinned) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
     joined = lookup(rows, leaders.renamed(node=column, leader="_leader"), column, "left")
@@ -195,6 +209,4 @@ def _jump_to_ancestors(state: Pinned) -> DataFrame:
         F.when(absent, F.col("steps")).otherwise(steps).alias("steps"),
         F.col("its_above").alias("above"),
     )
-    # Without the coalesce, the union would double the number of partitions in every pass.
-    partitions = int(jumped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return state.frame.where(F.isnotnull("status")).unionByName(jumped).coalesce(partitions)
+    return state.frame.where(F.isnotnull("status")).unionByName(jumped)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.export_status import READY
 from tableferry.operators.exports import export_outcomes
-from tableferry.storage import pin
+from tableferry.storage import pin, store
 
 _CATEGORIES = ["worker_class", "lob_mode"]
 _CATEGORY_SLOTS = 128
@@ -82,7 +82,7 @@ def forecast_durations(
     labelled = export_outcomes(known_at_start, polls).withColumn(
         "actual_seconds", F.when(finished, F.col("wait_seconds"))
     )
-    history = pin(labelled).frame
+    history = store(labelled)
     earlier = F.col("started_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     model = DurationModel.train(history.where(earlier))
     predictions = model.predict(history.where(~earlier))

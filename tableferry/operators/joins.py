@@ -6,16 +6,17 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.names import backquoted, named
+from tableferry.session import shuffle_partitions
 from tableferry.storage import Pinned, pin
 
-# A key is hot if it holds more than this fraction of an even shuffle partition.
+# Keys are counted in hash buckets. A bucket is hot if it holds more than one share of the rows.
 _SHARES_PER_PARTITION = 4
-_PIECES = "_join_pieces"
+_BUCKETS_PER_SHARE = 8
 _SALT = "_join_salt"
 
 
@@ -30,11 +31,20 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A null key matches a null key.
     """
+    spark = rows.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
     measured = table if isinstance(table, Pinned) else pin(table)
-    if measured.size_bytes <= broadcast_threshold(rows.sparkSession):
+    if fits_broadcast(measured):
         return _join(rows, F.broadcast(measured.frame), keys, how)
-    return _join_with_salt(rows, measured.frame, keys, how)
+    # Hashing spares the large side its sort, but needs one partition of the table in memory.
+    partition_fits = measured.size_bytes <= broadcast_threshold(spark) * shuffle_partitions(spark)
+    rows, copies, keys = _spread_hot_keys(rows, measured.frame, keys)
+    copies = copies.hint("shuffle_hash" if partition_fits else "merge")
+    return _join(rows, copies, keys, how).drop(_SALT)
+
+
+def fits_broadcast(table: Pinned) -> bool:
+    return table.size_bytes <= broadcast_threshold(table.frame.sparkSession)
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -44,31 +54,40 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _join_with_salt(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, keys))
-    pieces = F.coalesce(F.col(_PIECES), F.lit(1))
-    # The salt depends on a row's values and partition but not on its place in the partition, so a
-    # retried task sends it the same way. The partition spreads even identical copies.
-    plain_columns = [
-        named(field.name)
-        for field in rows.schema
-        if isinstance(field.dataType, (T.NumericType, T.StringType))
-    ]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *plain_columns), pieces)
-    salted = _join(rows, hot, keys, "left").withColumn(_SALT, salt).drop(_PIECES)
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    copied = _join(table, hot, keys, "left").withColumn(_SALT, every_salt).drop(_PIECES)
-    return _join(salted, copied, [*keys, _SALT], how).drop(_SALT)
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with more than one share of the rows. There are fewer of them than there are shares."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = rows.groupBy(*map(named, keys)).agg(F.count("*").alias(_PIECES))
-    counts = pin(counted, total=F.sum(_PIECES))
-    share = math.ceil((counts.metrics["total"] or 1) / (partitions * _SHARES_PER_PARTITION))
-    hot = counts.frame.where(F.col(_PIECES) > share)
-    return hot.withColumn(_PIECES, F.ceil(F.col(_PIECES) / share).cast("int"))
+def _spread_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt the rows of hot buckets and copy the table's to every salt; returns the new key too.
+
+    Only one count per bucket is shuffled and collected, however many keys there are. The copies
+    add at most a quarter to the table.
+    """
+    shares = shuffle_partitions(rows.sparkSession) * _SHARES_PER_PARTITION
+    buckets = shares * _BUCKETS_PER_SHARE
+    # Equal numbers of different types hash differently, so both sides use the types of the rows.
+    typed_keys = (named(key).try_cast(rows.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = max(sum(sizes.values()) / shares, 1)
+    pieces = [math.ceil(sizes.get(number, 1) / share) for number in range(buckets)]
+    if max(pieces) == 1:
+        return rows, table, keys
+    own_pieces = F.get(F.expr(f"array({','.join(map(str, pieces))})"), bucket)
+    return (
+        rows.withColumn(_SALT, F.pmod(_scatter(rows.schema), own_pieces)),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_pieces - 1))),
+        [*keys, _SALT],
+    )
+
+
+def _scatter(schema: T.StructType) -> Column:
+    """A hash of a row's values and partition, which spreads even identical copies.
+
+    It does not depend on the row's place in the partition, so a retried task repeats it.
+    """
+    plain = (T.NumericType, T.StringType)
+    values = (named(field.name) for field in schema if isinstance(field.dataType, plain))
+    return F.hash(F.spark_partition_id(), *values)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

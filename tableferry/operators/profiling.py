@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import casts
-from tableferry.operators.audits import COLUMN
 from tableferry.operators.catalog import CatalogFrames
-from tableferry.operators.cells import attach_to_columns, fields_by_position
+from tableferry.operators.cells import (
+    COLUMN,
+    attach_to_columns,
+    fields_by_position,
+    staged_layouts,
+    typed_cells,
+)
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -39,7 +44,7 @@ def profile_columns(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
         )
     )
     records = F.col("flag_figures.fields")
-    return attach_to_columns(figures, catalog).select(
+    return attach_to_columns(figures, staged_layouts(staged, catalog)).select(
         *COLUMN,
         records.alias("records"),
         (records - F.zeroifnull("figures.filled")).alias("nulls"),
@@ -63,7 +68,7 @@ def estimate_cardinality(staged: DataFrame, catalog: CatalogFrames) -> DataFrame
             F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", _SKETCH_BITS)).alias("estimate"),
         )
     )
-    return attach_to_columns(figures, catalog).select(
+    return attach_to_columns(figures, staged_layouts(staged, catalog)).select(
         *COLUMN,
         F.zeroifnull("figures.filled").alias("filled"),
         F.zeroifnull(F.least("figures.estimate", "figures.filled")).alias("distinct_estimate"),
@@ -76,8 +81,8 @@ def suggest_types(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     before_point = F.length(F.substring_index(value, ".", 1))
     is_date = value.rlike(_PLAIN_DATE) & F.isnotnull(value.try_cast("date"))
     figures = (
-        fields_by_position(staged)
-        .groupBy("location", "position")
+        typed_cells(staged, catalog, lambda column: column["load_type"] == "string")
+        .groupBy(*COLUMN)
         .agg(
             F.count(value).alias("filled"),
             F.bool_and(value.rlike(_PLAIN_NUMBER)).alias("numbers"),
@@ -90,7 +95,7 @@ def suggest_types(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     )
     places = F.col("places")
     suggestion = (
-        F.when(F.zeroifnull("filled") == 0, None)
+        F.when(F.col("filled") == 0, None)
         .when(F.col("numbers") & (places < 1), "bigint")
         .when(
             F.col("numbers"),
@@ -100,9 +105,4 @@ def suggest_types(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
         .when(F.col("dates"), "date")
         .otherwise(F.format_string("varchar(%s)", "length"))
     )
-    return (
-        attach_to_columns(figures, catalog, typed=True)
-        .where(F.col("load_type") == "string")
-        .select(*COLUMN, "figures.*")
-        .select(*COLUMN, F.zeroifnull("filled").alias("filled"), suggestion.alias("suggested_type"))
-    )
+    return figures.select(*COLUMN, "filled", suggestion.alias("suggested_type"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import casts
-from tableferry.functions.digests import group_digest, row_digest
+from tableferry.functions.digests import DIGEST, group_digest, row_digest
 from tableferry.functions.names import named
 
 _IN_SOURCE = "_in_source"
@@ -41,6 +41,22 @@ def row_differences(source: DataFrame, target: DataFrame) -> DataFrame:
     return row_counts(source, target).where(F.col("source_count") != F.col("target_count"))
 
 
+def count_altered_rows(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row: ``source_rows``, ``target_rows``, and the ``altered_rows`` with no equal there.
+
+    Only digests are shuffled, so the cost does not depend on how wide the rows are.
+    """
+    altered = F.when(F.col("target_rows") == 0, F.col("source_rows"))
+    counts = (
+        _both_sides(source, target)
+        .select(_IN_SOURCE, *row_digest(source.schema))
+        .groupBy(*DIGEST)
+        .agg(*_side_counts("source_rows", "target_rows"))
+        .select("source_rows", "target_rows", altered.alias("altered_rows"))
+    )
+    return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
+
+
 def key_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """The keys that the target has ``missing``, ``extra``, ``duplicated`` or ``changed``.
 
@@ -89,18 +105,17 @@ def key_range_summaries(
         start.alias("range_start"),
         _IN_SOURCE,
         named(total_of).alias("money"),
-        row_digest(*map(named, source.columns)).alias("digest"),
+        *row_digest(source.schema),
     )
     sides = {"source": F.col(_IN_SOURCE), "target": ~F.col(_IN_SOURCE)}
     totals = (
         _money_total(F.when(side, F.col("money"))).alias(f"{name}_{total_of}")
         for name, side in sides.items()
     )
-    digests = (group_digest(F.when(side, F.col("digest"))) for side in sides.values())
     return rows.groupBy("range_start").agg(
         *_side_counts("source_rows", "target_rows"),
         *totals,
-        F.equal_null(*digests).alias("matches"),
+        F.equal_null(*map(group_digest, sides.values())).alias("matches"),
     )
 
 

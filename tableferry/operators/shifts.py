@@ -6,7 +6,7 @@ left. Binding by position loads such a record without complaint.
 The detector is a naive Bayes model that needs no labels. One pass counts, per location and
 position, how often values have each shape. A second pass asks of every record whether its fields,
 from some point to the end, are far likelier one column over. The model has a fixed size per
-column and is joined to the records, which are never shuffled for it.
+column and is joined to the records, which are not shuffled for it.
 """
 
 from __future__ import annotations
@@ -15,28 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.fields import raw_fields, unquote
-from tableferry.operators.catalog import CatalogFrames, layouts
-from tableferry.operators.cells import fields_by_position, without_blank_lines
+from tableferry.operators.catalog import CatalogFrames
+from tableferry.operators.cells import fields_by_position, staged_layouts, without_blank_lines
 from tableferry.operators.joins import lookup
 
 # The natural logarithm of how much likelier the shifted reading must be.
 MIN_EVIDENCE = 8.0
 
-# A value's shape is the first of these kinds that it matches, and its band of length.
-_KINDS = (
-    r"[+-]?[0-9]++",
-    r"[+-]?[0-9]*+\.[0-9]{0,2}",
-    r"[+-]?[0-9]*+\.[0-9]++",
-    r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T].*+",
-    r"[\[{].*+",
-    r"\p{Lu}++",
-    r"\p{L}++",
-    r"[^ ]++",
-    r".*+",
-)
+_SHIFTS = {"right": 1, "left": -1}
+_KINDS = 10
 _LENGTH_BANDS = 7
-_SHAPES = 1 + len(_KINDS) * _LENGTH_BANDS
+_SHAPES = 1 + _KINDS * _LENGTH_BANDS
 _SMOOTHING = 0.5
 # What it counts for that a record is, or is not, as much too wide or narrow as the shift implies.
 _WIDTH_EVIDENCE = 2.0
@@ -55,40 +44,60 @@ def shifted_records(
     model is learnt from the staged records themselves unless ``learn_from`` gives others.
     """
     models = (
-        layouts(catalog)
+        staged_layouts(staged, catalog)
         .join(_shape_model(staged if learn_from is None else learn_from), "location")
+        .withColumn("model", F.slice("model", 1, F.array_size("columns")))
         .select(
             "location",
             "table_name",
             F.col("columns.column_name").alias("names"),
-            F.slice("model", 1, F.array_size("columns")).alias("model"),
+            *(_gains(shift).alias(direction) for direction, shift in _SHIFTS.items()),
         )
     )
-    shapes = F.transform(raw_fields(F.col("record_text")), lambda field: _shape(unquote(field)))
+    shapes = F.transform(F.transform(raw_fields(F.col("record_text")), unquote), _shape)
     records = without_blank_lines(staged).select(
         "location", "record_id", "file_name", shapes.alias("shapes")
     )
-    best = F.array(F.greatest(_best_start(1), _best_start(-1)))
-    suspect = F.inline(F.filter(best, lambda reading: reading["evidence"] >= min_evidence))
     return (
         lookup(records, models, "location")
-        .select("table_name", "record_id", "file_name", "names", suspect)
+        .where(F.greatest(*map(_evidence, _SHIFTS)) >= min_evidence)
+        .withColumn("reading", F.greatest(*map(_likeliest_reading, _SHIFTS)))
         .select(
             "table_name",
             "record_id",
             "file_name",
-            "shift",
-            F.element_at("names", F.col("position")).alias("from_column"),
-            "evidence",
+            "reading.shift",
+            F.element_at("names", F.col("reading.position")).alias("from_column"),
+            "reading.evidence",
         )
     )
 
 
 def _shape(value: Column) -> Column:
-    """A number below ``_SHAPES``; 0 for null."""
-    kinds = (F.when(value.rlike(rf"(?s)\A{kind}\z"), index) for index, kind in enumerate(_KINDS))
-    band = F.least(F.log2(F.length(value)).cast("int"), F.lit(_LENGTH_BANDS - 1))
-    return F.coalesce(1 + F.coalesce(*kinds) * _LENGTH_BANDS + band, F.lit(0))
+    """A number below ``_SHAPES`` for the kind of a value and its band of length; 0 for null."""
+    band = F.least(F.log2(F.octet_length(value)).cast("int"), F.lit(_LENGTH_BANDS - 1))
+    return F.when(F.isnull(value), 0).otherwise(1 + _kind(value) * _LENGTH_BANDS + band)
+
+
+def _kind(value: Column) -> Column:
+    """A number below ``_KINDS``, from a few characters. Patterns would cost several times more."""
+    first = F.ascii(value)
+    places = F.octet_length(F.substring_index(value, ".", -1))
+    time, money, fraction, date, whole, nested, phrase, code, word, other = range(_KINDS)
+    numeric = (
+        F.when(value.contains(":"), time)
+        .when(value.contains("."), F.when(places <= 2, money).otherwise(fraction))
+        .when(F.substring(value, 5, 1) == "-", date)
+        .otherwise(whole)
+    )
+    return (
+        F.when(first < ord("+"), other)
+        .when(first <= ord("9"), numeric)
+        .when(first.isin(ord("["), ord("{")), nested)
+        .when(value.contains(" "), phrase)
+        .when(F.upper(value) == value, code)
+        .otherwise(word)
+    )
 
 
 def _shape_model(staged: DataFrame) -> DataFrame:
@@ -96,7 +105,7 @@ def _shape_model(staged: DataFrame) -> DataFrame:
 
     def log_probability(shape: Column) -> Column:
         seen = F.zeroifnull(F.try_element_at("seen", shape))
-        return F.log((seen + _SMOOTHING) / (F.col("total") + _SMOOTHING * _SHAPES)).cast("float")
+        return F.log((seen + _SMOOTHING) / (F.col("total") + _SMOOTHING * _SHAPES))
 
     all_shapes = F.sequence(F.lit(0), F.lit(_SHAPES - 1))
     column = F.struct("position", F.transform(all_shapes, log_probability).alias("shapes"))
@@ -115,35 +124,47 @@ def _shape_model(staged: DataFrame) -> DataFrame:
     )
 
 
-def _best_start(shift: int) -> Column:
-    """The ``evidence``, ``shift`` and ``position`` of the likeliest start of a shift."""
-    columns, fields = F.array_size("model"), F.array_size("shapes") - 1
+def _gains(shift: int) -> Column:
+    """Per column and shape, how much better the shape fits the column it would have come from."""
 
-    def gain(position: Column) -> Column:
-        """How much better the field fits the column that it would have come from."""
-        shape = F.get("shapes", position)
-        here, there = (F.get(F.get("model", at - 1), shape) for at in (position, position - shift))
-        return F.coalesce(there - here, F.lit(0.0))
+    def against_neighbour(own: Column, index: Column) -> Column:
+        neighbour = F.coalesce(F.get("model", index - shift), own)
+        return F.zip_with(neighbour, own, lambda there, here: there - here)
 
-    def extend_left(so_far: Column, position: Column) -> Column:
-        total = so_far["total"] + gain(position)
-        return _tally(total, F.greatest(so_far["best"], _reading(total, shift, position)))
+    return F.transform("model", against_neighbour)
+
+
+def _field_gains(direction: str) -> Column:
+    """The gain of each of a record's fields that lies under a column."""
+    columns = F.slice(direction, 1, F.array_size("shapes") - 1)
+    return F.transform(columns, lambda gains, index: F.get(gains, F.get("shapes", index + 1)))
+
+
+def _evidence(direction: str) -> Column:
+    """The greatest sum of gains from any field to the end, plus what the record's width says."""
+
+    def extend_or_restart(so_far: Column, gain: Column) -> Column:
+        return F.greatest(so_far, F.lit(0.0)) + gain
+
+    best_run = F.aggregate(_field_gains(direction), F.lit(float("-inf")), extend_or_restart)
+    explains_width = F.array_size("shapes") - 1 == F.array_size("names") + _SHIFTS[direction]
+    return best_run + F.when(explains_width, _WIDTH_EVIDENCE).otherwise(-_WIDTH_EVIDENCE)
 
-    explains_width = fields == F.array_size("names") + shift
-    start = _tally(
-        F.when(explains_width, _WIDTH_EVIDENCE).otherwise(-_WIDTH_EVIDENCE),
-        _reading(F.lit(float("-inf")), shift, F.lit(1)),
-    )
-    last = F.least(columns, fields)
-    right_to_left = F.when(last > 0, F.sequence(last, F.lit(1)))
-    return F.aggregate(right_to_left, start, extend_left, lambda so_far: so_far["best"])
 
+def _likeliest_reading(direction: str) -> Column:
+    """The ``evidence``, the ``shift`` and the ``position`` at which its best run starts."""
 
-def _tally(total: Column, best: Column) -> Column:
-    return F.struct(total.alias("total"), best.alias("best"))
+    def run(total: Column, start: Column, fields: Column) -> Column:
+        return F.struct(total.alias("total"), start.alias("start"), fields.alias("fields"))
 
+    def extend_or_restart(so_far: Column, gain: Column) -> Column:
+        position = so_far["fields"] + 1
+        extended = run(so_far["total"] + gain, so_far["start"], position)
+        return F.when(so_far["total"] > 0, extended).otherwise(run(gain, position, position))
 
-def _reading(evidence: Column, shift: int, position: Column) -> Column:
+    no_run = run(F.lit(0.0), F.lit(1), F.lit(0))
     return F.struct(
-        evidence.alias("evidence"), F.lit(shift).alias("shift"), position.alias("position")
+        _evidence(direction).alias("evidence"),
+        F.lit(_SHIFTS[direction]).alias("shift"),
+        F.aggregate(_field_gains(direction), no_run, extend_or_restart)["start"].alias("position"),
     )

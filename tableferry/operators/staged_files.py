@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tableferry.functions.digests import group_digest, row_digest
 from tableferry.functions.fields import field_count
 from tableferry.operators.batching import BATCH_ROWS, batch_count_of, number_rows
-from tableferry.operators.catalog import CatalogFrames, layouts
-from tableferry.operators.cells import without_blank_lines
+from tableferry.operators.catalog import CatalogFrames
+from tableferry.operators.cells import staged_layouts, without_blank_lines
 from tableferry.operators.joins import lookup
 from tableferry.sources.csv_files import INSERT_FLAG
-from tableferry.storage import pin
+from tableferry.storage import pin, store
 
 FILE = ["location", "file_name"]
 
@@ -44,7 +44,7 @@ def validate_files(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     by_width = staged.groupBy(*FILE, F.when(_is_record(), field_count(text)).alias("width")).agg(
         F.count("*").alias("lines"), F.count_if(_is_record() & ~is_insert).alias("other_flags")
     )
-    expected = layouts(catalog).select(
+    expected = staged_layouts(staged, catalog).select(
         "location", "table_name", (F.array_size("columns") + 1).alias("expected")
     )
 
@@ -71,26 +71,28 @@ def find_repeated_files(staged: DataFrame) -> DataFrame:
     A cheap pass that ignores order, and shuffles one row per file and task, finds the suspects.
     Only their lines are then put in order, as digests, so that order counts too.
     """
-    summaries = pin(
-        staged.groupBy(*FILE).agg(
-            F.sum(F.xxhash64("record_text").cast("decimal(28,0)")).alias("line_hashes"),
+    line_digest = row_digest([staged.schema["record_text"]])
+    summaries = store(
+        staged.select(*FILE, "landed_at", "record_text", *line_digest)
+        .groupBy(*FILE)
+        .agg(
+            F.xxhash64(group_digest()).alias("lines"),
             F.count_if(_is_record()).alias("records"),
             F.min("landed_at").alias("landed_at"),
         )
-    ).frame
-    likeness = ["location", "line_hashes", "records"]
+    )
+    likeness = ["location", "lines"]
     shared = summaries.groupBy(*likeness).count().where(F.col("count") > 1).select(*likeness)
     suspects = pin(lookup(summaries, shared, likeness, "semi"))
 
-    lines = lookup(staged, suspects, FILE, "semi").select(
-        *FILE, "record_id", F.sha2("record_text", 256).alias("line")
-    )
+    lines = lookup(staged.select(*FILE, "record_id", *line_digest), suspects, FILE, "semi")
+    numbered = number_rows(lines, FILE, "line_no", order_by="record_id")
     contents = (
-        number_rows(lines, FILE, "line_no", order_by="record_id")
+        numbered.select(*FILE, *row_digest(numbered.drop(*FILE, "record_id").schema))
         .groupBy(*FILE)
-        .agg(group_digest(row_digest(F.col("line_no"), F.col("line"))).alias("content"))
+        .agg(group_digest().alias("content"))
     )
-    files = pin(lookup(contents, suspects, FILE)).frame
+    files = store(contents.join(suspects.frame, FILE))
     earliest = F.min(F.struct("landed_at", "file_name"))["file_name"]
     originals = files.groupBy("location", "content").agg(earliest.alias("original_file"))
     return (

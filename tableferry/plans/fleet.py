@@ -18,15 +18,14 @@ from tableferry.operators.audits import check_staged_tables
 from tableferry.operators.catalog import CatalogFrames
 from tableferry.operators.exports import export_outcomes
 from tableferry.operators.joins import lookup
-from tableferry.operators.reconcile import row_counts
+from tableferry.operators.reconcile import count_altered_rows
 from tableferry.operators.selection import selected_tables
 from tableferry.plans.load import LoadMode
 from tableferry.plans.migrate import export_and_migrate, migrate_staged
 from tableferry.session import run_concurrently, small_frame
-from tableferry.sources.catalogs import CatalogEntry
-from tableferry.sources.stages import FileStage, lay_out_tables, read_entry
+from tableferry.sources.stages import FileStage, StagedTable, split_by_table
 from tableferry.sources.target import Destination
-from tableferry.storage import pin
+from tableferry.storage import pin, store
 
 LOADED = "loaded"
 TASK_REPORT_SCHEMA = "task_id bigint, table_name string, outcome string, loaded_rows bigint"
@@ -41,25 +40,27 @@ def migrate_all_tables(
     table. ``target_rows`` and ``null_values`` are counted in the target as read back.
     """
     spark = staged.sparkSession
-    checked = pin(check_staged_tables(staged, catalog)).frame
+    loadable = F.isnull("problem")
+    due_rows = F.sum(F.when(loadable, F.col("staged_rows")))
+    checked = pin(check_staged_tables(staged, catalog), due_rows=F.zeroifnull(due_rows))
 
-    def migrate(entry: CatalogEntry) -> tuple:
-        target = destination.table(entry.name)
+    def migrate(table: StagedTable) -> tuple:
+        target = destination.table(table.entry.name)
         try:
-            report = migrate_staged(read_entry(spark, entry), target, mode=mode)
+            report = migrate_staged(table, target, mode=mode)
         except LoadRefused as refusal:
-            return entry.name, refusal.reason, None, None
-        filled = target.read().agg(*(F.count(named(name)) for name in entry.column_names)).first()
+            return target.name, refusal.reason, None, None
+        filled = target.read().agg(*(F.count(named(name)) for name in table.text.columns)).first()
         null_values = report.target_rows * len(filled) - sum(filled)
-        return entry.name, LOADED, report.target_rows, null_values
+        return target.name, LOADED, report.target_rows, null_values
 
-    entries = lay_out_tables(staged, checked.where(F.isnull("problem")))
+    tables = split_by_table(staged, checked.frame.where(loadable), checked.metrics["due_rows"])
     reports = small_frame(
         spark,
-        run_concurrently(spark, migrate, entries, destination.tables_at_once),
+        run_concurrently(spark, migrate, tables, destination.tables_at_once),
         "table_name string, result string, target_rows bigint, null_values bigint",
     )
-    return checked.join(reports, "table_name", "left").select(
+    return checked.frame.join(reports, "table_name", "left").select(
         "table_name",
         F.coalesce("problem", "result").alias("status"),
         "staged_rows",
@@ -93,7 +94,7 @@ def finish_tasks(
         .when(F.isnull(name), "no_name")
         .when(~is_valid_table_name(name), "invalid_name")
     )
-    requests = pin(
+    requests = store(
         selected_tables(awaited).select(
             "task_id",
             "decided_at",
@@ -101,10 +102,10 @@ def finish_tasks(
             obstacle.alias("obstacle"),
             F.when(F.isnull(obstacle), F.lower(name)).alias("table_name"),
         )
-    ).frame
+    )
     first_task = F.min(F.struct("decided_at", "task_id"))["task_id"].alias("first_task")
     first_requests = requests.where(name.isNotNull()).groupBy(name).agg(first_task)
-    wanted = pin(catalog.tables.select(name, "location").join(first_requests, "table_name")).frame
+    wanted = store(catalog.tables.select(name, "location").join(first_requests, "table_name"))
     reports = migrate_all_tables(staged, CatalogFrames(wanted, catalog.columns), destination)
 
     per_table = wanted.drop("location").join(reports, "table_name", "left")
@@ -139,9 +140,7 @@ def migrate_schema(
     def move(name: str) -> tuple:
         source, target = sources[name], destination.table(name.lower())
         export_and_migrate(source, stage, f"{staging_root}/{target.name}", target)
-        altered = F.when(F.col("target_count") == 0, F.col("source_count"))
-        sums = (F.zeroifnull(F.sum(rows)) for rows in ("source_count", "target_count", altered))
-        return target.name, *row_counts(source, target.read()).agg(*sums).first()
+        return target.name, *count_altered_rows(source, target.read()).first()
 
     return small_frame(
         spark,

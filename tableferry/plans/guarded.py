@@ -14,7 +14,7 @@ from tableferry.operators.cells import FIELD_COUNT, bind_records
 from tableferry.operators.conform import ColumnPlan, conform, unreadable_values
 from tableferry.plans.load import load
 from tableferry.sources.target import Target
-from tableferry.storage import pin
+from tableferry.storage import pin, store
 
 LOADED = "loaded"
 
@@ -46,12 +46,13 @@ def load_with_quarantine(
     """
     target.require_absent()
     quarantine.require_absent()
-    judged = pin(_judge(records, plans))
+    judged = store(_judge(records, plans))
     clean = F.col("verdict") == LOADED
-    loaded = load(judged.frame.where(clean).select("row.*"), target)
-    set_aside = load(judged.frame.where(~clean).drop("row"), quarantine)
-    expect_count("target and quarantine", judged.rows, loaded.target_rows + set_aside.target_rows)
-    return judged.frame.select("record_id", "file_name", "verdict", "bad_columns")
+    loaded = load(judged.where(clean).select("row.*"), target)
+    set_aside = load(judged.where(~clean).drop("row"), quarantine)
+    stored_rows = loaded.target_rows + set_aside.target_rows
+    expect_count("target and quarantine", judged.count(), stored_rows)
+    return judged.select("record_id", "file_name", "verdict", "bad_columns")
 
 
 def _judge(records: DataFrame, plans: Sequence[ColumnPlan]) -> DataFrame:

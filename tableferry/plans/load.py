@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
@@ -26,15 +27,15 @@ class LoadReport:
     table_name: str
     staged_rows: int
     target_rows: int
-    sample: list[Row] = field(repr=False)
+    sample: Sequence[Row] = field(default=(), repr=False)
 
 
-def load(rows: DataFrame, target: Target, mode: LoadMode = "create") -> LoadReport:
-    """Write ``rows`` in batches, then read back a sample and check the count.
+def load(rows: DataFrame, target: Target, mode: LoadMode = "create", sample: int = 0) -> LoadReport:
+    """Write ``rows`` in batches, then check the target's count.
 
     ``create`` refuses a target that exists, so that a second run cannot double it. ``replace``
     drops it first. ``append`` leaves what is there untouched. The rows are counted while they are
-    written, so the input is read once.
+    written, so the input is read once. ``sample`` rows are read back into the report.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode is one of {LOAD_MODES}, not {mode!r}")
@@ -49,9 +50,12 @@ def load(rows: DataFrame, target: Target, mode: LoadMode = "create") -> LoadRepo
     found = target.count()
     log.info("%s: %d rows written, %d rows in the target", target.name, written, found)
     expect_count(f"target {target.name}", rows_before + written, found)
-    return LoadReport(target.name, written, found, target.sample(SAMPLE_ROWS).collect())
+    shown = target.sample(sample).collect() if sample else ()
+    return LoadReport(target.name, written, found, shown)
 
 
-def sample_rows(rows: DataFrame, count: int = SAMPLE_ROWS, order_by: str | None = None) -> DataFrame:
+def sample_rows(
+    rows: DataFrame, count: int = SAMPLE_ROWS, order_by: str | None = None
+) -> DataFrame:
     """Any ``count`` rows, or the first by ``order_by`` if the choice has to be repeatable."""
     return (rows if order_by is None else rows.orderBy(order_by)).limit(count)

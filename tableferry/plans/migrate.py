@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tableferry.errors import expect_count
 from tableferry.operators.conform import DEFAULT_RULES, LoadRules, conform, plan_columns
-from tableferry.plans.load import LoadMode, LoadReport, load
+from tableferry.plans.load import SAMPLE_ROWS, LoadMode, LoadReport, load
 from tableferry.sources.csv_files import DEFAULT_FORMAT, LOSSLESS_FORMAT
 from tableferry.sources.stages import FileStage, Stage, StagedTable
 from tableferry.sources.target import Target
@@ -22,9 +22,10 @@ def migrate_table(
     """Load the exported table ``name`` into ``target``.
 
     The catalog gives the files' location and the columns' names and types. Everything that can
-    refuse the load is checked before the target is touched.
+    refuse the load is checked before the target is touched. The report holds the staged count,
+    the target's count and a few rows as read back.
     """
-    return migrate_staged(stage.read_table(name), target, rules, mode)
+    return migrate_staged(stage.read_table(name), target, rules, mode, SAMPLE_ROWS)
 
 
 def migrate_staged(
@@ -32,10 +33,11 @@ def migrate_staged(
     target: Target,
     rules: LoadRules = DEFAULT_RULES,
     mode: LoadMode = "create",
+    sample: int = 0,
 ) -> LoadReport:
     """``migrate_table`` for a table that has been looked up already."""
     entry = staged.entry
-    report = load(conform(staged.text, plan_columns(entry.columns, rules)), target, mode)
+    report = load(conform(staged.text, plan_columns(entry.columns, rules)), target, mode, sample)
     if entry.exported_rows is not None:
         expect_count(f"staged files of {entry.name}", entry.exported_rows, report.staged_rows)
     return report

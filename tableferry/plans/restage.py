@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tableferry.functions.fields import field_count
+from tableferry.functions.fields import field_count, quote
 from tableferry.operators.batching import BATCH_ROWS, number_rows, whole_division
 from tableferry.operators.cells import without_blank_lines
-from tableferry.operators.joins import lookup
 from tableferry.operators.staged_files import FILE
 from tableferry.sources.csv_files import ROWS_PER_FILE, text_reader
 from tableferry.sources.stages import folder_name
-from tableferry.storage import Pinned, pin
 
 
 def restage_evenly(staged: DataFrame, root: str, records_per_file: int = BATCH_ROWS) -> DataFrame:
@@ -20,68 +18,60 @@ def restage_evenly(staged: DataFrame, root: str, records_per_file: int = BATCH_R
 
     Returns, per location, its new ``folder`` and figures measured on the new files.
     """
-    index = _folder_index(staged, ["location"])
     records = without_blank_lines(staged).select("location", "record_text")
     numbered = number_rows(records, ["location"], "record_no")
     # A task may receive several files of one location. All but the location's last are full, so
     # the writer's own limit cuts them apart again.
     file_no = whole_division(F.col("record_no"), records_per_file)
-    in_files = numbered.repartition("location", file_no).select(_folder("location"), "record_text")
-    in_files.write.option("maxRecordsPerFile", records_per_file).partitionBy("folder").text(root)
-
-    values = F.array_compact("fields")
-    per_file = (
-        _read_folders(root, index)
-        .groupBy("folder", "file")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum(F.array_size(values)).alias("filled_fields"),
-            F.sum(F.length(F.array_join("fields", ""))).alias("characters"),
-        )
+    folder = folder_name("location").alias("folder")
+    lines = numbered.repartition("location", file_no).select(folder, "record_text")
+    width = _write_lines(lines, F.col("record_text"), root, records_per_file, "folder")
+
+    files = text_reader(staged.sparkSession, width, partitions=["folder"]).csv(root)
+    values = files.columns[:width]
+    tally = F.concat_ws("", *(F.when(F.isnotnull(name), "|") for name in values))
+    per_file = files.groupBy("folder", "_metadata.file_name").agg(
+        F.count("*").alias("records"),
+        F.sum(F.length(tally)).alias("filled_fields"),
+        F.sum(F.length(F.concat_ws("", *values))).alias("characters"),
     )
     per_folder = per_file.groupBy("folder").agg(
         F.count("*").alias("files"),
         *(F.sum(name).alias(name) for name in ("records", "filled_fields", "characters")),
         F.max("records").alias("largest_file"),
     )
+    locations = staged.select("location").distinct().select("location", folder)
     path = F.concat(F.lit(f"{root}/folder="), "folder")
-    return index.frame.drop("width").join(per_folder, "folder").withColumn("folder", path)
+    return locations.join(per_folder, "folder").withColumn("folder", path)
 
 
 def lay_out_and_scan(staged: DataFrame, root: str) -> DataFrame:
-    """Write every staged file as it was delivered, and read its records back as ``fields``.
+    """Write all staged files out as CSV, and read every record back as its list of ``fields``.
 
-    A large file is written in several parts, so that no task writes or reads it whole. A record's
-    fields end with its last non-null one.
+    Exports come as many tiny files and a few huge ones, and both are slow to read. So the lines
+    are packed into bounded files, each record behind two fields that name the file it came in.
+    Nothing is shuffled. A record's fields end with its last non-null one.
     """
-    index = _folder_index(staged, FILE)
-    (
-        staged.select(*FILE, "record_id", "record_text")
-        .repartitionByRange(*FILE, "record_id")
-        .select(_folder(*FILE), "record_id", "record_text")
-        .sortWithinPartitions("folder", "record_id")
-        .drop("record_id")
-        .write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        .partitionBy("folder")
-        .text(root)
+    text = F.col("record_text")
+    labelled = F.concat_ws(",", *(quote(F.col(name)) for name in FILE), text)
+    width = _write_lines(staged, F.when(text != "", labelled).otherwise(""), root, ROWS_PER_FILE)
+
+    files = text_reader(staged.sparkSession, len(FILE) + width).csv(root)
+    labels, values = files.columns[: len(FILE)], files.columns[len(FILE) :]
+    filled = (F.when(F.isnotnull(name), place) for place, name in enumerate(values, start=1))
+    return files.select(
+        *(F.coalesce(label, F.lit("")).alias(name) for label, name in zip(labels, FILE)),
+        F.slice(F.array(*values), 1, F.greatest(F.lit(0), *filled)).alias("fields"),
     )
-    filled_up_to = F.transform("fields", lambda value, index: F.when(value.isNotNull(), index + 1))
-    fields = F.slice("fields", 1, F.zeroifnull(F.array_max(filled_up_to)))
-    return lookup(_read_folders(root, index), index, "folder").select(*FILE, fields.alias("fields"))
-
-
-def _folder(*key: str) -> Column:
-    return folder_name(*map(F.col, key)).alias("folder")
-
-
-def _folder_index(staged: DataFrame, key: list[str]) -> Pinned:
-    """Which ``folder`` stands for which key, and the width of the widest record."""
-    widths = staged.groupBy(*key).agg(F.max(field_count(F.col("record_text"))).alias("width"))
-    return pin(widths.select(*key, _folder(*key), "width"), widest=F.max("width"))
 
 
-def _read_folders(root: str, index: Pinned) -> DataFrame:
-    width = index.metrics["widest"] or 1
-    files = text_reader(index.frame.sparkSession, width, partitions=["folder"]).csv(root)
-    fields = F.array(*files.columns[:width])
-    return files.select("folder", F.col("_metadata.file_name").alias("file"), fields.alias("fields"))
+def _write_lines(
+    records: DataFrame, line: Column, root: str, lines_per_file: int, *partitions: str
+) -> int:
+    """Write one ``line`` per record; returns the number of fields that a reader must expect."""
+    seen = Observation()
+    widths = records.withColumn("width", field_count(F.col("record_text")))
+    measured = widths.observe(seen, F.max("width").alias("width"))
+    writer = measured.select(*partitions, line).write.option("maxRecordsPerFile", lines_per_file)
+    writer.partitionBy(*partitions).text(root)
+    return seen.get["width"] or 1

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import LoadRefused, expect_count
@@ -13,21 +15,28 @@ from tableferry.functions.names import named
 from tableferry.operators.batching import BATCH, WAVE_BATCHES, Batches
 from tableferry.operators.joins import lookup
 from tableferry.sources.target import Target
-from tableferry.storage import SmallFiles, pin
+from tableferry.storage import Pinned, SmallFiles, pin
 
 # Hashing fills batches unevenly, so they are planned this full on average.
 _FILL = 0.9
 _PLAN_ATTEMPTS = 12
-_SIZES_SCHEMA = f"{BATCH} bigint, batch_rows bigint"
+
+
+class Progress(NamedTuple):
+    """The first ``batches`` batches of a load, which hold ``rows`` rows."""
+
+    batches: int
+    rows: int
 
 
 class ResumableLoad:
     """Loads ``rows``, which have the unique ``key``, into a new target that keeps that key.
 
     A row's batch follows from its key alone, so every run forms the same batches however the input
-    is stored, and no copy of the rows has to be kept. ``progress_folder`` holds the size of every
-    batch and a ledger of the committed ones. A run that died between a commit and its ledger entry
-    is detected by the target's count, and its batches are then recognised by their keys.
+    is stored, and no copy of the rows has to be kept. Batches are written in waves, in the order
+    of their numbers. ``progress_folder`` holds the plan, and a ledger with an entry for every wave
+    that is complete. A run that died within a wave is detected by the target's count, and the
+    batches it had committed are then recognised by their keys.
     """
 
     def __init__(
@@ -43,82 +52,77 @@ class ResumableLoad:
         self._target = target
         self._folder = progress_folder
         self._wave_batches = wave_batches
-        self._spark = rows.sparkSession
-        self._files = SmallFiles(self._spark, progress_folder)
+        self._files = SmallFiles(rows.sparkSession, progress_folder)
 
     @cached_property
-    def batch_count(self) -> int:
-        """The number of batches. The first run plans them; later runs read its plan."""
-        path = f"{self._folder}/batch_count"
+    def plan(self) -> Progress:
+        """The progress of the complete load. The first run works it out; later runs read it."""
+        path = f"{self._folder}/plan.json"
         if not self._files.exists(path):
             self._target.require_absent()
-            self._files.write(path, str(self._plan()))
-        return int(self._files.read(path))
+            self._files.write(path, json.dumps(self._make_plan()._asdict()))
+        return Progress(**json.loads(self._files.read(path)))
+
+    def progress(self) -> Progress:
+        """How far the load has come according to its ledger."""
+        entries = self._files.names_in(f"{self._folder}/ledger")
+        reached = (Progress(*map(int, entry.split("-"))) for entry in entries)
+        return max(reached, default=Progress(0, 0))
 
     def run(self, max_batches: int | None = None) -> int:
         """Write the batches that are still missing, and return how many that were.
 
-        ``max_batches`` stops the run early, for example at the end of a maintenance window.
+        ``max_batches`` stops the run early, for example at the end of a maintenance window. A wave
+        that an earlier run left unfinished is completed even if it is larger.
         """
-        planned = self._read_sizes(f"plan-{self.batch_count}")
+        plan, done = self.plan, self.progress()
         if not self._target.exists():
             self._target.create(self._rows.schema)
-        rows_before = self._settle_ledger()
-        missing = planned.join(self._ledger(), BATCH, "anti")
-        if max_batches is not None:
-            missing = missing.orderBy(BATCH).limit(max_batches)
-        due = pin(missing, first=F.min(BATCH), last=F.max(BATCH), total=F.sum("batch_rows"))
-        if due.rows:
-            numbered = self._rows.withColumn(BATCH, self._batch_of(self.batch_count))
-            numbers = range(due.metrics["first"], due.metrics["last"] + 1)
-            batches = Batches(lookup(numbered, due, BATCH, "semi"), numbers)
-            for wave in batches.waves(self._wave_batches):
-                self._target.append_batches(wave)
-                in_wave = F.col(BATCH).between(wave.numbers[0], wave.numbers[-1])
-                self._record(due.frame.where(in_wave))
-            expected = rows_before + due.metrics["total"]
-            expect_count(f"target {self._target.name}", expected, self._target.count())
-        return due.rows
-
-    def _plan(self) -> int:
-        """Find a number of batches with which none is too large, and store their sizes."""
-        limit = self._target.batch_rows
-        batch_count = max(math.ceil(self._rows.count() / (limit * _FILL)), 1)
-        for _ in range(_PLAN_ATTEMPTS):
-            sizes = pin(self._sizes_of(self._rows, batch_count), largest=F.max("batch_rows"))
-            if (sizes.metrics["largest"] or 0) <= limit:
-                sizes.frame.write.mode("append").parquet(f"{self._folder}/plan-{batch_count}")
-                return batch_count
-            batch_count = math.ceil(batch_count * 1.5)
-        raise LoadRefused("duplicate_key", f"one value of {self._key} fills more than a batch")
-
-    def _settle_ledger(self) -> int:
-        """Enter the batches that were committed but not recorded; return the target's count."""
-        in_target = self._target.count()
-        if in_target != self._recorded_rows():
-            found = self._sizes_of(self._target.read(), self.batch_count)
-            self._record(found.intersect(self._read_sizes(f"plan-{self.batch_count}")))
-            expect_count(f"target {self._target.name}", self._recorded_rows(), in_target)
+        rows = self._with_batches(self._rows, plan.batches)
+        stop = plan.batches if max_batches is None else done.batches + max_batches
+        in_target, recovered = self._target.count(), 0
+        if in_target != done.rows:
+            found = self._unrecorded_batches(done)
+            expect_count(self._target.name, done.rows + found.metrics["rows"], in_target)
+            rows = lookup(rows, found, BATCH, "anti")
+            stop, recovered = max(stop, found.metrics["last"] + 1), found.rows
+        due = range(done.batches, min(stop, plan.batches))
+        if due:
+            in_target = self._write(Batches.within(rows, due), in_target)
+            expect_count(self._target.name, in_target, self._target.count())
+        if stop >= plan.batches:
+            expect_count(self._target.name, plan.rows, in_target)
+        return len(due) - recovered
+
+    def _write(self, batches: Batches, in_target: int) -> int:
+        for wave in batches.waves(self._wave_batches):
+            in_target += self._target.append_batches(wave)
+            self._record(Progress(wave.numbers.stop, in_target))
         return in_target
 
-    def _batch_of(self, batch_count: int) -> Column:
-        return F.pmod(F.xxhash64(named(self._key)), F.lit(batch_count))
-
-    def _sizes_of(self, rows: DataFrame, batch_count: int) -> DataFrame:
-        batch = self._batch_of(batch_count).alias(BATCH)
-        return rows.groupBy(batch).agg(F.count("*").alias("batch_rows"))
+    def _record(self, reached: Progress) -> None:
+        """An entry says everything in its name, so it cannot be left half written."""
+        self._files.write(f"{self._folder}/ledger/{reached.batches}-{reached.rows}", "")
 
-    def _record(self, sizes: DataFrame) -> None:
-        sizes.write.mode("append").parquet(f"{self._folder}/ledger")
+    def _make_plan(self) -> Progress:
+        """Find a number of batches with which none is too large. Only the keys are read."""
+        limit, rows = self._target.batch_rows, self._rows.count()
+        batches = math.ceil(rows / (limit * _FILL))
+        for _ in range(_PLAN_ATTEMPTS):
+            if self._sizes(self._rows, batches).where(F.col("count") > limit).isEmpty():
+                return Progress(batches, rows)
+            batches = math.ceil(batches * 1.5)
+        raise LoadRefused("duplicate_key", f"one value of {self._key} fills more than a batch")
 
-    def _ledger(self) -> DataFrame:
-        return self._read_sizes("ledger")
+    def _unrecorded_batches(self, done: Progress) -> Pinned:
+        """The batches beyond the ledger that the target holds in full."""
+        stored = self._sizes(self._target.read(), self.plan.batches)
+        whole = stored.intersect(self._sizes(self._rows, self.plan.batches))
+        beyond = whole.where(F.col(BATCH) >= done.batches)
+        return pin(beyond, rows=F.zeroifnull(F.sum("count")), last=F.max(BATCH))
 
-    def _recorded_rows(self) -> int:
-        return self._ledger().agg(F.sum("batch_rows")).first()[0] or 0
+    def _with_batches(self, rows: DataFrame, batches: int) -> DataFrame:
+        return rows.withColumn(BATCH, F.pmod(F.xxhash64(named(self._key)), F.lit(max(batches, 1))))
 
-    def _read_sizes(self, name: str) -> DataFrame:
-        """Both lists are only appended to, so an interrupted run may have left repeats."""
-        path = f"{self._folder}/{name}"
-        paths = [path] if self._files.exists(path) else []
-        return self._spark.read.schema(_SIZES_SCHEMA).parquet(*paths).distinct()
+    def _sizes(self, rows: DataFrame, batches: int) -> DataFrame:
+        return self._with_batches(rows, batches).groupBy(BATCH).count()

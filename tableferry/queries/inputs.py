@@ -30,9 +30,43 @@ POSTING_COLUMNS = (
 )
 POSTING_PLANS = plan_columns(POSTING_COLUMNS)
 
+_ACCOUNT = (
+    "account_id bigint, parent_id bigint, region_id string, holder string, balance decimal(14,2), "
+    "paid_amount decimal(12,2), active boolean, opened date, updated_at timestamp_ntz, notes string"
+)
+# The inputs whose columns the jobs rely on. Other tables are migrated with whatever they have.
+SCHEMAS = {
+    "staged_records": (
+        "record_id bigint, location string, file_name string, landed_at timestamp_ntz, "
+        "record_text string"
+    ),
+    "catalog_tables": "table_name string, source_schema string, location string",
+    "catalog_columns": "table_name string, ordinal int, column_name string, declared_type string",
+    "table_links": "child_table string, parent_table string",
+    "export_tasks": (
+        "task_id bigint, started_at timestamp_ntz, worker_class string, lob_mode string, "
+        "estimated_rows bigint, avg_row_bytes int, table_mappings string"
+    ),
+    "task_polls": (
+        "poll_id bigint, task_id bigint, polled_at timestamp_ntz, status string, "
+        "progress_percent int"
+    ),
+    "source_accounts": _ACCOUNT,
+    "target_accounts": _ACCOUNT,
+    "account_changes": (
+        "change_seq bigint, op string, committed_at timestamp_ntz, landed_at timestamp_ntz, "
+        + _ACCOUNT
+    ),
+    "staged_postings": (
+        "record_id bigint, landed_at timestamp_ntz, op string, "
+        + ", ".join(f"{column.name} string" for column in POSTING_COLUMNS)
+    ),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

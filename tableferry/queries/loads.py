@@ -67,7 +67,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return ResumableLoad(rows, "record_id", destination.table("postings"), progress)
 
     first = new_run()
-    first.run(max_batches=first.batch_count // 2)
+    first.run(max_batches=first.plan.batches // 2)
     new_run().run()
     expect_count("batches written after the load was complete", 0, new_run().run())
     return destination.table("postings").read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.operators.changes import before_any_change
 from tableferry.plans.fleet import finish_tasks
@@ -37,7 +38,8 @@ def stream_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payments as their files land, instead of waiting for the whole export."""
     staged, catalog = read_staged(spark, data_dir)
     entry, target = find_entry(catalog, "payments"), new_target(spark, "payments")
-    replay(staged, "landed_at", lambda stream: loads.load_records(stream, entry, target))
+    in_folder = staged.where(F.col("location") == entry.location)
+    replay(in_folder, "landed_at", lambda stream: loads.load_records(stream, entry, target))
     return target.read().drop(loads.RECORD_ID)
 
 

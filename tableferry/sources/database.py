@@ -191,23 +191,22 @@ class DatabaseTarget(Target):
         self._schema = None
 
     def append(self, rows: DataFrame) -> int:
-        self._require_present()
-        batches = assign_batches(rows, self.batch_rows)
-        self.append_batches(batches)
-        return batches.row_count
+        return self.append_batches(assign_batches(rows, self.batch_rows))
 
-    def append_batches(self, batches: Batches) -> None:
+    def append_batches(self, batches: Batches) -> int:
         self._require_present()
         columns = ", ".join(double_quoted(name) for name in batches.rows.columns if name != BATCH)
 
         def move(transit_batch: str) -> list[str]:
             return [f"INSERT INTO {self._table} ({columns}) SELECT {columns} {transit_batch}"]
 
-        for wave in batches.waves(self._database.wave_batches):
+        def send(wave: Batches) -> int:
             if self._database.exactly_once:
-                self._send_through_transit(wave, move)
-            else:
-                self._insert(wave.one_per_task().drop(BATCH), self._table)
+                return self._send_through_transit(wave, move)
+            self._insert(wave.one_per_task().drop(BATCH), self._table)
+            return wave.rows.count()
+
+        return sum(map(send, batches.waves(self._database.wave_batches)))
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Every transaction deletes and inserts some keys. Index the key of a large table first."""
@@ -269,13 +268,15 @@ class DatabaseTarget(Target):
         )
         return self._decode(ranges)
 
-    def _send_through_transit(self, wave: Batches, statements: Callable[[str], list[str]]) -> None:
+    def _send_through_transit(self, wave: Batches, statements: Callable[[str], list[str]]) -> int:
         """Executors insert a wave into a transit table; then each batch moves on in a transaction.
 
         A batch that a retried task left there twice is not moved, but sent again. ``statements``
-        is given the FROM and WHERE clauses that select one batch under the alias ``s``.
+        is given the FROM and WHERE clauses that select one batch under the alias ``s``. Returns the
+        number of rows.
         """
         missing = dict(wave.rows.groupBy(BATCH).count().collect())
+        rows = sum(missing.values())
         for _ in range(_SEND_ATTEMPTS):
             if not missing:
                 break
@@ -288,6 +289,7 @@ class DatabaseTarget(Target):
                 del missing[number]
         if missing:
             raise VerificationFailed(f"{len(missing)} batches never arrived whole at {self.name}")
+        return rows
 
     @contextmanager
     def _in_transit(self, batches: Batches) -> Iterator[str]:

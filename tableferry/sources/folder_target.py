@@ -74,8 +74,8 @@ class FolderTarget(Target):
         self._write_batches(counted, self._new_step(version, "appended"))
         return written.get["rows"]
 
-    def append_batches(self, batches: Batches) -> None:
-        self.append(batches.one_per_task().drop(BATCH))
+    def append_batches(self, batches: Batches) -> int:
+        return self.append(batches.one_per_task().drop(BATCH))
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
         version, schema = self._definition()
@@ -101,13 +101,19 @@ class FolderTarget(Target):
     def read(self) -> DataFrame:
         version, schema = self._definition()
         columns = [named(name) for name in schema.fieldNames()]
-        appended = self._scan(schema, f"{version}/appended", self._steps(version, "appended"))
-        merges = self._merges(version)
+        appends, merges = self._steps(version, "appended"), self._merges(version)
+        appended = self._scan(schema, f"{version}/appended", appends)
         if not merges:
             return appended.select(*columns)
         key = self._key_of(merges[0])
         merged = self._scan(_with(schema, REMOVED, T.BooleanType()), f"{version}/merged", merges)
-        last_merge = merged.groupBy(*map(named, key)).agg(F.max(_STEP).alias("_last_merge"))
+        # In a table that was only ever merged into, a key that came once has nothing to hide.
+        last_merge = (
+            merged.groupBy(*map(named, key))
+            .agg(F.max(_STEP).alias("_last_merge"), F.count("*").alias("_merges"))
+            .where(F.lit(bool(appends)) | (F.col("_merges") > 1))
+            .drop("_merges")
+        )
         stored = appended.unionByName(merged.where(~F.col(REMOVED)).drop(REMOVED))
         current = F.expr(f"_last_merge IS NULL OR {_STEP} >= _last_merge")
         return lookup(stored, last_merge, key, "left").where(current).select(*columns)

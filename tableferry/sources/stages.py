@@ -6,16 +6,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import LoadRefused
-from tableferry.functions.digests import row_digest
 from tableferry.functions.fields import field_count
 from tableferry.functions.names import require_valid_table_name
 from tableferry.functions.staged_text import declared_type_of
 from tableferry.operators.catalog import CatalogFrames, layouts
-from tableferry.operators.cells import without_blank_lines
+from tableferry.operators.cells import FIELD_COUNT, bind_records, without_blank_lines
 from tableferry.operators.conform import bind_columns, drop_op_flag
 from tableferry.operators.joins import lookup
 from tableferry.sources import csv_files
@@ -31,6 +30,9 @@ from tableferry.storage import work_folder
 
 LARGE_FILE_BYTES = 2**30
 
+# From this share of all records on, scanning for a table's records is cheaper than copying them.
+_SCAN_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class StagedTable:
@@ -131,27 +133,43 @@ def read_entry(spark: SparkSession, entry: CatalogEntry, in_blocks: bool = False
     return StagedTable(entry, bind_columns(fields, entry.column_names))
 
 
-def lay_out_tables(staged: DataFrame, table_layouts: DataFrame) -> Iterator[CatalogEntry]:
-    """Write the records of many tables as CSV files in one pass, and yield an entry for each.
+def split_by_table(
+    staged: DataFrame, table_layouts: DataFrame, total_rows: int
+) -> Iterator[StagedTable]:
+    """Yield the records of many tables, one table at a time, without a scan for each.
 
-    Every location gets a folder, so that loading a table later reads only its own records. The
-    layouts carry the ``staged_rows`` that each load has to find there.
+    The few tables with a large share of ``total_rows`` come first and are read where they are.
+    While they load, one pass copies the records of all others into a folder per location. The
+    layouts carry the ``staged_rows`` that each load has to find.
     """
+    spark = staged.sparkSession
+    large = F.col("staged_rows") >= total_rows * _SCAN_SHARE
+    for layout in table_layouts.where(large).collect():
+        yield _bind_layout(records_of(staged, _entry_of(layout)), layout)
+
+    small = table_layouts.where(~large).withColumn("folder", folder_name("location"))
+    root = None
+    for layout in small.toLocalIterator():
+        root = root or _copy_by_folder(staged, small.select("location", "folder").distinct())
+        records = spark.read.schema("record_text string").parquet(f"{root}/folder={layout.folder}")
+        yield _bind_layout(records, layout)
+
+
+def folder_name(location: str) -> Column:
+    """A folder name that stands for a location and is safe whatever characters that holds."""
+    return F.substring(F.sha2(location, 256), 1, 32)
+
+
+def _copy_by_folder(staged: DataFrame, folders: DataFrame) -> str:
     root = work_folder(staged.sparkSession, "stage")
-    wanted = lookup(
-        without_blank_lines(staged), table_layouts.select("location").distinct(), "location", "semi"
-    )
-    writer = wanted.select(folder_name(F.col("location")).alias("folder"), "record_text").write
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("folder").text(root)
-    located = table_layouts.withColumn("folder", folder_name(F.col("location")))
-    for layout in located.toLocalIterator():
-        folder = f"{root}/folder={layout.folder}"
-        yield replace(_entry_of(layout), location=folder, exported_rows=layout.staged_rows)
+    wanted = lookup(without_blank_lines(staged), folders, "location")
+    wanted.select("folder", "record_text").write.partitionBy("folder").parquet(root)
+    return root
 
 
-def folder_name(*names: Column) -> Column:
-    """A folder name that stands for some names and is safe whatever characters they hold."""
-    return row_digest(*names)
+def _bind_layout(records: DataFrame, layout: Row) -> StagedTable:
+    entry = replace(_entry_of(layout), exported_rows=layout.staged_rows)
+    return StagedTable(entry, bind_records(records, entry.column_names).drop(FIELD_COUNT))
 
 
 def _read_fields(spark: SparkSession, entry: CatalogEntry, in_blocks: bool) -> DataFrame:

@@ -44,7 +44,7 @@ class Target(ABC):
         """
 
     @abstractmethod
-    def append_batches(self, batches: Batches) -> None:
+    def append_batches(self, batches: Batches) -> int:
         """Like ``append`` for batches chosen by the caller. Each arrives whole or not at all."""
 
     @abstractmethod

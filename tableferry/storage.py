@@ -1,4 +1,4 @@
-"""The cluster's shared folder: work folders, small marker files and reliable checkpoints.
+"""The cluster's shared folder: work folders, small marker files and stored interim results.
 
 Everything that has to outlive an executor goes below ``spark.checkpoint.dir``. The library never
 deletes a file; expire old work folders with the retention rules of the storage.
@@ -10,6 +10,7 @@ import re
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,15 +31,16 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors see. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if not runs_in_one_process(spark):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tableferry-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return root.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="tableferry-")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -46,9 +48,21 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tableferry/{label}-{uuid.uuid4().hex}"
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, and read that.
+
+    This cuts the lineage and outlives any executor, like ``checkpoint()``. But a checkpoint keeps
+    the planner's size estimate, which a loop of joins multiplies until planning takes hours, and
+    it cannot be read one column at a time.
+    """
+    folder = work_folder(frame.sparkSession, "interim")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Pinned:
-    """A checkpointed frame, with the figures that were taken while it was written."""
+    """A stored frame, with the figures that were taken while it was written."""
 
     frame: DataFrame
     rows: int
@@ -61,19 +75,18 @@ class Pinned:
 
 
 def pin(frame: DataFrame, **metrics: Column) -> Pinned:
-    """Compute ``frame`` once into the shared folder, measuring it in the same pass.
+    """``store`` a frame and measure it in the same pass.
 
     ``metrics`` are further aggregates to take. The size is that of the uncompressed values.
     """
-    shared_root(frame.sparkSession)
     observation = Observation()
-    stored = frame.observe(
+    observed = frame.observe(
         observation,
         F.expr("count(*) AS _rows"),
         F.expr(f"sum({_row_bytes(frame.schema)}) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    ).checkpoint()
-    figures = dict(observation.get)
+    )
+    stored, figures = store(observed), dict(observation.get)
     return Pinned(stored, figures.pop("_rows"), figures.pop("_bytes") or 0, figures)
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.functions.times import seconds_between
 from tableferry.sources.target import REMOVED, Target
 from tableferry.storage import work_folder
 
@@ -50,14 +51,26 @@ def replay(
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
     inbox = f"{folder}/inbox"
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    delivery = F.lit(0)
-    if first != last:
-        elapsed = seconds_between(F.lit(first.isoformat()).cast("timestamp_ntz"), F.col(arrival))
-        span = (last - first).total_seconds() / deliveries
-        delivery = F.least(F.floor(elapsed / span), F.lit(deliveries - 1))
     writer = None
-    for number in range(deliveries):
-        rows.where(delivery == number).write.mode("append").parquet(inbox)
+    for delivery in _time_spans(rows, arrival, deliveries):
+        rows.where(delivery).write.mode("append").parquet(inbox)
         writer = writer or job(spark.readStream.schema(rows.schema).parquet(inbox))
         drain(writer, f"{folder}/progress")
+
+
+def _time_spans(rows: DataFrame, arrival: str, spans: int) -> list[Column]:
+    """Conditions of which each row meets one, and with which a scan can skip the other rows."""
+    moment = F.col(arrival)
+    first, last = rows.agg(F.min(moment), F.max(moment)).first()
+    if first == last or spans == 1:
+        return [F.lit(True)]
+    ends = [_literal(first + (last - first) / spans * number) for number in range(1, spans)]
+    return [
+        F.isnull(moment) | (moment < ends[0]),
+        *((moment >= start) & (moment < end) for start, end in pairwise(ends)),
+        moment >= ends[-1],
+    ]
+
+
+def _literal(moment: datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tableferry.operators.exports import first_decisions, with_outcomes
 from tableferry.plans.fleet import TASK_REPORT_SCHEMA
 from tableferry.sources.target import Target
-from tableferry.storage import pin
+from tableferry.storage import pin, store
 
 
 def launch_loads(
@@ -31,8 +31,7 @@ def launch_loads(
 
     def launch(decisions: DataFrame, _batch_id: int) -> None:
         # Stored first, because the state is only committed once the whole micro-batch is read.
-        decided = pin(decisions).frame
-        fresh = pin(decided.join(board.read(), "task_id", "anti"))
+        fresh = pin(store(decisions).join(board.read(), "task_id", "anti"))
         if fresh.rows:
             due = tasks.join(fresh.frame, "task_id", "semi")
             board.merge(finish(with_outcomes(due, fresh.frame)), ["task_id"])

@@ -96,10 +96,21 @@ def test_lookup_spreads_identical_copies_of_a_hot_key(spark, hot):
 
 
 def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark):
-    rows = spark.range(10**6).selectExpr("id % 100 AS key")
+    even = spark.range(10**6).selectExpr("id % 100 AS key")
+    rows = even.selectExpr("if(key < 40, 0, key) AS key")
     narrow = spark.range(100).selectExpr("id AS key", "'x' AS text")
     wide = narrow.withColumn("text", F.repeat("text", 1000))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         assert broadcast_threshold(spark) == 50 * 1024
         assert "hashpartitioning" not in plan_of(lookup(rows, narrow, "key"))
         assert "_join_salt" in plan_of(lookup(rows, wide, "key"))
+        assert "Broadcast" not in plan_of(lookup(rows, wide, "key"))
+        assert "Broadcast" not in plan_of(lookup(even, wide, "key"))
+        assert "_join_salt" not in plan_of(lookup(even, wide, "key"))
+
+
+def test_lookup_matches_hot_keys_of_different_types(spark):
+    rows = spark.range(400, numPartitions=4).selectExpr("id", "int(least(id, 9)) AS key")
+    table = frame(spark, "key bigint", [(9,), (2**40,)])
+    with settings(spark, NO_BROADCAST):
+        assert_rows(lookup(rows, table, "key"), [(n, 9) for n in range(9, 400)])

@@ -29,7 +29,7 @@ def test_a_restart_writes_only_what_is_missing(new_run, destination, stop_after,
 
     def watched(self, batches):
         written.extend(batches.rows.groupBy(BATCH).count().collect())
-        append_batches(self, batches)
+        return append_batches(self, batches)
 
     monkeypatch.setattr(target_class, "append_batches", watched)
     assert new_run().run(max_batches=stop_after) == stop_after

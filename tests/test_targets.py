@@ -20,7 +20,7 @@ ROWS = [(1, "a"), (1, "a"), (2, ""), (3, None), (None, " no key\r\n"), (-(2**63)
 
 def test_a_second_create_is_refused_and_changes_nothing(spark, destination):
     target = destination.table("1st")
-    report = load(frame(spark, SCHEMA, ROWS), target)
+    report = load(frame(spark, SCHEMA, ROWS), target, sample=10)
     assert (report.staged_rows, report.target_rows, len(report.sample)) == (6, 6, 6)
     with refused("target_exists"):
         load(frame(spark, SCHEMA, ROWS), destination.table("1st"))
@@ -30,7 +30,7 @@ def test_a_second_create_is_refused_and_changes_nothing(spark, destination):
 def test_replace_drops_rows_and_definition(spark, destination):
     target = destination.table("t")
     load(frame(spark, SCHEMA, ROWS), target, "replace")
-    report = load(spark.range(25), target, "replace")
+    report = load(spark.range(25), target, "replace", sample=10)
     assert (report.target_rows, len(report.sample)) == (25, 10)
     assert_rows(target.read(), zip(range(25)))
     assert target.read().schema["id"].nullable
