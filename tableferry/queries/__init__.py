@@ -6,3 +6,36 @@ a new work folder below ``spark.checkpoint.dir``, so each run starts clean.
 
 The ``*_sql`` modules state the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tableferry.queries import (
+    audits,
+    conversions,
+    exports,
+    loads,
+    migrations,
+    reconciliation,
+    schemas,
+    staging,
+    streams,
+)
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+_AREAS = (exports, staging, schemas, audits, conversions, loads, migrations, reconciliation, streams)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every ready-made job by its name."""
+    return {
+        name: job
+        for area in _AREAS
+        for name, job in inspect.getmembers(area, inspect.isfunction)
+        if job.__module__ == area.__name__ and not name.startswith("_")
+    }
