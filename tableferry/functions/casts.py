@@ -12,8 +12,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.functions.json_text import parse_strict_json
+from tableferry.functions.json_text import parse_text_list
 from tableferry.functions.times import utc_from_micros
+from tableferry.functions.type_rules import MAX_PRECISION
 
 INTEGER_TYPES = ("smallint", "int", "bigint")
 
@@ -25,7 +26,6 @@ _YEAR = r"(?!0000)\d{4}"
 _FIELD = r"\d\d?"
 _SECONDS = rf":{_FIELD}(?:\.\d+)?"
 
-_MAX_DECIMAL_DIGITS = 38
 # Microseconds since 1970 at the start of year 1 and at the end of year 9999.
 _FIRST_MICROSECOND = -62_135_596_800_000_000
 _LAST_MICROSECOND = 253_402_300_799_999_999
@@ -61,7 +61,7 @@ def to_decimal(text: Column, precision: int, scale: int = 0) -> Column:
     # Exponents that move every digit out of reach are settled here: expanding 1e-99999999 digit by
     # digit would stall the task.
     exponent = exponent_of(text)
-    in_reach = F.abs(exponent) <= F.length(text) + _MAX_DECIMAL_DIGITS
+    in_reach = F.abs(exponent) <= F.length(text) + MAX_PRECISION
     is_zero = F.rlike(text, F.lit(r"\A[^1-9]*[eE]"))
     scientific = F.when(is_zero, "0").when(in_reach, text).when(exponent < 0, "0")
     readable = F.when(_spelled(text, _MANTISSA), text).when(is_number(text), scientific)
@@ -102,11 +102,6 @@ def to_bytes(text: Column) -> Column:
     return F.unhex(F.when(_spelled(text, "(?:[0-9A-Fa-f]{2})*+", padding=""), text))
 
 
-def to_text_list(text: Column) -> Column:
-    """The elements of a JSON array, as text."""
-    return parse_strict_json(text).try_cast("array<string>")
-
-
 # The load types without parameters that do not stay text.
 CONVERSIONS = {
     "smallint": lambda text: to_integer(text, "smallint"),
@@ -117,7 +112,7 @@ CONVERSIONS = {
     "timestamp": to_timestamp,
     "date": to_date,
     "binary": to_bytes,
-    "array<string>": to_text_list,
+    "array<string>": parse_text_list,
 }
 TEXT_TYPES = ("string", "json")
 

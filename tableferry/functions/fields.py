@@ -1,4 +1,4 @@
-"""Splitting the text of one CSV record into its fields.
+"""The text of one CSV record: its operation flag and its fields.
 
 ``from_csv`` needs the width in advance and cannot tell a short record from one that ends in empty
 fields. Checks of an export need both, so they split with these expressions instead.
@@ -9,14 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a catalog calls field 0, and the operations that it flags. A full load has only inserts.
+FLAG_COLUMN = "op"
+INSERT_FLAG = "I"
+UPDATE_FLAG = "U"
+DELETE_FLAG = "D"
+
 # The possessive group keeps the match linear and off the stack, however many quotes a field holds.
-_FIELD_AND_COMMA = r'((?:"[^"]*")++|[^,]*),'
+_QUOTED = r'(?:"[^"]*")++'
 
 
 def raw_fields(record: Column) -> Column:
     """All fields of a record, flag first, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def field_count(record: Column) -> Column:
+    """The number of fields, empty ones included. Counting commas is cheaper than splitting."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    separators = F.octet_length(F.regexp_replace(record, f"{_QUOTED}|[^,]++", ""))
+    return F.when(record.contains('"'), separators).otherwise(commas) + 1
+
+
+def has_flag(record: Column, flag: str) -> Column:
+    """Whether field 0, quoted or not, is exactly ``flag``."""
+    return F.substring_index(record, ",", 1).isin(flag, f'"{flag}"')
 
 
 def unquote(raw_field: Column) -> Column:
@@ -35,7 +53,3 @@ def quote(value: Column) -> Column:
     """The raw field that holds ``value``."""
     mark = F.lit('"')
     return F.concat(mark, F.replace(value, mark, F.lit('""')), mark)
-
-
-def field_count(record: Column) -> Column:
-    return F.array_size(raw_fields(record))

@@ -1,38 +1,42 @@
-"""Strict JSON parsing into Spark's variant type."""
+"""Strict JSON parsing.
+
+By default Spark's parser also takes single quotes and NaN, and it always stops after the first
+value and ignores what follows. Here such text gives null.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# One pair of brackets with no other bracket outside strings, and nothing but white space after it.
+_FLAT_ARRAY = r'(?s)\A[ \t\r\n]*+\[(?:[^\[\]"]++|"(?:[^"\\]++|\\.)*+")*+\][ \t\r\n]*+\z'
+
+
+def parse_text_list(text: Column) -> Column:
+    """The elements of a JSON array without inner arrays, as text."""
+    return F.try_parse_json(F.when(text.rlike(_FLAT_ARRAY), text)).try_cast("array<string>")
+
 
-def parse_strict_json(text: Column) -> Column:
+def parse_document(text: Column) -> Column:
     """The variant that ``text`` spells, or null unless the whole text is one JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second is the text's hash: only a text that is exactly one
-    value leaves that hash in second place.
+    The text is parsed as the first element of an array whose second is the text's hash. Only a
+    text that is exactly one value leaves that hash in second place.
     """
     seal = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.format_string("[%s,%s]", F.coalesce(text, F.lit("")), seal))
+    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    pair = F.from_json(wrapped, "array<variant>", _STANDARD_ONLY)
+    # Choosing the index rather than the value lets Spark parse once for both uses of the pair.
+    return F.get(pair, F.when(F.get(pair, 1).try_cast("bigint") == seal, 0))
 
-    def first_if_sealed(pair: Column) -> Column:
-        sealed = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(sealed, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # Passing through a one-element array makes Spark parse once rather than once per use.
-    return F.get(F.transform(F.array(wrapped), first_if_sealed), 0)
-
-
-def member(value: Column, *names: str) -> Column:
-    """The variant below the case-sensitive member ``names``; null if there is none."""
-    return F.try_variant_get(value, "$" + "".join(f"['{name}']" for name in names), "variant")
+def member(value: Column, *names: str, as_type: str = "variant") -> Column:
+    """What lies below the case-sensitive member ``names``; null if nothing of that type does."""
+    return F.try_variant_get(value, "$" + "".join(f"['{name}']" for name in names), as_type)
 
 
 def as_string(value: Column) -> Column:
     """The text of a JSON string; null for every other kind of value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def is_object(value: Column) -> Column:
-    return value.try_cast("map<string,variant>").isNotNull()

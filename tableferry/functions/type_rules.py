@@ -1,128 +1,141 @@
 """From a catalog's declared types to the types during the load and in the target.
 
-One table of rules serves both the load of a single table and jobs over a whole catalog, so the
-two cannot drift apart. The first rule that matches the declared type, lower-cased and without
-spaces, wins.
+A declared type is looked up by its form: lower case, without spaces, and with ``N`` for each
+number and ``T`` for the element types. ``DECIMAL(14, 2)`` has the form ``decimal(N,N)``. The same
+tables serve the load of one table and the jobs over a whole catalog, so the two cannot drift apart.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-class TypeRule(NamedTuple):
-    """A rule without types marks what it matches as unusable.
-
-    The pattern is either words separated by ``|``, or a regular expression without ``|`` outside
-    its groups. In the types, ``$1`` and ``$2`` stand for those groups.
-    """
-
-    pattern: str
-    load_type: str | None
-    target_type: str | None
-    scale_within_precision: bool = False
-
-
 # A column whose lower-cased name contains this text is an identifier.
 IDENTIFIER_MARK = "id"
-
-_PRECISION = "(0*(?:[1-9]|[12][0-9]|3[0-8]))"
-_SCALE = "(0*[0-9]{1,2})"
-
-_SIZED_TEXT_RULES = (
-    TypeRule(r"varchar\(([0-9]+)\)", "string", "VARCHAR($1)"),
-    TypeRule(r"char\(([0-9]+)\)", "string", "CHAR($1)"),
-    TypeRule("char", "string", "CHAR(1)"),
-)
-
-IDENTIFIER_RULES = (
-    *_SIZED_TEXT_RULES,
-    TypeRule("int|integer|bigint|long|numeric", "bigint", "BIGINT"),
-    TypeRule("decimal.*", "bigint", "BIGINT"),
-    TypeRule(".*", "string", "VARCHAR(30)"),
-)
-
-PLAIN_RULES = (
-    *_SIZED_TEXT_RULES,
-    TypeRule("small|smallint|tinyint", "smallint", "SMALLINT"),
-    TypeRule("int|integer", "int", "INTEGER"),
-    TypeRule("bigint|long", "bigint", "BIGINT"),
-    TypeRule("float", "double", "REAL"),
-    TypeRule("double", "double", "DOUBLE PRECISION"),
-    TypeRule(rf"decimal\({_PRECISION}\)", "decimal($1,0)", "NUMERIC($1,0)"),
-    TypeRule(rf"decimal\({_PRECISION},{_SCALE}\)", "decimal($1,$2)", "NUMERIC($1,$2)", True),
-    TypeRule("decimal.*", None, None),
-    TypeRule("boolean", "boolean", "BOOLEAN"),
-    TypeRule("date", "date", "DATE"),
-    TypeRule(r"timestamp(?:\([0-9]+\))?", "timestamp", "TIMESTAMP"),
-    TypeRule("binary", "binary", "BYTEA"),
-    TypeRule("array(?:<.*>)?", "array<string>", "TEXT[]"),
-    TypeRule("(?:map|struct)(?:<.*>)?", "json", "JSONB"),
-    TypeRule(".*", "string", "VARCHAR(255)"),
-)
-
+MAX_PRECISION = 38
+
+# The load type and target type of each form. ``#`` stands for the numbers as they were declared.
+# ``decimal`` also stands for every decimal that no column can hold, and ``string`` for every form
+# that is not listed.
+PLAIN_TYPES = {
+    "string": ("string", "VARCHAR(255)"),
+    "varchar(N)": ("string", "VARCHAR(#)"),
+    "char": ("string", "CHAR(1)"),
+    "char(N)": ("string", "CHAR(#)"),
+    "tinyint": ("smallint", "SMALLINT"),
+    "small": ("smallint", "SMALLINT"),
+    "smallint": ("smallint", "SMALLINT"),
+    "int": ("int", "INTEGER"),
+    "integer": ("int", "INTEGER"),
+    "bigint": ("bigint", "BIGINT"),
+    "long": ("bigint", "BIGINT"),
+    "float": ("double", "REAL"),
+    "double": ("double", "DOUBLE PRECISION"),
+    "decimal": None,
+    "decimal(N)": ("decimal(#,0)", "NUMERIC(#,0)"),
+    "decimal(N,N)": ("decimal(#)", "NUMERIC(#)"),
+    "boolean": ("boolean", "BOOLEAN"),
+    "date": ("date", "DATE"),
+    "timestamp": ("timestamp", "TIMESTAMP"),
+    "timestamp(N)": ("timestamp", "TIMESTAMP"),
+    "binary": ("binary", "BYTEA"),
+    "array": ("array<string>", "TEXT[]"),
+    "array<T>": ("array<string>", "TEXT[]"),
+    "map": ("json", "JSONB"),
+    "map<T>": ("json", "JSONB"),
+    "struct": ("json", "JSONB"),
+    "struct<T>": ("json", "JSONB"),
+}
+IDENTIFIER_TYPES = {
+    "string": ("string", "VARCHAR(30)"),
+    "varchar(N)": ("string", "VARCHAR(#)"),
+    "char": ("string", "CHAR(1)"),
+    "char(N)": ("string", "CHAR(#)"),
+    "int": ("bigint", "BIGINT"),
+    "integer": ("bigint", "BIGINT"),
+    "bigint": ("bigint", "BIGINT"),
+    "long": ("bigint", "BIGINT"),
+    "numeric": ("bigint", "BIGINT"),
+    "decimal": ("bigint", "BIGINT"),
+    "decimal(N)": ("bigint", "BIGINT"),
+    "decimal(N,N)": ("bigint", "BIGINT"),
+}
+
+_ELEMENTS = r"(?s)^([a-z]+)<.*>"
+_NUMBER = "[0-9]+"
+_SIZED_DECIMAL = r"decimal\([0-9]+(?:,[0-9]+)?\)"
 _TEXT_WIDTH = r"^(?:VAR)?CHAR\(([0-9]+)\)$"
 
 
 def resolve_types(declared_type: str | None, identifier: bool) -> tuple[str, str] | None:
     """The load type and target type of one column, or None if its declared type is unusable."""
     declared = (declared_type or "").lower().replace(" ", "")
-    for rule in IDENTIFIER_RULES if identifier else PLAIN_RULES:
-        match = re.fullmatch(rule.pattern, declared, re.DOTALL)
-        if match and not (rule.scale_within_precision and int(match[2]) > int(match[1])):
-            break
-    if rule.load_type is None:
-        return None
-    return (
-        match.expand(rule.load_type.replace("$", "\\")),
-        match.expand(rule.target_type.replace("$", "\\")),
+    form = re.sub(_NUMBER, "N", re.sub(_ELEMENTS, r"\1<T>", declared))
+    numbers = re.findall(_NUMBER, declared)
+    if declared.startswith("decimal") and not (
+        re.fullmatch(_SIZED_DECIMAL, declared) and _is_usable_decimal(*map(float, numbers))
+    ):
+        form = "decimal"
+    known = IDENTIFIER_TYPES if identifier else PLAIN_TYPES
+    types = known.get(form, known["string"])
+    return types and tuple(name.replace("#", ",".join(numbers)) for name in types)
+
+
+def mapped_types(declared_type: Column, identifier: Column) -> tuple[Column, Column]:
+    """``resolve_types`` for columns. Both types are null if the declared one is unusable."""
+    declared = F.replace(F.lower(F.coalesce(declared_type, F.lit(""))), F.lit(" "))
+    numbers = F.substring_index(F.substring_index(declared, "(", -1), ")", 1)
+    precision, last = (F.substring_index(numbers, ",", side).try_cast("double") for side in (1, -1))
+    scale = F.when(numbers.contains(","), last).otherwise(0)
+    usable = declared.rlike(rf"\A{_SIZED_DECIMAL}\z") & _is_usable_decimal(precision, scale)
+    form = (
+        F.when(declared.startswith("decimal") & ~usable, "decimal")
+        .when(declared.endswith(">"), F.regexp_replace(declared, _ELEMENTS, "$1<T>"))
+        .when(declared.endswith(")"), F.regexp_replace(declared, _NUMBER, "N"))
+        .otherwise(declared)
     )
+    known = F.when(identifier, _as_map(IDENTIFIER_TYPES)).otherwise(_as_map(PLAIN_TYPES))
+    types = F.coalesce(known[form], known["string"])
+    return tuple(F.replace(F.get(types, index), F.lit("#"), numbers) for index in (0, 1))
 
 
-def normalized(declared_type: Column) -> Column:
-    """A declared type in the form that the rules match."""
-    return F.replace(F.lower(F.coalesce(declared_type, F.lit(""))), F.lit(" "))
+def is_identifier(column_name: Column) -> Column:
+    return F.lower(column_name).contains(IDENTIFIER_MARK)
 
 
-def mapped_types(declared: Column, rules: Sequence[TypeRule]) -> Column:
-    """A struct of ``load_type`` and ``target_type`` for a column of ``normalized`` types."""
+def resolve_text_width(target_type: str) -> int | None:
+    """The ``n`` of ``VARCHAR(n)`` or ``CHAR(n)``; None for other target types."""
+    match = re.match(_TEXT_WIDTH, target_type)
+    return int(match[1]) if match else None
 
-    def apply(rule: TypeRule) -> Column:
-        whole = rf"(?s)\A(?:{rule.pattern})\z"
 
-        def filled(template: str | None) -> Column:
-            if template and "$" in template:
-                return F.regexp_replace(declared, whole, template)
-            return F.lit(template)
+def text_width(target_type: Column) -> Column:
+    """``resolve_text_width`` for a column of target types."""
+    return _number_in(target_type, _TEXT_WIDTH)
 
-        # Most rules are a list of words or start with one, which is far cheaper to test.
-        if re.fullmatch("[a-z|]+", rule.pattern):
-            applies = declared.isin(rule.pattern.split("|"))
-        else:
-            first_word = re.match("[a-z]*", rule.pattern)[0]
-            applies = F.startswith(declared, F.lit(first_word)) & F.rlike(declared, F.lit(whole))
-        if rule.scale_within_precision:
-            applies &= filled("$2").try_cast("int") <= filled("$1").try_cast("int")
-        return F.when(applies, F.struct(filled(rule.load_type), filled(rule.target_type)))
 
-    return F.coalesce(*map(apply, rules)).cast("struct<load_type:string,target_type:string>")
+def decimal_precision(load_type: Column) -> Column:
+    """The ``p`` of ``decimal(p,s)``; null for other load types."""
+    return _number_in(load_type, r"^decimal\(([0-9]+),")
 
 
-def is_identifier(column_name: Column) -> Column:
-    return F.contains(F.lower(column_name), F.lit(IDENTIFIER_MARK))
+def decimal_scale(load_type: Column) -> Column:
+    """The ``s`` of ``decimal(p,s)``; null for other load types."""
+    return _number_in(load_type, r"^decimal\([0-9]+,([0-9]+)")
 
 
-def resolve_text_width(target_type: str) -> int | None:
-    """The ``n`` of ``VARCHAR(n)`` or ``CHAR(n)``; None for other target types."""
-    match = re.match(_TEXT_WIDTH, target_type)
-    return int(match[1]) if match else None
+def _number_in(type_name: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(type_name, pattern, 1), F.lit("")).try_cast("int")
 
 
-def text_width(target_type: Column) -> Column:
-    """``resolve_text_width`` for a column of target types."""
-    return F.nullif(F.regexp_extract(target_type, _TEXT_WIDTH, 1), F.lit("")).try_cast("int")
+def _is_usable_decimal(precision: float | Column, scale: float | Column = 0) -> bool | Column:
+    return (precision >= 1) & (precision <= MAX_PRECISION) & (scale <= precision)
+
+
+def _as_map(types: dict[str, tuple[str, str] | None]) -> Column:
+    """A constant map from each form to the list of its types, which is empty if it is unusable."""
+    as_json = json.dumps({form: pair or () for form, pair in types.items()})
+    return F.from_json(F.lit(as_json), "map<string,array<string>>")

@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WILDCARD = "%"
-# The anchor size of a pattern without wildcards.
-WHOLE_NAME = -1
+# Where in a name an anchor lies (whole, start, end or inside), and how many characters it has.
+ANCHOR_KIND = "struct<place:string,size:int>"
 
-_ANCHOR_SIZES = (12, 6, 3, 1)
+_ANCHOR_SIZES = (0, 1, 3, 6, 12)
 
 
 def fold_ascii(text: Column) -> Column:
@@ -19,6 +19,10 @@ def fold_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def has_wildcard(pattern: Column) -> Column:
+    return pattern.contains(WILDCARD)
+
+
 def matches_pattern(name: Column, pattern: Column) -> Column:
     """Whether the pattern matches the whole name.
 
@@ -26,43 +30,55 @@ def matches_pattern(name: Column, pattern: Column) -> Column:
     expression per row and backtrack without bound on patterns with many wildcards.
     """
     pieces = F.split(pattern, WILDCARD)
-    head = F.substring_index(pattern, WILDCARD, 1)
-    tail = F.substring_index(pattern, WILDCARD, -1)
 
     def after(rest: Column, piece: Column) -> Column:
         found_at = F.position(piece, rest)
         return F.when(found_at > 0, F.substr(rest, found_at + F.length(piece)))
 
     left_over = F.aggregate(F.slice(pieces, 1, F.array_size(pieces) - 1), name, after)
-    fits = F.startswith(name, head) & F.coalesce(F.endswith(left_over, tail), F.lit(False))
-    return F.when(F.contains(pattern, F.lit(WILDCARD)), fits).otherwise(name == pattern)
+    ends_well = F.coalesce(F.endswith(left_over, _tail(pattern)), F.lit(False))
+    fits = F.startswith(name, _head(pattern)) & ends_well
+    return F.when(has_wildcard(pattern), fits).otherwise(name == pattern)
 
 
 def anchor_of(pattern: Column) -> Column:
-    """A struct of ``size`` and ``text``: a piece that every name matching the pattern contains.
+    """A struct of ``kind`` and ``text``: a piece that every name matching the pattern contains.
 
     Joining on anchors finds all candidates for a match without pairing every pattern with every
-    name. Sizes come from a short list, so that names need few kinds of keys.
+    name. The pattern's longest piece is cut to one of a few sizes, so there are few kinds.
     """
-    pieces = F.transform(F.split(pattern, WILDCARD), lambda piece: _anchor(F.length(piece), piece))
-    longest = F.array_max(pieces)
-    anchor = F.when(~F.contains(pattern, F.lit(WILDCARD)), _anchor(F.lit(WHOLE_NAME), pattern))
-    for size in _ANCHOR_SIZES:
-        cut = F.substring(longest["text"], 1, size)
-        anchor = anchor.when(longest["size"] >= size, _anchor(F.lit(size), cut))
-    return anchor.otherwise(_anchor(F.lit(0), F.lit("")))
+    sized = F.transform(F.split(pattern, WILDCARD), lambda piece: F.struct(F.length(piece), piece))
+    longest = F.array_max(sized).cast("struct<length:int,text:string>")["text"]
+    size = F.array_max(F.filter(F.lit(list(_ANCHOR_SIZES)), lambda size: size <= F.length(longest)))
+
+    def anchor(place: str, size: Column, text: Column) -> Column:
+        kind = F.struct(F.lit(place), size).cast(ANCHOR_KIND)
+        return F.struct(kind.alias("kind"), text.alias("text"))
+
+    return (
+        F.when(~has_wildcard(pattern), anchor("whole", F.lit(0), pattern))
+        .when(longest == _head(pattern), anchor("start", size, F.left(longest, size)))
+        .when(longest == _tail(pattern), anchor("end", size, F.right(longest, size)))
+        .otherwise(anchor("inside", size, F.left(longest, size)))
+    )
 
 
-def anchors_in(name: Column, size: Column) -> Column:
-    """The distinct anchor texts of the given size that a name contains."""
+def anchors_in(name: Column, kind: Column) -> Column:
+    """The distinct anchor texts of one kind that a name contains."""
+    place, size = kind["place"], kind["size"]
     starts = F.sequence(F.lit(1), F.length(name) - size + 1)
     pieces = F.array_distinct(F.transform(starts, lambda start: F.substring(name, start, size)))
     return (
-        F.when(size == WHOLE_NAME, F.array(name))
-        .when(size == 0, F.array(F.lit("")))
+        F.when(place == "whole", F.array(name))
+        .when(place == "start", F.array(F.left(name, size)))
+        .when(place == "end", F.array(F.right(name, size)))
         .when(size <= F.length(name), pieces)
     )
 
 
-def _anchor(size: Column, text: Column) -> Column:
-    return F.named_struct(F.lit("size"), size, F.lit("text"), text)
+def _head(pattern: Column) -> Column:
+    return F.substring_index(pattern, WILDCARD, 1)
+
+
+def _tail(pattern: Column) -> Column:
+    return F.substring_index(pattern, WILDCARD, -1)

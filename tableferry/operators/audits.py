@@ -8,17 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import casts
-from tableferry.functions.fields import raw_fields, unquote
+from tableferry.functions.fields import field_count, raw_fields, unquote
 from tableferry.functions.names import backquoted
-from tableferry.functions.type_rules import text_width
-from tableferry.operators.catalog import CatalogFrames, layout_problem
-from tableferry.operators.cells import (
-    COLUMN,
-    bind_cells,
-    staged_layouts,
-    typed_cells,
-    without_blank_lines,
-)
+from tableferry.functions.type_rules import decimal_precision, decimal_scale, text_width
+from tableferry.operators.catalog import CatalogFrames, layout_problem, layouts, map_catalog
+from tableferry.operators.cells import COLUMN, bind_cells, staged_columns, without_blank_lines
 from tableferry.operators.conform import DEFAULT_MAX_CHARS
 from tableferry.operators.joins import lookup
 from tableferry.storage import pin
@@ -33,17 +27,22 @@ def conversion_losses(
     therefore judged by their digits, since a cast needs its precision and scale in advance.
     """
     value, load_type = F.col("value"), F.col("load_type")
-    readable = F.when(F.isnull(value) | load_type.isin(*casts.TEXT_TYPES), True)
+    columns = (
+        map_catalog(staged_columns(staged, catalog))
+        .where(load_type.isNotNull())
+        .withColumns({"precision": decimal_precision(load_type), "scale": decimal_scale(load_type)})
+    )
+    readable = F.when(value.isNull() | load_type.isin(*casts.TEXT_TYPES), True)
     readable = readable.when(F.isnotnull("scale"), F.coalesce(_fits_decimal(), "plainly_fits"))
     for name, convert in casts.CONVERSIONS.items():
-        readable = readable.when(load_type == name, F.isnotnull(convert(value)))
+        readable = readable.when(load_type == name, convert(value).isNotNull())
     places = F.length(F.rtrim("digits", F.lit("0"))) - F.col("magnitude")
     has_fraction = value.contains(".") & F.substring_index(value, ".", -1).rlike(r"\A0*[1-9]")
     loses_places = F.when(load_type.isin(*casts.INTEGER_TYPES), has_fraction).when(
         F.col("digits") != "", places > F.col("scale")
     )
     return (
-        typed_cells(staged, catalog, lambda column: F.isnotnull(column["load_type"]))
+        bind_cells(staged, columns)
         .transform(_with_doubtful_decimals)
         .transform(_with_significant_digits)
         .withColumn("readable", readable)
@@ -59,10 +58,7 @@ def conversion_losses(
 
 def _with_doubtful_decimals(cells: DataFrame) -> DataFrame:
     """Most decimals are so short that it is plain that they fit. ``number`` holds the others."""
-    value, load_type = F.col("value"), F.col("load_type")
-    parameters = F.when(load_type.startswith("decimal"), F.substring_index(load_type, "(", -1))
-    precision = F.substring_index(parameters, ",", 1).cast("int")
-    scale = F.substring_index(F.substring_index(parameters, ",", -1), ")", 1).cast("int")
+    value = F.col("value")
     before_point = F.octet_length(F.substring_index(value, ".", 1))
     plainly_fits = (
         F.isnotnull("scale")
@@ -71,10 +67,8 @@ def _with_doubtful_decimals(cells: DataFrame) -> DataFrame:
         & value.rlike(r"\A-?\d+(?:\.\d*)?\z")
     )
     doubtful = F.isnotnull("scale") & ~F.col("plainly_fits") & casts.is_number(value)
-    return (
-        cells.withColumns({"precision": precision, "scale": scale})
-        .withColumn("plainly_fits", plainly_fits)
-        .withColumn("number", F.when(doubtful, value))
+    return cells.withColumn("plainly_fits", plainly_fits).withColumn(
+        "number", F.when(doubtful, value)
     )
 
 
@@ -108,8 +102,11 @@ def overflowing_columns(
     staged: DataFrame, catalog: CatalogFrames, max_chars: int = DEFAULT_MAX_CHARS
 ) -> DataFrame:
     """Text columns with cells that are too long for their target even after the cut."""
-    table_layouts = staged_layouts(staged, catalog, typed=True)
-    narrow = table_layouts.withColumn("columns", _narrow_columns(max_chars))
+    narrow = (
+        map_catalog(staged_columns(staged, catalog))
+        .withColumn("width", text_width(F.col("target_type")))
+        .where(F.col("width") < max_chars)
+    )
     length = stored_length(F.col("value"), max_chars)
     return (
         bind_cells(staged, narrow)
@@ -130,18 +127,20 @@ def check_staged_tables(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     ``too_narrow``, for a first record with too few fields, or ``too_long``, for text that would
     overflow its target column. One pass over the records checks all tables.
     """
-    table_layouts = staged_layouts(staged, catalog, typed=True)
-    with_limits = pin(table_layouts.withColumn("narrow", _narrow_columns(DEFAULT_MAX_CHARS)))
-    value = unquote(F.get("fields", F.col("column.position")))
+    table_layouts = layouts(catalog.staged_in(staged), typed=True)
+    with_limits = pin(table_layouts.withColumn("limits", _text_limits()))
+    text = F.col("record_text")
+    value = unquote(F.get("fields", F.col("limit.position")))
+    width = F.coalesce(F.array_size("fields"), field_count(text))
     findings = (
         lookup(without_blank_lines(staged), with_limits, "location")
-        .withColumn("fields", raw_fields(F.col("record_text")))
-        .select("*", F.posexplode_outer("narrow").alias("index", "column"))
+        .withColumn("fields", F.when(F.array_size("limits") > 0, raw_fields(text)))
+        .select("*", F.posexplode_outer("limits").alias("index", "limit"))
         .groupBy("table_name")
         .agg(
             F.count_if(F.zeroifnull("index") == 0).alias("staged_rows"),
-            F.min_by(F.array_size("fields"), "record_id").alias("first_width"),
-            F.bool_or(stored_length(value) > F.col("column.width")).alias("overflows"),
+            F.min_by(width, "record_id").alias("first_width"),
+            F.bool_or(stored_length(value) > F.col("limit.width")).alias("overflows"),
         )
     )
     problem = (
@@ -154,13 +153,14 @@ def check_staged_tables(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     )
 
 
-def _narrow_columns(max_chars: int) -> Column:
-    """Those ``columns`` of a typed layout that cut text can overflow, each with its ``width``."""
+def _text_limits() -> Column:
+    """The ``position`` and ``width`` of those columns of a layout that cut text can overflow."""
 
-    def with_width(column: Column) -> Column:
-        return column.withField("width", text_width(column["target_type"]))
+    def limit(target_type: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("position"), text_width(target_type).alias("width"))
 
-    return F.filter(F.transform("columns", with_width), lambda column: column["width"] < max_chars)
+    limits = F.transform("columns.target_type", limit)
+    return F.filter(limits, lambda each: each["width"] < DEFAULT_MAX_CHARS)
 
 
 def truncation_collisions(

@@ -132,5 +132,5 @@ def _store_with_serials(rows: DataFrame) -> DataFrame:
 
 def _apply_shifts(serial: DataFrame, shifts: DataFrame, run_key: list[str], name: str) -> DataFrame:
     number = F.col(_SERIAL) + F.col(_SHIFT)
-    numbered = lookup(serial, shifts, run_key).withColumn(name, number)
+    numbered = lookup(serial, shifts, run_key, null_safe=True).withColumn(name, number)
     return numbered.drop(_SERIAL, _PARTITION, _SHIFT)

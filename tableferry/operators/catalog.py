@@ -7,17 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.fields import FLAG_COLUMN
 from tableferry.functions.names import is_valid_table_name
-from tableferry.functions.type_rules import (
-    IDENTIFIER_MARK,
-    IDENTIFIER_RULES,
-    PLAIN_RULES,
-    is_identifier,
-    mapped_types,
-    normalized,
-)
-from tableferry.sources.csv_files import FLAG_COLUMN
+from tableferry.functions.type_rules import IDENTIFIER_MARK, is_identifier, mapped_types
+from tableferry.session import computed_once
 
+# The schema of the target database in which tables are created.
 TARGET_SCHEMA = "public"
 
 
@@ -32,9 +27,13 @@ class CatalogFrames:
     tables: DataFrame
     columns: DataFrame
 
-    def only(self, wanted: DataFrame, on: str) -> CatalogFrames:
-        """The entries whose value of ``on`` occurs in ``wanted``, and only their columns."""
-        tables = self.tables.join(wanted.select(on).distinct(), on, "semi")
+    def staged_in(self, staged: DataFrame) -> CatalogFrames:
+        """The entries at whose location something is staged, and only their columns.
+
+        A catalog may list far more tables than are staged at a time. Narrowing it first, with a
+        scan of one column, usually makes it small enough to broadcast.
+        """
+        tables = self.tables.join(staged.select("location").distinct(), "location", "semi")
         return CatalogFrames(tables, self.columns.join(tables, "table_name", "semi"))
 
 
@@ -50,11 +49,8 @@ def business_columns(columns: DataFrame) -> DataFrame:
 
 def map_catalog(columns: DataFrame) -> DataFrame:
     """Give every business column its ``load_type`` and ``target_type``, both null if unusable."""
-    declared = F.col("_declared")
-    types = F.when(
-        is_identifier(F.col("column_name")), mapped_types(declared, IDENTIFIER_RULES)
-    ).otherwise(mapped_types(declared, PLAIN_RULES))
-    return _with_declared(columns).withColumn("types", types).select(*columns.columns, "types.*")
+    types = mapped_types(F.col("declared_type"), is_identifier(F.col("column_name")))
+    return business_columns(columns).withColumns(dict(zip(("load_type", "target_type"), types)))
 
 
 def accidental_identifiers(columns: DataFrame) -> DataFrame:
@@ -62,19 +58,16 @@ def accidental_identifiers(columns: DataFrame) -> DataFrame:
 
     ``plain_type`` is the target type they would get otherwise.
     """
-    name, declared = F.col("column_name"), F.col("_declared")
+    name, declared = F.col("column_name"), F.col("declared_type")
     meant_as_identifier = F.array_contains(F.split(F.lower(name), "_"), IDENTIFIER_MARK)
+    types = computed_once(
+        target_type=mapped_types(declared, identifier=F.lit(True))[1],
+        plain_type=mapped_types(declared, identifier=F.lit(False))[1],
+    )
     return (
-        _with_declared(columns)
+        business_columns(columns)
         .where(is_identifier(name) & ~meant_as_identifier)
-        .select(
-            "table_name",
-            "ordinal",
-            "column_name",
-            "declared_type",
-            mapped_types(declared, IDENTIFIER_RULES)["target_type"].alias("target_type"),
-            mapped_types(declared, PLAIN_RULES)["target_type"].alias("plain_type"),
-        )
+        .select("table_name", "ordinal", "column_name", "declared_type", types)
         .where(~F.equal_null("target_type", "plain_type"))
     )
 
@@ -124,8 +117,3 @@ def target_ddl(catalog: CatalogFrames) -> DataFrame:
         .withColumn("problem", layout_problem())
         .select("table_name", "problem", F.when(F.isnull("problem"), statement).alias("ddl"))
     )
-
-
-def _with_declared(columns: DataFrame) -> DataFrame:
-    """Normalizing in a projection of its own does it once per row instead of once per rule."""
-    return business_columns(columns).withColumn("_declared", normalized(F.col("declared_type")))

@@ -7,15 +7,15 @@ under one business column.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions import casts
 from tableferry.functions.fields import raw_fields, unquote
 from tableferry.functions.type_rules import is_identifier
-from tableferry.operators.catalog import CatalogFrames, layouts
+from tableferry.operators.catalog import CatalogFrames, business_columns, map_catalog
 from tableferry.operators.conform import DEFAULT_MAX_CHARS
 from tableferry.operators.joins import lookup
 
@@ -35,25 +35,24 @@ def bind_records(records: DataFrame, names: Sequence[str], *keep: Column) -> Dat
     return split.select("*", F.array_size("_fields").alias(FIELD_COUNT), *values).drop("_fields")
 
 
-def staged_layouts(staged: DataFrame, catalog: CatalogFrames, typed: bool = False) -> DataFrame:
-    """The layouts of the entries at whose location something is staged, with field positions.
-
-    A catalog may list far more tables than are staged at a time. Narrowing it first, with a scan
-    of one column, usually makes it small enough to broadcast.
-    """
-    placed = F.transform("columns", lambda column, index: column.withField("position", index + 1))
-    return layouts(catalog.only(staged, "location"), typed).withColumn("columns", placed)
+def staged_columns(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
+    """The business columns of all staged tables, with ``location`` and their field's ``position``."""
+    position = F.row_number().over(Window.partitionBy("table_name").orderBy("ordinal"))
+    narrowed = catalog.staged_in(staged)
+    placed = business_columns(narrowed.columns).withColumn("position", position)
+    return placed.join(narrowed.tables.select("table_name", "location"), "table_name")
 
 
-def bind_cells(staged: DataFrame, table_layouts: DataFrame) -> DataFrame:
-    """One row per entry, record and column: the layout's members, ``record_id`` and ``value``.
+def bind_cells(staged: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each of some ``staged_columns`` once per record of its table, with ``record_id`` and ``value``.
 
-    The flag and surplus fields are dropped. Missing and empty fields are null. The layouts may
-    list only some columns; the records of a table without any are not even split.
+    Missing and empty fields are null. A record is split once for all its table's columns, and not
+    at all if none of them is asked for.
     """
-    with_columns = table_layouts.where(F.array_size("columns") > 0)
+    column = F.struct(*columns.drop("table_name", "location").columns)
+    tables = columns.groupBy("table_name", "location").agg(F.collect_list(column).alias("columns"))
     return (
-        lookup(without_blank_lines(staged), with_columns, "location")
+        lookup(without_blank_lines(staged), tables, "location")
         .withColumn("fields", raw_fields(F.col("record_text")))
         .select("table_name", "record_id", "fields", F.inline("columns"))
         .withColumn("value", unquote(F.get("fields", F.col("position"))))
@@ -61,14 +60,6 @@ def bind_cells(staged: DataFrame, table_layouts: DataFrame) -> DataFrame:
     )
 
 
-def typed_cells(
-    staged: DataFrame, catalog: CatalogFrames, wanted: Callable[[Column], Column]
-) -> DataFrame:
-    """The cells of the ``wanted`` columns of all staged tables, with load and target type."""
-    table_layouts = staged_layouts(staged, catalog, typed=True)
-    return bind_cells(staged, table_layouts.withColumn("columns", F.filter("columns", wanted)))
-
-
 def fields_by_position(staged: DataFrame, *keep: str) -> DataFrame:
     """One row per field: ``location``, the columns in ``keep``, ``position`` and ``value``.
 
@@ -83,31 +74,27 @@ def fields_by_position(staged: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def attach_to_columns(figures: DataFrame, table_layouts: DataFrame) -> DataFrame:
-    """Turn figures per ``location`` and ``position`` into figures per business column.
+def attach_to_columns(figures: DataFrame, columns: DataFrame) -> DataFrame:
+    """Turn figures per ``location`` and ``position`` into figures per staged column.
 
-    Each business column of an entry with records gets a row. Its struct ``figures`` is null if no
-    record reaches its position; ``flag_figures`` are those of position 0, which all records have.
+    Each column of a table with records gets a row. Its struct ``figures`` is null if no record
+    reaches its position; ``flag_figures`` are those of position 0, which all records have.
     """
-    members = [name for name in figures.columns if name not in ("location", "position")]
-    by_position = F.map_from_entries(F.collect_list(F.struct("position", F.struct(*members))))
+    members = F.struct(*figures.drop("location", "position").columns)
+    by_position = F.map_from_entries(F.collect_list(F.struct("position", members)))
     by_location = figures.groupBy("location").agg(by_position.alias("by_position"))
-    return (
-        table_layouts.join(by_location, "location")
-        .select("table_name", "by_position", F.inline("columns"))
-        .select(
-            *COLUMN,
-            F.try_element_at("by_position", F.col("position")).alias("figures"),
-            F.try_element_at("by_position", F.lit(0)).alias("flag_figures"),
-        )
+    return columns.join(by_location, "location").select(
+        *COLUMN,
+        F.try_element_at("by_position", F.col("position")).alias("figures"),
+        F.try_element_at("by_position", F.lit(0)).alias("flag_figures"),
     )
 
 
 def normalize_identifiers(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     """Every identifier cell as it would load: ``id_number`` if numeric, else ``id_text``."""
-    cells = typed_cells(staged, catalog, lambda column: is_identifier(column["column_name"]))
+    columns = map_catalog(staged_columns(staged, catalog))
     numeric = F.col("load_type") == "bigint"
-    return cells.select(
+    return bind_cells(staged, columns.where(is_identifier(F.col("column_name")))).select(
         "table_name",
         "record_id",
         "ordinal",

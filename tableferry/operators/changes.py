@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.functions.fields import DELETE_FLAG, INSERT_FLAG
 from tableferry.functions.names import named
 from tableferry.operators.key_ranges import with_slice
 from tableferry.session import shuffle_partitions
-from tableferry.sources.csv_files import INSERT_FLAG
-from tableferry.sources.target import REMOVED
 
-DELETE_FLAG = "D"
+# The column that marks a row passed to ``Target.merge`` as the removal of its key.
+REMOVED = "_removed"
 # The column of a target that holds the position of the change behind each row.
 LAST_SEQ = "last_seq"
 

@@ -3,6 +3,10 @@
 All three jobs shorten or contract the graph in every pass, so a chain of n links takes about
 log(n) passes rather than n. Every pass is stored in the shared folder, and joins go through
 ``lookup``, because one hub may be the parent of a large part of the graph.
+
+Foreign keys rarely leave their schema. So links are kept together by the ``home`` schema of their
+child, and each task works out what it can from those it holds. That usually leaves two or three
+passes. Results never depend on it, and a schema that is too large for one task is split.
 """
 
 from __future__ import annotations
@@ -10,13 +14,18 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import named
+from tableferry.operators import local_graphs
 from tableferry.operators.joins import fits_broadcast, lookup
 from tableferry.storage import Pinned, pin
 
+# The helpers travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(local_graphs)
+
 # Steps along a cycle double in every pass without meaning anything; this keeps them in range.
 _MOST_STEPS = 2**40
 
@@ -28,19 +37,19 @@ def load_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
 
     The state is a set of bounds: a table's wave is at least ``steps`` above that of ``parent``, or
     at least ``steps`` if the parent is null. A pass replaces each parent that has at most one
-    parent left by that parent's own bounds, so the state never grows. Only a braid, in which
-    every table keeps several unsettled parents, takes a pass for every few of its levels.
+    parent left by that parent's own bounds, so the state never grows.
     """
     edges = _known_links(tables, links).frame
-    floors = tables.select(F.col("table_name").alias("child"), F.lit(0).cast("long").alias("steps"))
-    bounds = pin(floors.unionByName(edges.withColumn("steps", F.lit(1)), allowMissingColumns=True))
+    floors = _homes(tables).withColumn("steps", F.lit(0).cast("long"))
+    bounds = floors.unionByName(edges.withColumn("steps", F.lit(1)), allowMissingColumns=True)
     while True:
-        bounds = pin(_substitute_parents(bounds.frame), settled=F.count_if("settled"))
-        if not bounds.metrics["settled"]:
+        state = pin(_substitute_parents(bounds), settled=F.count_if("settled"))
+        bounds = state.frame.drop("settled")
+        if not state.metrics["settled"]:
             break
     parents = edges.groupBy("child").agg(F.count("*").alias("parents"))
     return (
-        _summarize_bounds(bounds.frame)
+        _summarize_bounds(bounds)
         .join(parents, "child", "left")
         .select(
             F.col("child").alias("table_name"),
@@ -52,7 +61,7 @@ def load_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
 
 def _summarize_bounds(bounds: DataFrame) -> DataFrame:
     is_floor = F.isnull("parent")
-    return bounds.groupBy("child").agg(
+    return bounds.groupBy("home", "child").agg(
         F.count("parent").alias("open"),
         F.max(F.when(is_floor, F.col("steps"))).alias("floor"),
         F.max("parent").alias("next_parent"),
@@ -62,10 +71,16 @@ def _summarize_bounds(bounds: DataFrame) -> DataFrame:
 
 def _substitute_parents(bounds: DataFrame) -> DataFrame:
     """One pass. ``settled`` marks the bounds that took in a parent whose wave is final."""
-    simple = _summarize_bounds(bounds).where(F.col("open") <= 1)
-    joined = lookup(bounds, simple.withColumnRenamed("child", "parent"), "parent", "left")
+    open_links = bounds.where(F.isnotnull("parent"))
+    graph = _summarize_bounds(bounds).unionByName(open_links, allowMissingColumns=True)
+    simple = (
+        _by_home(graph)
+        .mapInPandas(local_graphs.settle_waves, graph.schema)
+        .where(F.col("open") <= 1)
+        .select(F.col("child").alias("parent"), "open", "floor", "next_parent", "next_steps")
+    )
 
-    def bound(parent, further_steps):
+    def bound(parent: Column, further_steps: Column) -> Column:
         steps = F.least(F.col("steps") + further_steps, F.lit(_MOST_STEPS))
         return F.struct(parent.alias("parent"), steps.alias("steps"))
 
@@ -74,11 +89,12 @@ def _substitute_parents(bounds: DataFrame) -> DataFrame:
     replacements = (
         F.when(F.col("open") == 0, F.array(floor))
         .when(F.col("open") == 1, F.array(floor, onward))
-        .otherwise(F.array(bound(F.col("parent"), 0)))
+        .otherwise(F.array(bound(F.col("parent"), F.lit(0))))
     )
     return (
-        joined.select("child", "open", F.inline(replacements))
-        .groupBy("child", "parent")
+        lookup(bounds, simple, "parent", "left")
+        .select("home", "child", "open", F.inline(replacements))
+        .groupBy("home", "child", "parent")
         .agg(F.max("steps").alias("steps"), F.bool_or(F.col("open") == 0).alias("settled"))
     )
 
@@ -87,14 +103,14 @@ def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
     """Per table, the ``group_name`` and ``group_size`` of all tables tied to it by foreign keys.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020): in every pass each node
-    joins the neighbour with the lowest hash, until no edge is left.
+    joins the one with the lowest hash that it can reach, until no edge is left.
     """
     edges = _known_links(tables, links)
     contractions = []
     for seed in count():
         if not edges.rows:
             break
-        leaders = pin(_choose_leaders(edges.frame, seed))
+        leaders = pin(_choose_leaders(edges.frame if seed else _by_home(edges.frame), seed))
         contractions.append(leaders)
         edges = pin(_contract(edges.frame, leaders))
 
@@ -110,11 +126,11 @@ def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = ("child", "parent")
-    lots = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in ends)
     return (
-        edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*lots).alias("lot"))
+        edges.select(*ends, *(F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in ends))
+        .mapInPandas(local_graphs.choose_leaders, "node string, leader string, lot bigint")
         .groupBy("node")
-        .agg(F.min("lot")["leader"].alias("leader"))
+        .agg(F.min_by("leader", "lot").alias("leader"))
     )
 
 
@@ -153,11 +169,23 @@ def _follow(rows: DataFrame, column: str, leaders: Pinned) -> DataFrame:
 
 def _known_links(tables: DataFrame, links: DataFrame) -> Pinned:
     """The distinct ``child`` and ``parent`` pairs between two different tables of the catalog."""
-    names = pin(tables.select("table_name"))
+    homes = pin(_homes(tables))
     pairs = links.select(F.col("child_table").alias("child"), F.col("parent_table").alias("parent"))
-    for end in ("child", "parent"):
-        pairs = lookup(pairs, names.renamed(table_name=end), end, "semi")
-    return pin(pairs.where(F.col("child") != F.col("parent")).distinct())
+    to_known_parents = lookup(pairs, homes.renamed(child="parent"), "parent", "semi")
+    known = lookup(to_known_parents, homes, "child")
+    return pin(known.where(F.col("child") != F.col("parent")).distinct())
+
+
+def _homes(tables: DataFrame) -> DataFrame:
+    """Each table as a ``child`` with a number for its schema, if the catalog tells schemas apart."""
+    home = F.hash("source_schema") if "source_schema" in tables.columns else F.hash("table_name")
+    return tables.select(home.alias("home"), F.col("table_name").alias("child"))
+
+
+def _by_home(rows: DataFrame) -> DataFrame:
+    """Ranges keep a small schema in one partition, and spread a large one over several."""
+    order = ("home", "child", "parent")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def parent_first_layers(rows: DataFrame, key: str, parent_key: str) -> DataFrame:

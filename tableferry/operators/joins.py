@@ -21,7 +21,11 @@ _SALT = "_join_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Pinned, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Pinned,
+    on: str | Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key.
 
@@ -29,18 +33,18 @@ def lookup(
     broadcast and ``rows`` are not shuffled at all. Otherwise both sides are shuffled, and the rows
     of each hot key are split over as many tasks as their share calls for.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A null key matches a null key.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``null_safe``, null keys match.
     """
     spark = rows.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
     measured = table if isinstance(table, Pinned) else pin(table)
     if fits_broadcast(measured):
-        return _join(rows, F.broadcast(measured.frame), keys, how)
+        return _join(rows, F.broadcast(measured.frame), keys, how, null_safe)
     # Hashing spares the large side its sort, but needs one partition of the table in memory.
     partition_fits = measured.size_bytes <= broadcast_threshold(spark) * shuffle_partitions(spark)
     rows, copies, keys = _spread_hot_keys(rows, measured.frame, keys)
     copies = copies.hint("shuffle_hash" if partition_fits else "merge")
-    return _join(rows, copies, keys, how).drop(_SALT)
+    return _join(rows, copies, keys, how, null_safe).drop(_SALT)
 
 
 def fits_broadcast(table: Pinned) -> bool:
@@ -90,7 +94,10 @@ def _scatter(schema: T.StructType) -> Column:
     return F.hash(F.spark_partition_id(), *values)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool
+) -> DataFrame:
+    equals = "<=>" if null_safe else "="
     twins = {key: f"_join_key_{index}" for index, key in enumerate(keys)}
-    same_key = " AND ".join(f"{backquoted(key)} <=> {twin}" for key, twin in twins.items())
+    same_key = " AND ".join(f"{backquoted(key)} {equals} {twin}" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(same_key), how).drop(*twins.values())

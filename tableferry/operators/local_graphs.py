@@ -1,0 +1,78 @@
+"""Shortcuts that a task takes on its own piece of a graph, for ``mapInPandas``.
+
+They are right for any piece, however the graph was divided. The better the pieces hold together,
+the fewer passes over the whole graph are left to do.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+# The most rows that a task holds in memory at a time.
+PIECE_ROWS = 500_000
+
+
+def choose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Give each ``node`` as its ``leader`` the node with the lowest ``lot`` that it is linked to.
+
+    The rows are edges: ``child``, ``parent``, ``child_lot`` and ``parent_lot``.
+    """
+    for edges in _pieces(batches):
+        ends, nodes = pd.factorize(pd.concat([edges.child, edges.parent]))
+        lots = np.empty(len(nodes), np.int64)
+        lots[ends] = np.concatenate([edges.child_lot, edges.parent_lot])
+        by_lot = lots.argsort()
+        leaders = by_lot[_lowest_connected(by_lot.argsort()[ends].reshape(2, -1), len(nodes))]
+        yield pd.DataFrame({"node": nodes[by_lot], "leader": nodes[leaders], "lot": lots[leaders]})
+
+
+def settle_waves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Return the tables, with no parent ``open`` and their wave as ``floor`` where that is known.
+
+    A row without a ``parent`` is a table. One with a parent is a link of so many ``steps``.
+    """
+    for rows in _pieces(batches):
+        tables, links = rows[rows.parent.isna()], rows[rows.parent.notna()]
+        waiting, waves = dict(zip(tables.child, tables.open)), dict(zip(tables.child, tables.floor))
+        children = defaultdict(list)
+        for child, parent, steps in zip(links.child, links.parent, links.steps):
+            if child in waiting:
+                children[parent].append((child, steps))
+        settled = [table for table, parents in waiting.items() if not parents]
+        for parent in settled:
+            for child, steps in children[parent]:
+                waves[child] = max(waves[child], waves[parent] + steps)
+                waiting[child] -= 1
+                if not waiting[child]:
+                    settled.append(child)
+        is_open = np.fromiter(waiting.values(), bool)
+        yield tables.assign(
+            open=np.where(is_open, tables.open, 0),
+            floor=np.where(is_open, tables.floor, list(waves.values())),
+        )
+
+
+def _lowest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that each is connected to."""
+    lowest = np.arange(nodes)
+    while (apart := lowest[edges[0]] != lowest[edges[1]]).any():
+        edges = lowest[edges[:, apart]]
+        np.minimum.at(lowest, edges.max(axis=0), edges.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= PIECE_ROWS:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import casts
-from tableferry.operators.catalog import CatalogFrames
+from tableferry.operators.catalog import CatalogFrames, map_catalog
 from tableferry.operators.cells import (
     COLUMN,
     attach_to_columns,
+    bind_cells,
     fields_by_position,
-    staged_layouts,
-    typed_cells,
+    staged_columns,
 )
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -44,7 +44,7 @@ def profile_columns(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
         )
     )
     records = F.col("flag_figures.fields")
-    return attach_to_columns(figures, staged_layouts(staged, catalog)).select(
+    return attach_to_columns(figures, staged_columns(staged, catalog)).select(
         *COLUMN,
         records.alias("records"),
         (records - F.zeroifnull("figures.filled")).alias("nulls"),
@@ -68,7 +68,7 @@ def estimate_cardinality(staged: DataFrame, catalog: CatalogFrames) -> DataFrame
             F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", _SKETCH_BITS)).alias("estimate"),
         )
     )
-    return attach_to_columns(figures, staged_layouts(staged, catalog)).select(
+    return attach_to_columns(figures, staged_columns(staged, catalog)).select(
         *COLUMN,
         F.zeroifnull("figures.filled").alias("filled"),
         F.zeroifnull(F.least("figures.estimate", "figures.filled")).alias("distinct_estimate"),
@@ -77,32 +77,35 @@ def estimate_cardinality(staged: DataFrame, catalog: CatalogFrames) -> DataFrame
 
 def suggest_types(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     """For each column that would load as text, the narrowest type that holds all its values."""
-    value = F.col("value")
-    before_point = F.length(F.substring_index(value, ".", 1))
-    is_date = value.rlike(_PLAIN_DATE) & F.isnotnull(value.try_cast("date"))
+    value, is_number = F.col("value"), F.col("is_number")
+    columns = map_catalog(staged_columns(staged, catalog)).where(F.col("load_type") == "string")
+    # Lengths and first characters rule most values out before a pattern has to look at them.
+    is_date = (F.octet_length(value) == len("yyyy-MM-dd")) & value.rlike(_PLAIN_DATE)
+    is_boolean = F.when(is_number, value.isin("0", "1")).otherwise(
+        casts.to_boolean(value).isNotNull()
+    )
+    before_point = F.when(is_number, F.octet_length(F.substring_index(value, ".", 1)))
     figures = (
-        typed_cells(staged, catalog, lambda column: column["load_type"] == "string")
+        bind_cells(staged, columns)
+        .withColumn("is_number", value.between("-", ":") & value.rlike(_PLAIN_NUMBER))
         .groupBy(*COLUMN)
         .agg(
             F.count(value).alias("filled"),
-            F.bool_and(value.rlike(_PLAIN_NUMBER)).alias("numbers"),
-            F.bool_and(F.when(value.isNotNull(), is_date)).alias("dates"),
-            F.count(casts.to_boolean(value)).alias("booleans"),
+            F.count_if(is_number).alias("numbers"),
+            F.count_if(is_boolean).alias("booleans"),
+            F.count(F.when(is_date, value).try_cast("date")).alias("dates"),
             F.max(before_point - value.startswith("-").cast("int")).alias("whole_digits"),
-            F.max(F.length(value) - before_point - 1).alias("places"),
+            F.max(F.octet_length(value) - before_point - 1).alias("places"),
             F.max(F.length(value)).alias("length"),
         )
     )
-    places = F.col("places")
+    filled, places = F.col("filled"), F.col("places")
+    decimal = F.format_string("decimal(%s,%s)", F.col("whole_digits") + places, places)
     suggestion = (
-        F.when(F.col("filled") == 0, None)
-        .when(F.col("numbers") & (places < 1), "bigint")
-        .when(
-            F.col("numbers"),
-            F.format_string("decimal(%s,%s)", F.col("whole_digits") + places, places),
-        )
-        .when(F.col("booleans") == F.col("filled"), "boolean")
-        .when(F.col("dates"), "date")
+        F.when(filled == 0, None)
+        .when(F.col("numbers") == filled, F.when(places > 0, decimal).otherwise("bigint"))
+        .when(F.col("booleans") == filled, "boolean")
+        .when(F.col("dates") == filled, "date")
         .otherwise(F.format_string("varchar(%s)", "length"))
     )
     return figures.select(*COLUMN, "filled", suggestion.alias("suggested_type"))

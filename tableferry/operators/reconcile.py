@@ -27,6 +27,18 @@ def compare_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def compare_contents(source: DataFrame, target: DataFrame) -> DataFrame:
+    """``compare_counts``, but it only ``matches`` if both hold the same rows equally often.
+
+    Every task sums up the digests of its rows, so nothing but those sums is shuffled.
+    """
+    return (
+        _both_sides(source, target)
+        .select(_IN_SOURCE, *row_digest(source.schema))
+        .agg(*_side_counts("source_rows", "target_rows"), _same_digests().alias("matches"))
+    )
+
+
 def row_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Every distinct row with its ``source_count`` and ``target_count``. Null equals null."""
     return (
@@ -92,6 +104,28 @@ def key_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame
     )
 
 
+def needed_repairs(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The keys that differ, each with its ``action``: ``inserted``, ``replaced`` or ``deleted``.
+
+    Unlike ``key_differences`` this names no columns, and so shuffles only keys and digests.
+    """
+    # The digests of two equal rows cancel out.
+    differs = F.greatest(*(F.bit_xor(half) != 0 for half in DIGEST))
+    action = (
+        F.when(F.col("target_rows") == 0, "inserted")
+        .when(F.col("source_rows") == 0, "deleted")
+        .when((F.col("target_rows") > 1) | F.col("differs"), "replaced")
+    )
+    return (
+        _both_sides(source, target)
+        .select(named(key), _IN_SOURCE, *row_digest(source.schema))
+        .groupBy(named(key))
+        .agg(*_side_counts("source_rows", "target_rows"), differs.alias("differs"))
+        .select(named(key), action.alias("action"))
+        .where(F.isnotnull("action"))
+    )
+
+
 def key_range_summaries(
     source: DataFrame, target: DataFrame, key: str, range_width: int, total_of: str
 ) -> DataFrame:
@@ -115,7 +149,7 @@ def key_range_summaries(
     return rows.groupBy("range_start").agg(
         *_side_counts("source_rows", "target_rows"),
         *totals,
-        F.equal_null(*map(group_digest, sides.values())).alias("matches"),
+        _same_digests().alias("matches"),
     )
 
 
@@ -159,5 +193,9 @@ def _side_counts(source_name: str, target_name: str) -> tuple[Column, Column]:
     return F.count_if(in_source).alias(source_name), F.count_if(~in_source).alias(target_name)
 
 
+def _same_digests() -> Column:
+    return F.equal_null(group_digest(F.col(_IN_SOURCE)), group_digest(~F.col(_IN_SOURCE)))
+
+
 def _money_total(money: Column) -> Column:
     return F.zeroifnull(F.sum(money)).cast(_MONEY_TOTAL)

@@ -6,12 +6,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.functions import wildcards
-from tableferry.functions.json_text import as_string, is_object, member, parse_strict_json
+from tableferry.functions.json_text import as_string, member, parse_document
 from tableferry.operators.joins import lookup
+from tableferry.session import computed_once
 from tableferry.storage import pin
 
 # The member names of a rule document, and the values that matter.
@@ -29,8 +32,6 @@ EXCLUDE = "exclude"
 FOUND = 200
 NOT_FOUND = 500
 
-_ANCHORS = ["schema_size", "schema_anchor", "table_size", "table_anchor"]
-
 
 def selected_tables(tasks: DataFrame, mappings: str = "table_mappings") -> DataFrame:
     """Add the ``table_name`` and ``rule_action`` of each document's first selection rule.
@@ -38,36 +39,26 @@ def selected_tables(tasks: DataFrame, mappings: str = "table_mappings") -> DataF
     That rule decides even if it excludes its table or names none. A document that yields no name
     gets ``status_code`` 500 and an ``error`` code, and never stops the job.
     """
-
-    def ends_search(rule: Column) -> Column:
-        return F.is_variant_null(rule) | _is_selection(rule)
-
-    document, rule = F.col("_document"), F.col("_rule")
-    name = as_string(member(rule, OBJECT_LOCATOR, TABLE_NAME))
-    misshapen = (
-        F.is_variant_null(document) | is_object(member(document, RULES)) | F.is_variant_null(rule)
-    )
+    document, rule = F.col("_document"), F.col("_first_rule")
+    found = F.col("_name") != ""
+    rules_as_object = member(document, RULES, as_type="map<string,variant>")
+    misshapen = F.is_variant_null(document) | F.is_variant_null(rule) | rules_as_object.isNotNull()
     error = (
-        F.when(F.zeroifnull(F.octet_length(mappings)) == 0, "missing_mappings")
-        .when(F.isnull(document), "invalid_json")
+        F.when(found, None)
+        .when(F.zeroifnull(F.octet_length(mappings)) == 0, "missing_mappings")
+        .when(document.isNull(), "invalid_json")
         .when(misshapen, "invalid_shape")
         .when(F.zeroifnull(F.array_size("_rules")) == 0, "no_rules")
-        .when(F.isnull(rule), "no_selection_rule")
-        .when(F.zeroifnull(F.octet_length(name)) == 0, "no_table_name")
+        .when(rule.isNull(), "no_selection_rule")
+        .otherwise("no_table_name")
     )
-    found = F.isnull("error")
-    return (
-        _with_rules(tasks, mappings)
-        .withColumn("_rule", F.get(F.filter("_rules", ends_search), 0))
-        .withColumn("error", error)
-        .select(
-            *tasks.columns,
-            F.when(found, FOUND).otherwise(NOT_FOUND).alias("status_code"),
-            F.when(found, name).alias("table_name"),
-            F.when(found, as_string(member(rule, RULE_ACTION))).alias("rule_action"),
-            "error",
-        )
+    verdict = computed_once(
+        status_code=F.when(found, FOUND).otherwise(NOT_FOUND),
+        table_name=F.when(found, F.col("_name")),
+        rule_action=F.when(found, as_string(member(rule, RULE_ACTION))),
+        error=error,
     )
+    return _parse(tasks, mappings).select(*tasks.columns, verdict)
 
 
 def covered_tables(
@@ -78,85 +69,93 @@ def covered_tables(
     ``launched`` marks the one that ``selected_tables`` picks; the others would be exported but
     never loaded. Patterns meet only the tables that contain their anchors, in an equi-join.
     """
-    sizes = F.collect_set(F.struct("schema_size", "table_size"))
-    inclusions = pin(_inclusions(tasks, mappings), sizes=sizes)
+    inclusions = pin(_inclusions(tasks, mappings), kinds=F.collect_set("kinds"))
 
     def matches(rule: Column) -> Column:
         in_schema = wildcards.matches_pattern(F.col("folded_schema"), rule["schema"])
         return in_schema & wildcards.matches_pattern(F.col("folded_table"), rule["table"])
 
-    launched = F.equal_null("table_name", "picked")
     return (
-        lookup(_with_anchors(tables, inclusions.metrics["sizes"]), inclusions, _ANCHORS)
+        lookup(_with_anchors(tables, inclusions.metrics["kinds"]), inclusions, "anchors")
         .where(matches(F.col("inclusion")) & ~F.exists("exclusions", matches))
-        .select("task_id", "table_name", launched.alias("launched"))
+        .select("task_id", "table_name", F.equal_null("table_name", "picked").alias("launched"))
         .distinct()
     )
 
 
-def _with_rules(tasks: DataFrame, mappings: str) -> DataFrame:
-    rules = member(F.col("_document"), RULES).try_cast("array<variant>")
-    parsed = tasks.withColumn("_document", parse_strict_json(F.col(mappings)))
-    return parsed.withColumn("_rules", rules)
+def _parse(tasks: DataFrame, mappings: str) -> DataFrame:
+    """Add the document, its rules, the first that is a selection or null, and that rule's name."""
+
+    def ends_search(rule: Column) -> Column:
+        return F.is_variant_null(rule) | _is_selection(rule)
+
+    return (
+        tasks.withColumn("_document", parse_document(F.col(mappings)))
+        .withColumn("_rules", member(F.col("_document"), RULES, as_type="array<variant>"))
+        .withColumn("_first_rule", F.get(F.filter("_rules", ends_search), 0))
+        .withColumn("_name", as_string(member(F.col("_first_rule"), OBJECT_LOCATOR, TABLE_NAME)))
+    )
 
 
 def _is_selection(rule: Column) -> Column:
-    return as_string(member(rule, RULE_TYPE)) == SELECTION
+    return member(rule, RULE_TYPE, as_type="string") == SELECTION
 
 
 def _inclusions(tasks: DataFrame, mappings: str) -> DataFrame:
     """One row per task and including rule, with its anchors and all the task's exclusions."""
-
-    def patterns(action: str) -> Column:
-        def located(rule: Column) -> Column:
-            applies = _is_selection(rule) & (as_string(member(rule, RULE_ACTION)) == action)
-            schema, table = (
-                wildcards.fold_ascii(as_string(member(rule, OBJECT_LOCATOR, name)))
-                for name in (SCHEMA_NAME, TABLE_NAME)
-            )
-            return F.when(applies, F.struct(schema.alias("schema"), table.alias("table")))
-
-        def complete(rule: Column) -> Column:
-            return rule["schema"].isNotNull() & rule["table"].isNotNull()
-
-        return F.array_distinct(F.filter(F.transform("_rules", located), complete))
-
-    picked = selected_tables(tasks.select("task_id", mappings), mappings)
-    rules = _with_rules(picked, mappings).select(
-        "task_id",
-        F.lower("table_name").alias("picked"),
-        patterns(EXCLUDE).alias("exclusions"),
-        patterns(INCLUDE).alias("inclusions"),
+    patterns = computed_once(exclusions=_patterns(EXCLUDE), inclusions=_patterns(INCLUDE))
+    picked = F.lower(F.nullif("_name", F.lit(""))).alias("picked")
+    # A whole table name narrows the search enough, which spares the tables a few kinds of anchors.
+    table = F.col("inclusion.table")
+    schema = F.when(wildcards.has_wildcard(table), F.col("inclusion.schema"))
+    anchors = computed_once(
+        schema=wildcards.anchor_of(schema.otherwise(wildcards.WILDCARD)),
+        table=wildcards.anchor_of(table),
     )
-    schema = wildcards.anchor_of(F.col("inclusion.schema"))
-    table = wildcards.anchor_of(F.col("inclusion.table"))
     return (
-        rules.select("task_id", "picked", "exclusions", F.explode("inclusions").alias("inclusion"))
-        .withColumns({"schema": schema, "table": table})
-        .withColumns(
-            {
-                "schema_size": F.col("schema.size"),
-                "schema_anchor": F.col("schema.text"),
-                "table_size": F.col("table.size"),
-                "table_anchor": F.col("table.text"),
-            }
-        )
+        _parse(tasks, mappings)
+        .select("task_id", picked, patterns)
+        .select("task_id", "picked", "exclusions", F.explode("inclusions").alias("inclusion"))
+        .select("*", anchors)
+        .withColumn("kinds", F.array("schema.kind", "table.kind"))
+        .withColumn("anchors", F.xxhash64("kinds", "schema.text", "table.text"))
         .drop("schema", "table")
     )
 
 
-def _with_anchors(tables: DataFrame, sizes: list[tuple[int, int]]) -> DataFrame:
-    """Each table once per pair of anchors it contains, for the few pairs of sizes in use."""
-    pairs = F.array(*(F.struct(F.lit(schema), F.lit(table)) for schema, table in sizes))
+def _patterns(action: str) -> Column:
+    """The distinct ``schema`` and ``table`` patterns of the selection rules with this action."""
+
+    def applies(rule: Column) -> Column:
+        return (member(rule, RULE_ACTION, as_type="string") == action) & _is_selection(rule)
+
+    def locator(rule: Column) -> Column:
+        schema, table = (
+            wildcards.fold_ascii(as_string(member(rule, OBJECT_LOCATOR, name)))
+            for name in (SCHEMA_NAME, TABLE_NAME)
+        )
+        return F.struct(schema.alias("schema"), table.alias("table"))
+
+    def complete(patterns: Column) -> Column:
+        return patterns["schema"].isNotNull() & patterns["table"].isNotNull()
+
+    return F.array_distinct(F.filter(F.transform(F.filter("_rules", applies), locator), complete))
+
+
+def _with_anchors(tables: DataFrame, kinds: Sequence[Sequence[Row]]) -> DataFrame:
+    """Each table once per pair of anchors that it contains, for the few pairs of kinds in use."""
+    pairs = (F.array(*(F.struct(*map(F.lit, kind)) for kind in pair)) for pair in kinds)
     folded = tables.select(
         "table_name",
         wildcards.fold_ascii(F.coalesce("source_schema", F.lit(""))).alias("folded_schema"),
         wildcards.fold_ascii(F.col("table_name")).alias("folded_table"),
     )
-    schema_anchors = wildcards.anchors_in(F.col("folded_schema"), F.col("schema_size"))
-    table_anchors = wildcards.anchors_in(F.col("folded_table"), F.col("table_size"))
+    in_use = F.array(*pairs).cast(f"array<array<{wildcards.ANCHOR_KIND}>>")
+    in_schema = wildcards.anchors_in(F.col("folded_schema"), F.col("kinds")[0])
+    in_table = wildcards.anchors_in(F.col("folded_table"), F.col("kinds")[1])
     return (
-        folded.select("*", F.inline(pairs.cast("array<struct<schema_size:int,table_size:int>>")))
-        .withColumn("schema_anchor", F.explode(schema_anchors))
-        .withColumn("table_anchor", F.explode(table_anchors))
+        folded.withColumn("kinds", F.explode(in_use))
+        .withColumn("in_schema", F.explode(in_schema))
+        .withColumn("in_table", F.explode(in_table))
+        .select(*folded.columns, F.xxhash64("kinds", "in_schema", "in_table").alias("anchors"))
     )

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.fields import raw_fields, unquote
-from tableferry.operators.catalog import CatalogFrames
-from tableferry.operators.cells import fields_by_position, staged_layouts, without_blank_lines
+from tableferry.operators.catalog import CatalogFrames, layouts
+from tableferry.operators.cells import fields_by_position, without_blank_lines
 from tableferry.operators.joins import lookup
 
 # The natural logarithm of how much likelier the shifted reading must be.
@@ -44,7 +44,7 @@ def shifted_records(
     model is learnt from the staged records themselves unless ``learn_from`` gives others.
     """
     models = (
-        staged_layouts(staged, catalog)
+        layouts(catalog.staged_in(staged))
         .join(_shape_model(staged if learn_from is None else learn_from), "location")
         .withColumn("model", F.slice("model", 1, F.array_size("columns")))
         .select(

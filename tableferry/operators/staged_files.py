@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.digests import group_digest, row_digest
-from tableferry.functions.fields import field_count
+from tableferry.functions.fields import INSERT_FLAG, field_count, has_flag
 from tableferry.operators.batching import BATCH_ROWS, batch_count_of, number_rows
-from tableferry.operators.catalog import CatalogFrames
-from tableferry.operators.cells import staged_layouts, without_blank_lines
+from tableferry.operators.catalog import CatalogFrames, layouts
+from tableferry.operators.cells import without_blank_lines
 from tableferry.operators.joins import lookup
-from tableferry.sources.csv_files import INSERT_FLAG
 from tableferry.storage import pin, store
 
 FILE = ["location", "file_name"]
@@ -40,11 +39,11 @@ def validate_files(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
     A file without an entry gets one row with a null ``table_name`` and no verdict on widths.
     """
     text = F.col("record_text")
-    is_insert = text.rlike(rf'\A(?:{INSERT_FLAG}|"{INSERT_FLAG}")(?:,|\z)')
+    is_insert = has_flag(text, INSERT_FLAG)
     by_width = staged.groupBy(*FILE, F.when(_is_record(), field_count(text)).alias("width")).agg(
         F.count("*").alias("lines"), F.count_if(_is_record() & ~is_insert).alias("other_flags")
     )
-    expected = staged_layouts(staged, catalog).select(
+    expected = layouts(catalog.staged_in(staged)).select(
         "location", "table_name", (F.array_size("columns") + 1).alias("expected")
     )
 

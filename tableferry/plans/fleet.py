@@ -13,23 +13,25 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import LoadRefused
 from tableferry.functions.export_status import READY
-from tableferry.functions.names import is_valid_table_name, named
+from tableferry.functions.names import is_valid_table_name
 from tableferry.operators.audits import check_staged_tables
 from tableferry.operators.catalog import CatalogFrames
 from tableferry.operators.exports import export_outcomes
 from tableferry.operators.joins import lookup
-from tableferry.operators.reconcile import count_altered_rows
+from tableferry.operators.reconcile import compare_contents, count_altered_rows
 from tableferry.operators.selection import selected_tables
-from tableferry.plans.load import LoadMode
+from tableferry.plans.load import LOADED, LoadMode
 from tableferry.plans.migrate import export_and_migrate, migrate_staged
 from tableferry.session import run_concurrently, small_frame
 from tableferry.sources.stages import FileStage, StagedTable, split_by_table
 from tableferry.sources.target import Destination
 from tableferry.storage import pin, store
 
-LOADED = "loaded"
 TASK_REPORT_SCHEMA = "task_id bigint, table_name string, outcome string, loaded_rows bigint"
 
+# Up to this many locations are passed to the scan as a filter, so that it can skip the others.
+_FEW_LOCATIONS = 100
+
 
 def migrate_all_tables(
     staged: DataFrame, catalog: CatalogFrames, destination: Destination, mode: LoadMode = "create"
@@ -47,12 +49,10 @@ def migrate_all_tables(
     def migrate(table: StagedTable) -> tuple:
         target = destination.table(table.entry.name)
         try:
-            report = migrate_staged(table, target, mode=mode)
+            report = migrate_staged(table, target, mode=mode, count_nulls=True)
         except LoadRefused as refusal:
             return target.name, refusal.reason, None, None
-        filled = target.read().agg(*(F.count(named(name)) for name in table.text.columns)).first()
-        null_values = report.target_rows * len(filled) - sum(filled)
-        return target.name, LOADED, report.target_rows, null_values
+        return target.name, LOADED, report.target_rows, report.null_values
 
     tables = split_by_table(staged, checked.frame.where(loadable), checked.metrics["due_rows"])
     reports = small_frame(
@@ -88,30 +88,27 @@ def finish_tasks(
     awaited: DataFrame, staged: DataFrame, catalog: CatalogFrames, destination: Destination
 ) -> DataFrame:
     """``run_workflow`` for tasks that already carry the outcome of their export."""
-    name = F.col("table_name")
-    obstacle = (
-        F.when(F.col("outcome") != READY, F.col("outcome"))
-        .when(F.isnull(name), "no_name")
-        .when(~is_valid_table_name(name), "invalid_name")
+    requests = store(_requests(awaited))
+    first_task = F.min(F.struct("decided_at", "task_id"))["task_id"].alias("first_task")
+    first_requests = requests.dropna(subset="table_name").groupBy("table_name").agg(first_task)
+    existing = small_frame(
+        staged.sparkSession,
+        ((name, True) for name in destination.table_names()),
+        "table_name string, has_target boolean",
     )
-    requests = store(
-        selected_tables(awaited).select(
-            "task_id",
-            "decided_at",
-            F.when(F.col("outcome") == READY, name).alias("spelled_name"),
-            obstacle.alias("obstacle"),
-            F.when(F.isnull(obstacle), F.lower(name)).alias("table_name"),
-        )
+    wanted = store(
+        catalog.tables.select("table_name", "location")
+        .join(first_requests, "table_name")
+        .join(existing, "table_name", "left")
     )
-    first_task = F.min(F.struct("decided_at", "task_id"))["task_id"].alias("first_task")
-    first_requests = requests.where(name.isNotNull()).groupBy(name).agg(first_task)
-    wanted = store(catalog.tables.select(name, "location").join(first_requests, "table_name"))
-    reports = migrate_all_tables(staged, CatalogFrames(wanted, catalog.columns), destination)
+    due = CatalogFrames(wanted.where(F.isnull("has_target")), catalog.columns)
+    reports = migrate_all_tables(_records_at(staged, due.tables), due, destination)
 
     per_table = wanted.drop("location").join(reports, "table_name", "left")
     outcome = F.coalesce(
         "obstacle",
         F.when(F.isnull("first_task"), "unknown_table")
+        .when(F.col("has_target"), "target_exists")
         .when(F.isnull("status"), "no_data")
         .when(F.col("status") != LOADED, F.col("status"))
         .when(F.col("task_id") != F.col("first_task"), "target_exists")
@@ -125,6 +122,31 @@ def finish_tasks(
     )
 
 
+def _requests(awaited: DataFrame) -> DataFrame:
+    """Per task, the checked ``table_name`` that it asks to load, or else its ``obstacle``."""
+    name = F.col("table_name")
+    obstacle = (
+        F.when(F.col("outcome") != READY, F.col("outcome"))
+        .when(name.isNull(), "no_name")
+        .when(~is_valid_table_name(name), "invalid_name")
+    )
+    return selected_tables(awaited).select(
+        "task_id",
+        "decided_at",
+        F.when(F.col("outcome") == READY, name).alias("spelled_name"),
+        obstacle.alias("obstacle"),
+        F.when(obstacle.isNull(), F.lower(name)).alias("table_name"),
+    )
+
+
+def _records_at(staged: DataFrame, tables: DataFrame) -> DataFrame:
+    """At least the records of ``tables``: only those if the tables are few, else all."""
+    locations = [row.location for row in tables.select("location").head(_FEW_LOCATIONS + 1)]
+    if len(locations) > _FEW_LOCATIONS:
+        return staged
+    return staged.where(F.col("location").isin(locations))
+
+
 def migrate_schema(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -134,12 +156,16 @@ def migrate_schema(
 ) -> DataFrame:
     """Export and migrate every source table, then compare each target with its source.
 
-    ``altered_rows`` counts the source rows that equal no target row.
+    ``altered_rows`` counts the source rows that equal no target row. A table that arrived
+    unchanged is recognised without a shuffle.
     """
 
     def move(name: str) -> tuple:
         source, target = sources[name], destination.table(name.lower())
         export_and_migrate(source, stage, f"{staging_root}/{target.name}", target)
+        source_rows, target_rows, matches = compare_contents(source, target.read()).first()
+        if matches:
+            return target.name, source_rows, target_rows, 0
         return target.name, *count_altered_rows(source, target.read()).first()
 
     return small_frame(

@@ -12,12 +12,10 @@ from tableferry.errors import expect_count
 from tableferry.functions.names import named
 from tableferry.operators.cells import FIELD_COUNT, bind_records
 from tableferry.operators.conform import ColumnPlan, conform, unreadable_values
-from tableferry.plans.load import load
+from tableferry.plans.load import LOADED, load
 from tableferry.sources.target import Target
 from tableferry.storage import pin, store
 
-LOADED = "loaded"
-
 log = logging.getLogger(__name__)
 
 

@@ -14,6 +14,8 @@ from tableferry.sources.target import Target
 
 LoadMode = Literal["create", "replace", "append"]
 LOAD_MODES = ("create", "replace", "append")
+# What reports say of a table or a record that arrived.
+LOADED = "loaded"
 # How many loaded rows are read back for a person to look at.
 SAMPLE_ROWS = 10
 
@@ -27,15 +29,23 @@ class LoadReport:
     table_name: str
     staged_rows: int
     target_rows: int
+    null_values: int | None = None
     sample: Sequence[Row] = field(default=(), repr=False)
 
 
-def load(rows: DataFrame, target: Target, mode: LoadMode = "create", sample: int = 0) -> LoadReport:
+def load(
+    rows: DataFrame,
+    target: Target,
+    mode: LoadMode = "create",
+    sample: int = 0,
+    count_nulls: bool = False,
+) -> LoadReport:
     """Write ``rows`` in batches, then check the target's count.
 
     ``create`` refuses a target that exists, so that a second run cannot double it. ``replace``
     drops it first. ``append`` leaves what is there untouched. The rows are counted while they are
-    written, so the input is read once. ``sample`` rows are read back into the report.
+    written, so the input is read once. ``sample`` rows are read back into the report, and
+    ``count_nulls`` adds the number of nulls in the target.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode is one of {LOAD_MODES}, not {mode!r}")
@@ -47,11 +57,11 @@ def load(rows: DataFrame, target: Target, mode: LoadMode = "create", sample: int
             target.drop()
         target.create(rows.schema)
     written = target.append(rows)
-    found = target.count()
+    found, null_values = target.count_with_nulls() if count_nulls else (target.count(), None)
     log.info("%s: %d rows written, %d rows in the target", target.name, written, found)
     expect_count(f"target {target.name}", rows_before + written, found)
     shown = target.sample(sample).collect() if sample else ()
-    return LoadReport(target.name, written, found, shown)
+    return LoadReport(target.name, written, found, null_values, shown)
 
 
 def sample_rows(

@@ -34,10 +34,12 @@ def migrate_staged(
     rules: LoadRules = DEFAULT_RULES,
     mode: LoadMode = "create",
     sample: int = 0,
+    count_nulls: bool = False,
 ) -> LoadReport:
     """``migrate_table`` for a table that has been looked up already."""
     entry = staged.entry
-    report = load(conform(staged.text, plan_columns(entry.columns, rules)), target, mode, sample)
+    rows = conform(staged.text, plan_columns(entry.columns, rules))
+    report = load(rows, target, mode, sample, count_nulls)
     if entry.exported_rows is not None:
         expect_count(f"staged files of {entry.name}", entry.exported_rows, report.staged_rows)
     return report

@@ -7,12 +7,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.errors import expect_count
+from tableferry.errors import VerificationFailed, expect_count
 from tableferry.functions.names import named
-from tableferry.operators.changes import LAST_SEQ, net_changes
-from tableferry.operators.reconcile import key_differences, latest_per_key, row_differences
+from tableferry.operators.changes import LAST_SEQ, REMOVED, net_changes
+from tableferry.operators.joins import lookup
+from tableferry.operators.reconcile import (
+    compare_contents,
+    latest_per_key,
+    needed_repairs,
+    row_differences,
+)
 from tableferry.plans.load import load
-from tableferry.sources.target import REMOVED, Target
+from tableferry.sources.target import Target
 from tableferry.storage import pin
 
 log = logging.getLogger(__name__)
@@ -49,15 +55,14 @@ def repair(source: DataFrame, target: Target, key: str) -> DataFrame:
 
     Returns those keys with their ``action``: ``inserted``, ``replaced`` or ``deleted``.
     """
-    status = F.col("status")
-    action = F.when(status == "missing", "inserted").when(status == "extra", "deleted")
-    differences = key_differences(source, target.read(), key)
-    actions = pin(differences.select(named(key), action.otherwise("replaced").alias("action")))
+    actions = pin(needed_repairs(source, target.read(), key))
     if actions.rows:
-        keys = actions.frame.select(named(key), (F.col("action") == "deleted").alias(REMOVED))
-        target.merge(keys.join(source, key, "left"), [key])
-        still_different = row_differences(source, target.read()).count()
-        expect_count(f"differences left in {target.name}", 0, still_different)
+        corrections = lookup(source, actions, key, "semi").withColumn(REMOVED, F.lit(False))
+        surplus = actions.frame.where(F.col("action") == "deleted")
+        deletions = surplus.select(named(key), F.lit(True).alias(REMOVED))
+        target.merge(corrections.unionByName(deletions, allowMissingColumns=True), [key])
+        if not compare_contents(source, target.read()).first().matches:
+            raise VerificationFailed(f"{target.name} still differs from its source")
     return actions.frame
 
 
@@ -67,12 +72,14 @@ def deduplicate(
     """Write one row per key, with the number ``removed``, to a new target.
 
     All other rows, those without a key included, go to the quarantine: each distinct one once,
-    with its number of ``copies``.
+    with its number of ``copies``. Only the keys that had several rows are shuffled again for it.
     """
     cleaned.require_absent()
     quarantine.require_absent()
     kept = load(latest_per_key(rows, key, version), cleaned)
-    surplus = row_differences(rows, cleaned.read().drop("removed"))
+    winners = cleaned.read().where(F.col("removed") > 0).drop("removed")
+    rivals = lookup(rows, winners.select(named(key)), key, "semi")
+    surplus = row_differences(rivals.union(rows.where(named(key).isNull())), winners)
     copies = (F.col("source_count") - F.col("target_count")).alias("copies")
     load(surplus.select(*map(named, rows.columns), copies), quarantine)
     set_aside = quarantine.read().agg(F.sum("copies")).first()[0] or 0

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +17,12 @@ from tableferry.queries.inputs import (
     read_table,
     read_tables,
 )
-from tableferry.sources.database import Database
+from tableferry.sources.database import SETTINGS_PREFIX, Database
 from tableferry.sources.stages import RecordStage, find_entry, records_of
 from tableferry.sources.target import Destination
-from tableferry.storage import runs_in_one_process
+from tableferry.storage import runs_in_one_process, store
 
+# The largest tables come first, so that the small ones fill the gaps while they run.
 SOURCE_SCHEMA = (
     "lineitem",
     "documents",
@@ -35,6 +35,8 @@ SOURCE_SCHEMA = (
     "region",
 )
 
+log = logging.getLogger(__name__)
+
 
 def migrate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the staged invoices under the default rules; returns the target."""
@@ -88,25 +90,25 @@ def migrate_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_remote_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate every staged table into the database that the session's settings name.
+    """Migrate the attachments, with their bytes, lists and JSON, over JDBC; returns the target.
 
-    Without such settings the run is a rehearsal: over JDBC into an embedded database in a local
-    session, and into a work folder on a cluster. The report's ``destination`` says which it was.
+    The session's ``spark.tableferry.target.*`` settings name the database. Without them the run is
+    a rehearsal: in an embedded database in a local session, and in a work folder on a cluster.
     """
-    with _configured_destination(spark) as (destination, kind):
-        report = fleet.migrate_all_tables(*read_staged(spark, data_dir), destination)
-    return report.withColumn("destination", F.lit(kind))
+    stage = RecordStage(*read_staged(spark, data_dir))
 
+    def migrate_to(destination: Destination) -> DataFrame:
+        target = destination.table("attachments")
+        migrate.migrate_table(target.name, stage, target)
+        return target.read()
 
-@contextmanager
-def _configured_destination(spark: SparkSession) -> Iterator[tuple[Destination, str]]:
     if database := Database.from_settings(spark):
-        yield database, "remote database"
-    elif runs_in_one_process(spark):
-        with Database.embedded(spark) as database:
-            yield database, "rehearsal in an embedded database"
-    else:
-        yield new_destination(spark), "rehearsal in a work folder"
+        return migrate_to(database)
+    log.warning("%s.url is not set, so this load is only a rehearsal", SETTINGS_PREFIX)
+    if not runs_in_one_process(spark):
+        return migrate_to(new_destination(spark))
+    with Database.embedded(spark) as database:
+        return store(migrate_to(database))
 
 
 def _migrate_staged(spark: SparkSession, data_dir: str, name: str, rules: LoadRules) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the migration jobs in DuckDB's SQL."""
 
+from tableferry.queries.conversions_sql import CAST_STRUCTURED_TYPES
 from tableferry.queries.shared_sql import (
     BUSINESS_COLUMNS,
     JUDGED_CELLS,
@@ -113,9 +114,7 @@ LEFT JOIN (
 ) USING (table_name)
 """
 
-LOAD_REMOTE_DATABASE = f"""
-SELECT *, 'rehearsal in an embedded database' AS destination FROM ({MIGRATE_ALL_TABLES})
-"""
+LOAD_REMOTE_DATABASE = f"SELECT * EXCLUDE (record_id) FROM ({CAST_STRUCTURED_TYPES})"
 
 RUN_MIGRATION_WORKFLOW = f"""
 WITH {_TABLE_REPORTS}, {TASK_OUTCOMES}, {TASK_TABLES},

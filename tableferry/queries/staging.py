@@ -50,7 +50,7 @@ def restage_even_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def bind_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every staged table under the column that its position gives it."""
     staged, catalog = read_staged(spark, data_dir)
-    bound = cells.bind_cells(staged, cells.staged_layouts(staged, catalog))
+    bound = cells.bind_cells(staged, cells.staged_columns(staged, catalog))
     return bound.select("table_name", "record_id", "ordinal", "column_name", "value")
 
 

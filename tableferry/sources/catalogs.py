@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from tableferry.errors import LoadRefused
+from tableferry.functions.fields import FLAG_COLUMN
 from tableferry.functions.names import backquoted, require_valid_table_name
 from tableferry.operators.conform import DeclaredColumn
-from tableferry.sources.csv_files import DEFAULT_FORMAT, FLAG_COLUMN, CsvFormat
+from tableferry.sources.csv_files import DEFAULT_FORMAT, CsvFormat
 from tableferry.storage import SmallFiles
 
 

@@ -17,13 +17,10 @@ from pyspark.sql import types as T
 
 from tableferry.errors import LoadRefused
 from tableferry.functions import staged_text
-from tableferry.functions.fields import raw_fields, unquote
+from tableferry.functions.fields import INSERT_FLAG, raw_fields, unquote
 from tableferry.functions.names import named
 from tableferry.sources.large_files import collect_records
 
-# The flag's column name in a catalog, and its value in a full load.
-FLAG_COLUMN = "op"
-INSERT_FLAG = "I"
 # Spark cannot split a file with multi-line records, so exports are written as bounded files.
 ROWS_PER_FILE = 100_000
 
@@ -127,11 +124,18 @@ def first_record_width(
     for path in sorted(read_fields(spark, folder, 1, csv_format).inputFiles()):
         lines = spark.read.text(_literal_path(path), lineSep=csv_format.line_end)
         if record := _first_record(lines.where(F.col("value") != ""), path):
-            outside_quotes = record.split('"')[::2]
-            return "".join(outside_quotes).count(",") + 1
+            return record_width(record)
     return None
 
 
+def record_width(record: str | None) -> int | None:
+    """The number of fields in the text of one record, if there is one."""
+    if record is None:
+        return None
+    outside_quotes = record.split('"')[::2]
+    return "".join(outside_quotes).count(",") + 1
+
+
 def largest_file_bytes(spark: SparkSession, folder: str) -> int:
     """The size of the largest file below ``folder``, from the listing alone."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)

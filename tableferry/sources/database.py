@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
@@ -15,10 +16,11 @@ from pyspark.sql import types as T
 from tableferry.errors import VerificationFailed
 from tableferry.functions.names import double_quoted
 from tableferry.operators.batching import BATCH, BATCH_ROWS, WAVE_BATCHES, Batches, assign_batches
+from tableferry.operators.changes import REMOVED
 from tableferry.operators.key_ranges import range_predicates
 from tableferry.session import run_concurrently
 from tableferry.sources.dialects import Derby, Postgres
-from tableferry.sources.target import REMOVED, Target
+from tableferry.sources.target import Target
 from tableferry.storage import SmallFiles, runs_in_one_process
 
 # The isolation level at which every transaction runs.
@@ -36,6 +38,8 @@ _NO_SUCH_TABLE = {"42P01", "3F000", "42X05", "42Y07"}
 _CONFLICT_CLASS = "40"
 _CONFLICT_ATTEMPTS = 5
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -104,6 +108,9 @@ class Database:
         """``schema`` lets an existing table be read back in the types it was loaded from."""
         return DatabaseTarget(self, name, schema)
 
+    def table_names(self) -> list[str]:
+        return [name for (name,) in self.query(self.dialect.list_tables()).collect()]
+
     def connection_properties(self) -> dict[str, str]:
         secret = {"password": self.password()} if self.password else {}
         return {**self.dialect.properties, **self.properties, **secret}
@@ -182,7 +189,9 @@ class DatabaseTarget(Target):
 
     def create(self, schema: T.StructType) -> None:
         self.require_absent()
-        self._database.execute(self._dialect.create_table(self.name, schema))
+        statement = self._dialect.create_table(self.name, schema)
+        log.info("%s", statement)
+        self._database.execute(statement)
         self._schema = schema.toNullable()
 
     def drop(self) -> None:
@@ -239,14 +248,23 @@ class DatabaseTarget(Target):
         self._require_present()
         return self._database.query(f"SELECT COUNT(*) AS n FROM {self._table}").first()[0]
 
+    def count_with_nulls(self) -> tuple[int, int]:
+        """The database counts, so no row crosses the connection."""
+        counted = ["*", *map(double_quoted, self.schema().fieldNames())]
+        counts = ", ".join(f"COUNT({each}) AS n{index}" for index, each in enumerate(counted))
+        rows, *filled = self._database.query(f"SELECT {counts} FROM {self._table}").first()
+        return rows, rows * len(filled) - sum(filled)
+
+    def schema(self) -> T.StructType:
+        return self._schema or self._unpartitioned().schema
+
     def sample(self, rows: int) -> DataFrame:
         first_rows = f"SELECT * FROM {self._table} FETCH FIRST {int(rows)} ROWS ONLY"
         return self._decode(self._database.query(first_rows))
 
     def read(self) -> DataFrame:
         """A large table is read in parallel, in ranges of its first integer column."""
-        self._require_present()
-        whole = self._database.reader().option("dbtable", self._table).load()
+        whole = self._unpartitioned()
         key = next((f.name for f in whole.schema if isinstance(f.dataType, T.IntegralType)), None)
         if key is None:
             return self._decode(whole)
@@ -329,6 +347,10 @@ class DatabaseTarget(Target):
         writer = rows.select(*map(self._dialect.encode, rows.schema)).write.format("jdbc")
         writer.options(dbtable=table, **self._database.options()).mode("append").save()
 
+    def _unpartitioned(self) -> DataFrame:
+        self._require_present()
+        return self._database.reader().option("dbtable", self._table).load()
+
     def _decode(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(self._dialect.decode, self._schema)) if self._schema else rows
 

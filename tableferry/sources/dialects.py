@@ -34,6 +34,9 @@ class Postgres:
         """A valid table name as it stands in statements."""
         return f"{self.schema}.{double_quoted(name) if name[0].isdigit() else name}"
 
+    def list_tables(self) -> str:
+        return f"SELECT tablename::text FROM pg_tables WHERE schemaname = '{self.schema}'"
+
     def column_type(self, column: T.StructField) -> str:
         """The type that the load rules attached, or else one that holds every value."""
         if TARGET_TYPE in column.metadata:
@@ -79,6 +82,9 @@ class Derby(Postgres):
     def table(self, name: str) -> str:
         return f"{self.schema}.{double_quoted(name.lower())}"
 
+    def list_tables(self) -> str:
+        return "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+
     def column_type(self, column: T.StructField) -> str:
         # Spark binds a null string as a CLOB, which Derby refuses to put into a VARCHAR.
         if isinstance(column.dataType, T.StringType) or self.sends_as_text(column):

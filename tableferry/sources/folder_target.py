@@ -12,6 +12,7 @@ key when the table is read.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import LoadRefused
-from tableferry.functions.names import backquoted, named
+from tableferry.functions.names import TABLE_NAME_PATTERN, backquoted, named
 from tableferry.operators.batching import BATCH, BATCH_ROWS, Batches
+from tableferry.operators.changes import REMOVED
 from tableferry.operators.joins import lookup
 from tableferry.operators.key_ranges import range_predicates
-from tableferry.sources.target import REMOVED, Target
+from tableferry.sources.target import Target
 from tableferry.storage import SmallFiles
 
 # After this many merges a table is rewritten, so that reading it stays cheap.
@@ -47,6 +49,11 @@ class FolderDestination:
     def table(self, name: str) -> FolderTarget:
         return FolderTarget(self, name)
 
+    def table_names(self) -> list[str]:
+        folders = SmallFiles(self.spark, self.root).names_in(self.root)
+        names = (name for name in folders if re.fullmatch(TABLE_NAME_PATTERN, name))
+        return [name for name in names if self.table(name).exists()]
+
 
 class FolderTarget(Target):
     def __init__(self, destination: FolderDestination, name: str):
@@ -116,7 +123,8 @@ class FolderTarget(Target):
         )
         stored = appended.unionByName(merged.where(~F.col(REMOVED)).drop(REMOVED))
         current = F.expr(f"_last_merge IS NULL OR {_STEP} >= _last_merge")
-        return lookup(stored, last_merge, key, "left").where(current).select(*columns)
+        marked = lookup(stored, last_merge, key, "left", null_safe=True)
+        return marked.where(current).select(*columns)
 
     def schema(self) -> T.StructType:
         return self._definition()[1]

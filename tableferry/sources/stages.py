@@ -6,16 +6,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import LoadRefused
-from tableferry.functions.fields import field_count
+from tableferry.functions.fields import FLAG_COLUMN
 from tableferry.functions.names import require_valid_table_name
 from tableferry.functions.staged_text import declared_type_of
-from tableferry.operators.catalog import CatalogFrames, layouts
+from tableferry.operators.catalog import CatalogFrames, business_columns
 from tableferry.operators.cells import FIELD_COUNT, bind_records, without_blank_lines
-from tableferry.operators.conform import bind_columns, drop_op_flag
+from tableferry.operators.conform import DeclaredColumn, bind_columns, drop_op_flag
 from tableferry.operators.joins import lookup
 from tableferry.sources import csv_files
 from tableferry.sources.catalogs import (
@@ -79,7 +79,7 @@ class FileStage:
         """The export's fields as text under their catalog names, the flag included."""
         entry = self.catalog.lookup(name)
         fields = _read_fields(self._spark, entry, self._has_large_file(entry))
-        return fields.toDF(csv_files.FLAG_COLUMN, *entry.column_names)
+        return fields.toDF(FLAG_COLUMN, *entry.column_names)
 
     def read_table(self, name: str) -> StagedTable:
         entry = self.catalog.lookup(name)
@@ -105,22 +105,24 @@ class RecordStage:
         """Lay the table's records out as CSV files in the shared folder, and read those."""
         spark = self._staged.sparkSession
         entry = find_entry(self._catalog, name)
-        records = records_of(self._staged, entry)
-        first = records.orderBy("record_id").select(field_count(F.col("record_text"))).first()
-        _require_width(entry, first[0] if first else None)
-        folder = work_folder(spark, "stage")
-        records.select("record_text").write.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
+        folder, seen = work_folder(spark, "stage"), Observation()
+        first = F.min_by("record_text", "record_id").alias("first")
+        records = records_of(self._staged, entry).observe(seen, first).select("record_text")
+        records.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
+        _require_width(entry, csv_files.record_width(seen.get["first"]))
         return read_entry(spark, replace(entry, location=folder))
 
 
 def find_entry(catalog: CatalogFrames, name: str) -> CatalogEntry:
     """Look one table up in a catalog that is held in two frames."""
     wanted = F.col("table_name") == require_valid_table_name(name)
-    one_table = CatalogFrames(catalog.tables.where(wanted), catalog.columns.where(wanted))
-    layout = layouts(one_table).first()
-    if layout is None:
+    locations = catalog.tables.where(wanted).select("location")
+    columns = business_columns(catalog.columns.where(wanted))
+    rows = locations.unionByName(columns, allowMissingColumns=True).collect()
+    rows.sort(key=lambda row: (row.location is None, row.ordinal))
+    if not rows or rows[0].location is None:
         raise unknown_table(name)
-    return _entry_of(layout)
+    return CatalogEntry(name, rows[0].location, _declared(rows[1:]))
 
 
 def records_of(staged: DataFrame, entry: CatalogEntry) -> DataFrame:
@@ -179,8 +181,11 @@ def _read_fields(spark: SparkSession, entry: CatalogEntry, in_blocks: bool) -> D
 
 
 def _entry_of(layout: Row) -> CatalogEntry:
-    columns = declared_columns((each.column_name, each.declared_type) for each in layout.columns)
-    return CatalogEntry(layout.table_name, layout.location, columns)
+    return CatalogEntry(layout.table_name, layout.location, _declared(layout.columns))
+
+
+def _declared(columns: list[Row]) -> tuple[DeclaredColumn, ...]:
+    return declared_columns((column.column_name, column.declared_type) for column in columns)
 
 
 def _require_width(entry: CatalogEntry, first_width: int | None) -> None:

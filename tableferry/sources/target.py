@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tableferry.errors import LoadRefused
-from tableferry.functions.names import require_valid_table_name
+from tableferry.functions.names import backquoted, require_valid_table_name
 from tableferry.operators.batching import Batches
 from tableferry.operators.key_ranges import split_points
 
-# The column that marks a row passed to ``Target.merge`` as the removal of its key.
-REMOVED = "_removed"
-
 
 class Target(ABC):
     """A table without keys, defaults or constraints that is written in bounded batches."""
@@ -68,6 +65,13 @@ class Target(ABC):
     def count(self) -> int:
         return self.read().count()
 
+    def count_with_nulls(self) -> tuple[int, int]:
+        """The number of rows, and of the nulls in all their columns."""
+        stored = self.read()
+        counts = (f"count({backquoted(name)})" for name in stored.columns)
+        rows, *filled = stored.selectExpr("count(*)", *counts).first()
+        return rows, rows * len(filled) - sum(filled)
+
     def sample(self, rows: int) -> DataFrame:
         """Any ``rows`` rows."""
         return self.read().limit(rows)
@@ -91,3 +95,6 @@ class Destination(Protocol):
 
     def table(self, name: str) -> Target:
         """The target of this name, whether or not it exists. An invalid name is refused."""
+
+    def table_names(self) -> list[str]:
+        """The names of the targets that exist."""

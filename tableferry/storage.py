@@ -1,7 +1,7 @@
 """The cluster's shared folder: work folders, small marker files and stored interim results.
 
-Everything that has to outlive an executor goes below ``spark.checkpoint.dir``. The library never
-deletes a file; expire old work folders with the retention rules of the storage.
+Everything that has to outlive an executor goes below ``spark.checkpoint.dir``, into one folder per
+application. The library never deletes a file; expire old folders with the storage's own rules.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors see. Only a local session may leave it unset."""
+    """The folder that all executors see. Only a session on one machine may leave it unset."""
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return root.rstrip("/")
-    if not runs_in_one_process(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _folder_of_this_process()
 
@@ -45,7 +45,8 @@ def _folder_of_this_process() -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path below the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/tableferry/{label}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/tableferry/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def store(frame: DataFrame) -> DataFrame:

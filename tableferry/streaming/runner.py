@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.sources.target import REMOVED, Target
+from tableferry.operators.changes import REMOVED
+from tableferry.sources.target import Target
 from tableferry.storage import work_folder
 
 DELIVERIES = 3

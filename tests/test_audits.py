@@ -31,7 +31,7 @@ def test_binding_cells(spark, either_join):
     files = {("t", "f"): ['x,"a,""b""", c ,surplus', "", "I", 'I,"",'], ("u", "f"): ["I,1"]}
     staged = staged_frame(spark, {**files, ("bare", "f"): ["I,1"]})
     catalog = catalog_frames(spark, t=[("op", None), ("b", "decimal")], bare=[], idle=[("a", "int")])
-    bound = cells.bind_cells(staged, cells.staged_layouts(staged, catalog))
+    bound = cells.bind_cells(staged, cells.staged_columns(staged, catalog))
     assert_rows(
         bound.select("record_id", "column_name", "value"),
         [(0, "op", 'a,"b"'), (0, "b", " c ")] + [(n, c, None) for n in (2, 3) for c in ("op", "b")],

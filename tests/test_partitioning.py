@@ -78,12 +78,13 @@ def test_no_split_points_without_keys(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_equals_a_null_safe_join(spark, how, either_join):
+@pytest.mark.parametrize("equals", ["=", "<=>"])
+def test_lookup_equals_a_plain_join(spark, how, equals, either_join):
     rows = spark.range(600).selectExpr("id", "if(id < 300, 1, nullif(id % 9, 0)) AS key")
     table = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     twin = table.withColumnRenamed("key", "twin")
-    expected = rows.join(twin, F.expr("key <=> twin"), how).drop("twin")
-    assert_rows(lookup(rows, table, "key", how), rows_of(expected))
+    expected = rows.join(twin, F.expr(f"key {equals} twin"), how).drop("twin")
+    assert_rows(lookup(rows, table, "key", how, null_safe=equals == "<=>"), rows_of(expected))
 
 
 @pytest.mark.parametrize("hot", ["7L", "CAST(NULL AS BIGINT)"])

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry import VerificationFailed, load
+from tableferry.operators.changes import REMOVED
 from tableferry.plans.load import sample_rows
-from tableferry.sources.target import REMOVED
 from tests.helpers import assert_rows, frame, refused
 
 SCHEMA = "key bigint, text string"
