@@ -29,6 +29,9 @@ def to_json_text(nested: Column) -> Column:
 
 def flatten(value: Column, data_type: T.DataType) -> Column:
     """Make a value fit a CSV field: bytes become hexadecimal text, nested values JSON."""
+    if isinstance(data_type, T.DecimalType):
+        # The CSV writer would spell a zero with ten places as 0E-10, which is no integer.
+        return value.try_cast("string")
     if isinstance(data_type, T.BinaryType):
         return F.hex(value)
     if isinstance(data_type, NESTED_TYPES):

@@ -130,12 +130,12 @@ def first_decisions(polls: DataFrame) -> DataFrame:
     return deciding.groupBy("task_id").agg(first.alias("decision"))
 
 
-def with_outcomes(tasks: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``export_outcomes`` from decisions that have been found already."""
+def with_outcomes(tasks: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
+    """``export_outcomes`` from known decisions. An ``inner`` join leaves out the waiting tasks."""
     decided_at = F.col("decision.poll.polled_at")
     waited = F.floor(seconds_between(F.col("started_at"), decided_at)).cast("bigint")
     return (
-        tasks.join(decisions, "task_id", "left")
+        tasks.join(decisions, "task_id", how)
         .withColumns(
             {
                 "outcome": F.coalesce("decision.state", F.lit(WAITING)),

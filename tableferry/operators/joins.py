@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Sequence
@@ -76,7 +77,7 @@ def _spread_hot_keys(
     pieces = [math.ceil(sizes.get(number, 1) / share) for number in range(buckets)]
     if max(pieces) == 1:
         return rows, table, keys
-    own_pieces = F.get(F.expr(f"array({','.join(map(str, pieces))})"), bucket)
+    own_pieces = F.get(F.from_json(F.lit(json.dumps(pieces)), "array<int>"), bucket)
     return (
         rows.withColumn(_SALT, F.pmod(_scatter(rows.schema), own_pieces)),
         table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_pieces - 1))),

@@ -23,7 +23,8 @@ from tableferry.operators.selection import selected_tables
 from tableferry.plans.load import LOADED, LoadMode
 from tableferry.plans.migrate import export_and_migrate, migrate_staged
 from tableferry.session import run_concurrently, small_frame
-from tableferry.sources.stages import FileStage, StagedTable, split_by_table
+from tableferry.sources.catalogs import CatalogEntry
+from tableferry.sources.stages import FileStage, bind_entry, split_by_table
 from tableferry.sources.target import Destination
 from tableferry.storage import pin, store
 
@@ -46,10 +47,11 @@ def migrate_all_tables(
     due_rows = F.sum(F.when(loadable, F.col("staged_rows")))
     checked = pin(check_staged_tables(staged, catalog), due_rows=F.zeroifnull(due_rows))
 
-    def migrate(table: StagedTable) -> tuple:
-        target = destination.table(table.entry.name)
+    def migrate(table: tuple[CatalogEntry, DataFrame]) -> tuple:
+        entry, records = table
+        target = destination.table(entry.name)
         try:
-            report = migrate_staged(table, target, mode=mode, count_nulls=True)
+            report = migrate_staged(bind_entry(entry, records), target, mode=mode, count_nulls=True)
         except LoadRefused as refusal:
             return target.name, refusal.reason, None, None
         return target.name, LOADED, report.target_rows, report.null_values
@@ -102,7 +104,7 @@ def finish_tasks(
         .join(existing, "table_name", "left")
     )
     due = CatalogFrames(wanted.where(F.isnull("has_target")), catalog.columns)
-    reports = migrate_all_tables(_records_at(staged, due.tables), due, destination)
+    reports = _migrate_due_tables(staged, due, destination)
 
     per_table = wanted.drop("location").join(reports, "table_name", "left")
     outcome = F.coalesce(
@@ -139,12 +141,18 @@ def _requests(awaited: DataFrame) -> DataFrame:
     )
 
 
-def _records_at(staged: DataFrame, tables: DataFrame) -> DataFrame:
-    """At least the records of ``tables``: only those if the tables are few, else all."""
-    locations = [row.location for row in tables.select("location").head(_FEW_LOCATIONS + 1)]
-    if len(locations) > _FEW_LOCATIONS:
-        return staged
-    return staged.where(F.col("location").isin(locations))
+def _migrate_due_tables(
+    staged: DataFrame, due: CatalogFrames, destination: Destination
+) -> DataFrame:
+    """A run that finds few tables due reads only their records, and one that finds none, none."""
+    with_records = due.staged_in(staged).tables.select("location")
+    locations = [row.location for row in with_records.head(_FEW_LOCATIONS + 1)]
+    if not locations:
+        schema = "table_name string, status string, target_rows bigint"
+        return small_frame(staged.sparkSession, [], schema)
+    if len(locations) <= _FEW_LOCATIONS:
+        staged = staged.where(F.col("location").isin(locations))
+    return migrate_all_tables(staged, due, destination)
 
 
 def migrate_schema(

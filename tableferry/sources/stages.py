@@ -135,26 +135,30 @@ def read_entry(spark: SparkSession, entry: CatalogEntry, in_blocks: bool = False
     return StagedTable(entry, bind_columns(fields, entry.column_names))
 
 
+def bind_entry(entry: CatalogEntry, records: DataFrame) -> StagedTable:
+    """``read_entry`` for records that are held in a frame instead of files."""
+    return StagedTable(entry, bind_records(records, entry.column_names).drop(FIELD_COUNT))
+
+
 def split_by_table(
     staged: DataFrame, table_layouts: DataFrame, total_rows: int
-) -> Iterator[StagedTable]:
-    """Yield the records of many tables, one table at a time, without a scan for each.
+) -> Iterator[tuple[CatalogEntry, DataFrame]]:
+    """Yield the entries and records of many tables, one table at a time, without a scan for each.
 
     The few tables with a large share of ``total_rows`` come first and are read where they are.
     While they load, one pass copies the records of all others into a folder per location. The
     layouts carry the ``staged_rows`` that each load has to find.
     """
-    spark = staged.sparkSession
+    reader = staged.sparkSession.read.schema("record_text string")
     large = F.col("staged_rows") >= total_rows * _SCAN_SHARE
-    for layout in table_layouts.where(large).collect():
-        yield _bind_layout(records_of(staged, _entry_of(layout)), layout)
+    for entry in map(_entry_of, table_layouts.where(large).collect()):
+        yield entry, records_of(staged, entry)
 
     small = table_layouts.where(~large).withColumn("folder", folder_name("location"))
     root = None
     for layout in small.toLocalIterator():
         root = root or _copy_by_folder(staged, small.select("location", "folder").distinct())
-        records = spark.read.schema("record_text string").parquet(f"{root}/folder={layout.folder}")
-        yield _bind_layout(records, layout)
+        yield _entry_of(layout), reader.parquet(f"{root}/folder={layout.folder}")
 
 
 def folder_name(location: str) -> Column:
@@ -169,11 +173,6 @@ def _copy_by_folder(staged: DataFrame, folders: DataFrame) -> str:
     return root
 
 
-def _bind_layout(records: DataFrame, layout: Row) -> StagedTable:
-    entry = replace(_entry_of(layout), exported_rows=layout.staged_rows)
-    return StagedTable(entry, bind_records(records, entry.column_names).drop(FIELD_COUNT))
-
-
 def _read_fields(spark: SparkSession, entry: CatalogEntry, in_blocks: bool) -> DataFrame:
     return csv_files.read_fields(
         spark, entry.location, entry.record_width, entry.csv_format, in_blocks
@@ -181,7 +180,8 @@ def _read_fields(spark: SparkSession, entry: CatalogEntry, in_blocks: bool) -> D
 
 
 def _entry_of(layout: Row) -> CatalogEntry:
-    return CatalogEntry(layout.table_name, layout.location, _declared(layout.columns))
+    name, columns = layout.table_name, _declared(layout.columns)
+    return CatalogEntry(name, layout.location, columns, exported_rows=layout.staged_rows)
 
 
 def _declared(columns: list[Row]) -> tuple[DeclaredColumn, ...]:

@@ -31,9 +31,9 @@ def launch_loads(
 
     def launch(decisions: DataFrame, _batch_id: int) -> None:
         # Stored first, because the state is only committed once the whole micro-batch is read.
-        fresh = pin(store(decisions).join(board.read(), "task_id", "anti"))
-        if fresh.rows:
-            due = tasks.join(fresh.frame, "task_id", "semi")
-            board.merge(finish(with_outcomes(due, fresh.frame)), ["task_id"])
+        fresh = store(decisions).join(board.read(), "task_id", "anti")
+        due = pin(with_outcomes(tasks, fresh, how="inner"))
+        if due.rows:
+            board.merge(finish(due.frame), ["task_id"])
 
     return first_decisions(polls).writeStream.outputMode("update").foreachBatch(launch)

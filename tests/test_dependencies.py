@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from tableferry.operators import dependencies
-from tests.helpers import assert_rows, frame
+from tableferry.operators import dependencies, local_graphs
+from tests.helpers import assert_rows, frame, settings
 
 CHAIN = 300
 
@@ -26,10 +26,14 @@ NAMES, LINKS = random_graph()
 PARENTS = {name: {b for a, b in LINKS if a == name != b and b in NAMES} for name in NAMES}
 
 
-@pytest.fixture
-def graph(spark):
+@pytest.fixture(params=["whole", "in small pieces"])
+def graph(request, spark, monkeypatch):
+    """In pieces of a few rows, tasks can work out next to nothing on their own."""
+    piece_rows = local_graphs.PIECE_ROWS if request.param == "whole" else 7
+    monkeypatch.setattr(local_graphs, "PIECE_ROWS", piece_rows)
     links = frame(spark, "child_table string, parent_table string", LINKS)
-    return frame(spark, "table_name string", zip(NAMES)), links
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": piece_rows}):
+        yield frame(spark, "table_name string", zip(NAMES)), links
 
 
 @pytest.fixture
@@ -53,6 +57,17 @@ def test_load_waves(graph, few_passes, either_join):
     assert_rows(dependencies.load_waves(*graph), expected)
 
 
+def test_a_deep_braid_within_a_schema_takes_few_passes(spark, few_passes):
+    links = [(f"t{n}", f"t{n - back}") for n in range(2000) for back in (1, 2, 3)]
+    links += [(f"t{n}", "hub") for n in range(2000)]
+    tables = [("hub", None), *((f"t{n}", "braided") for n in range(2000))]
+    waves = dependencies.load_waves(
+        frame(spark, "table_name string, source_schema string", tables),
+        frame(spark, "child_table string, parent_table string", links),
+    )
+    assert_rows(waves, [("hub", 0, 0), *((f"t{n}", min(n, 3) + 1, n + 1) for n in range(2000))])
+
+
 def test_cutover_groups(graph, few_passes, either_join):
     groups = {name: {name} for name in NAMES}
     for child, parents in PARENTS.items():

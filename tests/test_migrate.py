@@ -137,8 +137,10 @@ def test_lossless_migration(spark, stage, tmp_path, folders):
         "site struct<`the town`:string,since:timestamp_ntz>"
     )
     in_the_gap = datetime(2024, 3, 10, 2, 30, 0, 1)
+    # This float is written as 7.038531E-26, which becomes its neighbour if read through a double.
+    gain = 7.038530691851209e-26
     rows = [
-        (Decimal("9E-10"), "\\N", -128, 7.038531e-26, 5e-324, date(1, 1, 1), in_the_gap, b"", [], [])
+        (Decimal("9E-10"), "\\N", -128, gain, 5e-324, date(1, 1, 1), in_the_gap, b"", [], [])
         + ({"the town": None, "since": None},),
         (Decimal("-1"), "", 1, float("nan"), float("-inf"), date(9999, 12, 31), None, b"\0\n")
         + ([None, "", '\\"\r\n📦'], [("a", float("inf"))], {"the town": "", "since": in_the_gap}),
@@ -150,6 +152,12 @@ def test_lossless_migration(spark, stage, tmp_path, folders):
     assert_rows(target.read(), rows)
 
 
+def test_exported_decimals_stay_readable_as_identifiers(spark, stage, tmp_path, folders):
+    source = frame(spark, "item_id decimal(38,10)", zip(map(Decimal, ["0", "1E-9", "-7.5"])))
+    export_and_migrate(source, stage, str(tmp_path / "files"), folders.table("items"))
+    assert_rows(folders.table("items").read(), [(0,), (0,), (-7,)])
+
+
 def test_a_whole_schema(spark, stage, tmp_path, folders):
     notes = [("", 1.0), ("x" * 31, 1.0), ("x" * 31, 1.0), ("x" * 30, float("nan")), (None, None)]
     sources = {"Notes": frame(spark, "text string, n double", notes), "nothing": spark.range(0)}
@@ -209,6 +217,12 @@ def many_tables(spark):
     return staged_frame(spark, files), CatalogFrames(tables, catalog.columns)
 
 
+def test_many_tables_into_a_database(many_tables, database):
+    report = migrate_all_tables(*many_tables, database).where("status = 'loaded'")
+    assert_rows(report.drop("status"), [("good", 2, 2, 3), ("twin", 2, 2, 0), ("padded", 2, 2, 1)])
+    assert sorted(database.table_names()) == ["good", "padded", "twin"]
+
+
 def test_refused_tables_stop_no_others(many_tables, folders, either_join):
     assert_rows(
         migrate_all_tables(*many_tables, folders),
