@@ -8,13 +8,17 @@ import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError
 from tableferry.operators.conform import DEFAULT_MAX_CHARS, LOSSLESS_RULES, LoadRules
+from tableferry.plans.collect import collect_stage
+from tableferry.plans.fleet import run_workflow
 from tableferry.plans.load import LOAD_MODES
 from tableferry.plans.migrate import migrate_table
-from tableferry.sources.catalogs import FolderCatalog, MetastoreCatalog
+from tableferry.queries import all_jobs
+from tableferry.queries.inputs import read_staged, read_tables, write_staged
+from tableferry.sources.catalogs import Catalog, FolderCatalog, MetastoreCatalog
 from tableferry.sources.csv_files import DEFAULT_FORMAT, LOSSLESS_FORMAT
 from tableferry.sources.database import SETTINGS_PREFIX, Database
 from tableferry.sources.folder_target import FolderDestination
@@ -27,9 +31,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("tableferry").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tableferry {arguments.table_name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tableferry {arguments.command}").getOrCreate()
     try:
-        arguments.command(spark, arguments)
+        arguments.action(spark, arguments)
     except MigrationError as error:
         print(error, file=sys.stderr)
         return 1
@@ -37,27 +41,47 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = dict(option.split("=", 1) for option in arguments.option)
-    source = spark.read.load(arguments.source, arguments.format, **options)
+    source = spark.read.load(arguments.source, arguments.format, **dict(arguments.option))
     csv_format = LOSSLESS_FORMAT if arguments.lossless else DEFAULT_FORMAT
-    stage = _stage(spark, arguments)
+    stage = FileStage(spark, _catalog(spark, arguments))
     entry = stage.export_table(source, arguments.table_name, arguments.location, csv_format)
     print(f"{entry.name}: {entry.exported_rows} rows exported to {entry.location}")
 
 
 def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    name = arguments.table_name
+    name, stage = arguments.table_name, FileStage(spark, _catalog(spark, arguments))
     target = _destination(spark, arguments).table(name)
-    report = migrate_table(name, _stage(spark, arguments), target, _rules(arguments), arguments.mode)
+    report = migrate_table(name, stage, target, _rules(arguments), arguments.mode)
     for row in report.sample:
         print(row)
     print(f"{name}: {report.staged_rows} rows staged, {report.target_rows} rows in the target")
 
 
-def _stage(spark: SparkSession, arguments: argparse.Namespace) -> FileStage:
+def _collect(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    write_staged(*collect_stage(spark, _catalog(spark, arguments)), arguments.data_dir)
+
+
+def _workflow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    tasks, polls = read_tables(spark, arguments.data_dir, "export_tasks", "task_polls")
+    staged, catalog = read_staged(spark, arguments.data_dir)
+    _deliver(run_workflow(tasks, polls, staged, catalog, _destination(spark, arguments)), arguments)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(all_jobs()[arguments.job](spark, arguments.data_dir), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
+
+
+def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> Catalog:
     if arguments.catalog_folder:
-        return FileStage(spark, FolderCatalog(spark, arguments.catalog_folder))
-    return FileStage(spark, MetastoreCatalog(spark, arguments.catalog_database))
+        return FolderCatalog(spark, arguments.catalog_folder)
+    return MetastoreCatalog(spark, arguments.catalog_database)
 
 
 def _destination(spark: SparkSession, arguments: argparse.Namespace) -> Destination:
@@ -83,29 +107,63 @@ def _max_chars(text: str) -> int | str | None:
     return None if text == "all" else text
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--table-name", "--table_name", required=True)
-    catalog = shared.add_mutually_exclusive_group(required=True)
-    catalog.add_argument("--catalog-folder", help="a folder of JSON catalog entries")
-    catalog.add_argument("--catalog-database", help="a database of the session's metastore")
-    shared.add_argument("--lossless", action="store_true", help="change no value and no type")
+    catalog, table, target, data, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    either = catalog.add_mutually_exclusive_group(required=True)
+    either.add_argument("--catalog-folder", help="a folder of JSON catalog entries")
+    either.add_argument("--catalog-database", help="a database of the session's metastore")
+    table.add_argument("--table-name", "--table_name", required=True)
+    table.add_argument("--lossless", action="store_true", help="change no value and no type")
+    target.add_argument("--target-folder", help=f"instead of the database at {SETTINGS_PREFIX}.url")
+    data.add_argument("--data-dir", required=True, help="a folder with a <table>.parquet per table")
+    output.add_argument("--output", help="a new Parquet folder; otherwise a few rows are shown")
 
     parser = argparse.ArgumentParser(prog="tableferry")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
 
-    export = commands.add_parser("export", parents=[shared], help="stage a table as CSV files")
-    export.set_defaults(command=_export)
+    export = commands.add_parser("export", parents=[table, catalog], help="stage a table as CSV")
+    export.set_defaults(action=_export)
     export.add_argument("--format", default="parquet", help="the Spark data source to read")
     export.add_argument("--source", help="its path, if it has one")
-    export.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
+    export.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
     export.add_argument("--location", required=True, help="a new folder for the files")
 
-    migrate = commands.add_parser("migrate", parents=[shared], help="load a staged table")
-    migrate.set_defaults(command=_migrate)
-    migrate.add_argument("--target-folder", help=f"instead of the database at {SETTINGS_PREFIX}.url")
+    migrate = commands.add_parser(
+        "migrate", parents=[table, catalog, target], help="load a staged table"
+    )
+    migrate.set_defaults(action=_migrate)
     migrate.add_argument("--mode", choices=LOAD_MODES, default="create")
     migrate.add_argument("--id-columns", nargs="*", help="instead of all whose name contains 'id'")
     migrate.add_argument("--max-chars", type=_max_chars, default=DEFAULT_MAX_CHARS)
     migrate.add_argument("--on-error", choices=("null", "fail"), default="null")
+
+    collect = commands.add_parser(
+        "collect", parents=[catalog, data], help="gather all exports into the tables that jobs read"
+    )
+    collect.set_defaults(action=_collect)
+
+    workflow = commands.add_parser(
+        "workflow", parents=[data, target, output], help="load the table of every finished export"
+    )
+    workflow.set_defaults(action=_workflow)
+
+    jobs = all_jobs()
+    run = commands.add_parser(
+        "run",
+        parents=[data, output],
+        help="run a ready-made job",
+        epilog="\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    run.set_defaults(action=_run)
+    run.add_argument("job", choices=jobs, metavar="job", help="one of those below")
     return parser

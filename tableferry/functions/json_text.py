@@ -20,16 +20,15 @@ def parse_text_list(text: Column) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """The variant that ``text`` spells, or null unless the whole text is one JSON value.
-
-    The text is parsed as the first element of an array whose second is the text's hash. Only a
-    text that is exactly one value leaves that hash in second place.
-    """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = F.from_json(wrapped, "array<variant>", _STANDARD_ONLY)
+    """The variant that ``text`` spells; null unless it is one JSON value without repeated members."""
+    pair, intact = _parse_sealed(text, "variant")
     # Choosing the index rather than the value lets Spark parse once for both uses of the pair.
-    return F.get(pair, F.when(F.get(pair, 1).try_cast("bigint") == seal, 0))
+    return F.get(pair, F.when(intact, 0))
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value."""
+    return _parse_sealed(text, "string")[1]
 
 
 def member(value: Column, *names: str, as_type: str = "variant") -> Column:
@@ -40,3 +39,14 @@ def member(value: Column, *names: str, as_type: str = "variant") -> Column:
 def as_string(value: Column) -> Column:
     """The text of a JSON string; null for every other kind of value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _parse_sealed(text: Column, element_type: str) -> tuple[Column, Column]:
+    """The text parsed as the first element of an array whose second is the text's hash.
+
+    Also returns whether the hash is still in second place, as it is only behind exactly one value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    pair = F.from_json(wrapped, f"array<{element_type}>", _STANDARD_ONLY)
+    return pair, F.equal_null(F.get(pair, 1).cast("string"), seal)

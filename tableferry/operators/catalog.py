@@ -14,15 +14,13 @@ from tableferry.session import computed_once
 
 # The schema of the target database in which tables are created.
 TARGET_SCHEMA = "public"
+TABLES_SCHEMA = "table_name string, source_schema string, location string"
+COLUMNS_SCHEMA = "table_name string, ordinal int, column_name string, declared_type string"
 
 
 @dataclass(frozen=True)
 class CatalogFrames:
-    """A catalog as two tables.
-
-    tables: ``table_name`` (unique), ``source_schema`` and ``location``.
-    columns: ``table_name``, ``ordinal``, ``column_name`` and ``declared_type``.
-    """
+    """A catalog as a frame of ``TABLES_SCHEMA``, with unique names, and one of ``COLUMNS_SCHEMA``."""
 
     tables: DataFrame
     columns: DataFrame

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.operators import audits, key_ranges, keys, profiling, shifts
+from tableferry.operators import audits, key_ranges, keys, profiling, readiness, shifts
 from tableferry.queries.inputs import POSTING_PLANS, read_staged, read_table, read_tables
 
 KEY_RANGES = 16
@@ -21,6 +21,11 @@ def check_target_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.overflowing_columns(*read_staged(spark, data_dir))
 
 
+def find_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns with values that convert without complaint, but that the database would reject."""
+    return readiness.rejected_values(*read_staged(spark, data_dir))
+
+
 def find_truncation_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different texts of the ledger that the default cut would make equal."""
     text_columns = [plan.name for plan in POSTING_PLANS if plan.stays_text]

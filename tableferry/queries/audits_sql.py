@@ -6,7 +6,9 @@ from tableferry.queries.shared_sql import (
     OVERFLOWING_CELLS,
     as_boolean,
     as_decimal,
+    as_double,
     as_integer,
+    as_text_list,
     cut,
 )
 
@@ -114,3 +116,25 @@ WHERE number IS NOT NULL
 GROUP BY number
 QUALIFY estimated_rows * 200 >= total_rows
 """
+
+FIND_REJECTED_VALUES = rf"""
+WITH {CELLS}
+SELECT table_name, ordinal, column_name, reason,
+       count(*) AS cells, min(record_id) AS first_record_id
+FROM (
+    SELECT *, abs({as_double("value")}) AS size,
+           contains(replace(value, '\\', ''), '\u0000') AS escaped_zero,
+           CASE WHEN load_type = 'string' AND contains(left(value, 30), chr(0))
+                THEN 'zero_character'
+                WHEN load_type = 'json' AND NOT json_valid(value) THEN 'invalid_json'
+                WHEN escaped_zero AND (load_type = 'json'
+                    OR load_type = 'array<string>' AND {as_text_list("value")} IS NOT NULL)
+                THEN 'zero_character'
+                WHEN target_type = 'REAL' AND isfinite(size) AND size > 0
+                    AND (size >= pow(2, 128) - pow(2, 103) OR size <= pow(2, -150))
+                THEN 'out_of_range' END AS reason
+    FROM cells
+)
+WHERE reason IS NOT NULL
+GROUP BY ALL
+"""

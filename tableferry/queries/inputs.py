@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.catalog import CatalogFrames
+from tableferry.operators.catalog import COLUMNS_SCHEMA, TABLES_SCHEMA, CatalogFrames
 from tableferry.operators.conform import DeclaredColumn, plan_columns
 from tableferry.sources.catalogs import FolderCatalog
 from tableferry.sources.folder_target import FolderDestination
@@ -40,8 +40,8 @@ SCHEMAS = {
         "record_id bigint, location string, file_name string, landed_at timestamp_ntz, "
         "record_text string"
     ),
-    "catalog_tables": "table_name string, source_schema string, location string",
-    "catalog_columns": "table_name string, ordinal int, column_name string, declared_type string",
+    "catalog_tables": TABLES_SCHEMA,
+    "catalog_columns": COLUMNS_SCHEMA,
     "table_links": "child_table string, parent_table string",
     "export_tasks": (
         "task_id bigint, started_at timestamp_ntz, worker_class string, lob_mode string, "
@@ -82,6 +82,13 @@ def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CatalogF
     return read_table(spark, data_dir, "staged_records"), read_catalog(spark, data_dir)
 
 
+def write_staged(staged: DataFrame, catalog: CatalogFrames, data_dir: str) -> None:
+    """Write the three new tables that ``read_staged`` reads."""
+    staged.write.parquet(f"{data_dir}/staged_records.parquet")
+    catalog.tables.write.parquet(f"{data_dir}/catalog_tables.parquet")
+    catalog.columns.write.parquet(f"{data_dir}/catalog_columns.parquet")
+
+
 def read_accounts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The accounts in the source, and what an earlier load left of them in the target."""
     return read_tables(spark, data_dir, "source_accounts", "target_accounts")

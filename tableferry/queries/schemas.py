@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators import catalog, dependencies
+from tableferry.operators import catalog, dependencies, readiness
 from tableferry.queries.inputs import read_catalog, read_table, read_tables
 
 
@@ -14,6 +14,11 @@ def flag_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.flag_table_names(tables.select("table_name"))
 
 
+def resolve_target_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that the database will give each table, and how many tables would share it."""
+    return readiness.target_names(read_table(spark, data_dir, "catalog_tables"))
+
+
 def map_catalog_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business column's type during the load and in the target."""
     return catalog.map_catalog(read_table(spark, data_dir, "catalog_columns")).drop("declared_type")

@@ -102,3 +102,13 @@ WITH RECURSIVE layers AS (
 SELECT account_id, coalesce(status, 'cycle') AS status, top_id, depth
 FROM source_accounts LEFT JOIN layers USING (account_id)
 """
+
+RESOLVE_TARGET_NAMES = f"""
+SELECT *, count(*) OVER (PARTITION BY target_name) AS shared_by
+FROM (
+    SELECT table_name,
+           left(if(table_name < 'A', table_name, lower(table_name)), 63) AS target_name
+    FROM catalog_tables
+    WHERE {valid_name("table_name")}
+)
+"""

@@ -63,6 +63,9 @@ class Catalog(Protocol):
     def __contains__(self, name: str) -> bool:
         """Whether there is an entry of this name. An invalid name is refused."""
 
+    def names(self) -> list[str]:
+        """The names of all entries."""
+
     def register(self, entry: CatalogEntry) -> None:
         """Add an entry. A name that is already taken is refused."""
 
@@ -80,6 +83,10 @@ class FolderCatalog:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def names(self) -> list[str]:
+        files = self._files.names_in(self._folder)
+        return [name.removesuffix(".json") for name in files if name.endswith(".json")]
+
     def register(self, entry: CatalogEntry) -> None:
         if entry.name in self:
             raise already_registered(entry.name)
@@ -109,6 +116,10 @@ class MetastoreCatalog:
     def __contains__(self, name: str) -> bool:
         return self._spark.catalog.tableExists(self._table(name))
 
+    def names(self) -> list[str]:
+        tables = self._spark.sql(f"SHOW TABLES IN {backquoted(self._database)}")
+        return [row.tableName for row in tables.where("NOT isTemporary").collect()]
+
     def register(self, entry: CatalogEntry) -> None:
         if entry.name in self:
             raise already_registered(entry.name)

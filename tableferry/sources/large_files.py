@@ -19,13 +19,15 @@ from tableferry.storage import Pinned, pin
 _BLOCK = ["path", "block"]
 
 
-def collect_records(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """All files below ``folder`` as a staged frame, with one row per record or blank line.
+def collect_records(
+    spark: SparkSession, folders: str | list[str], line_end: str = "\n"
+) -> DataFrame:
+    """All files below ``folders`` as a staged frame, with one row per record or blank line.
 
     This is the input that the audits and the jobs over many tables take. ``location`` is the URI
     of a file's folder. A file that ends inside quotes is refused.
     """
-    lines = pin(_numbered_lines(spark, folder, line_end)).frame
+    lines = pin(_numbered_lines(spark, folders, line_end)).frame
     own_start = _latest_start(F.col("opens_quoted"))
     ends_record = _is_odd(F.col("quotes_through")) == F.col("opens_quoted")
     placed = lookup(lines, _block_states(lines), _BLOCK).select(
@@ -56,13 +58,13 @@ def collect_records(spark: SparkSession, folder: str, line_end: str = "\n") -> D
     )
 
 
-def _numbered_lines(spark: SparkSession, folder: str, line_end: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, folders: str | list[str], line_end: str) -> DataFrame:
     """Each line with an id in file order, and the id of the line that starts its record.
 
     Whether its block opens inside quotes is not known yet, so there is a start for either case.
     """
     modified = F.unix_micros("_metadata.file_modification_time")
-    lines = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).select(
+    lines = spark.read.text(folders, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         utc_from_micros(modified).alias("landed_at"),

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import LoadRefused
-from tableferry.functions.names import backquoted, require_valid_table_name
+from tableferry.functions.names import named, require_valid_table_name
 from tableferry.operators.batching import Batches
 from tableferry.operators.key_ranges import split_points
 
@@ -68,8 +69,8 @@ class Target(ABC):
     def count_with_nulls(self) -> tuple[int, int]:
         """The number of rows, and of the nulls in all their columns."""
         stored = self.read()
-        counts = (f"count({backquoted(name)})" for name in stored.columns)
-        rows, *filled = stored.selectExpr("count(*)", *counts).first()
+        counts = (F.count(named(name)) for name in stored.columns)
+        rows, *filled = stored.agg(F.count("*"), *counts).first()
         return rows, rows * len(filled) - sum(filled)
 
     def sample(self, rows: int) -> DataFrame:

@@ -120,6 +120,10 @@ class SmallFiles:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and without a closing slash, as listings spell it."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from tableferry import CatalogFrames, LoadRefused
+from tableferry.operators.catalog import COLUMNS_SCHEMA, TABLES_SCHEMA
 from tableferry.session import small_frame
 
 LANDED = datetime(2025, 3, 1)
@@ -15,8 +16,6 @@ STAGED_SCHEMA = (
     "record_id bigint, landed_at timestamp_ntz, location string, file_name string, "
     "record_text string"
 )
-TABLES_SCHEMA = "table_name string, source_schema string, location string"
-COLUMNS_SCHEMA = "table_name string, ordinal int, column_name string, declared_type string"
 POLLS_SCHEMA = (
     "poll_id bigint, task_id bigint, polled_at timestamp_ntz, status string, progress_percent int"
 )

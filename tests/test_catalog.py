@@ -4,7 +4,8 @@ from tableferry import CatalogFrames
 from tableferry.functions.names import require_valid_table_name
 from tableferry.functions.type_rules import resolve_types
 from tableferry.operators import catalog
-from tests.helpers import COLUMNS_SCHEMA, TABLES_SCHEMA, assert_rows, catalog_frames, frame, refused
+from tableferry.operators.catalog import COLUMNS_SCHEMA, TABLES_SCHEMA
+from tests.helpers import assert_rows, catalog_frames, frame, refused
 
 TEXT = ("string", "VARCHAR(255)")
 SHORT_TEXT = ("string", "VARCHAR(30)")

@@ -8,7 +8,8 @@ from itertools import takewhile
 import pytest
 
 from tableferry.operators import exports
-from tests.helpers import POLLS_SCHEMA, TABLES_SCHEMA, assert_rows, frame, staged_frame
+from tableferry.operators.catalog import TABLES_SCHEMA
+from tests.helpers import POLLS_SCHEMA, assert_rows, frame, staged_frame
 from tests.test_selection import document, rule
 
 # The polls straddle the hour that daylight saving time skips in the session's zone.

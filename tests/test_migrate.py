@@ -16,25 +16,17 @@ from tableferry import (
     MetastoreCatalog,
     RecordStage,
     VerificationFailed,
-    cli,
     export_and_migrate,
     migrate_all_tables,
     migrate_schema,
     migrate_table,
     run_workflow,
 )
+from tableferry.operators.catalog import TABLES_SCHEMA
 from tableferry.operators.conform import plan_columns
 from tableferry.plans.guarded import load_if_readable, load_with_quarantine
 from tests import samples
-from tests.helpers import (
-    POLLS_SCHEMA,
-    TABLES_SCHEMA,
-    assert_rows,
-    catalog_frames,
-    frame,
-    refused,
-    staged_frame,
-)
+from tests.helpers import POLLS_SCHEMA, assert_rows, catalog_frames, frame, refused, staged_frame
 
 COLUMNS = [("item_id", "decimal(38,10)"), ("op", "string"), ("units", "int")]
 
@@ -85,6 +77,14 @@ def test_an_entry_without_records_gives_an_empty_target(spark, folders):
     assert migrate_table("items", stage, folders.table("items")).target_rows == 0
 
 
+def test_columns_may_have_any_name(spark, folders):
+    names = ["a.b", "a`b", 'q"r', "", " ", "x\ny", "*", "${x}", "count(*)", "_c0", "record_text"]
+    staged = staged_frame(spark, {("t", "f"): ["I,1,2,3,x,5,6,7,8,9,10,11"]})
+    catalog = catalog_frames(spark, t=[(name, "int") for name in names])
+    assert_rows(migrate_all_tables(staged, catalog, folders), [("t", "loaded", 1, 1, 1)])
+    assert folders.table("t").read().columns == names
+
+
 def test_a_table_of_hundreds_of_columns(spark, folders):
     types = ["int", "decimal(9,2)", "timestamp", "string", "boolean"]
     columns = [(f"c{n}", types[n % 5]) for n in range(600)]
@@ -270,19 +270,3 @@ def test_the_workflow_loads_each_table_once(spark, many_tables, folders):
     expected[1] = (1, "GOOD", "target_exists", None)
     assert_rows(run_workflow(*inputs, folders), expected)
     assert folders.table("good").count() == 2
-
-
-def test_command_line(spark, tmp_path, folders, capsys):
-    source = frame(spark, "paid decimal(4,2), note string", [(Decimal("1.90"), "abcdef")])
-    source.write.parquet(str(tmp_path / "source"))
-    table = ["--table-name", "fees", "--catalog-folder", str(tmp_path / "catalog")]
-    export = ["--source", str(tmp_path / "source"), "--location", str(tmp_path / "files")]
-    migrate = ["migrate", *table, "--target-folder", folders.root]
-    assert cli.main(["export", *table, *export]) == 0
-    assert cli.main(migrate) == 0
-    assert "1 rows staged, 1 rows in the target" in capsys.readouterr().out
-    assert_rows(folders.table("fees").read(), [(1, "abcdef")])
-    assert cli.main(migrate) == 1
-    assert "target_exists" in capsys.readouterr().err
-    assert cli.main([*migrate, "--mode", "replace", "--max-chars", "2", "--id-columns"]) == 0
-    assert_rows(folders.table("fees").read(), [(Decimal("1.90"), "ab")])

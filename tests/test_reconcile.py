@@ -65,6 +65,14 @@ def test_counts(sides):
     assert_rows(reconcile.compare_counts(sides[0].limit(0), sides[1].limit(0)), [(0, 0, True)])
 
 
+def test_contents_match_only_if_every_row_is_there_equally_often(spark):
+    first, second = SOURCE[:2]
+    source = frame(spark, SCHEMA, [first, first, second])
+    for rows, matches in ([second, first, first], True), ([first, second, second], False):
+        assert_rows(reconcile.compare_contents(source, frame(spark, SCHEMA, rows)), [(3, 3, matches)])
+    assert_rows(reconcile.compare_contents(source.limit(0), source.limit(0)), [(0, 0, True)])
+
+
 def test_row_differences(sides):
     source, target = Counter(SOURCE), Counter(TARGET)
     differing = (row for row in source | target if source[row] != target[row])

@@ -2,8 +2,9 @@ import json
 import random
 import re
 
+from tableferry.operators.catalog import TABLES_SCHEMA
 from tableferry.operators.selection import covered_tables, selected_tables
-from tests.helpers import TABLES_SCHEMA, assert_rows, frame, plan_of
+from tests.helpers import assert_rows, frame, plan_of
 
 TASKS_SCHEMA = "task_id bigint, table_mappings string"
 
@@ -48,6 +49,21 @@ def test_the_first_selection_rule_decides(spark):
     assert_rows(selected_tables(tasks.repartition(2)), expected)
 
 
+def test_mistyped_and_repeated_members_never_stop_the_job(spark):
+    # Broken documents, made up for the test.
+    texts = ['{"rules": [], "rules": []}', "[" * 5000 + "]" * 5000, '{"rules": 5}', "1" * 5000]
+    texts += [document(rule(name, schema=name, action=name)) for name in (5, [], {}, True)]
+    tasks = frame(spark, TASKS_SCHEMA, enumerate(texts)).repartition(2)
+    assert_rows(selected_tables(tasks).select("status_code"), [(500,)] * len(texts))
+    assert_rows(covered_tables(tasks, frame(spark, TABLES_SCHEMA, [("5", "5", "")])), [])
+
+
+def test_a_filter_on_the_name_does_not_parse_again(spark):
+    selected = selected_tables(spark.range(1).selectExpr("string(id) AS table_mappings"))
+    filtered = selected.where("table_name IS NOT NULL")
+    assert plan_of(filtered).count("from_json") == plan_of(selected).count("from_json")
+
+
 def test_patterns_agree_with_trying_every_pair(spark, either_join):
     chooser = random.Random(2)
 
