@@ -18,6 +18,10 @@ from tableferry.functions.type_rules import MAX_PRECISION
 
 INTEGER_TYPES = ("smallint", "int", "bigint")
 
+# The words for yes and no.
+_YES = ("true", "t", "yes", "y", "1")
+_NO = ("false", "f", "no", "n", "0")
+
 # No two repetitions in a row may match the same characters, or long junk would take quadratic time.
 _PADDING = r"[\x00-\x20]*"
 _MANTISSA = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
@@ -64,7 +68,8 @@ def to_decimal(text: Column, precision: int, scale: int = 0) -> Column:
     in_reach = F.abs(exponent) <= F.length(text) + MAX_PRECISION
     is_zero = F.rlike(text, F.lit(r"\A[^1-9]*[eE]"))
     scientific = F.when(is_zero, "0").when(in_reach, text).when(exponent < 0, "0")
-    readable = F.when(_spelled(text, _MANTISSA), text).when(is_number(text), scientific)
+    has_exponent = text.contains("e") | text.contains("E")
+    readable = F.when(~has_exponent, text).when(is_number(text), scientific)
     return readable.try_cast(f"decimal({precision},{scale})")
 
 
@@ -74,9 +79,13 @@ def to_double(text: Column) -> Column:
 
 
 def to_boolean(text: Column) -> Column:
-    """Takes true, t, yes, y, 1 and false, f, no, n, 0, in any case."""
-    readable = _spelled(text, "(?i:true|t|yes|y|1|false|f|no|n|0)", r"[\x00-\x20\x7f]*")
-    return F.when(readable, text).try_cast("boolean")
+    """Takes the words for yes and no in any case. The usual spellings need no pattern."""
+    readable = _spelled(text, f"(?i:{'|'.join(_YES + _NO)})", r"[\x00-\x20\x7f]*")
+    return (
+        F.when(text.isin(*_YES, *map(str.upper, _YES)), True)
+        .when(text.isin(*_NO, *map(str.upper, _NO)), False)
+        .when(readable, text.try_cast("boolean"))
+    )
 
 
 def to_date(text: Column) -> Column:

@@ -20,7 +20,7 @@ def parse_text_list(text: Column) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """The variant that ``text`` spells; null unless it is one JSON value without repeated members."""
+    """The text as a variant; null unless it is one JSON value without repeated members."""
     pair, intact = _parse_sealed(text, "variant")
     # Choosing the index rather than the value lets Spark parse once for both uses of the pair.
     return F.get(pair, F.when(intact, 0))

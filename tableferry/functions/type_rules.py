@@ -7,12 +7,13 @@ tables serve the load of one table and the jobs over a whole catalog, so the two
 
 from __future__ import annotations
 
-import json
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableferry.functions.planning import constant
+
 # A column whose lower-cased name contains this text is an identifier.
 IDENTIFIER_MARK = "id"
 MAX_PRECISION = 38
@@ -137,5 +138,4 @@ def _is_usable_decimal(precision: float | Column, scale: float | Column = 0) ->
 
 def _as_map(types: dict[str, tuple[str, str] | None]) -> Column:
     """A constant map from each form to the list of its types, which is empty if it is unusable."""
-    as_json = json.dumps({form: pair or () for form, pair in types.items()})
-    return F.from_json(F.lit(as_json), "map<string,array<string>>")
+    return constant({form: pair or () for form, pair in types.items()}, "map<string,array<string>>")

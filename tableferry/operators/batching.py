@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.functions.planning import constant
 from tableferry.operators.joins import lookup
-from tableferry.session import small_frame
 from tableferry.storage import store, work_folder
 
 # The most rows that one write transaction may hold.
@@ -85,16 +85,13 @@ def assign_batches(rows: DataFrame, batch_rows: int = BATCH_ROWS) -> Batches:
     count per partition leaves the executors.
     """
     serial = _store_with_serials(rows)
-    sizes = sorted(serial.groupBy(_PARTITION).count().collect())
-    *starts, total = accumulate((size for _, size in sizes), initial=0)
-    shifts = small_frame(
-        rows.sparkSession,
-        [(part, start - (part << _POSITION_BITS)) for (part, _), start in zip(sizes, starts)],
-        f"{_PARTITION} bigint, {_SHIFT} bigint",
-    )
-    numbered = _apply_shifts(serial, shifts, [_PARTITION], BATCH)
-    batched = numbered.withColumn(BATCH, whole_division(F.col(BATCH), batch_rows))
-    return Batches(batched, range(batch_count(total, batch_rows)))
+    sizes = dict(serial.groupBy(_PARTITION).count().collect())
+    partitions = range(max(sizes, default=0) + 1)
+    *starts, total = accumulate((sizes.get(partition, 0) for partition in partitions), initial=0)
+    start = F.get(constant(starts, "array<bigint>"), F.col(_PARTITION).cast("int"))
+    position = F.col(_SERIAL).bitwiseAND(2**_POSITION_BITS - 1)
+    batched = serial.withColumn(BATCH, whole_division(start + position, batch_rows))
+    return Batches(batched.drop(_SERIAL, _PARTITION), range(batch_count(total, batch_rows)))
 
 
 def partition_by_rows(rows: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
@@ -121,16 +118,14 @@ def number_rows(
     )
     rows_so_far = F.sum("_run_rows").over(Window.partitionBy(*within).orderBy(_PARTITION))
     shifts = runs.select(*run_key, (rows_so_far - 1 - F.col("_run_end")).alias(_SHIFT))
-    return _apply_shifts(serial, shifts, run_key, name)
+    return (
+        lookup(serial, shifts, run_key, null_safe=True)
+        .withColumn(name, F.col(_SERIAL) + F.col(_SHIFT))
+        .drop(_SERIAL, _PARTITION, _SHIFT)
+    )
 
 
 def _store_with_serials(rows: DataFrame) -> DataFrame:
     """Serials depend on the order in which a task saw its rows, so they are stored before use."""
     serial = rows.withColumn(_SERIAL, F.monotonically_increasing_id())
     return store(serial.withColumn(_PARTITION, F.shiftright(_SERIAL, _POSITION_BITS)))
-
-
-def _apply_shifts(serial: DataFrame, shifts: DataFrame, run_key: list[str], name: str) -> DataFrame:
-    number = F.col(_SERIAL) + F.col(_SHIFT)
-    numbered = lookup(serial, shifts, run_key, null_safe=True).withColumn(name, number)
-    return numbered.drop(_SERIAL, _PARTITION, _SHIFT)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.fields import FLAG_COLUMN
 from tableferry.functions.names import is_valid_table_name
+from tableferry.functions.planning import computed_once
 from tableferry.functions.type_rules import IDENTIFIER_MARK, is_identifier, mapped_types
-from tableferry.session import computed_once
 
 # The schema of the target database in which tables are created.
 TARGET_SCHEMA = "public"
@@ -20,7 +20,7 @@ COLUMNS_SCHEMA = "table_name string, ordinal int, column_name string, declared_t
 
 @dataclass(frozen=True)
 class CatalogFrames:
-    """A catalog as a frame of ``TABLES_SCHEMA``, with unique names, and one of ``COLUMNS_SCHEMA``."""
+    """A catalog as frames of ``TABLES_SCHEMA``, with unique names, and of ``COLUMNS_SCHEMA``."""
 
     tables: DataFrame
     columns: DataFrame

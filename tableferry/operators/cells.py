@@ -36,7 +36,7 @@ def bind_records(records: DataFrame, names: Sequence[str], *keep: Column) -> Dat
 
 
 def staged_columns(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
-    """The business columns of all staged tables, with ``location`` and their field's ``position``."""
+    """The business columns of all staged tables, with ``location`` and field ``position``."""
     position = F.row_number().over(Window.partitionBy("table_name").orderBy("ordinal"))
     narrowed = catalog.staged_in(staged)
     placed = business_columns(narrowed.columns).withColumn("position", position)
@@ -44,7 +44,7 @@ def staged_columns(staged: DataFrame, catalog: CatalogFrames) -> DataFrame:
 
 
 def bind_cells(staged: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each of some ``staged_columns`` once per record of its table, with ``record_id`` and ``value``.
+    """Some ``staged_columns``, once per record of their table, with ``record_id`` and ``value``.
 
     Missing and empty fields are null. A record is split once for all its table's columns, and not
     at all if none of them is asked for.

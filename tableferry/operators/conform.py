@@ -178,6 +178,8 @@ def unreadable_values(text: DataFrame, plans: Sequence[ColumnPlan], key: str) ->
     checked = [plan for plan in plans if not plan.stays_text]
     names = F.array(*(F.lit(plan.name) for plan in checked)).cast("array<string>")
     faults = F.array(*(F.when(F.isnull(plan.converted()), named(plan.name)) for plan in checked))
-    pairs = F.explode(F.map_from_arrays(names, faults.cast("array<string>")))
-    values = text.select(named(key), pairs.alias("column_name", "raw_text"))
-    return values.where(F.isnotnull("raw_text"))
+    return (
+        text.select(named(key), F.posexplode(faults.cast("array<string>")).alias("_at", "raw_text"))
+        .where(F.isnotnull("raw_text"))
+        .select(named(key), F.get(names, "_at").alias("column_name"), "raw_text")
+    )

@@ -35,50 +35,51 @@ def load_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
 
     The wave is null for a table that lies on a cycle or leads into one.
 
-    The state is a set of bounds: a table's wave is at least ``steps`` above that of ``parent``, or
-    at least ``steps`` if the parent is null. A pass replaces each parent that has at most one
-    parent left by that parent's own bounds, so the state never grows.
+    The job works on bounds: a table's wave is at least ``steps`` above that of ``parent``, or at
+    least ``steps`` if the parent is null. A pass replaces each parent that has at most one parent
+    left by that parent's own bounds. Once a pass settles no further table, only cycles are left.
     """
     edges = _known_links(tables, links).frame
     floors = _homes(tables).withColumn("steps", F.lit(0).cast("long"))
     bounds = floors.unionByName(edges.withColumn("steps", F.lit(1)), allowMissingColumns=True)
-    while True:
-        state = pin(_substitute_parents(bounds), settled=F.count_if("settled"))
-        bounds = state.frame.drop("settled")
-        if not state.metrics["settled"]:
-            break
-    parents = edges.groupBy("child").agg(F.count("*").alias("parents"))
+    state, settled_before = _pin_waves(_settle(bounds)), 0
+    while state.metrics["settled"] not in (settled_before, state.rows):
+        settled_before, settled = state.metrics["settled"], state.frame.where(_is_settled())
+        state = _pin_waves(_settle(_substitute_parents(state)).unionByName(settled))
     return (
-        _summarize_bounds(bounds)
-        .join(parents, "child", "left")
-        .select(
-            F.col("child").alias("table_name"),
-            F.zeroifnull("parents").alias("parents"),
-            F.when(F.col("open") == 0, F.col("floor")).cast("int").alias("wave"),
-        )
+        state.frame.where(_is_settled())
+        .unionByName(edges, allowMissingColumns=True)
+        .groupBy(F.col("child").alias("table_name"))
+        .agg(F.count("parent").alias("parents"), F.max("floor").cast("int").alias("wave"))
     )
 
 
-def _summarize_bounds(bounds: DataFrame) -> DataFrame:
+def _is_settled() -> Column:
+    return F.col("open").eqNullSafe(0)
+
+
+def _pin_waves(state: DataFrame) -> Pinned:
+    return pin(state, settled=F.count_if(_is_settled()))
+
+
+def _settle(bounds: DataFrame) -> DataFrame:
+    """One row per table, with its ``open`` parents and its ``floor``, and one per open bound."""
     is_floor = F.isnull("parent")
-    return bounds.groupBy("home", "child").agg(
+    tables = bounds.groupBy("home", "child").agg(
         F.count("parent").alias("open"),
         F.max(F.when(is_floor, F.col("steps"))).alias("floor"),
         F.max("parent").alias("next_parent"),
         F.max(F.when(~is_floor, F.col("steps"))).alias("next_steps"),
     )
+    graph = tables.unionByName(bounds.where(~is_floor), allowMissingColumns=True)
+    return _by_home(graph).mapInPandas(local_graphs.settle_waves, graph.schema)
 
 
-def _substitute_parents(bounds: DataFrame) -> DataFrame:
-    """One pass. ``settled`` marks the bounds that took in a parent whose wave is final."""
-    open_links = bounds.where(F.isnotnull("parent"))
-    graph = _summarize_bounds(bounds).unionByName(open_links, allowMissingColumns=True)
-    simple = (
-        _by_home(graph)
-        .mapInPandas(local_graphs.settle_waves, graph.schema)
-        .where(F.col("open") <= 1)
-        .select(F.col("child").alias("parent"), "open", "floor", "next_parent", "next_steps")
-    )
+def _substitute_parents(state: Pinned) -> DataFrame:
+    """The bounds of the tables that are still open, without the parents that can be skipped."""
+    simple = state.part(
+        F.col("open") <= 1, "child", "open", "floor", "next_parent", "next_steps"
+    ).renamed(child="parent")
 
     def bound(parent: Column, further_steps: Column) -> Column:
         steps = F.least(F.col("steps") + further_steps, F.lit(_MOST_STEPS))
@@ -91,11 +92,14 @@ def _substitute_parents(bounds: DataFrame) -> DataFrame:
         .when(F.col("open") == 1, F.array(floor, onward))
         .otherwise(F.array(bound(F.col("parent"), F.lit(0))))
     )
+    bounds = state.frame.where(~_is_settled()).select(
+        "home", "child", "parent", F.coalesce("steps", "floor").alias("steps")
+    )
     return (
         lookup(bounds, simple, "parent", "left")
-        .select("home", "child", "open", F.inline(replacements))
+        .select("home", "child", F.inline(replacements))
         .groupBy("home", "child", "parent")
-        .agg(F.max("steps").alias("steps"), F.bool_or(F.col("open") == 0).alias("settled"))
+        .agg(F.max("steps").alias("steps"))
     )
 
 
@@ -153,7 +157,10 @@ def _compose(contractions: list[Pinned]) -> list[Pinned]:
     """
     later = []
     for leaders in reversed(contractions):
-        later = [leaders, *later] if fits_broadcast(leaders) else [_follow_all(leaders.frame, later)]
+        if fits_broadcast(leaders):
+            later = [leaders, *later]
+        else:
+            later = [_follow_all(leaders.frame, later)]
     return later
 
 
@@ -177,7 +184,7 @@ def _known_links(tables: DataFrame, links: DataFrame) -> Pinned:
 
 
 def _homes(tables: DataFrame) -> DataFrame:
-    """Each table as a ``child`` with a number for its schema, if the catalog tells schemas apart."""
+    """Each table as a ``child`` with a number for its schema, if the catalog names schemas."""
     home = F.hash("source_schema") if "source_schema" in tables.columns else F.hash("table_name")
     return tables.select(home.alias("home"), F.col("table_name").alias("child"))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from collections.abc import Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.names import backquoted, named
+from tableferry.functions.planning import constant
 from tableferry.session import shuffle_partitions
 from tableferry.storage import Pinned, pin
 
@@ -77,7 +77,7 @@ def _spread_hot_keys(
     pieces = [math.ceil(sizes.get(number, 1) / share) for number in range(buckets)]
     if max(pieces) == 1:
         return rows, table, keys
-    own_pieces = F.get(F.from_json(F.lit(json.dumps(pieces)), "array<int>"), bucket)
+    own_pieces = F.get(constant(pieces, "array<int>"), bucket)
     return (
         rows.withColumn(_SALT, F.pmod(_scatter(rows.schema), own_pieces)),
         table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_pieces - 1))),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import named
+from tableferry.functions.planning import constant
 
 # A bound's rank is off by at most this fraction of the rows.
 RANK_ERROR = 0.0002
@@ -24,15 +25,28 @@ def split_points(rows: DataFrame, key: str, ranges: int) -> list[int]:
     the table is scanned once and not shuffled.
     """
     keys = rows.select(named(key).alias("key"))
-    bounds = _quantiles(keys, "key", ranges)
+    bounds = _quantiles(keys, "key", ranges, RANK_ERROR)
     if all(abs(bound) < _LARGEST_EXACT_DOUBLE for bound in bounds):
         return [int(bound) for bound in bounds]
     return _resolve_large_keys(keys.dropna(), bounds)
 
 
+def describe_splits(rows: DataFrame, key: str, ranges: int) -> DataFrame:
+    """The ``split_points`` as rows of ``split_no``, from 1, ``upper_bound`` and ``total_rows``."""
+    bounds = constant(split_points(rows, key, ranges), "array<bigint>")
+    return (
+        rows.agg(F.count("*").alias("total_rows"))
+        .select(F.posexplode(bounds).alias("split_no", "upper_bound"), "total_rows")
+        .withColumn("split_no", F.col("split_no") + 1)
+    )
+
+
 def with_slice(rows: DataFrame, order_by: str, name: str, slices: int) -> DataFrame:
-    """Add a slice number that never decreases with ``order_by`` and divides the rows evenly."""
-    return _with_bucket(rows, order_by, name, _quantiles(rows, order_by, slices))
+    """Add a slice number that never decreases with ``order_by`` and divides the rows evenly.
+
+    Each border is within a tenth of a slice of where it should be.
+    """
+    return _with_bucket(rows, order_by, name, _quantiles(rows, order_by, slices, 0.1 / slices))
 
 
 def range_predicates(quoted_key: str, bounds: Sequence[int]) -> list[str]:
@@ -47,10 +61,10 @@ def range_predicates(quoted_key: str, bounds: Sequence[int]) -> list[str]:
     ]
 
 
-def _quantiles(rows: DataFrame, column: str, parts: int) -> list[float]:
+def _quantiles(rows: DataFrame, column: str, parts: int, rank_error: float) -> list[float]:
     if parts < 2:
         return []
-    return rows.approxQuantile(column, [part / parts for part in range(1, parts)], RANK_ERROR)
+    return rows.approxQuantile(column, [part / parts for part in range(1, parts)], rank_error)
 
 
 def _with_bucket(rows: DataFrame, column: str, name: str, bounds: Sequence[float]) -> DataFrame:

@@ -31,9 +31,10 @@ def choose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def settle_waves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Return the tables, with no parent ``open`` and their wave as ``floor`` where that is known.
+    """Settle the tables whose parents are all settled: drop their links, make ``floor`` their wave.
 
-    A row without a ``parent`` is a table. One with a parent is a link of so many ``steps``.
+    A row with a ``parent`` is a link of so many ``steps``. One without is a table with so many
+    ``open`` links, of which this piece may hold only some.
     """
     for rows in _pieces(batches):
         tables, links = rows[rows.parent.isna()], rows[rows.parent.notna()]
@@ -54,6 +55,7 @@ def settle_waves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             open=np.where(is_open, tables.open, 0),
             floor=np.where(is_open, tables.floor, list(waves.values())),
         )
+        yield links[~links.child.isin(settled)]
 
 
 def _lowest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tableferry.functions import casts
 from tableferry.functions.json_text import is_json, parse_text_list
 from tableferry.functions.names import is_valid_table_name
+from tableferry.functions.planning import computed_once
 from tableferry.operators.catalog import CatalogFrames, map_catalog
 from tableferry.operators.cells import COLUMN, bind_cells, staged_columns
 from tableferry.operators.conform import DEFAULT_MAX_CHARS
 from tableferry.operators.joins import lookup
-from tableferry.session import computed_once
 
 # The target keeps this many bytes of a name and silently drops the rest.
 NAME_BYTES = 63

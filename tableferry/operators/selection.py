@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import wildcards
 from tableferry.functions.json_text import as_string, member, parse_document
+from tableferry.functions.planning import computed_once
 from tableferry.operators.joins import lookup
-from tableferry.session import computed_once
 from tableferry.storage import pin
 
 # The member names of a rule document, and the values that matter.

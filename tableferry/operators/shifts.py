@@ -3,26 +3,28 @@
 A stray comma pushes all later fields one column to the right, and a lost one pulls them to the
 left. Binding by position loads such a record without complaint.
 
-The detector is a naive Bayes model that needs no labels. One pass counts, per location and
-position, how often values have each shape. A second pass asks of every record whether its fields,
-from some point to the end, are far likelier one column over. The model has a fixed size per
-column and is joined to the records, which are not shuffled for it.
+The detector is a naive Bayes model that needs no labels. The text is read once, to reduce each
+record to its outline: the shapes of its fields. The model counts how often each shape occurs per
+location and position. Every distinct outline is then asked whether, from some field to the end, it
+is far likelier one column over.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.fields import raw_fields, unquote
-from tableferry.operators.catalog import CatalogFrames, layouts
-from tableferry.operators.cells import fields_by_position, without_blank_lines
+from tableferry.operators.catalog import CatalogFrames
+from tableferry.operators.cells import staged_columns, without_blank_lines
 from tableferry.operators.joins import lookup
+from tableferry.storage import store
 
 # The natural logarithm of how much likelier the shifted reading must be.
 MIN_EVIDENCE = 8.0
 
-_SHIFTS = {"right": 1, "left": -1}
+# Each shift, and the column that its fields would have come from.
+_SHIFTS = {1: "left_neighbour", -1: "right_neighbour"}
 _KINDS = 10
 _LENGTH_BANDS = 7
 _SHAPES = 1 + _KINDS * _LENGTH_BANDS
@@ -43,33 +45,51 @@ def shifted_records(
     column that would get its neighbour's value, and ``evidence`` the log odds of the shift. The
     model is learnt from the staged records themselves unless ``learn_from`` gives others.
     """
-    models = (
-        layouts(catalog.staged_in(staged))
-        .join(_shape_model(staged if learn_from is None else learn_from), "location")
-        .withColumn("model", F.slice("model", 1, F.array_size("columns")))
-        .select(
-            "location",
-            "table_name",
-            F.col("columns.column_name").alias("names"),
-            *(_gains(shift).alias(direction) for direction, shift in _SHIFTS.items()),
-        )
+    records = store(_with_outlines(staged))
+    fields = _fields_of_outlines(records)
+    examples = fields if learn_from is None else _fields_of_outlines(_with_outlines(learn_from))
+    in_order = Window.partitionBy("table_name").orderBy("position")
+    neighbours = {
+        neighbour: F.coalesce(F.lag("own", shift).over(in_order), "own")
+        for shift, neighbour in _SHIFTS.items()
+    }
+    columns = (
+        staged_columns(records, catalog)
+        .withColumn("table_width", F.count("*").over(Window.partitionBy("table_name")))
+        .join(_shape_model(examples), ["location", "position"])
+        .withColumns(neighbours)
+    )
+    suspects = (
+        lookup(fields, columns, ["location", "position"])
+        .withColumn("reading", F.greatest(*map(_shifted_from_here, _SHIFTS)))
+        .where(F.col("reading.evidence") >= min_evidence)
+        .groupBy("table_name", "outline")
+        .agg(F.max("reading").alias("reading"))
+        .select("table_name", "outline", "reading.*")
+    )
+    return lookup(records, suspects, "outline").select(
+        "table_name", "record_id", "file_name", "shift", "from_column", "evidence"
     )
+
+
+def _with_outlines(staged: DataFrame) -> DataFrame:
+    """Each record with the ``shapes`` of its fields, flag first, and a hash of them, no text."""
     shapes = F.transform(F.transform(raw_fields(F.col("record_text")), unquote), _shape)
-    records = without_blank_lines(staged).select(
-        "location", "record_id", "file_name", shapes.alias("shapes")
+    return (
+        without_blank_lines(staged)
+        .select("location", "record_id", "file_name", shapes.alias("shapes"))
+        .withColumn("outline", F.xxhash64("location", "shapes"))
     )
+
+
+def _fields_of_outlines(records: DataFrame) -> DataFrame:
+    """One row per distinct outline and field, with the number of ``records`` that have it."""
     return (
-        lookup(records, models, "location")
-        .where(F.greatest(*map(_evidence, _SHIFTS)) >= min_evidence)
-        .withColumn("reading", F.greatest(*map(_likeliest_reading, _SHIFTS)))
-        .select(
-            "table_name",
-            "record_id",
-            "file_name",
-            "reading.shift",
-            F.element_at("names", F.col("reading.position")).alias("from_column"),
-            "reading.evidence",
-        )
+        records.groupBy("location", "outline", "shapes")
+        .agg(F.count("*").alias("records"))
+        .withColumn("last_position", F.array_size("shapes") - 1)
+        .select("*", F.posexplode("shapes").alias("position", "shape"))
+        .drop("shapes")
     )
 
 
@@ -100,71 +120,34 @@ def _kind(value: Column) -> Column:
     )
 
 
-def _shape_model(staged: DataFrame) -> DataFrame:
-    """Per location, a ``model``: for each position from 1, the log probability of each shape."""
+def _shape_model(fields: DataFrame) -> DataFrame:
+    """Per location and position, the log probability of each shape as its ``own``."""
 
     def log_probability(shape: Column) -> Column:
         seen = F.zeroifnull(F.try_element_at("seen", shape))
         return F.log((seen + _SMOOTHING) / (F.col("total") + _SMOOTHING * _SHAPES))
 
     all_shapes = F.sequence(F.lit(0), F.lit(_SHAPES - 1))
-    column = F.struct("position", F.transform(all_shapes, log_probability).alias("shapes"))
     return (
-        fields_by_position(staged)
-        .where(F.col("position") > 0)
-        .groupBy("location", "position", _shape(F.col("value")).alias("shape"))
-        .count()
+        fields.groupBy("location", "position", "shape")
+        .agg(F.sum("records").alias("records"))
         .groupBy("location", "position")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("shape", "count"))).alias("seen"),
-            F.sum("count").alias("total"),
+            F.map_from_entries(F.collect_list(F.struct("shape", "records"))).alias("seen"),
+            F.sum("records").alias("total"),
         )
-        .groupBy("location")
-        .agg(F.sort_array(F.collect_list(column))["shapes"].alias("model"))
+        .select("location", "position", F.transform(all_shapes, log_probability).alias("own"))
     )
 
 
-def _gains(shift: int) -> Column:
-    """Per column and shape, how much better the shape fits the column it would have come from."""
-
-    def against_neighbour(own: Column, index: Column) -> Column:
-        neighbour = F.coalesce(F.get("model", index - shift), own)
-        return F.zip_with(neighbour, own, lambda there, here: there - here)
-
-    return F.transform("model", against_neighbour)
-
-
-def _field_gains(direction: str) -> Column:
-    """The gain of each of a record's fields that lies under a column."""
-    columns = F.slice(direction, 1, F.array_size("shapes") - 1)
-    return F.transform(columns, lambda gains, index: F.get(gains, F.get("shapes", index + 1)))
-
-
-def _evidence(direction: str) -> Column:
-    """The greatest sum of gains from any field to the end, plus what the record's width says."""
-
-    def extend_or_restart(so_far: Column, gain: Column) -> Column:
-        return F.greatest(so_far, F.lit(0.0)) + gain
-
-    best_run = F.aggregate(_field_gains(direction), F.lit(float("-inf")), extend_or_restart)
-    explains_width = F.array_size("shapes") - 1 == F.array_size("names") + _SHIFTS[direction]
-    return best_run + F.when(explains_width, _WIDTH_EVIDENCE).otherwise(-_WIDTH_EVIDENCE)
-
-
-def _likeliest_reading(direction: str) -> Column:
-    """The ``evidence``, the ``shift`` and the ``position`` at which its best run starts."""
-
-    def run(total: Column, start: Column, fields: Column) -> Column:
-        return F.struct(total.alias("total"), start.alias("start"), fields.alias("fields"))
-
-    def extend_or_restart(so_far: Column, gain: Column) -> Column:
-        position = so_far["fields"] + 1
-        extended = run(so_far["total"] + gain, so_far["start"], position)
-        return F.when(so_far["total"] > 0, extended).otherwise(run(gain, position, position))
-
-    no_run = run(F.lit(0.0), F.lit(1), F.lit(0))
+def _shifted_from_here(shift: int) -> Column:
+    """The ``evidence`` that this field and all later ones belong to the neighbouring column."""
+    gain = F.get(_SHIFTS[shift], "shape") - F.get("own", "shape")
+    to_the_end = Window.partitionBy("table_name", "outline").orderBy(F.desc("position"))
+    explains_width = F.col("last_position") == F.col("table_width") + shift
+    of_width = F.when(explains_width, _WIDTH_EVIDENCE).otherwise(-_WIDTH_EVIDENCE)
     return F.struct(
-        _evidence(direction).alias("evidence"),
-        F.lit(_SHIFTS[direction]).alias("shift"),
-        F.aggregate(_field_gains(direction), no_run, extend_or_restart)["start"].alias("position"),
+        (F.sum(gain).over(to_the_end) + of_width).alias("evidence"),
+        F.lit(shift).alias("shift"),
+        F.col("column_name").alias("from_column"),
     )

@@ -28,7 +28,17 @@ from tableferry.queries import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (exports, staging, schemas, audits, conversions, loads, migrations, reconciliation, streams)
+_AREAS = (
+    exports,
+    staging,
+    schemas,
+    audits,
+    conversions,
+    loads,
+    migrations,
+    reconciliation,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Job]:

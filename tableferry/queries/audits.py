@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableferry.operators import audits, key_ranges, keys, profiling, readiness, shifts
 from tableferry.queries.inputs import POSTING_PLANS, read_staged, read_table, read_tables
@@ -22,7 +21,7 @@ def check_target_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns with values that convert without complaint, but that the database would reject."""
+    """The columns with values that convert without complaint, yet the database would reject."""
     return readiness.rejected_values(*read_staged(spark, data_dir))
 
 
@@ -72,9 +71,4 @@ def find_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account ids that divide the accounts into ranges of nearly equal size."""
     accounts = read_table(spark, data_dir, "source_accounts")
-    bounds = F.lit(key_ranges.split_points(accounts, "account_id", KEY_RANGES))
-    return (
-        accounts.agg(F.count("*").alias("total_rows"))
-        .select(F.posexplode(bounds.cast("array<bigint>")), "total_rows")
-        .select((F.col("pos") + 1).alias("split_no"), F.col("col").alias("upper_bound"), "total_rows")
-    )
+    return key_ranges.describe_splits(accounts, "account_id", KEY_RANGES)

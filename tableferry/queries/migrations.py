@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableferry.operators.conform import DEFAULT_RULES, LOSSLESS_RULES, LoadRules, plan_columns
 from tableferry.plans import fleet, guarded, migrate

@@ -77,7 +77,7 @@ def as_timestamp(text: str) -> str:
 
 
 def as_bytes(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '([0-9a-fA-F][0-9a-fA-F])*') THEN unhex({text}) END"
+    return f"CASE WHEN regexp_full_match({text}, '([0-9a-fA-F]{{2}})*') THEN unhex({text}) END"
 
 
 def as_text_list(text: str) -> str:
@@ -116,7 +116,8 @@ def target_type_of(declared: str, identifier: str) -> str:
         WHEN {declared} = 'array' OR {declared} LIKE 'array<%>' THEN 'TEXT[]'
         WHEN regexp_full_match({declared}, '(?s)(map|struct)(<.*>)?') THEN 'JSONB'
         WHEN {declared} LIKE 'decimal%' THEN CASE
-            WHEN TRY_CAST({precision} AS INT) BETWEEN greatest(1, TRY_CAST({scale} AS DOUBLE)) AND 38
+            WHEN TRY_CAST({precision} AS INT)
+                BETWEEN greatest(1, TRY_CAST({scale} AS DOUBLE)) AND 38
             THEN 'NUMERIC(' || {precision} || ',' || {scale} || ')' END
         ELSE 'VARCHAR(255)' END"""
 

@@ -38,7 +38,8 @@ SELECT location,
        (count(*) + 9899) // 9900 AS files,
        count(*) AS records,
        sum(list_count(fields))::BIGINT AS filled_fields,
-       coalesce(sum(list_sum(list_transform(fields, lambda f: length(f)))), 0)::BIGINT AS characters,
+       coalesce(sum(list_sum(list_transform(fields, lambda f: length(f)))), 0)::BIGINT
+           AS characters,
        least(count(*), 9900) AS largest_file
 FROM records
 GROUP BY location

@@ -19,7 +19,7 @@ from tableferry.operators.batching import BATCH, BATCH_ROWS, WAVE_BATCHES, Batch
 from tableferry.operators.changes import REMOVED
 from tableferry.operators.key_ranges import range_predicates
 from tableferry.session import run_concurrently
-from tableferry.sources.dialects import Derby, Postgres
+from tableferry.sources.dialects import Derby, Dialect, Postgres
 from tableferry.sources.target import Target
 from tableferry.storage import SmallFiles, runs_in_one_process
 
@@ -32,8 +32,6 @@ _MAX_READ_TASKS = 10_000
 _SEND_ATTEMPTS = 4
 _ROW_TOKEN = "_row_token"
 _QUOTED_BATCH = double_quoted(BATCH)
-# The SQLSTATE codes with which PostgreSQL and Derby report a missing table or schema.
-_NO_SUCH_TABLE = {"42P01", "3F000", "42X05", "42Y07"}
 # The SQLSTATE class of transactions that were rolled back over a conflict and may be run again.
 _CONFLICT_CLASS = "40"
 _CONFLICT_ATTEMPTS = 5
@@ -48,6 +46,7 @@ class Database:
     properties: JDBC connection properties, such as ``user``, on top of the dialect's.
     password: called for every statement and every wave of batches, so that it can hand out
         short-lived tokens. It is never stored or logged.
+    wave_batches: the most batches of one Spark job, and so the most connections that it opens.
     exactly_once: send batches through a transit table, so that a task that is lost between its
         commit and its report cannot double its rows. Without it they go straight to the target, at
         half the database's work, and only the final count would reveal such a batch.
@@ -58,7 +57,7 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     password: Callable[[], str] | None = field(default=None, repr=False)
-    dialect: Postgres = field(default_factory=Postgres)
+    dialect: Dialect = field(default_factory=Postgres)
     batch_rows: int = BATCH_ROWS
     wave_batches: int = WAVE_BATCHES
     exactly_once: bool = True
@@ -113,7 +112,7 @@ class Database:
 
     def connection_properties(self) -> dict[str, str]:
         secret = {"password": self.password()} if self.password else {}
-        return {**self.dialect.properties, **self.properties, **secret}
+        return {**self.dialect.connection_properties, **self.properties, **secret}
 
     def options(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer, with fresh credentials."""
@@ -124,7 +123,7 @@ class Database:
             "batchsize": str(self.batch_rows),
             "fetchsize": str(self.batch_rows),
             "preferTimestampNTZ": "true",
-            "pushDownPredicate": str(not isinstance(self.dialect, Derby)),
+            **self.dialect.spark_options,
             **self.connection_properties(),
         }
 
@@ -182,7 +181,7 @@ class DatabaseTarget(Target):
         try:
             self._database.execute(f"SELECT 1 FROM {self._table} WHERE 1 = 0")
         except Py4JJavaError as error:
-            if sql_state(error) in _NO_SUCH_TABLE:
+            if sql_state(error) in self._dialect.missing_table_states:
                 return False
             raise
         return True

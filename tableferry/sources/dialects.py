@@ -2,59 +2,51 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import types as T
 
 from tableferry.functions import staged_text
-from tableferry.functions.names import double_quoted, named
+from tableferry.functions.names import double_quoted, named, require_valid_table_name
 from tableferry.functions.type_rules import resolve_types
 from tableferry.operators.catalog import TARGET_SCHEMA
 from tableferry.operators.conform import TARGET_TYPE
 
 
-@dataclass(frozen=True)
-class Postgres:
-    """PostgreSQL and the databases that speak its dialect."""
+class Dialect(ABC):
+    """How one kind of database is reached, spells its tables and stores each type."""
 
-    jdbc_class: str = "org.postgresql.Driver"
-    schema: str = TARGET_SCHEMA
-    # Encrypt every connection, let text bind to JSONB, and send inserts as multi-row statements.
-    properties: dict[str, str] = field(
-        default_factory=lambda: {
-            "ssl": "true",
-            "sslmode": "require",
-            "stringtype": "unspecified",
-            "reWriteBatchedInserts": "true",
-        }
-    )
+    jdbc_class: str
+    # The defaults for every connection, and for Spark's JDBC reader and writer.
+    connection_properties: Mapping[str, str] = {}
+    spark_options: Mapping[str, str] = {}
+    # The SQLSTATE codes of a table or schema that does not exist.
+    missing_table_states: tuple[str, ...]
 
+    @abstractmethod
     def table(self, name: str) -> str:
         """A valid table name as it stands in statements."""
-        return f"{self.schema}.{double_quoted(name) if name[0].isdigit() else name}"
 
+    @abstractmethod
     def list_tables(self) -> str:
-        return f"SELECT tablename::text FROM pg_tables WHERE schemaname = '{self.schema}'"
+        """A query for the names of all target tables."""
+
+    @abstractmethod
+    def sends_as_text(self, column: T.StructField) -> bool:
+        """Whether values of this column cross the connection as text."""
 
     def column_type(self, column: T.StructField) -> str:
         """The type that the load rules attached, or else one that holds every value."""
         if TARGET_TYPE in column.metadata:
             return column.metadata[TARGET_TYPE]
-        if isinstance(column.dataType, staged_text.NESTED_TYPES) and self.sends_as_text(column):
-            return "JSONB"
         load_type, target_type = resolve_types(staged_text.declared_type_of(column), False)
         return "TEXT" if load_type == "string" else target_type
 
-    def sends_as_text(self, column: T.StructField) -> bool:
-        """Whether values of this column cross the connection as text."""
-        if isinstance(column.dataType, T.ArrayType):
-            return not isinstance(column.dataType.elementType, T.StringType)
-        return isinstance(column.dataType, (T.MapType, T.StructType))
-
-    def create_table(self, name: str, schema: T.StructType, *extras: str) -> str:
+    def create_table(self, name: str, schema: T.StructType, *constraints: str) -> str:
         columns = (f"{double_quoted(each.name)} {self.column_type(each)}" for each in schema)
-        return f"CREATE TABLE {self.table(name)} ({', '.join([*columns, *extras])})"
+        return f"CREATE TABLE {self.table(name)} ({', '.join([*columns, *constraints])})"
 
     def encode(self, column: T.StructField) -> Column:
         value = named(column.name)
@@ -69,30 +61,62 @@ class Postgres:
         return value.cast(column.dataType).alias(column.name)
 
 
-@dataclass(frozen=True)
-class Derby(Postgres):
+class Postgres(Dialect):
+    """PostgreSQL and the databases that speak its dialect."""
+
+    jdbc_class = "org.postgresql.Driver"
+    # Encrypt every connection, let text bind to JSONB, and send inserts as multi-row statements.
+    connection_properties = {
+        "ssl": "true",
+        "sslmode": "require",
+        "stringtype": "unspecified",
+        "reWriteBatchedInserts": "true",
+    }
+    missing_table_states = ("42P01", "3F000")
+
+    def __init__(self, schema: str = TARGET_SCHEMA):
+        self.schema = require_valid_table_name(schema).lower()
+
+    def table(self, name: str) -> str:
+        return f"{self.schema}.{double_quoted(name) if name[0].isdigit() else name}"
+
+    def list_tables(self) -> str:
+        return f"SELECT tablename::text FROM pg_tables WHERE schemaname = '{self.schema}'"
+
+    def sends_as_text(self, column: T.StructField) -> bool:
+        """Lists of text are arrays; all other nested values are JSON."""
+        if isinstance(column.dataType, T.ArrayType):
+            return not isinstance(column.dataType.elementType, T.StringType)
+        return isinstance(column.dataType, (T.MapType, T.StructType))
+
+    def column_type(self, column: T.StructField) -> str:
+        return "JSONB" if self.sends_as_text(column) else super().column_type(column)
+
+
+class Derby(Dialect):
     """The embedded database that ships with Spark, for trying a JDBC load without a server."""
 
-    jdbc_class: str = "org.apache.derby.jdbc.EmbeddedDriver"
-    schema: str = "APP"
-    properties: dict[str, str] = field(default_factory=dict)
+    jdbc_class = "org.apache.derby.jdbc.EmbeddedDriver"
+    # Derby cannot compare the CLOB columns that hold its text.
+    spark_options = {"pushDownPredicate": "false"}
+    missing_table_states = ("42X05", "42Y07")
 
     _MAX_PRECISION = 31
 
     def table(self, name: str) -> str:
-        return f"{self.schema}.{double_quoted(name.lower())}"
+        return f"APP.{double_quoted(name.lower())}"
 
     def list_tables(self) -> str:
         return "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
 
-    def column_type(self, column: T.StructField) -> str:
-        # Spark binds a null string as a CLOB, which Derby refuses to put into a VARCHAR.
-        if isinstance(column.dataType, T.StringType) or self.sends_as_text(column):
-            return "CLOB"
-        return "BLOB" if isinstance(column.dataType, T.BinaryType) else super().column_type(column)
-
     def sends_as_text(self, column: T.StructField) -> bool:
         """Derby has no nested types, no NaN or infinity, and only narrow decimals."""
         if isinstance(column.dataType, T.DecimalType):
             return column.dataType.precision > self._MAX_PRECISION
         return isinstance(column.dataType, (T.FloatType, T.DoubleType, *staged_text.NESTED_TYPES))
+
+    def column_type(self, column: T.StructField) -> str:
+        # Spark binds a null string as a CLOB, which Derby refuses to put into a VARCHAR.
+        if isinstance(column.dataType, T.StringType) or self.sends_as_text(column):
+            return "CLOB"
+        return "BLOB" if isinstance(column.dataType, T.BinaryType) else super().column_type(column)

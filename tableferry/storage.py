@@ -70,6 +70,10 @@ class Pinned:
     size_bytes: int
     metrics: dict[str, Any]
 
+    def part(self, condition: Column, *columns: str) -> Pinned:
+        """Some of the rows and columns, for which the figures remain upper bounds."""
+        return replace(self, frame=self.frame.where(condition).select(*columns))
+
     def renamed(self, **new_names: str) -> Pinned:
         names = (new_names.get(name, name) for name in self.frame.columns)
         return replace(self, frame=self.frame.toDF(*names))

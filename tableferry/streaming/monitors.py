@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tableferry.functions.fields import DELETE_FLAG, INSERT_FLAG, UPDATE_FLAG
 from tableferry.functions.names import named
 from tableferry.functions.times import seconds_between, start_of_hour
 from tableferry.operators.conform import ColumnPlan
@@ -18,7 +19,7 @@ from tableferry.operators.exports import latest_status
 from tableferry.sources.target import Target
 from tableferry.streaming.runner import merge_into
 
-_COUNTED_OPERATIONS = {"inserts": "I", "updates": "U", "deletes": "D"}
+_COUNTED_OPERATIONS = {"inserts": INSERT_FLAG, "updates": UPDATE_FLAG, "deletes": DELETE_FLAG}
 
 
 def watch_exports(polls: DataFrame, board: Target) -> DataStreamWriter:

@@ -9,10 +9,12 @@ NUMBERS = [
     *["1e-99999999", "1e99999999", "1e2147483647", "1e-99999999999", "1e", "e1", "1e+", "1e1.5"],
     *["32767", "32768", "-32768.9", "2147483647", "2147483648", "-2147483649"],
     *["9223372036854775807", "9223372036854775808", "-9223372036854775808.9", "9007199254740993"],
-    *["9999999999.994", "9999999999.995", "9" * 38, "9" * 39, "0" * 60 + "7", "0." + "0" * 60 + "1"],
+    *["9999999999.994", "9999999999.995", "9" * 38, "9" * 39],
+    *["0" * 60 + "7", "0." + "0" * 60 + "1"],
     *["1.004" + "9" * 50, "0." + "0" * 60 + "15e62", "1" + "0" * 60 + "e-59"],
     *["1.5d", "1f", "1e3F", "1dd", "NaN", "nan", " inf", "+INF", "-Infinity", "infinit"],
-    *["", " ", "-", "+", "1,200", "7 000", "9.1.2", "0x1F", "$3", "(3)", "--1", "1-", "1_0", "NULL"],
+    *["", " ", "-", "+", "1,200", "7 000", "9.1.2", "0x1F"],
+    *["$3", "(3)", "--1", "1-", "1_0", "NULL"],
 ]
 
 MOMENTS = [
@@ -26,7 +28,10 @@ MOMENTS = [
     *["17-MAR-24", "03/17/2024", "17.03.2024", "20240317", "now", "epoch", "2024-01-02 \n x"],
 ]
 
-WORDS = ["true", "T", " yes\x7f", "Y", "1", "FALSE", "f", "No", "\x01n", "0", "2", "on", "1.0", "ye"]
+WORDS = [
+    *["true", "T", " yes\x7f", "Y", "1", "FALSE", "f", "No", "\x01n", "0"],
+    *["2", "on", "1.0", "ye"],
+]
 
 STRUCTURES = [
     *["00ff", "A1b2", "0g", " 00", "00\n", "é0"],

@@ -6,7 +6,6 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tableferry.functions.type_rules import resolve_types
 from tableferry.operators import audits, cells, keys, profiling, staged_files
@@ -30,7 +29,8 @@ def one_table(spark, columns, records):
 def test_binding_cells(spark, either_join):
     files = {("t", "f"): ['x,"a,""b""", c ,surplus', "", "I", 'I,"",'], ("u", "f"): ["I,1"]}
     staged = staged_frame(spark, {**files, ("bare", "f"): ["I,1"]})
-    catalog = catalog_frames(spark, t=[("op", None), ("b", "decimal")], bare=[], idle=[("a", "int")])
+    columns = [("op", None), ("b", "decimal")]
+    catalog = catalog_frames(spark, t=columns, bare=[], idle=[("a", "int")])
     bound = cells.bind_cells(staged, cells.staged_columns(staged, catalog))
     assert_rows(
         bound.select("record_id", "column_name", "value"),

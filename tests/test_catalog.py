@@ -101,7 +101,11 @@ def test_statements_and_problems(spark):
     assert_rows(
         catalog.target_ddl(catalog_frames(spark, **tables)),
         [
-            ("plain", None, 'CREATE TABLE public.plain ("Key_ID" BIGINT, "say ""%s""" VARCHAR(255))'),
+            (
+                "plain",
+                None,
+                'CREATE TABLE public.plain ("Key_ID" BIGINT, "say ""%s""" VARCHAR(255))',
+            ),
             ("1st", None, 'CREATE TABLE public."1st" ("op" REAL)'),
             ("a.b", "invalid_name", None),
             ("bare", "no_columns", None),

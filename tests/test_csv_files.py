@@ -72,7 +72,8 @@ def test_text_survives_a_round_trip(spark, tmp_path, keeps_empty):
     folder, csv_format = str(tmp_path / "out"), CsvFormat(keeps_empty=keeps_empty)
     rows = frame(spark, "n int, text string", enumerate(texts))
     assert csv_files.write_full_load(rows, folder, csv_format, rows_per_file=100) == len(texts)
-    expected = [("I", str(n), text if keeps_empty else text or None) for n, text in enumerate(texts)]
+    kept = texts if keeps_empty else [text or None for text in texts]
+    expected = [("I", str(n), text) for n, text in enumerate(kept)]
     assert_rows(csv_files.read_fields(spark, folder, 3, csv_format), expected)
 
 

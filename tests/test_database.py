@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tableferry import Database, VerificationFailed, load
+from tableferry import LOSSLESS_RULES, Database, VerificationFailed, load
 from tableferry.operators.catalog import target_ddl
 from tableferry.operators.conform import conform, plan_columns
 from tableferry.sources.database import SETTINGS_PREFIX, DatabaseTarget
@@ -144,8 +144,16 @@ def test_a_load_creates_the_table_that_the_catalog_job_describes(spark):
 
 
 def test_typed_rows_get_postgres_types_that_hold_every_value(spark):
-    schema = "paid decimal(5,2), note string, tags array<string>, sizes array<int>, at timestamp_ntz"
+    schema = (
+        "paid decimal(5,2), note string, tags array<string>, sizes array<int>, at timestamp_ntz"
+    )
     assert Postgres().create_table("t", frame(spark, schema, []).schema) == (
         'CREATE TABLE public.t ("paid" NUMERIC(5,2), "note" TEXT, "tags" TEXT[], "sizes" JSONB, '
         '"at" TIMESTAMP)'
     )
+
+
+def test_a_lossless_load_stores_lists_of_numbers_as_json(spark):
+    plans = plan_columns([("sizes", "array<int>")], LOSSLESS_RULES)
+    rows = conform(frame(spark, "sizes string", []), plans)
+    assert Postgres("app").create_table("t", rows.schema) == 'CREATE TABLE app.t ("sizes" JSONB)'

@@ -90,9 +90,9 @@ def test_lookup_equals_a_plain_join(spark, how, equals, either_join):
 @pytest.mark.parametrize("hot", ["7L", "CAST(NULL AS BIGINT)"])
 def test_lookup_spreads_identical_copies_of_a_hot_key(spark, hot):
     rows = spark.range(90_000, numPartitions=60).selectExpr(f"if(id % 2 = 0, {hot}, id) AS key")
+    table = spark.range(1000).selectExpr("id AS key", "id AS name")
     with settings(spark, NO_BROADCAST):
-        joined = lookup(rows, spark.range(1000).selectExpr("id AS key", "id AS name"), "key", "left")
-        sizes = partition_sizes(joined)
+        sizes = partition_sizes(lookup(rows, table, "key", "left"))
     assert sum(sizes) == 90_000 and max(sizes) < 0.3 * 90_000
 
 

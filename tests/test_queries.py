@@ -1,15 +1,20 @@
-"""Each ready-made job against the SQL that states its result."""
+"""Each ready-made job against the SQL that states its result, or against what it promises."""
 
 import importlib
+import math
 from collections import Counter
 
 import duckdb
 import pytest
 
 from tableferry.queries import all_jobs
-from tests.helpers import arrow_rows, comparable
+from tableferry.queries.audits_sql import PROFILE_STAGED_COLUMNS
+from tableferry.queries.exports_sql import AWAIT_EXPORT_COMPLETION
+from tableferry.queries.shared_sql import JUDGED_CELLS
+from tests.helpers import arrow_rows, comparable, plan_of, rows_of
 
 JOBS = all_jobs()
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def stated_sql(name):
@@ -30,6 +35,16 @@ def tables(data_dir):
         yield connection
 
 
+@pytest.fixture
+def run(spark, data_dir):
+    def run_job(name):
+        result = JOBS[name](spark, str(data_dir))
+        assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan_of(result)]
+        return result
+
+    return run_job
+
+
 def tally(table):
     """The rows as a multiset. Means may differ in their last bits between the two engines."""
     rows = (
@@ -40,8 +55,77 @@ def tally(table):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
-def test_job_agrees_with_its_sql(spark, data_dir, tables, name):
-    found = JOBS[name](spark, str(data_dir)).toArrow()
+def test_job_agrees_with_its_sql(run, tables, name):
+    found = run(name).toArrow()
     wanted = tables.sql(stated_sql(name)).to_arrow_table()
     assert found.column_names == wanted.column_names
     assert tally(found) == tally(wanted)
+
+
+def test_write_batches_hold_every_posting_within_the_limit(run, tables):
+    record_ids, batches, counts = zip(*rows_of(run("assign_write_batches")))
+    stored = tables.sql("SELECT record_id FROM staged_postings").fetchall()
+    assert sorted(zip(record_ids)) == sorted(stored)
+    assert set(counts) == {len(stored) // 9_900 + 1}
+    assert set(batches) <= set(range(counts[0])) and max(Counter(batches).values()) <= 9_900
+
+
+def test_sampled_rows_are_stored_rows(run, tables):
+    sample = tally(run("sample_target_rows").toArrow())
+    assert sample.total() == 10
+    assert sample <= tally(tables.sql("FROM target_accounts").to_arrow_table())
+
+
+def test_every_folder_is_sampled(run, tables):
+    records = tables.sql(
+        "SELECT record_id, location, file_name, record_text FROM staged_records "
+        "WHERE record_text <> ''"
+    ).fetchall()
+    sample = rows_of(run("sample_records_per_table"))
+    assert Counter(sample) <= Counter(records)
+    sizes = Counter(record[1] for record in records)
+    assert Counter(row[1] for row in sample) == {at: min(n, 100) for at, n in sizes.items()}
+
+
+def test_cardinality_estimates_are_close(run, tables):
+    exact = tables.sql(
+        "SELECT table_name, ordinal, records - nulls, distinct_values "
+        f"FROM ({PROFILE_STAGED_COLUMNS})"
+    ).fetchall()
+    estimates = rows_of(run("estimate_column_cardinality").drop("column_name"))
+    for found, wanted in zip(sorted(estimates), sorted(exact), strict=True):
+        assert found[:3] == wanted[:3]
+        assert found[3] == pytest.approx(wanted[3], rel=0.05, abs=2)
+
+
+def test_split_points_divide_the_accounts_evenly(run, tables):
+    keys = sorted(tables.sql("SELECT account_id FROM source_accounts").fetchall())
+    splits = sorted(rows_of(run("estimate_split_points")))
+    assert [split_no for split_no, *_ in splits] == list(range(1, 16))
+    for split_no, bound, total_rows in splits:
+        assert total_rows == len(keys)
+        assert abs(keys.index((bound,)) + 1 - total_rows * split_no / 16) <= total_rows / 1000 + 1
+
+
+def test_durations_are_predicted_for_all_later_tasks(run, tables):
+    later = tables.sql(
+        "SELECT task_id, CASE WHEN outcome = 'ready' AND wait_seconds > 0 THEN wait_seconds END "
+        f"FROM ({AWAIT_EXPORT_COMPLETION}) JOIN export_tasks USING (task_id) "
+        "WHERE started_at >= '2025-02-15'"
+    ).fetchall()
+    predictions = rows_of(run("predict_export_duration"))
+    assert sorted(row[:2] for row in predictions) == sorted(later)
+    assert all(0 < row[2] < math.inf for row in predictions)
+    errors = run("evaluate_duration_forecast").first()
+    assert errors.model_error <= 0.5 * errors.baseline_error
+
+
+def test_shifts_are_found_in_too_wide_records_with_many_unreadable_cells(run, tables):
+    too_wide = tables.sql(
+        f"WITH {JUDGED_CELLS} SELECT table_name, record_id, count(*) FILTER (nulled) "
+        "FROM judged_cells JOIN records USING (record_id) "
+        "GROUP BY table_name, record_id HAVING max(len(fields)) > count(*) + 1"
+    ).fetchall()
+    plainly_shifted = {(table, record_id) for table, record_id, nulled in too_wide if nulled >= 3}
+    flagged = set(rows_of(run("detect_shifted_fields").select("table_name", "record_id")))
+    assert plainly_shifted and plainly_shifted <= flagged <= {row[:2] for row in too_wide}

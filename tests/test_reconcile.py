@@ -69,7 +69,8 @@ def test_contents_match_only_if_every_row_is_there_equally_often(spark):
     first, second = SOURCE[:2]
     source = frame(spark, SCHEMA, [first, first, second])
     for rows, matches in ([second, first, first], True), ([first, second, second], False):
-        assert_rows(reconcile.compare_contents(source, frame(spark, SCHEMA, rows)), [(3, 3, matches)])
+        target = frame(spark, SCHEMA, rows)
+        assert_rows(reconcile.compare_contents(source, target), [(3, 3, matches)])
     assert_rows(reconcile.compare_contents(source.limit(0), source.limit(0)), [(0, 0, True)])
 
 
@@ -115,7 +116,8 @@ def test_the_smallest_difference_spoils_a_range(spark, other):
 
 
 def test_control_totals(spark):
-    rows = [("7", "1.005", "12.90"), (" 7.5", "x", "1e2"), ("k", None, "-0.5"), (None, "2", "9" * 18)]
+    rows = [("7", "1.005", "12.90"), (" 7.5", "x", "1e2")]
+    rows += [("k", None, "-0.5"), (None, "2", "9" * 18)]
     text = frame(spark, "account string, due string, paid string", rows)
     assert_rows(
         reconcile.control_totals(text, "account", "due", "paid"),

@@ -76,7 +76,9 @@ def test_patterns_agree_with_trying_every_pair(spark, either_join):
 
     letters = ["a", "A", "b", "_", ".", "\\", "\n", "é", "É", "📦", "long_prefix_"]
     wild = letters + ["%"] * 8
-    tables = {text(letters + ["%"], 4): chooser.choice([None, text(letters, 2)]) for _ in range(300)}
+    tables = {
+        text(letters + ["%"], 4): chooser.choice([None, text(letters, 2)]) for _ in range(300)
+    }
     tasks, expected = [], []
     for task_id in range(300):
         actions = chooser.choices(["include", "include", "exclude", "Include"], k=3)

@@ -79,7 +79,8 @@ def test_export_board(folders, feed):
         for own in filter(None, map(test_exports.history, range(150)))
     ]
     deliveries = [polls[:300], polls[300:], polls[:100]]
-    assert_rows(feed(monitors.watch_exports, folders.table("t"), POLLS_SCHEMA, deliveries), expected)
+    board = feed(monitors.watch_exports, folders.table("t"), POLLS_SCHEMA, deliveries)
+    assert_rows(board, expected)
 
 
 def test_replication_lag(folders, feed):
