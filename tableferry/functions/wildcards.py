@@ -11,7 +11,7 @@ WILDCARD = "%"
 # Where in a name an anchor lies (whole, start, end or inside), and how many characters it has.
 ANCHOR_KIND = "struct<place:string,size:int>"
 
-_ANCHOR_SIZES = (0, 1, 3, 6, 12)
+_ANCHOR_SIZES = [0, 1, 3, 6, 12]
 
 
 def fold_ascii(text: Column) -> Column:
@@ -47,20 +47,22 @@ def anchor_of(pattern: Column) -> Column:
     Joining on anchors finds all candidates for a match without pairing every pattern with every
     name. The pattern's longest piece is cut to one of a few sizes, so there are few kinds.
     """
-    sized = F.transform(F.split(pattern, WILDCARD), lambda piece: F.struct(F.length(piece), piece))
-    longest = F.array_max(sized).cast("struct<length:int,text:string>")["text"]
-    size = F.array_max(F.filter(F.lit(list(_ANCHOR_SIZES)), lambda size: size <= F.length(longest)))
 
-    def anchor(place: str, size: Column, text: Column) -> Column:
-        kind = F.struct(F.lit(place), size).cast(ANCHOR_KIND)
-        return F.struct(kind.alias("kind"), text.alias("text"))
+    def longer(longest: Column, piece: Column) -> Column:
+        return F.when(F.length(piece) > F.length(longest), piece).otherwise(longest)
 
-    return (
-        F.when(~has_wildcard(pattern), anchor("whole", F.lit(0), pattern))
-        .when(longest == _head(pattern), anchor("start", size, F.left(longest, size)))
-        .when(longest == _tail(pattern), anchor("end", size, F.right(longest, size)))
-        .otherwise(anchor("inside", size, F.left(longest, size)))
-    )
+    def cut(piece: Column) -> Column:
+        sizes = F.filter(F.lit(_ANCHOR_SIZES), lambda size: size <= F.length(piece))
+        size = F.array_max(sizes)
+        return (
+            F.when(piece == _head(pattern), _anchor("start", size, F.left(piece, size)))
+            .when(piece == _tail(pattern), _anchor("end", size, F.right(piece, size)))
+            .otherwise(_anchor("inside", size, F.left(piece, size)))
+        )
+
+    from_longest_piece = F.aggregate(F.split(pattern, WILDCARD), F.lit(""), longer, cut)
+    whole = _anchor("whole", F.lit(0), pattern)
+    return F.when(has_wildcard(pattern), from_longest_piece).otherwise(whole)
 
 
 def anchors_in(name: Column, kind: Column) -> Column:
@@ -76,6 +78,11 @@ def anchors_in(name: Column, kind: Column) -> Column:
     )
 
 
+def _anchor(place: str, size: Column, text: Column) -> Column:
+    kind = F.struct(F.lit(place), size).cast(ANCHOR_KIND)
+    return F.struct(kind.alias("kind"), text.alias("text"))
+
+
 def _head(pattern: Column) -> Column:
     return F.substring_index(pattern, WILDCARD, 1)
 

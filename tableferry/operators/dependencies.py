@@ -76,33 +76,34 @@ def _settle(bounds: DataFrame) -> DataFrame:
 
 
 def _substitute_parents(state: Pinned) -> DataFrame:
-    """The bounds of the tables that are still open, without the parents that can be skipped."""
-    simple = state.part(
-        F.col("open") <= 1, "child", "open", "floor", "next_parent", "next_steps"
-    ).renamed(child="parent")
-
-    def bound(parent: Column, further_steps: Column) -> Column:
-        steps = F.least(F.col("steps") + further_steps, F.lit(_MOST_STEPS))
-        return F.struct(parent.alias("parent"), steps.alias("steps"))
-
-    floor = bound(F.lit(None).cast("string"), F.col("floor"))
-    onward = bound(F.col("next_parent"), F.col("next_steps"))
-    replacements = (
-        F.when(F.col("open") == 0, F.array(floor))
-        .when(F.col("open") == 1, F.array(floor, onward))
-        .otherwise(F.array(bound(F.col("parent"), F.lit(0))))
-    )
+    """The bounds of the open tables, in terms of parents that are further up and not settled."""
     bounds = state.frame.where(~_is_settled()).select(
         "home", "child", "parent", F.coalesce("steps", "floor").alias("steps")
     )
+    in_chains = state.part(F.col("open") == 1, "child", "floor", "next_parent", "next_steps")
+    by_floor = _bound(F.lit(None).cast("string"), F.col("floor"))
+    onward = _bound(F.col("next_parent"), F.col("next_steps"))
+    unchanged = _bound(F.col("parent"), F.lit(0))
+    skipping = F.when(F.isnull("floor"), F.array(unchanged)).otherwise(F.array(by_floor, onward))
+    skipped = lookup(bounds, in_chains.renamed(child="parent"), "parent", "left").select(
+        "home", "child", F.inline(skipping)
+    )
+
+    settled = state.part(_is_settled(), "child", "floor")
+    folding = F.array(F.when(F.isnull("floor"), unchanged).otherwise(by_floor))
     return (
-        lookup(bounds, simple, "parent", "left")
-        .select("home", "child", F.inline(replacements))
+        lookup(skipped, settled.renamed(child="parent"), "parent", "left")
+        .select("home", "child", F.inline(folding))
         .groupBy("home", "child", "parent")
         .agg(F.max("steps").alias("steps"))
     )
 
 
+def _bound(parent: Column, further_steps: Column) -> Column:
+    steps = F.least(F.col("steps") + further_steps, F.lit(_MOST_STEPS))
+    return F.struct(parent.alias("parent"), steps.alias("steps"))
+
+
 def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
     """Per table, the ``group_name`` and ``group_size`` of all tables tied to it by foreign keys.
 

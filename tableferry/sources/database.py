@@ -27,8 +27,8 @@ from tableferry.storage import SmallFiles, runs_in_one_process
 ISOLATION_LEVEL = "REPEATABLE_READ"
 SETTINGS_PREFIX = "spark.tableferry.target"
 
-_ROWS_PER_READ_TASK = 1_000_000
 _MAX_READ_TASKS = 10_000
+_SAMPLED_KEYS_PER_RANGE = 100
 _SEND_ATTEMPTS = 4
 _ROW_TOKEN = "_row_token"
 _QUOTED_BATCH = double_quoted(BATCH)
@@ -63,6 +63,7 @@ class Database:
     exactly_once: bool = True
     connections: int = 16
     tables_at_once: int = 4
+    rows_per_read_task: int = 1_000_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
@@ -262,25 +263,32 @@ class DatabaseTarget(Target):
         return self._decode(self._database.query(first_rows))
 
     def read(self) -> DataFrame:
-        """A large table is read in parallel, in ranges of its first integer column."""
-        whole = self._unpartitioned()
-        key = next((f.name for f in whole.schema if isinstance(f.dataType, T.IntegralType)), None)
-        if key is None:
+        """A large table is read in parallel, in ranges of its first integer column or of a hash."""
+        rows, whole = self.count(), self._unpartitioned()
+        tasks = min(rows // self._database.rows_per_read_task + 1, _MAX_READ_TASKS)
+        integers = (each.name for each in whole.schema if isinstance(each.dataType, T.IntegralType))
+        key = next(map(double_quoted, integers), None) or self._dialect.row_hash(whole.columns)
+        if tasks == 1 or key is None:
             return self._decode(whole)
-        quoted = double_quoted(key)
-        low, high, rows = self._database.query(
-            f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high, COUNT({quoted}) AS n "
-            f"FROM {self._table}"
-        ).first()
-        tasks = min(rows // _ROWS_PER_READ_TASK + 1, _MAX_READ_TASKS)
-        return self.read_between(key, [low + (high - low) * i // tasks for i in range(1, tasks)])
-
-    def read_between(self, key: str, bounds: Sequence[int]) -> DataFrame:
+        return self._read_ranges(key, self._even_bounds(key, tasks, rows))
+
+    def read_in_ranges(self, key: str, ranges: int) -> DataFrame:
         """Every range is one task with a connection of its own."""
+        quoted = double_quoted(key)
+        return self._read_ranges(quoted, self._even_bounds(quoted, ranges, self.count()))
+
+    def _even_bounds(self, key_sql: str, ranges: int, rows: int) -> list[int]:
+        """The database draws a sample of the keys whose size depends only on ``ranges``."""
+        share = min(_SAMPLED_KEYS_PER_RANGE * ranges / max(rows, 1), 1)
+        sample = f"SELECT {key_sql} AS k FROM {self._table} WHERE RANDOM() < {share:.15f}"
+        keys = sorted(key for (key,) in self._database.query(sample).collect() if key is not None)
+        return [keys[(len(keys) - 1) * part // ranges] for part in range(1, ranges)] if keys else []
+
+    def _read_ranges(self, key_sql: str, bounds: Sequence[int]) -> DataFrame:
         ranges = self._database.spark.read.jdbc(
             self._database.url,
             self._table,
-            predicates=range_predicates(double_quoted(key), bounds),
+            predicates=range_predicates(key_sql, bounds),
             properties=self._database.options(),
         )
         return self._decode(ranges)

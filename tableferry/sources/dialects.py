@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import types as T
@@ -44,6 +44,10 @@ class Dialect(ABC):
         load_type, target_type = resolve_types(staged_text.declared_type_of(column), False)
         return "TEXT" if load_type == "string" else target_type
 
+    def row_hash(self, columns: Sequence[str]) -> str | None:
+        """SQL for an integer that spreads the rows evenly, if the database can compute one."""
+        return None
+
     def create_table(self, name: str, schema: T.StructType, *constraints: str) -> str:
         columns = (f"{double_quoted(each.name)} {self.column_type(each)}" for each in schema)
         return f"CREATE TABLE {self.table(name)} ({', '.join([*columns, *constraints])})"
@@ -92,6 +96,9 @@ class Postgres(Dialect):
     def column_type(self, column: T.StructField) -> str:
         return "JSONB" if self.sends_as_text(column) else super().column_type(column)
 
+    def row_hash(self, columns: Sequence[str]) -> str:
+        return f"hashtext(ROW({', '.join(map(double_quoted, columns))})::text)"
+
 
 class Derby(Dialect):
     """The embedded database that ships with Spark, for trying a JDBC load without a server."""

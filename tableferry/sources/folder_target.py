@@ -26,7 +26,7 @@ from tableferry.functions.names import TABLE_NAME_PATTERN, backquoted, named
 from tableferry.operators.batching import BATCH, BATCH_ROWS, Batches
 from tableferry.operators.changes import REMOVED
 from tableferry.operators.joins import lookup
-from tableferry.operators.key_ranges import range_predicates
+from tableferry.operators.key_ranges import range_predicates, split_points
 from tableferry.sources.target import Target
 from tableferry.storage import SmallFiles
 
@@ -129,9 +129,10 @@ class FolderTarget(Target):
     def schema(self) -> T.StructType:
         return self._definition()[1]
 
-    def read_between(self, key: str, bounds: Sequence[int]) -> DataFrame:
+    def read_in_ranges(self, key: str, ranges: int) -> DataFrame:
         """Each range skips the files whose keys lie outside it, so load the rows in key order."""
         rows = self.read()
+        bounds = split_points(rows, key, ranges)
         return reduce(DataFrame.union, map(rows.where, range_predicates(backquoted(key), bounds)))
 
     def _write_batches(self, rows: DataFrame, step: str) -> None:

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from tableferry.errors import LoadRefused
 from tableferry.functions.names import named, require_valid_table_name
 from tableferry.operators.batching import Batches
-from tableferry.operators.key_ranges import split_points
 
 
 class Target(ABC):
@@ -57,8 +56,8 @@ class Target(ABC):
     def read(self) -> DataFrame: ...
 
     @abstractmethod
-    def read_between(self, key: str, bounds: Sequence[int]) -> DataFrame:
-        """All rows, read as independent ranges of an integer key that meet at ``bounds``."""
+    def read_in_ranges(self, key: str, ranges: int) -> DataFrame:
+        """All rows, as independent ranges of an integer key that hold about equally many."""
 
     def schema(self) -> T.StructType:
         return self.read().schema
@@ -77,10 +76,6 @@ class Target(ABC):
         """Any ``rows`` rows."""
         return self.read().limit(rows)
 
-    def read_in_ranges(self, key: str, ranges: int) -> DataFrame:
-        """All rows, in ranges that are evenly filled however unevenly the keys are spread."""
-        return self.read_between(key, split_points(self.read(), key, ranges))
-
     def require_absent(self) -> None:
         if self.exists():
             raise LoadRefused("target_exists", f"the target {self.name} exists already")

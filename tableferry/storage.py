@@ -1,7 +1,7 @@
 """The cluster's shared folder: work folders, small marker files and stored interim results.
 
 Everything that has to outlive an executor goes below ``spark.checkpoint.dir``, into one folder per
-application. The library never deletes a file; expire old folders with the storage's own rules.
+application. The library deletes nothing there; expire old folders with the storage's own rules.
 """
 
 from __future__ import annotations
@@ -35,12 +35,13 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _folder_of_this_process()
+    return _folder_of_this_process().name
 
 
 @cache
-def _folder_of_this_process() -> str:
-    return tempfile.mkdtemp(prefix="tableferry-")
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """A new temporary folder, which goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tableferry-", ignore_cleanup_errors=True)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

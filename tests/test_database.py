@@ -97,6 +97,13 @@ def test_each_key_range_is_a_task(spark, database):
     assert_rows(ranges.select("count"), [(4,)] * 16)
 
 
+def test_a_large_table_is_read_evenly_however_its_keys_are_spread(spark, database):
+    target = replace(database, batch_rows=1000, rows_per_read_task=1001).table("t")
+    load(spark.range(4000).selectExpr("'text' AS note", "id * id * id * id AS key"), target)
+    sizes = [size for _, size in target.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 4000 and max(sizes) < 1600
+
+
 def test_postgres_connections_are_encrypted_and_repeatable_read(spark):
     database = Database(spark, URL, {"user": "loader"}, password=lambda: "made-up-token")
     expected = {
