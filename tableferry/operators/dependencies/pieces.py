@@ -6,11 +6,16 @@ the fewer passes over the whole graph are left to do.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most rows that a task holds in memory at a time.
 PIECE_ROWS = 500_000

@@ -1,8 +1,9 @@
-"""A join of many rows to a lookup table that holds up at any size and any skew."""
+"""Joins that hold up at any size and any skew."""
 
 from __future__ import annotations
 
 import math
+import operator
 import re
 from collections.abc import Sequence
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.functions.names import backquoted, named
+from tableferry.functions.names import named
 from tableferry.functions.planning import constant
 from tableferry.session import shuffle_partitions
 from tableferry.storage import Pinned, pin
@@ -19,6 +20,7 @@ from tableferry.storage import Pinned, pin
 _SHARES_PER_PARTITION = 4
 _BUCKETS_PER_SHARE = 8
 _SALT = "_join_salt"
+_SECOND_SALT = "_second_join_salt"
 
 
 def lookup(
@@ -30,9 +32,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key.
 
-    The table is measured first. If it is within the session's broadcast threshold it is
-    broadcast and ``rows`` are not shuffled at all. Otherwise both sides are shuffled, and the rows
-    of each hot key are split over as many tasks as their share calls for.
+    The table is stored and measured first. If it is within the session's broadcast threshold it
+    is broadcast and ``rows`` are not shuffled at all. Otherwise both sides are shuffled, and the
+    rows of each hot key are split over as many tasks as their share calls for.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``null_safe``, null keys match.
     """
@@ -43,9 +45,18 @@ def lookup(
         return _join(rows, F.broadcast(measured.frame), keys, how, null_safe)
     # Hashing spares the large side its sort, but needs one partition of the table in memory.
     partition_fits = measured.size_bytes <= broadcast_threshold(spark) * shuffle_partitions(spark)
-    rows, copies, keys = _spread_hot_keys(rows, measured.frame, keys)
-    copies = copies.hint("shuffle_hash" if partition_fits else "merge")
-    return _join(rows, copies, keys, how, null_safe).drop(_SALT)
+    rows, copies = _spread_hot_keys(rows, measured.frame, keys, _SALT)
+    strategy = "shuffle_hash" if partition_fits else "merge"
+    return _join(rows, copies.hint(strategy), keys, how, null_safe)
+
+
+def join_many_to_many(left: DataFrame, right: Pinned, on: str) -> DataFrame:
+    """An inner ``lookup`` for two sides that may both have hot keys."""
+    if fits_broadcast(right):
+        return lookup(left, right, on)
+    right_rows, left = _spread_hot_keys(right.frame, left, [on], _SECOND_SALT)
+    left, right_rows = _spread_hot_keys(left, right_rows, [on], _SALT)
+    return _join(left, right_rows.hint("merge"), [on], "inner", null_safe=False)
 
 
 def fits_broadcast(table: Pinned) -> bool:
@@ -60,12 +71,12 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def _spread_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt the rows of hot buckets and copy the table's to every salt; returns the new key too.
+    rows: DataFrame, table: DataFrame, keys: list[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Salt the rows of hot buckets, if there are any, and copy the table's rows to every salt.
 
     Only one count per bucket is shuffled and collected, however many keys there are. The copies
-    add at most a quarter to the table.
+    add at most a quarter to a table with few rows per key.
     """
     shares = shuffle_partitions(rows.sparkSession) * _SHARES_PER_PARTITION
     buckets = shares * _BUCKETS_PER_SHARE
@@ -76,12 +87,11 @@ def _spread_hot_keys(
     share = max(sum(sizes.values()) / shares, 1)
     pieces = [math.ceil(sizes.get(number, 1) / share) for number in range(buckets)]
     if max(pieces) == 1:
-        return rows, table, keys
+        return rows, table
     own_pieces = F.get(constant(pieces, "array<int>"), bucket)
     return (
-        rows.withColumn(_SALT, F.pmod(_scatter(rows.schema), own_pieces)),
-        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_pieces - 1))),
-        [*keys, _SALT],
+        rows.withColumn(salt, F.pmod(_scatter(rows.schema), own_pieces)),
+        table.withColumn(salt, F.explode(F.sequence(F.lit(0), own_pieces - 1))),
     )
 
 
@@ -98,7 +108,8 @@ def _scatter(schema: T.StructType) -> Column:
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool
 ) -> DataFrame:
-    equals = "<=>" if null_safe else "="
-    twins = {key: f"_join_key_{index}" for index, key in enumerate(keys)}
-    same_key = " AND ".join(f"{backquoted(key)} {equals} {twin}" for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), F.expr(same_key), how).drop(*twins.values())
+    salts = [salt for salt in (_SALT, _SECOND_SALT) if salt in left.columns]
+    twins = {key: f"_join_key_{index}" for index, key in enumerate([*keys, *salts])}
+    equal = F.equal_null if null_safe else operator.eq
+    same_key = [equal(named(key), F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values(), *salts)

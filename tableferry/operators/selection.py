@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tableferry.functions import wildcards
 from tableferry.functions.json_text import as_string, member, parse_document
 from tableferry.functions.planning import computed_once
-from tableferry.operators.joins import lookup
+from tableferry.operators.joins import join_many_to_many
 from tableferry.storage import pin
 
 # The member names of a rule document, and the values that matter.
@@ -76,7 +76,7 @@ def covered_tables(
         return in_schema & wildcards.matches_pattern(F.col("folded_table"), rule["table"])
 
     return (
-        lookup(_with_anchors(tables, inclusions.metrics["kinds"]), inclusions, "anchors")
+        join_many_to_many(_with_anchors(tables, inclusions.metrics["kinds"]), inclusions, "anchors")
         .where(matches(F.col("inclusion")) & ~F.exists("exclusions", matches))
         .select("task_id", "table_name", F.equal_null("table_name", "picked").alias("launched"))
         .distinct()

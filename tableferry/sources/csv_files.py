@@ -31,8 +31,8 @@ _FIRST_RECORD_LINES = (100, 10_000, 1_000_000)
 class CsvFormat:
     """What may differ between exports.
 
-    line_end: what ends a record. It is stated, not detected: Spark would take the first line break
-        of a file for it, even one inside quotes, and then rewrite all others.
+    line_end: what ends a record, LF or CRLF. Spark is told, because it would take the first line
+        break of a file for it, even one inside quotes, and then rewrite all others.
     multiline: whether values may hold line breaks. Without them Spark can split large files.
     keeps_empty: whether empty text is guarded so that it stays apart from null.
     """
@@ -117,14 +117,12 @@ def text_reader(
     return spark.read.schema(schema).options(**csv_format.options())
 
 
-def first_record_width(
-    spark: SparkSession, folder: str, csv_format: CsvFormat = DEFAULT_FORMAT
-) -> int | None:
-    """The number of fields in the first record of the first file; None if there is no record."""
-    for path in sorted(read_fields(spark, folder, 1, csv_format).inputFiles()):
-        lines = spark.read.text(_literal_path(path), lineSep=csv_format.line_end)
-        if record := _first_record(lines.where(F.col("value") != ""), path):
-            return record_width(record)
+def first_record(spark: SparkSession, folder: str) -> str | None:
+    """The first record of the first file that has one. It keeps the CR of a CRLF line end."""
+    for path in sorted(spark.read.text(folder, recursiveFileLookup=True).inputFiles()):
+        lines = spark.read.text(_literal_path(path), lineSep="\n")
+        if record := _up_to_closed_quotes(lines.where(~F.col("value").isin("", "\r")), path):
+            return record
     return None
 
 
@@ -142,13 +140,13 @@ def largest_file_bytes(spark: SparkSession, folder: str) -> int:
     return files.agg(F.max("length")).first()[0] or 0
 
 
-def _first_record(lines: DataFrame, path: str) -> str:
+def _up_to_closed_quotes(lines: DataFrame, path: str) -> str:
     """The first lines, up to the one that closes all quotes; empty if there are no lines."""
     for limit in _FIRST_RECORD_LINES:
-        head = [line for line, in lines.head(limit)]
+        head = [line for (line,) in lines.head(limit)]
         for last, quotes in enumerate(accumulate(line.count('"') for line in head)):
             if quotes % 2 == 0:
-                return "".join(head[: last + 1])
+                return "\n".join(head[: last + 1])
         if not head:
             return ""
     raise LoadRefused("unclosed_quote", f"the first record of {path} does not end")

@@ -77,19 +77,28 @@ class FileStage:
 
     def read_fields(self, name: str) -> DataFrame:
         """The export's fields as text under their catalog names, the flag included."""
-        entry = self.catalog.lookup(name)
+        entry = self._checked_entry(name)
         fields = _read_fields(self._spark, entry, self._has_large_file(entry))
         return fields.toDF(FLAG_COLUMN, *entry.column_names)
 
     def read_table(self, name: str) -> StagedTable:
-        entry = self.catalog.lookup(name)
-        width = csv_files.first_record_width(self._spark, entry.location, entry.csv_format)
-        _require_width(entry, width)
+        entry = self._checked_entry(name)
         return read_entry(self._spark, entry, self._has_large_file(entry))
 
+    def _checked_entry(self, name: str) -> CatalogEntry:
+        """The first record of another tool's export tells its width and its line end."""
+        entry = self.catalog.lookup(name)
+        if _is_own_export(entry):
+            return entry
+        first = csv_files.first_record(self._spark, entry.location)
+        _require_width(entry, csv_files.record_width(first))
+        if first and first.endswith("\r"):
+            return replace(entry, csv_format=replace(entry.csv_format, line_end="\r\n"))
+        return entry
+
     def _has_large_file(self, entry: CatalogEntry) -> bool:
         """Only other tools' exports can have one; ``export_table`` writes bounded files."""
-        if entry.exported_rows is not None or not entry.csv_format.multiline:
+        if _is_own_export(entry) or not entry.csv_format.multiline:
             return False
         return csv_files.largest_file_bytes(self._spark, entry.location) > self._large_file_bytes
 
@@ -173,6 +182,11 @@ def _copy_by_folder(staged: DataFrame, folders: DataFrame) -> str:
     return root
 
 
+def _is_own_export(entry: CatalogEntry) -> bool:
+    """Only ``export_table`` notes in the catalog how many rows it wrote."""
+    return entry.exported_rows is not None
+
+
 def _read_fields(spark: SparkSession, entry: CatalogEntry, in_blocks: bool) -> DataFrame:
     return csv_files.read_fields(
         spark, entry.location, entry.record_width, entry.csv_format, in_blocks

@@ -102,12 +102,12 @@ def test_how_values_are_spelled(spark, tmp_path):
 
 
 def test_width_of_the_first_record(spark, tmp_path):
-    assert csv_files.first_record_width(spark, str(tmp_path)) is None
+    assert csv_files.first_record(spark, str(tmp_path)) is None
     write_lines(tmp_path / "0.csv", [])
     write_lines(tmp_path / "1.csv", ["", ""])
     write_lines(tmp_path / "2 [x].csv", ["", 'I,"a,\nb",', "I"])
     write_lines(tmp_path / "3.csv", ["I,1,2,3,4"] * 100)
-    assert csv_files.first_record_width(spark, str(tmp_path)) == 3
+    assert csv_files.record_width(csv_files.first_record(spark, str(tmp_path))) == 3
 
 
 def test_scanning_laid_out_files(spark, tmp_path):

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from tableferry.operators import dependencies, local_graphs
+from tableferry.operators import dependencies
+from tableferry.operators.dependencies import pieces
+from tableferry.storage import pin
 from tests.helpers import assert_rows, frame, settings
 
 CHAIN = 300
@@ -29,8 +31,8 @@ PARENTS = {name: {b for a, b in LINKS if a == name != b and b in NAMES} for name
 @pytest.fixture(params=["whole", "in small pieces"])
 def graph(request, spark, monkeypatch):
     """In pieces of a few rows, tasks can work out next to nothing on their own."""
-    piece_rows = local_graphs.PIECE_ROWS if request.param == "whole" else 7
-    monkeypatch.setattr(local_graphs, "PIECE_ROWS", piece_rows)
+    piece_rows = pieces.PIECE_ROWS if request.param == "whole" else 7
+    monkeypatch.setattr(pieces, "PIECE_ROWS", piece_rows)
     links = frame(spark, "child_table string, parent_table string", LINKS)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": piece_rows}):
         yield frame(spark, "table_name string", zip(NAMES)), links
@@ -39,14 +41,15 @@ def graph(request, spark, monkeypatch):
 @pytest.fixture
 def few_passes(monkeypatch):
     """Fails a job that follows the long chain link by link."""
-    pin, pins = dependencies.pin, []
+    pins = []
 
     def counted_pin(rows, **metrics):
         pins.append(rows)
         assert len(pins) < CHAIN / 5
         return pin(rows, **metrics)
 
-    monkeypatch.setattr(dependencies, "pin", counted_pin)
+    for module in ("links", "waves", "groups", "hierarchy"):
+        monkeypatch.setattr(f"{dependencies.__name__}.{module}.pin", counted_pin)
 
 
 def test_load_waves(graph, few_passes, either_join):

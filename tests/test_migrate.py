@@ -10,6 +10,7 @@ import pytest
 
 from tableferry import (
     LOSSLESS_RULES,
+    CatalogEntry,
     CatalogFrames,
     FileStage,
     FolderCatalog,
@@ -25,6 +26,7 @@ from tableferry import (
 from tableferry.operators.catalog import TABLES_SCHEMA
 from tableferry.operators.conform import plan_columns
 from tableferry.plans.guarded import load_if_readable, load_with_quarantine
+from tableferry.sources.catalogs import declared_columns
 from tests import samples
 from tests.helpers import POLLS_SCHEMA, assert_rows, catalog_frames, frame, refused, staged_frame
 
@@ -96,11 +98,13 @@ def test_a_table_of_hundreds_of_columns(spark, folders):
 
 
 @pytest.mark.parametrize("large_file_bytes", [1, 10**9])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_an_export_that_another_tool_registered(
-    spark, tmp_path, metastore, folders, large_file_bytes
+    spark, tmp_path, metastore, folders, large_file_bytes, line_end
 ):
     (tmp_path / "files").mkdir()
-    (tmp_path / "files" / "LOAD1.csv").write_text('I,7.0,"two\nlines",1.005\nI,8.0,,x\n')
+    lines = ["", 'I,7.0,"two\nlines",1.005', "I,8.0,,x", ""]
+    (tmp_path / "files" / "LOAD1.csv").write_bytes(line_end.join(lines).encode())
     spark.sql(
         f"CREATE TABLE {metastore}.fees (Op string, fee_id decimal(38,10), note varchar(12), "
         f"fee decimal(4,2)) USING csv LOCATION '{tmp_path}/files'"
@@ -111,6 +115,15 @@ def test_an_export_that_another_tool_registered(
     assert_rows(folders.table("fees").read(), [(7, "two\nlines", Decimal("1.01")), (8, None, None)])
 
 
+def test_an_export_without_flags_is_refused(spark, stage, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "LOAD1.csv").write_text("1,a,2\n")
+    stage.catalog.register(CatalogEntry("t", str(tmp_path / "files"), declared_columns(COLUMNS)))
+    assert stage.catalog.names() == ["t"]
+    with refused("too_narrow"):
+        stage.read_table("t")
+
+
 def test_catalogs_refuse_bad_names_and_second_exports(spark, stage, tmp_path):
     stage.export_table(spark.range(2).toDF("op"), "t", str(tmp_path / "one"))
     assert_rows(stage.read_table("T").text, [("0",), ("1",)])

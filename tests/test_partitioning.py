@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.operators import batching, key_ranges
-from tableferry.operators.joins import broadcast_threshold, lookup
+from tableferry.operators.joins import broadcast_threshold, join_many_to_many, lookup
+from tableferry.storage import pin
 from tests.helpers import assert_rows, frame, plan_of, rows_of, settings
 
 NO_BROADCAST = {
@@ -96,6 +97,16 @@ def test_lookup_spreads_identical_copies_of_a_hot_key(spark, hot):
     assert sum(sizes) == 90_000 and max(sizes) < 0.3 * 90_000
 
 
+def test_hot_keys_are_spread_on_both_sides(spark):
+    left = spark.range(9000, numPartitions=8).selectExpr("id AS a", "if(id % 2 = 0, 1, id) AS key")
+    right = left.selectExpr("a AS b", "if(a % 2 = 0, 3, a) AS key")
+    with settings(spark, NO_BROADCAST):
+        joined = join_many_to_many(left, pin(right), "key")
+        sizes = partition_sizes(joined)
+        assert_rows(joined, rows_of(left.join(right, "key").select(joined.columns)))
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark):
     even = spark.range(10**6).selectExpr("id % 100 AS key")
     rows = even.selectExpr("if(key < 40, 0, key) AS key")
