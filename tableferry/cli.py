@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.errors import MigrationError
 from tableferry.operators.conform import DEFAULT_MAX_CHARS, LOSSLESS_RULES, LoadRules
 from tableferry.plans.collect import collect_stage
-from tableferry.plans.fleet import run_workflow
 from tableferry.plans.load import LOAD_MODES
 from tableferry.plans.migrate import migrate_table
+from tableferry.plans.workflow import run_workflow
 from tableferry.queries import all_jobs
 from tableferry.queries.inputs import read_staged, read_tables, write_staged
 from tableferry.sources.catalogs import Catalog, FolderCatalog, MetastoreCatalog

@@ -6,41 +6,38 @@ because it has its own schema; several run at once, so that small tables do not
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.errors import LoadRefused
-from tableferry.functions.export_status import READY
-from tableferry.functions.names import is_valid_table_name
+from tableferry.errors import LoadRefused, VerificationFailed
 from tableferry.operators.audits import check_staged_tables
 from tableferry.operators.catalog import CatalogFrames
-from tableferry.operators.exports import export_outcomes
-from tableferry.operators.joins import lookup
 from tableferry.operators.reconcile import compare_contents, count_altered_rows
-from tableferry.operators.selection import selected_tables
-from tableferry.plans.load import LOADED, LoadMode
+from tableferry.plans.load import LOADED
 from tableferry.plans.migrate import export_and_migrate, migrate_staged
 from tableferry.session import run_concurrently, small_frame
 from tableferry.sources.catalogs import CatalogEntry
-from tableferry.sources.stages import FileStage, bind_entry, split_by_table
-from tableferry.sources.target import Destination
-from tableferry.storage import pin, store
+from tableferry.sources.record_stage import bind_entry, split_by_table
+from tableferry.sources.stages import FileStage
+from tableferry.sources.target import Destination, Target
+from tableferry.storage import pin
 
-TASK_REPORT_SCHEMA = "task_id bigint, table_name string, outcome string, loaded_rows bigint"
-
-# Up to this many locations are passed to the scan as a filter, so that it can skip the others.
-_FEW_LOCATIONS = 100
+log = logging.getLogger(__name__)
 
 
 def migrate_all_tables(
-    staged: DataFrame, catalog: CatalogFrames, destination: Destination, mode: LoadMode = "create"
+    staged: DataFrame, catalog: CatalogFrames, destination: Destination
 ) -> DataFrame:
-    """Migrate every entry that has records, and report on each.
+    """Migrate every entry that has records into a new target, and report on each.
 
-    ``status`` is ``loaded`` or the reason for a refusal, which leaves no target and stops no other
-    table. ``target_rows`` and ``null_values`` are counted in the target as read back.
+    ``status`` is ``loaded``, the reason for a refusal, or ``load_failed``. Neither a refusal nor a
+    failure leaves a target or stops another table. ``target_rows`` and ``null_values`` are counted
+    in the target as read back.
     """
     spark = staged.sparkSession
     loadable = F.isnull("problem")
@@ -49,12 +46,7 @@ def migrate_all_tables(
 
     def migrate(table: tuple[CatalogEntry, DataFrame]) -> tuple:
         entry, records = table
-        target = destination.table(entry.name)
-        try:
-            report = migrate_staged(bind_entry(entry, records), target, mode=mode, count_nulls=True)
-        except LoadRefused as refusal:
-            return target.name, refusal.reason, None, None
-        return target.name, LOADED, report.target_rows, report.null_values
+        return entry.name, *_migrate_records(entry, records, destination.table(entry.name))
 
     tables = split_by_table(staged, checked.frame.where(loadable), checked.metrics["due_rows"])
     reports = small_frame(
@@ -71,88 +63,22 @@ def migrate_all_tables(
     )
 
 
-def run_workflow(
-    tasks: DataFrame,
-    polls: DataFrame,
-    staged: DataFrame,
-    catalog: CatalogFrames,
-    destination: Destination,
-) -> DataFrame:
-    """Load the table of every finished export, and give each task its ``outcome``.
-
-    Where several tasks exported one table, the first to finish loads it and the others find that
-    the target exists. So does a later run, which therefore loads only what has become ready since.
-    """
-    return finish_tasks(export_outcomes(tasks, polls), staged, catalog, destination)
-
-
-def finish_tasks(
-    awaited: DataFrame, staged: DataFrame, catalog: CatalogFrames, destination: Destination
-) -> DataFrame:
-    """``run_workflow`` for tasks that already carry the outcome of their export."""
-    requests = store(_requests(awaited))
-    first_task = F.min(F.struct("decided_at", "task_id"))["task_id"].alias("first_task")
-    first_requests = requests.dropna(subset="table_name").groupBy("table_name").agg(first_task)
-    existing = small_frame(
-        staged.sparkSession,
-        ((name, True) for name in destination.table_names()),
-        "table_name string, has_target boolean",
-    )
-    wanted = store(
-        catalog.tables.select("table_name", "location")
-        .join(first_requests, "table_name")
-        .join(existing, "table_name", "left")
-    )
-    due = CatalogFrames(wanted.where(F.isnull("has_target")), catalog.columns)
-    reports = _migrate_due_tables(staged, due, destination)
-
-    per_table = wanted.drop("location").join(reports, "table_name", "left")
-    outcome = F.coalesce(
-        "obstacle",
-        F.when(F.isnull("first_task"), "unknown_table")
-        .when(F.col("has_target"), "target_exists")
-        .when(F.isnull("status"), "no_data")
-        .when(F.col("status") != LOADED, F.col("status"))
-        .when(F.col("task_id") != F.col("first_task"), "target_exists")
-        .otherwise(LOADED),
-    )
-    return lookup(requests, per_table, "table_name", "left").select(
-        "task_id",
-        F.col("spelled_name").alias("table_name"),
-        outcome.alias("outcome"),
-        F.when(outcome == LOADED, F.col("target_rows")).alias("loaded_rows"),
-    )
-
-
-def _requests(awaited: DataFrame) -> DataFrame:
-    """Per task, the checked ``table_name`` that it asks to load, or else its ``obstacle``."""
-    name = F.col("table_name")
-    obstacle = (
-        F.when(F.col("outcome") != READY, F.col("outcome"))
-        .when(name.isNull(), "no_name")
-        .when(~is_valid_table_name(name), "invalid_name")
-    )
-    return selected_tables(awaited).select(
-        "task_id",
-        "decided_at",
-        F.when(F.col("outcome") == READY, name).alias("spelled_name"),
-        obstacle.alias("obstacle"),
-        F.when(obstacle.isNull(), F.lower(name)).alias("table_name"),
-    )
-
-
-def _migrate_due_tables(
-    staged: DataFrame, due: CatalogFrames, destination: Destination
-) -> DataFrame:
-    """A run that finds few tables due reads only their records, and one that finds none, none."""
-    with_records = due.staged_in(staged).tables.select("location")
-    locations = [row.location for row in with_records.head(_FEW_LOCATIONS + 1)]
-    if not locations:
-        schema = "table_name string, status string, target_rows bigint"
-        return small_frame(staged.sparkSession, [], schema)
-    if len(locations) <= _FEW_LOCATIONS:
-        staged = staged.where(F.col("location").isin(locations))
-    return migrate_all_tables(staged, due, destination)
+def _migrate_records(
+    entry: CatalogEntry, records: DataFrame, target: Target
+) -> tuple[str, int | None, int | None]:
+    """The result of one table's load, and the rows and nulls in its target if it succeeded."""
+    if target.exists():
+        return "target_exists", None, None
+    try:
+        report = migrate_staged(bind_entry(entry, records), target, count_nulls=True)
+    except LoadRefused as refusal:
+        return refusal.reason, None, None
+    except (VerificationFailed, PySparkException, Py4JJavaError):
+        log.exception("%s: the load failed", target.name)
+        # This run created the target. Half filled, the next run would take it for a loaded one.
+        target.drop()
+        return "load_failed", None, None
+    return LOADED, report.target_rows, report.null_values
 
 
 def migrate_schema(

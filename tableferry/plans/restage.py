@@ -10,7 +10,7 @@ from tableferry.operators.batching import BATCH_ROWS, number_rows, whole_divisio
 from tableferry.operators.cells import without_blank_lines
 from tableferry.operators.staged_files import FILE
 from tableferry.sources.csv_files import ROWS_PER_FILE, text_reader
-from tableferry.sources.stages import folder_name
+from tableferry.sources.record_stage import folder_name
 
 
 def restage_evenly(staged: DataFrame, root: str, records_per_file: int = BATCH_ROWS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.functions import casts
 from tableferry.operators import cells, conform
 from tableferry.queries.inputs import POSTING_PLANS, read_staged, read_table
-from tableferry.sources.stages import find_entry, records_of
+from tableferry.sources.record_stage import find_entry, records_of
 
 
 def conform_staged_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.conform import DEFAULT_RULES, LOSSLESS_RULES, LoadRules, plan_columns
-from tableferry.plans import fleet, guarded, migrate
+from tableferry.plans import fleet, guarded, migrate, workflow
 from tableferry.queries.inputs import (
     new_destination,
     new_stage,
@@ -17,7 +17,7 @@ from tableferry.queries.inputs import (
     read_tables,
 )
 from tableferry.sources.database import SETTINGS_PREFIX, Database
-from tableferry.sources.stages import RecordStage, find_entry, records_of
+from tableferry.sources.record_stage import RecordStage, find_entry, records_of
 from tableferry.sources.target import Destination
 from tableferry.storage import runs_in_one_process, store
 
@@ -79,7 +79,8 @@ def migrate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_migration_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the table of every finished export task, and report how each task ended."""
     tasks, polls = read_tables(spark, data_dir, "export_tasks", "task_polls")
-    return fleet.run_workflow(tasks, polls, *read_staged(spark, data_dir), new_destination(spark))
+    staged, catalog = read_staged(spark, data_dir)
+    return workflow.run_workflow(tasks, polls, staged, catalog, new_destination(spark))
 
 
 def migrate_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.operators.changes import before_any_change
-from tableferry.plans.fleet import finish_tasks
+from tableferry.plans.workflow import finish_tasks
 from tableferry.queries.inputs import (
     POSTING_PLANS,
     new_destination,
@@ -16,7 +16,7 @@ from tableferry.queries.inputs import (
     read_tables,
     target_holding,
 )
-from tableferry.sources.stages import find_entry
+from tableferry.sources.record_stage import find_entry
 from tableferry.streaming import loads, monitors
 from tableferry.streaming.runner import replay
 from tableferry.streaming.workflow import launch_loads

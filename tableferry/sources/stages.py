@@ -2,37 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import LoadRefused
 from tableferry.functions.fields import FLAG_COLUMN
-from tableferry.functions.names import require_valid_table_name
 from tableferry.functions.staged_text import declared_type_of
-from tableferry.operators.catalog import CatalogFrames, business_columns
-from tableferry.operators.cells import FIELD_COUNT, bind_records, without_blank_lines
-from tableferry.operators.conform import DeclaredColumn, bind_columns, drop_op_flag
-from tableferry.operators.joins import lookup
+from tableferry.operators.conform import bind_columns, drop_op_flag
 from tableferry.sources import csv_files
-from tableferry.sources.catalogs import (
-    Catalog,
-    CatalogEntry,
-    already_registered,
-    declared_columns,
-    unknown_table,
-)
-from tableferry.sources.csv_files import DEFAULT_FORMAT, ROWS_PER_FILE, CsvFormat
-from tableferry.storage import work_folder
+from tableferry.sources.catalogs import Catalog, CatalogEntry, already_registered, declared_columns
+from tableferry.sources.csv_files import DEFAULT_FORMAT, CsvFormat
 
 LARGE_FILE_BYTES = 2**30
 
-# From this share of all records on, scanning for a table's records is cheaper than copying them.
-_SCAN_SHARE = 1 / 8
-
 
 @dataclass(frozen=True)
 class StagedTable:
@@ -91,7 +75,7 @@ class FileStage:
         if _is_own_export(entry):
             return entry
         first = csv_files.first_record(self._spark, entry.location)
-        _require_width(entry, csv_files.record_width(first))
+        require_width(entry, csv_files.record_width(first))
         if first and first.endswith("\r"):
             return replace(entry, csv_format=replace(entry.csv_format, line_end="\r\n"))
         return entry
@@ -103,83 +87,20 @@ class FileStage:
         return csv_files.largest_file_bytes(self._spark, entry.location) > self._large_file_bytes
 
 
-class RecordStage:
-    """Exports that were collected in one table of records, with a catalog in two more."""
-
-    def __init__(self, staged: DataFrame, catalog: CatalogFrames):
-        self._staged = staged
-        self._catalog = catalog
-
-    def read_table(self, name: str) -> StagedTable:
-        """Lay the table's records out as CSV files in the shared folder, and read those."""
-        spark = self._staged.sparkSession
-        entry = find_entry(self._catalog, name)
-        folder, seen = work_folder(spark, "stage"), Observation()
-        first = F.min_by("record_text", "record_id").alias("first")
-        records = records_of(self._staged, entry).observe(seen, first).select("record_text")
-        records.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
-        _require_width(entry, csv_files.record_width(seen.get["first"]))
-        return read_entry(spark, replace(entry, location=folder))
-
-
-def find_entry(catalog: CatalogFrames, name: str) -> CatalogEntry:
-    """Look one table up in a catalog that is held in two frames."""
-    wanted = F.col("table_name") == require_valid_table_name(name)
-    locations = catalog.tables.where(wanted).select("location")
-    columns = business_columns(catalog.columns.where(wanted))
-    rows = locations.unionByName(columns, allowMissingColumns=True).collect()
-    rows.sort(key=lambda row: (row.location is None, row.ordinal))
-    if not rows or rows[0].location is None:
-        raise unknown_table(name)
-    return CatalogEntry(name, rows[0].location, _declared(rows[1:]))
-
-
-def records_of(staged: DataFrame, entry: CatalogEntry) -> DataFrame:
-    return without_blank_lines(staged).where(F.col("location") == entry.location)
-
-
 def read_entry(spark: SparkSession, entry: CatalogEntry, in_blocks: bool = False) -> StagedTable:
     """Read the files of an entry, drop the flag and bind the other fields by position."""
     fields = drop_op_flag(_read_fields(spark, entry, in_blocks))
     return StagedTable(entry, bind_columns(fields, entry.column_names))
 
 
-def bind_entry(entry: CatalogEntry, records: DataFrame) -> StagedTable:
-    """``read_entry`` for records that are held in a frame instead of files."""
-    return StagedTable(entry, bind_records(records, entry.column_names).drop(FIELD_COUNT))
-
-
-def split_by_table(
-    staged: DataFrame, table_layouts: DataFrame, total_rows: int
-) -> Iterator[tuple[CatalogEntry, DataFrame]]:
-    """Yield the entries and records of many tables, one table at a time, without a scan for each.
-
-    The few tables with a large share of ``total_rows`` come first and are read where they are.
-    While they load, one pass copies the records of all others into a folder per location. The
-    layouts carry the ``staged_rows`` that each load has to find.
-    """
-    reader = staged.sparkSession.read.schema("record_text string")
-    large = F.col("staged_rows") >= total_rows * _SCAN_SHARE
-    for entry in map(_entry_of, table_layouts.where(large).collect()):
-        yield entry, records_of(staged, entry)
-
-    small = table_layouts.where(~large).withColumn("folder", folder_name("location"))
-    root = None
-    for layout in small.toLocalIterator():
-        root = root or _copy_by_folder(staged, small.select("location", "folder").distinct())
-        yield _entry_of(layout), reader.parquet(f"{root}/folder={layout.folder}")
-
-
-def folder_name(location: str) -> Column:
-    """A folder name that stands for a location and is safe whatever characters that holds."""
-    return F.substring(F.sha2(location, 256), 1, 32)
-
-
-def _copy_by_folder(staged: DataFrame, folders: DataFrame) -> str:
-    root = work_folder(staged.sparkSession, "stage")
-    wanted = lookup(without_blank_lines(staged), folders, "location")
-    wanted.select("folder", "record_text").write.partitionBy("folder").parquet(root)
-    return root
+def require_width(entry: CatalogEntry, first_width: int | None) -> None:
+    """An export without the flag would otherwise load with every value one column off."""
+    if first_width is not None and first_width < entry.record_width:
+        raise LoadRefused(
+            "too_narrow",
+            f"the first record of {entry.name} has {first_width} fields, "
+            f"but its catalog entry needs {entry.record_width}",
+        )
 
 
 def _is_own_export(entry: CatalogEntry) -> bool:
@@ -191,22 +112,3 @@ def _read_fields(spark: SparkSession, entry: CatalogEntry, in_blocks: bool) -> D
     return csv_files.read_fields(
         spark, entry.location, entry.record_width, entry.csv_format, in_blocks
     )
-
-
-def _entry_of(layout: Row) -> CatalogEntry:
-    name, columns = layout.table_name, _declared(layout.columns)
-    return CatalogEntry(name, layout.location, columns, exported_rows=layout.staged_rows)
-
-
-def _declared(columns: list[Row]) -> tuple[DeclaredColumn, ...]:
-    return declared_columns((column.column_name, column.declared_type) for column in columns)
-
-
-def _require_width(entry: CatalogEntry, first_width: int | None) -> None:
-    """An export without the flag would otherwise load with every value one column off."""
-    if first_width is not None and first_width < entry.record_width:
-        raise LoadRefused(
-            "too_narrow",
-            f"the first record of {entry.name} has {first_width} fields, "
-            f"but its catalog entry needs {entry.record_width}",
-        )

@@ -11,7 +11,7 @@ from tableferry.operators.changes import net_changes
 from tableferry.operators.conform import DEFAULT_RULES, LoadRules, conform, plan_columns
 from tableferry.plans.sync import row_columns
 from tableferry.sources.catalogs import CatalogEntry
-from tableferry.sources.stages import records_of
+from tableferry.sources.record_stage import records_of
 from tableferry.sources.target import Target
 from tableferry.streaming.runner import merge_into
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tableferry.operators.exports import first_decisions, with_outcomes
-from tableferry.plans.fleet import TASK_REPORT_SCHEMA
+from tableferry.plans.workflow import TASK_REPORT_SCHEMA
 from tableferry.sources.target import Target
 from tableferry.storage import pin, store
 
@@ -22,7 +22,7 @@ def launch_loads(
 ) -> DataStreamWriter:
     """Hand the tasks that each micro-batch of polls decides to ``finish``, and note how they ended.
 
-    ``finish`` is usually ``fleet.finish_tasks`` on a fresh read of the stage. A task that is on
+    ``finish`` is usually ``finish_tasks`` on a fresh read of the stage. A task that is on
     the board has been dealt with, so later or repeated polls never launch it again. One that is
     still waiting costs nothing: it has neither state nor a timer.
     """

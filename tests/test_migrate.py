@@ -27,6 +27,7 @@ from tableferry.operators.catalog import TABLES_SCHEMA
 from tableferry.operators.conform import plan_columns
 from tableferry.plans.guarded import load_if_readable, load_with_quarantine
 from tableferry.sources.catalogs import declared_columns
+from tableferry.sources.folder_target import FolderTarget
 from tests import samples
 from tests.helpers import POLLS_SCHEMA, assert_rows, catalog_frames, frame, refused, staged_frame
 
@@ -252,6 +253,22 @@ def test_refused_tables_stop_no_others(many_tables, folders, either_join):
     assert sorted(path.name for path in Path(folders.root).iterdir()) == ["good", "padded", "twin"]
 
 
+def test_a_failed_load_leaves_no_target_and_is_tried_again(many_tables, folders, monkeypatch):
+    append = FolderTarget.append
+
+    def lose_rows_of_one_table(self, rows):
+        return append(self, rows.limit(1) if self.name == "good" else rows)
+
+    def results():
+        report = migrate_all_tables(*many_tables, folders).select("table_name", "status")
+        return report.where("table_name IN ('good', 'twin')")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTarget, "append", lose_rows_of_one_table)
+        assert_rows(results(), [("good", "load_failed"), ("twin", "loaded")])
+    assert_rows(results(), [("good", "loaded"), ("twin", "target_exists")])
+
+
 def test_the_workflow_loads_each_table_once(spark, many_tables, folders):
     start = datetime(2025, 1, 1)
     # The selected name, the final status and its minute; then the expected name and outcome.
