@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tableferry.errors import expect_count
-from tableferry.operators.conform import DEFAULT_RULES, LoadRules, conform, plan_columns
+from tableferry.operators.conform import DEFAULT_RULES, LoadRules
 from tableferry.plans.load import SAMPLE_ROWS, LoadMode, LoadReport, load
 from tableferry.sources.csv_files import DEFAULT_FORMAT, LOSSLESS_FORMAT
 from tableferry.sources.stages import FileStage, Stage, StagedTable
@@ -38,8 +38,7 @@ def migrate_staged(
 ) -> LoadReport:
     """``migrate_table`` for a table that has been looked up already."""
     entry = staged.entry
-    rows = conform(staged.text, plan_columns(entry.columns, rules))
-    report = load(rows, target, mode, sample, count_nulls)
+    report = load(staged.typed(rules), target, mode, sample, count_nulls)
     if entry.exported_rows is not None:
         expect_count(f"staged files of {entry.name}", entry.exported_rows, report.staged_rows)
     return report

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators import cells, staged_files
-from tableferry.operators.conform import LoadRules, conform, plan_columns
+from tableferry.operators.conform import LoadRules
 from tableferry.plans import restage
 from tableferry.queries.inputs import new_stage, read_staged, read_table, read_tables
-from tableferry.sources.stages import StagedTable, read_entry
 from tableferry.storage import work_folder
 
 SAMPLE_SIZE = 100
@@ -25,14 +24,7 @@ def stage_multiline_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export web pages, full of quotes and line breaks, and read them back uncut."""
     stage, location = new_stage(spark)
     stage.export_table(read_table(spark, data_dir, "pages"), "pages", location)
-    return _typed_and_uncut(stage.read_table("pages"))
-
-
-def split_multiline_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export documents of many lines, and read the files back in parallel blocks of bytes."""
-    stage, location = new_stage(spark)
-    entry = stage.export_table(read_table(spark, data_dir, "documents"), "documents", location)
-    return _typed_and_uncut(read_entry(spark, entry, in_blocks=True))
+    return stage.read_table("pages").typed(LoadRules(max_chars=None))
 
 
 def scan_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +65,3 @@ def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_records_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair and repeatable sample of every export folder, for a rehearsal or a look by hand."""
     return staged_files.sample_records(read_table(spark, data_dir, "staged_records"), SAMPLE_SIZE)
-
-
-def _typed_and_uncut(staged: StagedTable) -> DataFrame:
-    return conform(staged.text, plan_columns(staged.entry.columns, LoadRules(max_chars=None)))

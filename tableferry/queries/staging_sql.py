@@ -19,12 +19,6 @@ FROM source_accounts
 
 STAGE_MULTILINE_TEXT = "SELECT page_id, nullif(url, '') AS url, nullif(html, '') AS html FROM pages"
 
-SPLIT_MULTILINE_EXPORT = """
-SELECT doc_id, nullif(text, '') AS text, nullif(lang, '') AS lang, nullif(source, '') AS source,
-       n_chars
-FROM documents
-"""
-
 SCAN_STAGED_CSV = f"""
 WITH {RECORDS}
 SELECT location, file_name,

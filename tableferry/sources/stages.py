@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.errors import LoadRefused
 from tableferry.functions.fields import FLAG_COLUMN
 from tableferry.functions.staged_text import declared_type_of
-from tableferry.operators.conform import bind_columns, drop_op_flag
+from tableferry.operators.conform import (
+    DEFAULT_RULES,
+    LoadRules,
+    bind_columns,
+    conform,
+    drop_op_flag,
+    plan_columns,
+)
 from tableferry.sources import csv_files
 from tableferry.sources.catalogs import Catalog, CatalogEntry, already_registered, declared_columns
 from tableferry.sources.csv_files import DEFAULT_FORMAT, CsvFormat
@@ -25,6 +32,10 @@ class StagedTable:
     entry: CatalogEntry
     text: DataFrame
 
+    def typed(self, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+        """The rows as they would be loaded under these rules."""
+        return conform(self.text, plan_columns(self.entry.columns, rules))
+
 
 class Stage(Protocol):
     def read_table(self, name: str) -> StagedTable:
