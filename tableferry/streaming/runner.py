@@ -6,16 +6,19 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tableferry.operators.changes import REMOVED
+from tableferry.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from tableferry.sources.target import Target
 from tableferry.storage import work_folder
 
 DELIVERIES = 3
 
+_ROWS_PER_STATE_PARTITION = 250_000
+
 
 def merge_into(stream: DataFrame, target: Target, key: Sequence[str]) -> DataStreamWriter:
     """A writer that merges the new and updated rows of every micro-batch into ``target``.
@@ -52,22 +55,30 @@ def replay(
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
     inbox = f"{folder}/inbox"
+    total, first, last = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
     writer = None
-    for delivery in _time_spans(rows, arrival, deliveries):
+    for delivery in _time_spans(F.col(arrival), first, last, deliveries):
         rows.where(delivery).write.mode("append").parquet(inbox)
         writer = writer or job(spark.readStream.schema(rows.schema).parquet(inbox))
-        drain(writer, f"{folder}/progress")
+        with settings(spark, {SHUFFLE_PARTITIONS: _state_partitions(spark, total)}):
+            drain(writer, f"{folder}/progress")
+
+
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Spark never merges a stream's small partitions, and commits files for each in every batch."""
+    needed = max(rows // _ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(needed, shuffle_partitions(spark))
 
 
-def _time_spans(rows: DataFrame, arrival: str, spans: int) -> list[Column]:
-    """Conditions of which each row meets one, and with which a scan can skip the other rows."""
-    moment = F.col(arrival)
-    first, last = rows.agg(F.min(moment), F.max(moment)).first()
+def _time_spans(
+    moment: Column, first: datetime | None, last: datetime | None, spans: int
+) -> list[Column]:
+    """Conditions of which each row meets exactly one."""
     if first == last or spans == 1:
         return [F.lit(True)]
     ends = [_literal(first + (last - first) / spans * number) for number in range(1, spans)]
     return [
-        F.isnull(moment) | (moment < ends[0]),
+        moment.isNull() | (moment < ends[0]),
         *((moment >= start) & (moment < end) for start, end in pairwise(ends)),
         moment >= ends[-1],
     ]

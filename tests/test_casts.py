@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.functions import casts
+from tableferry.session import settings
 from tests import models, samples
-from tests.helpers import assert_rows, frame, settings
+from tests.helpers import assert_rows, frame
 
 DECIMAL_TYPES = ["decimal(5,2)", "decimal(12,2)", "decimal(1,0)", "decimal(38,0)", "decimal(38,38)"]
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tableferry import CsvFormat
 from tableferry.functions.fields import raw_fields, unquote
 from tableferry.plans.restage import lay_out_and_scan, restage_evenly
+from tableferry.session import settings
 from tableferry.sources import csv_files
 from tableferry.sources.large_files import collect_records
 from tests import models, samples
-from tests.helpers import assert_rows, frame, refused, rows_of, settings, staged_frame
+from tests.helpers import assert_rows, frame, refused, rows_of, staged_frame
 
 
 def awkward_records(count, seed=1):

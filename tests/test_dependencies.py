@@ -6,8 +6,9 @@ import pytest
 
 from tableferry.operators import dependencies
 from tableferry.operators.dependencies import pieces
+from tableferry.session import settings
 from tableferry.storage import pin
-from tests.helpers import assert_rows, frame, settings
+from tests.helpers import assert_rows, frame
 
 CHAIN = 300
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tableferry.operators import batching, key_ranges
 from tableferry.operators.joins import broadcast_threshold, join_many_to_many, lookup
+from tableferry.session import settings
 from tableferry.storage import pin
-from tests.helpers import assert_rows, frame, plan_of, rows_of, settings
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
