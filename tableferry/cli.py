@@ -31,7 +31,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("tableferry").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tableferry {arguments.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tableferry {arguments.command}")
+        .config("spark.ui.enabled", arguments.spark_ui)
+        .getOrCreate()
+    )
     try:
         arguments.action(spark, arguments)
     except MigrationError as error:
@@ -128,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="a new Parquet folder; otherwise a few rows are shown")
 
     parser = argparse.ArgumentParser(prog="tableferry")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(dest="command", required=True)
 
     export = commands.add_parser("export", parents=[table, catalog], help="stage a table as CSV")

@@ -1,8 +1,8 @@
 """Lenient conversions of exported text: what cannot be read becomes null.
 
 The results do not depend on the session's ANSI mode or time zone. Where Spark's cast reads more or
-less than it should, a pattern checks the spelling first. That also keeps junk away from
-``try_cast``, which throws and catches an exception for every bad number.
+less than it should, a pattern checks the spelling first. That also keeps junk away from the
+integer casts, which build a full error message for every value that they cannot read.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.planning import constant
@@ -65,42 +65,54 @@ IDENTIFIER_TYPES = {
     "decimal(N,N)": ("bigint", "BIGINT"),
 }
 
-_ELEMENTS = r"(?s)^([a-z]+)<.*>"
-_NUMBER = "[0-9]+"
-_SIZED_DECIMAL = r"decimal\([0-9]+(?:,[0-9]+)?\)"
+_SIZED = r"[a-z]+\([0-9]+(?:,[0-9]+)?\)"
+_SIZED_DECIMALS = ("decimal(N)", "decimal(N,N)")
 _TEXT_WIDTH = r"^(?:VAR)?CHAR\(([0-9]+)\)$"
 
 
 def resolve_types(declared_type: str | None, identifier: bool) -> tuple[str, str] | None:
     """The load type and target type of one column, or None if its declared type is unusable."""
     declared = (declared_type or "").lower().replace(" ", "")
-    form = re.sub(_NUMBER, "N", re.sub(_ELEMENTS, r"\1<T>", declared))
-    numbers = re.findall(_NUMBER, declared)
-    if declared.startswith("decimal") and not (
-        re.fullmatch(_SIZED_DECIMAL, declared) and _is_usable_decimal(*map(float, numbers))
-    ):
+    form, numbers = declared, declared.partition("(")[2].removesuffix(")")
+    if re.fullmatch(_SIZED, declared):
+        form = re.sub("[0-9]+", "N", declared)
+    elif declared.endswith(">"):
+        form = declared.partition("<")[0] + "<T>"
+    usable = form in _SIZED_DECIMALS and _is_usable(*map(float, numbers.split(",")))
+    if form.startswith("decimal") and not usable:
         form = "decimal"
     known = IDENTIFIER_TYPES if identifier else PLAIN_TYPES
     types = known.get(form, known["string"])
-    return types and tuple(name.replace("#", ",".join(numbers)) for name in types)
+    return types and tuple(name.replace("#", numbers) for name in types)
 
 
-def mapped_types(declared_type: Column, identifier: Column) -> tuple[Column, Column]:
-    """``resolve_types`` for columns. Both types are null if the declared one is unusable."""
-    declared = F.replace(F.lower(F.coalesce(declared_type, F.lit(""))), F.lit(" "))
-    numbers = F.substring_index(F.substring_index(declared, "(", -1), ")", 1)
+def with_mapped_types(columns: DataFrame, identifier: Column) -> DataFrame:
+    """``resolve_types`` for every ``declared_type``, as ``load_type`` and ``target_type``.
+
+    Each step is a column of its own, so that it is computed once however often the next uses it.
+    """
+    declared, numbers, form = F.col("_declared"), F.col("_numbers"), F.col("_form")
+    placeholders = F.when(declared.contains(","), "(N,N)").otherwise("(N)")
+    with_numbers = F.concat(F.substring_index(declared, "(", 1), placeholders)
+    with_elements = F.concat(F.substring_index(declared, "<", 1), F.lit("<T>"))
     precision, last = (F.substring_index(numbers, ",", side).try_cast("double") for side in (1, -1))
     scale = F.when(numbers.contains(","), last).otherwise(0)
-    usable = declared.rlike(rf"\A{_SIZED_DECIMAL}\z") & _is_usable_decimal(precision, scale)
-    form = (
-        F.when(declared.startswith("decimal") & ~usable, "decimal")
-        .when(declared.endswith(">"), F.regexp_replace(declared, _ELEMENTS, "$1<T>"))
-        .when(declared.endswith(")"), F.regexp_replace(declared, _NUMBER, "N"))
-        .otherwise(declared)
-    )
+    usable = form.isin(*_SIZED_DECIMALS) & _is_usable(precision, scale)
     known = F.when(identifier, _as_map(IDENTIFIER_TYPES)).otherwise(_as_map(PLAIN_TYPES))
-    types = F.coalesce(known[form], known["string"])
-    return tuple(F.replace(F.get(types, index), F.lit("#"), numbers) for index in (0, 1))
+    steps = {
+        "_declared": F.replace(F.lower(F.coalesce("declared_type", F.lit(""))), F.lit(" ")),
+        "_numbers": F.substring_index(F.substring_index(declared, "(", -1), ")", 1),
+        "_form": F.when(declared.endswith(")") & declared.rlike(rf"\A{_SIZED}\z"), with_numbers)
+        .when(declared.endswith(">"), with_elements)
+        .otherwise(declared),
+        "_types": F.when(form.startswith("decimal") & ~usable, known["decimal"]).otherwise(
+            F.coalesce(known[form], known["string"])
+        ),
+    }
+    for name, step in steps.items():
+        columns = columns.withColumn(name, step)
+    filled = (F.replace(F.get("_types", index), F.lit("#"), numbers) for index in (0, 1))
+    return columns.withColumns(dict(zip(("load_type", "target_type"), filled))).drop(*steps)
 
 
 def is_identifier(column_name: Column) -> Column:
@@ -132,7 +144,7 @@ def _number_in(type_name: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(type_name, pattern, 1), F.lit("")).try_cast("int")
 
 
-def _is_usable_decimal(precision: float | Column, scale: float | Column = 0) -> bool | Column:
+def _is_usable(precision: float | Column, scale: float | Column = 0) -> bool | Column:
     return (precision >= 1) & (precision <= MAX_PRECISION) & (scale <= precision)
 
 

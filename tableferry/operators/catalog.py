@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.fields import FLAG_COLUMN
 from tableferry.functions.names import is_valid_table_name
 from tableferry.functions.planning import computed_once
-from tableferry.functions.type_rules import IDENTIFIER_MARK, is_identifier, mapped_types
+from tableferry.functions.type_rules import IDENTIFIER_MARK, is_identifier, with_mapped_types
 
 # The schema of the target database in which tables are created.
 TARGET_SCHEMA = "public"
@@ -47,8 +47,7 @@ def business_columns(columns: DataFrame) -> DataFrame:
 
 def map_catalog(columns: DataFrame) -> DataFrame:
     """Give every business column its ``load_type`` and ``target_type``, both null if unusable."""
-    types = mapped_types(F.col("declared_type"), is_identifier(F.col("column_name")))
-    return business_columns(columns).withColumns(dict(zip(("load_type", "target_type"), types)))
+    return with_mapped_types(business_columns(columns), is_identifier(F.col("column_name")))
 
 
 def accidental_identifiers(columns: DataFrame) -> DataFrame:
@@ -56,15 +55,15 @@ def accidental_identifiers(columns: DataFrame) -> DataFrame:
 
     ``plain_type`` is the target type they would get otherwise.
     """
-    name, declared = F.col("column_name"), F.col("declared_type")
+    name = F.col("column_name")
     meant_as_identifier = F.array_contains(F.split(F.lower(name), "_"), IDENTIFIER_MARK)
-    types = computed_once(
-        target_type=mapped_types(declared, identifier=F.lit(True))[1],
-        plain_type=mapped_types(declared, identifier=F.lit(False))[1],
-    )
+    types = computed_once(target_type=F.col("target_type"), plain_type=F.col("plain_type"))
     return (
         business_columns(columns)
         .where(is_identifier(name) & ~meant_as_identifier)
+        .transform(with_mapped_types, identifier=F.lit(False))
+        .withColumnRenamed("target_type", "plain_type")
+        .transform(with_mapped_types, identifier=F.lit(True))
         .select("table_name", "ordinal", "column_name", "declared_type", types)
         .where(~F.equal_null("target_type", "plain_type"))
     )
