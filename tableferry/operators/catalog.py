@@ -11,6 +11,7 @@ from tableferry.functions.fields import FLAG_COLUMN
 from tableferry.functions.names import is_valid_table_name
 from tableferry.functions.planning import computed_once
 from tableferry.functions.type_rules import IDENTIFIER_MARK, is_identifier, with_mapped_types
+from tableferry.operators.joins import lookup
 
 # The schema of the target database in which tables are created.
 TARGET_SCHEMA = "public"
@@ -31,7 +32,7 @@ class CatalogFrames:
         A catalog may list far more tables than are staged at a time. Narrowing it first, with a
         scan of one column, usually makes it small enough to broadcast.
         """
-        tables = self.tables.join(staged.select("location").distinct(), "location", "semi")
+        tables = lookup(self.tables, staged.select("location").distinct(), "location", "semi")
         return CatalogFrames(tables, self.columns.join(tables, "table_name", "semi"))
 
 

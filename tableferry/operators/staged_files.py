@@ -26,7 +26,7 @@ def count_staged_rows(
         F.count_distinct("file_name").alias("files"), F.count_if(_is_record()).alias("staged_rows")
     )
     return (
-        tables.join(per_location, "location", "left")
+        lookup(tables, per_location, "location", "left")
         .select("table_name", "files", "staged_rows")
         .fillna(0)
         .withColumn("write_batches", batch_count_of(F.col("staged_rows"), batch_rows))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,15 @@ from tableferry.storage import SmallFiles
 def collect_stage(spark: SparkSession, catalog: Catalog) -> tuple[DataFrame, CatalogFrames]:
     """The records of all exports in a catalog as one staged frame, and the catalog as two frames.
 
-    A file in a subfolder of a location keeps that subfolder in its ``file_name``. The exports must
-    share one line end, and lossless ones are refused: their text only makes sense once unguarded.
+    Table names are lower-cased. A file in a subfolder of a location keeps that subfolder in its
+    ``file_name``. Lines may end in LF or CRLF. Lossless exports are refused, because their fields
+    carry marks that only their own load takes off again.
     """
-    entries = [catalog.lookup(name) for name in catalog.names()]
-    line_ends = {entry.csv_format.line_end for entry in entries}
-    if len(line_ends) != 1 or any(entry.csv_format.keeps_empty for entry in entries):
-        raise LoadRefused("mixed_formats", "the catalog must list plain exports of one format")
+    entries = [replace(catalog.lookup(name), name=name.lower()) for name in catalog.names()]
+    if not entries:
+        raise LoadRefused("no_data", "the catalog has no entries")
+    if lossless := [entry.name for entry in entries if entry.csv_format.keeps_empty]:
+        raise LoadRefused("lossless_export", f"migrate {', '.join(lossless)} one by one instead")
     locations = {
         entry.name: SmallFiles(spark, entry.location).qualified(entry.location) for entry in entries
     }
@@ -33,7 +37,10 @@ def collect_stage(spark: SparkSession, catalog: Catalog) -> tuple[DataFrame, Cat
         for entry in entries
         for ordinal, column in enumerate(entry.columns, start=1)
     )
-    records = collect_records(spark, sorted(set(locations.values())), line_ends.pop())
+    records = collect_records(spark, sorted(set(locations.values())))
+    text = F.col("record_text")
+    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = records.withColumn("record_text", without_cr)
     staged = _at_catalog_locations(records.withColumnRenamed("location", "folder"), tables)
     return staged, CatalogFrames(tables, small_frame(spark, columns, COLUMNS_SCHEMA))
 

@@ -21,6 +21,7 @@ from tableferry.operators.conform import (
 from tableferry.sources import csv_files
 from tableferry.sources.catalogs import Catalog, CatalogEntry, already_registered, declared_columns
 from tableferry.sources.csv_files import DEFAULT_FORMAT, CsvFormat
+from tableferry.storage import SmallFiles
 
 LARGE_FILE_BYTES = 2**30
 
@@ -65,6 +66,7 @@ class FileStage:
         if name in self.catalog:
             raise already_registered(name)
         columns = declared_columns((field.name, declared_type_of(field)) for field in rows.schema)
+        location = SmallFiles(self._spark, location).qualified(location)
         exported_rows = csv_files.write_full_load(rows, location, csv_format)
         entry = CatalogEntry(name, location, columns, csv_format, exported_rows)
         self.catalog.register(entry)

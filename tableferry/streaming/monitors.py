@@ -5,8 +5,10 @@ None sets a watermark: a migration has an end, and every row counts however late
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,17 +30,13 @@ def watch_exports(polls: DataFrame, board: Target) -> DataStreamWriter:
 
 
 def watch_replication_lag(change_log: DataFrame, board: Target) -> DataStreamWriter:
-    """Keep the number of changes, and how long they took to arrive, per hour of their commit.
-
-    A change may be delivered again at any time, so the state holds every ``change_seq`` seen, and
-    nothing else of the change. It is spread evenly over the state store's partitions.
-    """
+    """Keep the number of changes, and how long they took to arrive, per hour of commit."""
     lag = F.greatest(seconds_between(F.col("committed_at"), F.col("landed_at")), F.lit(0))
     hour = start_of_hour(F.col("committed_at"))
     counts = (F.count_if(F.col("op") == op).alias(name) for name, op in _COUNTED_OPERATIONS.items())
     hourly = (
-        change_log.select("change_seq", "op", hour.alias("hour_start"), lag.alias("lag"))
-        .dropDuplicates(["change_seq"])
+        _each_change_once(change_log.select("change_seq", "op", "committed_at", "landed_at"))
+        .select("op", hour.alias("hour_start"), lag.alias("lag"))
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("changes"),
@@ -50,6 +48,21 @@ def watch_replication_lag(change_log: DataFrame, board: Target) -> DataStreamWri
     return merge_into(hourly, board, ["hour_start"])
 
 
+def _each_change_once(changes: DataFrame) -> DataFrame:
+    """A change may come again at any time, so the state holds every ``change_seq`` seen.
+
+    On a stream, ``dropDuplicates`` shuffles every copy. So each task first drops the copies within
+    its own batches of rows, and a change that is sent over and over cannot swamp one partition.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions = batch.column("change_seq")
+            yield batch.take(pc.index_in(positions.unique(), positions))
+
+    return changes.mapInArrow(drop_copies, changes.schema).dropDuplicates(["change_seq"])
+
+
 def watch_conversion_errors(
     text: DataFrame, plans: Sequence[ColumnPlan], board: Target, arrival: str = "landed_at"
 ) -> DataStreamWriter:

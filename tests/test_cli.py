@@ -14,7 +14,7 @@ def catalog(spark, tmp_path):
     source.write.parquet(str(tmp_path / "source"))
     catalog = ["--catalog-folder", str(tmp_path / "catalog")]
     paths = ["--source", str(tmp_path / "source"), "--location", str(tmp_path / "the files")]
-    assert cli.main(["export", "--table-name", "fees", *catalog, *paths]) == 0
+    assert cli.main(["export", "--table-name", "Fees", *catalog, *paths]) == 0
     return catalog
 
 
@@ -36,7 +36,7 @@ def test_a_load_needs_a_destination(catalog, capsys):
 
 def test_collecting_auditing_and_loading_a_stage(spark, catalog, folders, tmp_path):
     (tmp_path / "the files" / "late").mkdir()
-    (tmp_path / "the files" / "late" / "more.csv").write_text("I,x,y\n")
+    (tmp_path / "the files" / "late" / "more.csv").write_bytes(b"I,x,y\r\n")
     data = ["--data-dir", str(tmp_path / "data")]
     assert cli.main(["collect", *catalog, *data]) == 0
     staged = spark.read.parquet(str(tmp_path / "data" / "staged_records.parquet"))

@@ -91,7 +91,7 @@ def test_replication_lag(folders, feed):
     deliveries = [
         [change(4, "U", 60 * 24 * 9, 1), change(1, "I", 0, 0.25)],
         [change(2, "D", 59, 7200), change(1, "I", 0, 0.25)],
-        [change(3, "u", 30, -5), change(2, "D", 59, 7200)],
+        [change(3, "u", 30, -5), change(2, "D", 59, 7200)] * 100,
     ]
     schema = "change_seq bigint, op string, committed_at timestamp_ntz, landed_at timestamp_ntz"
     assert_rows(
