@@ -111,8 +111,10 @@ def test_width_of_the_first_record(spark, tmp_path):
     assert csv_files.record_width(csv_files.first_record(spark, str(tmp_path))) == 3
 
 
-def test_scanning_laid_out_files(spark, tmp_path):
+@pytest.mark.parametrize("widest", [5, 30_000])
+def test_scanning_laid_out_files(spark, tmp_path, widest):
     files = {
+        ("", "wide"): ["I" + ",x" * widest],
         ("a/=%é\n", ""): ["", *awkward_records(200)],
         ("a/", "_" + "x" * 300): ["I,1,,", "I,1,,"],
         ("a/", "blank"): [""],
@@ -126,8 +128,10 @@ def test_scanning_laid_out_files(spark, tmp_path):
     assert_rows(lay_out_and_scan(staged_frame(spark, files), str(tmp_path / "out")), expected)
 
 
-def test_restaging_gives_the_fewest_files(spark, tmp_path, either_join):
+@pytest.mark.parametrize("widest", [5, 30_000])
+def test_restaging_gives_the_fewest_files(spark, tmp_path, either_join, widest):
     content = {"large": awkward_records(230), "exact": ["I,1"] * 50, "small": [","], "blank": []}
+    content["wide"] = ["I" + ",x" * widest]
     files = {(name, "f"): ["", *records] for name, records in content.items()}
     report = restage_evenly(staged_frame(spark, files).repartition(5), str(tmp_path / "out"), 25)
     expected = []
