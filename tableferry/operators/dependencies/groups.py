@@ -6,6 +6,9 @@ leader, the node with the lowest hash that it can reach, until no edge is left.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +22,8 @@ _ENDS = ("child", "parent")
 
 def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
     """Per table, the ``group_size`` of its group and, as ``group_name``, its smallest name."""
-    edges, contractions = known_links(tables, links), []
-    while edges.rows:
-        graph = edges.frame if contractions else by_home(edges.frame)
-        leaders = pin(_choose_leaders(graph, seed=len(contractions)))
-        contractions.append(leaders)
-        edges = pin(_between_leaders(edges.frame, leaders))
-
-    nodes = tables.select(F.col("table_name").alias("node"), F.col("table_name").alias("leader"))
-    members = _follow_all(nodes, _compose(contractions)).frame
+    nodes = tables.select(F.col("table_name").alias("node"))
+    members = connected_groups(nodes, known_links(tables, links), arrange=by_home).frame
     groups = members.groupBy("leader").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
     )
@@ -36,10 +32,33 @@ def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def connected_groups(
+    nodes: DataFrame, edges: Pinned, arrange: Callable[[DataFrame], DataFrame] | None = None
+) -> Pinned:
+    """Give each ``node`` a ``leader`` that it shares with exactly the nodes it is connected to.
+
+    ``edges`` lead from ``child`` to ``parent``, in either direction. ``arrange`` may partition them
+    for the first pass so that connected edges meet in one task, which saves passes.
+    """
+    contractions = []
+    while edges.rows:
+        graph = arrange(edges.frame) if arrange and not contractions else _in_full_pieces(edges)
+        leaders = pin(_choose_leaders(graph, seed=len(contractions)))
+        contractions.append(leaders)
+        edges = pin(_between_leaders(edges.frame, leaders))
+    alone = nodes.select("node", F.col("node").alias("leader"))
+    return _follow_all(alone, _compose(contractions))
+
+
+def _in_full_pieces(edges: Pinned) -> DataFrame:
+    return edges.frame.coalesce(math.ceil(edges.rows / pieces.PIECE_ROWS))
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    node_type = edges.schema["child"].dataType.simpleString()
     return (
         edges.select(*_ENDS, *(F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in _ENDS))
-        .mapInPandas(pieces.choose_leaders, "node string, leader string, lot bigint")
+        .mapInPandas(pieces.choose_leaders, f"node {node_type}, leader {node_type}, lot bigint")
         .groupBy("node")
         .agg(F.min_by("leader", "lot").alias("leader"))
     )

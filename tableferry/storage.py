@@ -1,7 +1,8 @@
 """The cluster's shared folder: work folders, small marker files and stored interim results.
 
 Everything that has to outlive an executor goes below ``spark.checkpoint.dir``, into one folder per
-application. The library deletes nothing there; expire old folders with the storage's own rules.
+application. The library deletes only interim tables that it wrote in the same run and has no more
+use for; expire old folders with the storage's own rules.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.names import backquoted
+from tableferry.session import settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SLOT_BYTES = 8
 
 
@@ -57,7 +60,10 @@ def store(frame: DataFrame) -> DataFrame:
     the planner's size estimate, which a loop of joins multiplies until planning takes hours, and
     it cannot be read one column at a time.
     """
-    folder = work_folder(frame.sparkSession, "interim")
+    return _store_in(work_folder(frame.sparkSession, "interim"), frame)
+
+
+def _store_in(folder: str, frame: DataFrame) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -85,6 +91,48 @@ def pin(frame: DataFrame, **metrics: Column) -> Pinned:
 
     ``metrics`` are further aggregates to take. The size is that of the uncompressed values.
     """
+    return _pin_in(work_folder(frame.sparkSession, "interim"), frame, metrics)
+
+
+class Scratch:
+    """Large interim tables that take disk space only for as long as a ``with`` block needs them.
+
+    The shuffle files behind a table are released as soon as it is written, since nothing is ever
+    recomputed from them. Tables are deleted when the block ends, except those from ``result``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: list[tuple[Pinned, str]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard(*(table for table, _ in self._written))
+
+    def pin(self, frame: DataFrame, **metrics: Column) -> Pinned:
+        folder = work_folder(self._spark, "scratch")
+        with settings(self._spark, _RELEASE_SHUFFLE_FILES):
+            table = _pin_in(folder, frame, metrics)
+        self._written.append((table, folder))
+        return table
+
+    def result(self, frame: DataFrame) -> Pinned:
+        """A table that stays after the block."""
+        with settings(self._spark, _RELEASE_SHUFFLE_FILES):
+            return pin(frame)
+
+    def discard(self, *tables: Pinned) -> None:
+        """Delete tables from ``pin`` before the block ends."""
+        for table, folder in list(self._written):
+            if any(table is unwanted for unwanted in tables):
+                path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+                self._written.remove((table, folder))
+
+
+def _pin_in(folder: str, frame: DataFrame, metrics: dict[str, Column]) -> Pinned:
     observation = Observation()
     observed = frame.observe(
         observation,
@@ -92,7 +140,7 @@ def pin(frame: DataFrame, **metrics: Column) -> Pinned:
         F.expr(f"sum({_row_bytes(frame.schema)}) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    stored, figures = store(observed), dict(observation.get)
+    stored, figures = _store_in(folder, observed), dict(observation.get)
     return Pinned(stored, figures.pop("_rows"), figures.pop("_bytes") or 0, figures)
 
 
