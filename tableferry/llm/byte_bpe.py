@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Bounds the vocabulary that is broadcast. Public ones have a few hundred thousand tokens at most.
 _MOST_TOKENS = 2**21
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 600_000
 _LONGEST_MEMOISED_PIECE = 32
 _PORTION_BYTES = 2**20
 
@@ -84,10 +84,10 @@ class BytePairCodec:
         for last, token in self._automaton.iter(piece):
             longest[last + 1 - len(token)] = token
         compatible, shorter = self._compatible, self._shorter
-        tokens, dead_ends, start, token = [], set(), 0, longest[0]
+        tokens, dead_ends, start, token = [""], set(), 0, longest[0]
         while start < len(piece):
             stop = start + len(token)
-            if stop not in dead_ends and (not tokens or compatible[tokens[-1], token]):
+            if stop not in dead_ends and compatible[tokens[-1], token]:
                 tokens.append(token)
                 start, token = stop, longest[stop]
             elif len(token) > 1:
@@ -96,10 +96,13 @@ class BytePairCodec:
                 dead_ends.add(start)
                 token = tokens.pop()
                 start -= len(token)
-        return tokens
+        return tokens[1:]
 
     def _merges_into(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives those two tokens."""
+        """Whether merging the bytes of two tokens, lowest rank first, gives those two tokens.
+
+        At the start of a piece the first is empty, which rules out tokens that no merge reaches.
+        """
         rank_of, parts = self._ranks.get, list("".join(pair))
         ranks = [rank_of(left + right, math.inf) for left, right in zip(parts, parts[1:])]
         while (lowest := min(ranks, default=math.inf)) < math.inf:
@@ -108,7 +111,7 @@ class BytePairCodec:
             del ranks[at]
             for left in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[left] = rank_of(parts[left] + parts[left + 1], math.inf)
-        return tuple(parts) == pair
+        return parts == list(filter(None, pair))
 
     def _longest_token_before_end(self, token: str) -> str:
         prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
