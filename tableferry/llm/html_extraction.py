@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -134,18 +134,20 @@ def _main_text(outline: Outline, template: set[int]) -> str:
     page.delete(one for one in elements if one.is_furniture or one.subtree_hash in template)
 
     # Names such as "sidebar-layout" are also given to wrappers, and some sites wrap all in a form.
-    title = max(filter(page.is_title, elements), key=lambda one: one.in_article, default=None)
+    core = page.title() or page.largest_article()
     page.delete(
-        one for one in elements if one.looks_like_furniture and not page.is_wrapper(one, title)
+        one for one in elements if one.looks_like_furniture and not page.is_wrapper(one, core)
     )
     page.delete(filter(page.is_link_list, elements))
 
-    titles = list(filter(page.is_title, elements))
-    articles = [one for one in elements if one.is_article and page.chars(one)]
-    if articles:
-        titled = [one for one in articles if title and _holds(one, title)]
-        return page.text_of(max(titled or articles, key=page.chars))
-    around_title = (one for one in elements if titles and _holds(one, titles[0]))
+    title = page.title()
+    if not title:
+        return page.text_of(page.largest_article() or page.whole)
+    if article := page.largest_article(around=title):
+        return page.text_of(article)
+    if (article := page.largest_article()) and page.holds_most(article):
+        return page.text_of(*[title] * (title.start < article.start), article)
+    around_title = (one for one in elements if _holds(one, title))
     return page.text_of(next(filter(page.holds_most, around_title), page.whole))
 
 
@@ -177,22 +179,31 @@ class _Remainder:
     def holds_most(self, element: Element) -> bool:
         return self.blocks(element) > 1 and 2 * self.chars(element) > self.chars(self.whole)
 
-    def is_title(self, element: Element) -> bool:
-        return element.tag == "h1" and self.chars(element) > 0
+    def title(self) -> Element | None:
+        """The first main heading, preferably one inside an article."""
+        headings = (one for one in self._outline.elements if one.tag == "h1" and self.chars(one))
+        return max(headings, key=lambda one: one.in_article, default=None)
 
-    def is_wrapper(self, element: Element, title: Element | None) -> bool:
-        if title:
-            return _holds(element, title) and (element.is_article or self.holds_most(element))
-        return self.blocks(element) == self.blocks(self.whole) > 2
+    def largest_article(self, around: Element | None = None) -> Element | None:
+        articles = (one for one in self._outline.elements if one.is_article and self.chars(one))
+        fitting = (one for one in articles if around is None or _holds(one, around))
+        return max(fitting, key=self.chars, default=None)
+
+    def is_wrapper(self, element: Element, core: Element | None) -> bool:
+        if element.holds_comments:
+            return False
+        if core:
+            return _holds(element, core) and (core.in_article or self.holds_most(element))
+        return 5 * self.chars(element) > 4 * self.chars(self.whole)
 
     def is_link_list(self, element: Element) -> bool:
         linked = self._links[element.stop] - self._links[element.start]
         is_list = not element.in_article and self.blocks(element) < self.blocks(self.whole)
         return is_list and element.tag not in ("p", "h1") and 4 * linked > 3 * self.chars(element)
 
-    def text_of(self, element: Element) -> str:
-        inside = slice(element.start, element.stop)
-        return "\n".join(compress(self._outline.blocks[inside], self._kept[inside]))
+    def text_of(self, *elements: Element) -> str:
+        numbers = (number for one in elements for number in range(one.start, one.stop))
+        return "\n".join(self._outline.blocks[number] for number in numbers if self._kept[number])
 
 
 def _holds(outer: Element, inner: Element) -> bool:

@@ -32,13 +32,15 @@ _IMPLIED_ENDS = {
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
-_FURNITURE_WORDS = frozenset(
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related search share "
+    "sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that tell an article's own header from that of the page.
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
 _TOKEN = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?"""
@@ -62,6 +64,7 @@ class Element:
     stop: int = 0
     is_furniture: bool = False  # by its tag, or because it is invisible
     looks_like_furniture: bool = False  # by its names, which a wrapper of the article may have too
+    holds_comments: bool = False
     is_article: bool = False
     in_article: bool = False
     subtree_hash: int = 0
@@ -81,14 +84,14 @@ class Outline:
         self.elements: list[Element] = []
         self._open, self._open_tags = [Element("", 0)], Counter()
         self._text, self._linked, self._in_link = [], 0, False
-        self._skipped_tag, self._skipped_depth = "", 0
+        self._skipped_tag, self._skipped_depth, self._skipped_in = "", 0, None
         for text, closing, tag, attributes in _tokens(markup):
             if text and not self._skipped_depth:
                 self._text.append(html.unescape(text))
                 self._linked += self._in_link * len(self._text[-1].strip())
             if tag in ("br", "hr"):
                 self._end_block()
-            elif tag in _BLOCKS or tag in _FURNITURE_TAGS:
+            elif tag in _BLOCKS:
                 self._on_block_tag(tag, closing, attributes)
             elif tag and tag not in _EMPTY:
                 self._on_inline_tag(tag, closing, attributes)
@@ -97,21 +100,16 @@ class Outline:
             self._close_innermost()
 
     def _on_block_tag(self, tag: str, closing: bool, attributes: str) -> None:
-        if tag not in _BLOCKS or self._skipped_depth and self._skipped_tag in _FURNITURE_TAGS:
-            if not (closing and tag in _BLOCKS and self._open[-1].tag == tag != "div"):
-                return self._on_inline_tag(tag, closing, attributes)
-        self._skipped_depth = 0
         self._end_block()
         if closing:
             while self._open_tags[tag] and self._close_innermost() != tag:
                 pass
-            return None
+            return
         for implied in ("p", *_IMPLIED_ENDS.get(tag, ())):
             if self._open[-1].tag == implied:
                 self._close_innermost()
         self._open.append(_classified(tag, attributes, self._open[-1], len(self.blocks)))
         self._open_tags[tag] += 1
-        return None
 
     def _on_inline_tag(self, tag: str, closing: bool, attributes: str) -> None:
         """Follow links, and skip the text of inline furniture without ending the block."""
@@ -123,8 +121,9 @@ class Outline:
             self._skipped_depth += (tag == self._skipped_tag) * (-1 if closing else 1)
         elif not closing and tag not in ("html", "body") and (attributes or tag in _FURNITURE_TAGS):
             element = _classified(tag, attributes, self._open[-1], 0)
-            if element.is_furniture or element.looks_like_furniture:
-                self._skipped_tag, self._skipped_depth = tag, 1
+            # In a listing, names such as "comment" only colour the code.
+            if element.is_furniture or element.looks_like_furniture and not self._open_tags["pre"]:
+                self._skipped_tag, self._skipped_depth, self._skipped_in = tag, 1, self._open[-1]
 
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
@@ -137,6 +136,8 @@ class Outline:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         element.stop = len(self.blocks)
+        if element is self._skipped_in:
+            self._skipped_depth = 0
         if element.parts:
             content = "\n".join([element.tag, *element.parts]).encode(errors="replace")
             element.subtree_hash = xxh3_64_intdigest(content, seed=element.in_article) >> 1
@@ -169,8 +170,10 @@ def _classified(tag: str, attributes: str, parent: Element, start: int) -> Eleme
         names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in named_by))
         words.update(word.lower() for word in _NAME_WORD.findall(names))
         element.is_article |= values.get("itemprop") == "articleBody"
-        element.is_furniture |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    is_page_header = "header" in words and not (parent.in_article or words & {"article", "entry", "post"})
+        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+            element.is_furniture = True
+    is_page_header = "header" in words and not (parent.in_article or words & _ARTICLE_WORDS)
     element.looks_like_furniture = tag == "form" or is_page_header or bool(words & _FURNITURE_WORDS)
+    element.holds_comments = bool(words & _COMMENT_WORDS) and not element.is_article
     element.in_article = parent.in_article or element.is_article
     return element
