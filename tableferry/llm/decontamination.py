@@ -124,16 +124,19 @@ def _words(text: Column) -> Column:
 def _windows(texts: DataFrame) -> DataFrame:
     """One row per ``length`` consecutive ``words``. Generated code shares the array among them."""
     last = F.size("words") - F.col("length")
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    return texts.withColumn("start", F.explode(starts)).withColumn("hash", F.xxhash64(_window()))
+    return (
+        texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("hash", F.xxhash64(_window_of("hashes")))
+    )
 
 
-def _window() -> Column:
-    return F.slice("words", F.col("start") + 1, F.col("length"))
+def _window_of(array: str) -> Column:
+    return F.slice(array, F.col("start") + 1, F.col("length"))
 
 
 def _ngram() -> Column:
-    return F.array_join(_window(), " ").alias("ngram")
+    return F.array_join(_window_of("words"), " ").alias("ngram")
 
 
 def _per_document(hits: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else, which no locale or Unicode version can change."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
 
 
 def span(start: Column, stop: Column) -> Column:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import offsets_of, owners
+from tableferry.llm.arrays import offsets_of, owners, runs
 from tableferry.llm.documents import whole_text, with_fields
 from tableferry.llm.sharing import share
 from tableferry.llm.words import text_portions
@@ -116,7 +116,8 @@ def bundle(texts: list[str], groups: np.ndarray, dimensions: int) -> np.ndarray:
     alphabet, text_numbers, trigrams, counts = _count_trigrams(texts)
     letters = np.unpackbits(_letter_vectors(alphabet, dimensions), axis=1)
     rotated = [np.packbits(np.roll(letters, turns, axis=1), axis=1) for turns in (2, 1, 0)]
-    distinct, columns = np.unique(trigrams, return_inverse=True)
+    starts, sizes = runs(trigrams)
+    distinct, columns = trigrams[starts], owners(offsets_of(sizes))
     weights, rows = np.frexp(counts)[1], groups[text_numbers]
 
     sums = np.zeros((groups.max() + 1, dimensions), np.int64)
@@ -142,18 +143,20 @@ def _count_trigrams(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     present = map(chr, np.flatnonzero(np.bincount(points)))
     alphabet = [" ", *(char for char in present if unicodedata.category(char)[0] in "LM")]
-    numbers = np.zeros(points.max() + 1, np.int64)
+    numbers = np.zeros(points.max() + 1, np.min_scalar_type(len(alphabet) ** 3 * len(texts)))
     numbers[list(map(ord, alphabet))] = range(len(alphabet))
 
     symbols, offsets = numbers[points], offsets_of(list(map(len, padded)))
     kept = symbols != 0
     kept[1:] |= symbols[:-1] != 0
     kept[offsets[:-1]] = True
-    symbols, text = symbols[kept], owners(offsets)[kept]
+    text = np.repeat(np.arange(len(texts), dtype=numbers.dtype), np.diff(offsets))
+    symbols, text = symbols[kept], text[kept]
     trigrams = (symbols[:-2] * len(alphabet) + symbols[1:-1]) * len(alphabet) + symbols[2:]
-    entries = (trigrams * len(texts) + text[2:])[text[:-2] == text[2:]]
-    entries, counts = np.unique(entries, return_counts=True)
-    return alphabet, entries % len(texts), entries // len(texts), counts
+    entries = np.sort((trigrams * len(texts) + text[2:])[text[:-2] == text[2:]])
+    starts, counts = runs(entries)
+    trigrams, text = np.divmod(entries[starts].astype(np.int64), len(texts))
+    return alphabet, text, trigrams, counts
 
 
 def _letter_vectors(alphabet: list[str], dimensions: int) -> np.ndarray:
