@@ -26,6 +26,8 @@ from tableferry.operators.joins import lookup
 from tableferry.storage import Scratch
 
 _PORTION_BYTES = 2**21
+# On a page without a title, a longer text that makes up nearly all of it is kept, whatever its name.
+_LONGEST_NOTICE = 300
 # Stands among a page's hashes for the page itself, so that one count also gives a host's pages.
 _WHOLE_PAGE = -1
 
@@ -194,7 +196,7 @@ class _Remainder:
             return False
         if core:
             return _holds(element, core) and (core.in_article or self.holds_most(element))
-        return 5 * self.chars(element) > 4 * self.chars(self.whole)
+        return self.chars(element) > max(0.8 * self.chars(self.whole), _LONGEST_NOTICE)
 
     def is_link_list(self, element: Element) -> bool:
         linked = self._links[element.stop] - self._links[element.start]
