@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from pathlib import Path
 from struct import pack as pack_integers
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -35,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Bounds the vocabulary that is broadcast. Public ones have a few hundred thousand tokens at most.
 _MOST_TOKENS = 2**21
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 340_000
 _LONGEST_MEMOISED_PIECE = 32
 _PORTION_BYTES = 2**20
 
@@ -186,13 +187,16 @@ def detokenize(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 class _Memo(dict):
-    """Remembers a function's results at the speed of a dictionary, and starts afresh when full."""
+    """Remembers a method's results at the speed of a dictionary, and starts afresh when full.
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    It holds the method weakly, so that a worker frees a codec as soon as its job is over.
+    """
+
+    def __init__(self, method: Callable):
+        self._method = WeakMethod(method)
 
     def __missing__(self, key):
-        value = self._compute(key)
+        value = self._method()(key)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
         if len(key) <= _LONGEST_MEMOISED_PIECE:
