@@ -26,7 +26,7 @@ from tableferry.operators.joins import lookup
 from tableferry.storage import Scratch
 
 _PORTION_BYTES = 2**21
-# On a page without a title, a longer text that makes up nearly all of it is kept, whatever its name.
+# On a page without a title, a longer text that is nearly all of it stays, whatever its name.
 _LONGEST_NOTICE = 300
 # Stands among a page's hashes for the page itself, so that one count also gives a host's pages.
 _WHOLE_PAGE = -1

@@ -29,6 +29,7 @@ from tableferry.storage import Pinned, Scratch
 
 # Centres are tried again while more than so many pairs per prefix entry are left to compare.
 _PAIRS_PER_ENTRY = 8
+_ENTRY = ("shingle", "node", "size", "reach")
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,8 @@ class JaccardJoin:
             index = _Index(self, docs, scratch)
             apart = index.prefixes.frame.withColumn("leader", F.col("node"))
             links = scratch.result(index.links(_all_pairs(_open_entries(apart, scratch), scratch)))
-            members = scratch.result(index.members(index.sets.part(F.lit(True), "set_digest", "node")))
+            nodes = scratch.pin(index.sets.frame.select("set_digest", "node"))
+            members = scratch.result(index.members(nodes))
         return (
             links.frame.toDF("set_id", "other_set_id", "similarity"),
             with_findings(docs, members, lambda found: {"set_id": found["node"]}),
@@ -156,7 +158,7 @@ class _Index:
         the same sets only the first is kept, since the others propose no further pair.
         """
         shared, size = F.size("shingles"), F.col("size")
-        length = shared - F.ceil(self._percent * size / 100) + 1
+        length = (shared - F.ceil(self._percent * size / 100) + 1).cast("int")
         rest = F.col("shared").cast("bigint") - F.col("position")
         reach = F.floor(rest * (100 + self._percent) / self._percent) - size
         entries = self._scratch.pin(
@@ -164,7 +166,7 @@ class _Index:
                 "node",
                 "size",
                 shared.alias("shared"),
-                F.posexplode(F.slice("shingles", 1, length.cast("int"))).alias("position", "shingle"),
+                F.posexplode(F.slice("shingles", 1, length)).alias("position", "shingle"),
             ).select("shingle", "node", "size", reach.alias("reach"))
         ).frame
         holders = (F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(seed) for seed in ("a", "b"))
@@ -201,9 +203,6 @@ def _group_sets(index: _Index, scratch: Scratch) -> Pinned:
     return merge(_all_pairs(entries, scratch)) if entries.rows else groups
 
 
-_ENTRY = ("shingle", "node", "size", "reach")
-
-
 def _open_entries(entries: DataFrame, scratch: Scratch) -> Pinned:
     """The prefix entries that may yet link two groups, each with the ``centre`` of its shingle.
 
@@ -224,7 +223,7 @@ def _open_entries(entries: DataFrame, scratch: Scratch) -> Pinned:
     )
     may_fit = (F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("farthest"))
     return scratch.pin(
-        lookup(entries, lists, "shingle").where(may_fit).select(*_ENTRY, "leader", "centre", "sets"),
+        lookup(entries, lists, "shingle").where(may_fit).drop("divided", "smallest", "farthest"),
         pairs=F.sum(F.when(_is_outsider(), F.col("sets"))),
     )
 
@@ -242,7 +241,8 @@ def _all_pairs(entries: Pinned, scratch: Scratch) -> DataFrame:
     other = F.struct("node", "size", "reach", "leader").alias("other")
     outsiders = scratch.pin(entries.frame.where(_is_outsider()).select("shingle", other))
     once = ~_is_outsider() | (F.col("leader") < F.col("other.leader"))
-    return _fitting(join_many_to_many(entries.frame, outsiders, "shingle").where(once), F.col("other"))
+    met = join_many_to_many(entries.frame, outsiders, "shingle")
+    return _fitting(met.where(once), F.col("other"))
 
 
 def _fitting(entries: DataFrame, other: Column) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import combine, count_at_first, count_in, offsets_of, owners, runs
+from tableferry.llm.arrays import combine, count_at_first, count_in, owners, runs
 from tableferry.llm.words import (
     Words,
     fingerprint_ranges,

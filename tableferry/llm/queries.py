@@ -41,7 +41,8 @@ URL_RULES = (
 
 def multilingual_codec(folder: str | None = None) -> BytePairCodec:
     """The multilingual vocabulary in ``folder``, by default the one named by TOKENIZER_DIR."""
-    return BytePairCodec.from_rank_file(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return BytePairCodec.from_rank_file(Path(folder, VOCABULARY_FILE))
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:

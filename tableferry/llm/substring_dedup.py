@@ -57,7 +57,8 @@ def remove_repeated_passages(
         raise ValueError("min_words must be at least 1")
     spark = docs.sparkSession
     buckets = buckets_for(spark, total_text_bytes(docs) / TYPICAL_WORD_BYTES)
-    level = _Level(min_words, -max((min_words // _SHORTEST_USEFUL_WINDOW).bit_length() - 1, 0), buckets)
+    halvings = max((min_words // _SHORTEST_USEFUL_WINDOW).bit_length() - 1, 0)
+    level = _Level(min_words, -halvings, buckets)
     with Scratch(spark) as scratch:
         questions = map_blocks(keyed_texts(docs), level.all_windows, block_bytes=block_bytes)
         survivors = tally(questions, scratch)

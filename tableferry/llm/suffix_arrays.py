@@ -59,8 +59,8 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, limit: int) -> np.nd
     return np.minimum(lengths, limit).astype(np.min_scalar_type(limit))[suffixes]
 
 
-def _sort_together(keys: np.ndarray, values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort values of so many bits by their keys; as single integers, the fastest way, if they fit."""
+def _sort_together(keys: np.ndarray, values: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+    """Sort values of so many bits by their keys. Single integers sort fastest, if both fit one."""
     if int(keys.max()).bit_length() + bits > 64:
         order = np.argsort(keys)
         return keys[order], values[order]

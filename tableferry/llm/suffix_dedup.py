@@ -130,8 +130,9 @@ class _Steps:
         starts, sources = origins + verdicts["start"], origins + verdicts["source"]
         late, echoes = starts == sources, starts != sources
         edges = np.stack(merge_spans(starts[late], (starts + sizes)[late]), axis=1).ravel()
-        has_late_source = np.searchsorted(edges, ranges(sources[echoes], sizes[echoes]), "right") % 2
-        echoed = ranges(starts[echoes], sizes[echoes])[has_late_source == 1]
+        echo_sources = ranges(sources[echoes], sizes[echoes])
+        has_late_source = np.searchsorted(edges, echo_sources, "right") % 2 == 1
+        echoed = ranges(starts[echoes], sizes[echoes])[has_late_source]
 
         starts, stops = np.append(edges[::2], echoed), np.append(edges[1::2], echoed + 1)
         starts, stops = merge_spans(np.sort(starts), np.sort(stops) + self.length - 1)

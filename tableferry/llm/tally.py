@@ -3,7 +3,7 @@
 The deduplication operators fingerprint about every word, and most fingerprints are unique. As one
 Spark row each, they would make a shuffle several times the size of the corpus. So documents are
 handled in blocks, and a block sends each hash bucket one row with its fingerprints packed at about
-ten bytes apiece. The bucket answers with those that recur, and ``for_each_block`` groups the answers
+ten bytes apiece. The bucket answers with those that recur, and ``for_each_block`` groups them
 by block again.
 
 A block sends each fingerprint once, with its count. One that is in a third of all documents thus
@@ -80,7 +80,9 @@ def map_blocks(
     """
 
     def work_on_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (rows[some] for rows in batches for some in text_portions(rows["text"], block_bytes))
+        blocks = (
+            batch[rows] for batch in batches for rows in text_portions(batch["text"], block_bytes)
+        )
         for number, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
             yield from work(number, rows).to_batches()
 
@@ -128,7 +130,9 @@ def tally(questions: DataFrame, scratch: Scratch) -> Pinned:
     return scratch.pin(answers, repeats=repeats)
 
 
-def for_each_block(answers: Pinned, work: Callable[[Block], pa.Table], schema=QUESTIONS) -> DataFrame:
+def for_each_block(
+    answers: Pinned, work: Callable[[Block], pa.Table], schema=QUESTIONS
+) -> DataFrame:
     """Call ``work`` with every block, reduced to the occurrences whose fingerprint recurs."""
     return answers.frame.groupBy("block").applyInArrow(lambda rows: work(_gather(rows)), schema)
 

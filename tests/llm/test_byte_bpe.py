@@ -19,7 +19,7 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def encoding_of(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def ranks_in(file_name):
@@ -63,7 +63,10 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, codecs):
     rows = [(1, "<|endoftext|>"), (2, one_word), (3, "=" * 30_001), (4, prose(4, 200_000))]
     rows += odd_rows("It's  so.")
     ids = [encoding.encode_ordinary(text or "") for _, text in rows]
-    expected = [(*row, len(own), packed(own), (row[1] or "").encode()) for row, own in zip(rows, ids)]
+    expected = [
+        (doc_id, text, len(own), packed(own), (text or "").encode())
+        for (doc_id, text), own in zip(rows, ids)
+    ]
     docs = frame(spark, DOCUMENTS, rows).coalesce(2)
     assert_rows(tokenize(docs, codec, round_trip=True), expected)
     assert_rows(detokenize(tokenize(docs, codec), codec), expected)

@@ -51,11 +51,12 @@ def test_hits_match_brute_force_with_and_without_a_broadcast(spark, max_broadcas
     rows += [(6, "An item without a name, École, école"), (7, f"{prose(7, 100_000)} {QUESTION}")]
     rows += odd_rows(f"{QUESTION} short item x short item")
     marker = decontaminator(spark, max_broadcast_hashes=max_broadcast_hashes)
-    assert_rows(marker.mark(documents(spark, rows)).drop("text", "hit_spans"), brute_force(rows, ITEMS))
+    marked = marker.mark(documents(spark, rows))
+    assert_rows(marked.drop("text", "hit_spans"), brute_force(rows, ITEMS))
 
 
 def test_documents_or_only_their_spans_are_removed(spark):
-    clean = [(1, f"{prose(1, 50)} short item."), (2, None), (3, "Nothing here."), (3, "Nothing here.")]
+    clean = [(1, f"{prose(1, 50)} short item."), (2, None), *[(3, "Nothing here.")] * 2]
     docs = documents(spark, [*clean, (4, "- A SHORT item, indeed: short\nitem")])
     assert_rows(decontaminator(spark).remove_documents(docs), clean)
     assert_rows(

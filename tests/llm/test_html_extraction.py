@@ -9,10 +9,11 @@ SINGLE_PAGES = {
     "": "",
     "<html><head><title>T</title></head><body> </body>": "",
     "plain  text < 3 &amp more": "plain text < 3 & more",
-    "<p>a&nbsp;&lt;b&gt;\n &#233;&#x1F600; <b>bo</b>ld<br><p>next<p>cut <a href='x": "a <b> é😀 bold\nnext\ncut",
-    '<p title="a > b">one<script>x="</p><p>no"</script><!-- <p>no -->two<style>p{}</style>': "onetwo",
-    "<ul><li>one<li>two<ul><li>inner</ul><li>three</ul><table><tr><td>a<td>b</table>": "one\ntwo\ninner\nthree\na\nb",
-    "<P>text <span class=ad>buy <span>now</span></span>and<button>Go</button> <i hidden>x</i>more</P>": "text and more",
+    "<p>a&nbsp;&lt;b&gt;\n &#233;&#x1F600; <b>bo</b>ld": "a <b> é😀 bold",
+    "<p><b>first<br><p>next<p>cut <a href='x": "first\nnext\ncut",
+    '<p title="a > b">one<script>x="</p><p>no"</script><!-- <p>no -->two<style>p{}': "onetwo",
+    "<ul><li>1<li>2<ul><li>inner</ul><li>3</ul><table><tr><td>a<td>b": "1\n2\ninner\n3\na\nb",
+    "<P>a <span class=ad>buy <span>now</span></span>b<button>Go</button> <i hidden>x</i>c": "a b c",
     f"""<header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div id=cookieNotice>We use</div>
     <div class="layout sidebar-left"><main><article class="post tag-social"><header><h1>Title</h1>
     </header><p>{BODY}</p><div class="ad-slot"><p>Buy</p></div><h2 id=related-work>Work</h2>
@@ -20,7 +21,7 @@ SINGLE_PAGES = {
     <footer>Tags</footer></article><section id=comments><article>{prose("comment", 200)}</article>
     </section></main><aside>More</aside></div><footer>Imprint""": f"Title\n{BODY}\nWork\nA source",
     f"""<form><div><a href=/a>One</a> | <a href=/b>Second menu entry</a></div><div><h1>Title</h1>
-    <div>{BODY}</div><p style="display: none">no</p></div><div>Weather</div></form>""": f"Title\n{BODY}",
+    <div>{BODY}</div><p style="display: none">no</p></div><div>Weather</form>""": f"Title\n{BODY}",
     f"<div class='content sidebar-right'><p>{BODY}</div><div class=sidebar>Links</div>": BODY,
     "<div class=ad>Buy</div><article></article><footer>Imprint</footer>": "",
     f"<p>Short<div id=comments><article>{BODY}</article></div>": "Short",
@@ -64,5 +65,5 @@ def test_inside_an_article_only_what_nearly_all_pages_have_goes(spark):
 
 
 def test_an_article_under_many_urls_is_no_template(spark):
-    copies = [(f"http://a.example/?{n}", f"<p>{BODY}<div class=ad>{n}</div>", BODY) for n in range(9)]
+    copies = [(f"http://a.example/?{n}", f"<p>{BODY}<div class=ad>{n}", BODY) for n in range(9)]
     assert_extracts(spark, [*copies, copies[0], ("http://a.example/other", "<p>Other", "Other")])

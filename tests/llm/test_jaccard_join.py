@@ -36,17 +36,19 @@ def assert_matches_brute_force(spark, rows, join=JaccardJoin()):
 
 def word_sets(seed, count):
     chance = random.Random(seed)
-    return [(n, " ".join(chance.sample("abcdefghijklmnop", chance.randint(1, 9)))) for n in range(count)]
+    sets = (chance.sample("abcdefghijklmnop", chance.randint(1, 9)) for _ in range(count))
+    return list(enumerate(map(" ".join, sets)))
 
 
 def test_chains_short_texts_the_threshold_and_odd_rows(spark):
     words = prose("chain", 400).split()
     rows = [(100 - n, " ".join(words[10 * n : 10 * n + 100])) for n in range(25)]
     rows += [(200 + n, edited(prose("article", 150), n, n % 8)) for n in range(20)]
-    rows += [(300, "Two WORDS"), (301, " two\twords\n"), (302, "two words more"), (303, "É"), (304, "é")]
+    rows += enumerate(["Two WORDS", " two\twords\n", "two words more", "É", "é"], 300)
     exact = prose("threshold", 104).split()
     rows += [(400, " ".join(exact)), (401, " ".join(exact[:79])), (402, " ".join(exact[26:]))]
-    assert_matches_brute_force(spark, rows + odd_rows(prose("article", 150)), JaccardJoin(block_bytes=4000))
+    rows += odd_rows(prose("article", 150))
+    assert_matches_brute_force(spark, rows, JaccardJoin(block_bytes=4000))
 
 
 def test_links_that_no_centre_finds_are_not_lost(spark, either_join):

@@ -30,7 +30,8 @@ def profiles(spark):
 
 def plain_profile(text, dimensions):
     def vector(letter, turns):
-        bits = np.unpackbits(np.frombuffer(shake_128(letter.encode()).digest(dimensions // 8), "u1"))
+        random_bytes = shake_128(letter.encode()).digest(dimensions // 8)
+        bits = np.unpackbits(np.frombuffer(random_bytes, np.uint8))
         return np.roll(1 - 2 * bits.astype(int), turns)
 
     letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")

@@ -28,7 +28,8 @@ def brute_force(rows, min_sites, keep_first=False):
 
     for doc_id, text, site in rows:
         kept = [line for line in lines_of(text) if stays(content(line), doc_id)]
-        yield doc_id, text and "\n".join(kept), site, len(lines_of(text)), len(lines_of(text)) - len(kept)
+        n_lines = len(lines_of(text))
+        yield doc_id, text and "\n".join(kept), site, n_lines, n_lines - len(kept)
 
 
 def test_only_lines_of_enough_sites_go(spark, either_join):

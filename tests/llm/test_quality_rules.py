@@ -90,7 +90,7 @@ def test_an_ablation_equals_a_policy_without_the_rule(spark):
     ledger = frame(spark, "failed_bits bigint, n_words bigint", [(mask(f), 3) for f in failures])
     expected = []
     for rule in RULES:
-        fatal, warnings = (set(rules) - {rule} for rules in (PROSE_POLICY.fatal, PROSE_POLICY.warnings))
+        fatal, warnings = set(PROSE_POLICY.fatal) - {rule}, set(PROSE_POLICY.warnings) - {rule}
         milder = replace(PROSE_POLICY, fatal=fatal, warnings=warnings)
         regained = sum(keeps(milder, failed) - keeps(PROSE_POLICY, failed) for failed in failures)
         failing = [failed - {rule} for failed in failures if rule in failed]

@@ -68,5 +68,10 @@ def test_layout_is_kept_and_levels_go_on_while_anything_repeats(spark):
     result = remove_repeated_passages(documents(spark, rows))
     assert_rows(
         result.select("doc_id", "text", "removed_spans", "longest_repeat"),
-        [(*rows[0], [], 80), (2, " A\n\nB\tC", [(1, 91)], 80), (3, "", [(0, 21)], 20), (*rows[3], [], 0)],
+        [
+            (*rows[0], [], 80),
+            (2, " A\n\nB\tC", [(1, 91)], 80),
+            (3, "", [(0, 21)], 20),
+            (*rows[3], [], 0),
+        ],
     )

@@ -77,7 +77,8 @@ def test_texts_of_few_phrases_repeat_by_chance_at_any_length(spark, many_ranges,
 
 def test_repeats_within_a_document_stay_unless_an_earlier_one_has_them(spark):
     chorus = prose("chorus", 12) + " "
-    assert_matches_brute_force(spark, [(1, chorus * 9), (2, f"again {chorus * 5}")], shard_bytes=500)
+    rows = [(1, chorus * 9), (2, f"again {chorus * 5}")]
+    assert_matches_brute_force(spark, rows, shard_bytes=500)
 
 
 def test_a_very_long_text_is_read_to_its_end(spark):

@@ -50,7 +50,8 @@ def test_the_longest_rule_wins_without_a_join(spark):
     chance = random.Random(1)
 
     def address():
-        host = ".".join([*chance.choices("abcd", k=chance.randrange(4)), chance.choice(["net", "org"])])
+        labels = chance.choices("abcd", k=chance.randrange(4))
+        host = ".".join([*labels, chance.choice(["net", "org"])])
         return host, "/" + "".join(chance.choices("xy/", k=chance.randrange(4)))
 
     rules = [(chance.choice(["allow", "block"]), *address()) for _ in range(80)]
@@ -64,7 +65,8 @@ def test_the_longest_rule_wins_without_a_join(spark):
 def test_odd_rules(spark):
     url = "http://a.net/x"
     rules = [("allow", "A.net", None), ("allow", "A.net", None), ("block", None, "/x")]
-    assert_rows(judged(spark, [url], rules, default="block"), [(url, "a.net", "/x", "a.net", "allow")])
+    allowed = judged(spark, [url], rules, default="block")
+    assert_rows(allowed, [(url, "a.net", "/x", "a.net", "allow")])
     assert_rows(judged(spark, [url], [], default="block"), [(url, "a.net", "/x", None, "block")])
     for malformed in [(None, "net", "/"), ("block", "net", "x")]:
         with pytest.raises(ValueError):
