@@ -95,7 +95,11 @@ def to_date(text: Column) -> Column:
 
 
 def to_timestamp(text: Column) -> Column:
-    """ISO-style text as a UTC ``timestamp_ntz``. An offset or zone after the seconds is applied."""
+    """ISO-style text as a UTC ``timestamp_ntz``. An offset or zone after the seconds is applied.
+
+    A time that this moves out of the years 1 to 9999 is unreadable, like any other overflow: it has
+    no four-digit year, and neither SQL's standard type nor Python's can hold it.
+    """
     minutes = f"[ T]{_FIELD}:{_FIELD}"
     plain = f"{_YEAR}(?:-{_FIELD}(?:-{_FIELD}(?:{minutes}(?:{_SECONDS})?)?)?)?"
     zoned = f"{_YEAR}-{_FIELD}-{_FIELD}{minutes}{_SECONDS} ?[A-Za-z+-][!-~]*"

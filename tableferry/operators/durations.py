@@ -18,6 +18,8 @@ from tableferry.storage import pin, store
 _CATEGORIES = ["worker_class", "lob_mode"]
 _CATEGORY_SLOTS = 128
 _RIDGE = 1e-4
+# Beyond this, the exponential function gives infinity or zero in double precision.
+_LARGEST_EXPONENT = 700
 
 
 @dataclass(frozen=True)
@@ -25,38 +27,40 @@ class DurationModel:
     """A ridge regression of the logarithm of the duration on the logarithm of an export's size.
 
     Speeds multiply, so worker class and handling of large values add on that scale, and a squared
-    term bends the line where fixed start-up time takes over. Training is one distributed pass that
-    sums a small matrix. Predictions stay within the durations seen, so they are always positive
-    and finite.
+    term bends the line where fixed start-up time takes over. Beyond the ``log_sizes`` seen in
+    training the curve goes on straight, so that a far larger export gets a far longer prediction.
+    Training is one distributed pass that sums a small matrix.
     """
 
     regression: PipelineModel | None
     median_seconds: float | None
-    shortest_seconds: float | None
-    longest_seconds: float | None
+    log_sizes: tuple[float, float]
 
     @classmethod
     def train(cls, tasks: DataFrame) -> DurationModel:
         """Learn from the tasks that have ``actual_seconds``."""
         seconds = F.col("actual_seconds").cast("double")
         examples = pin(
-            _with_features(tasks.where(seconds > 0)).withColumn("label", F.log(seconds)),
+            tasks.where(seconds > 0).withColumn("label", F.log(seconds)),
             median=F.percentile_approx(seconds, 0.5),
-            shortest=F.min(seconds),
-            longest=F.max(seconds),
+            varied=F.min(seconds) < F.max(seconds),
+            smallest=F.zeroifnull(F.min(_log_size())),
+            largest=F.zeroifnull(F.max(_log_size())),
         )
-        median, shortest, longest = examples.metrics.values()
-        regression = _pipeline().fit(examples.frame) if shortest != longest else None
-        return cls(regression, median, shortest, longest)
+        figures, regression = examples.metrics, None
+        log_sizes = figures["smallest"], figures["largest"]
+        if figures["varied"]:
+            features = _numeric_features(log_sizes)
+            regression = _pipeline(list(features)).fit(examples.frame.withColumns(features))
+        return cls(regression, figures["median"], log_sizes)
 
     def predict(self, tasks: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, which is null only if there was nothing to learn from."""
         if self.regression is None:
             return tasks.withColumn("predicted_seconds", F.lit(self.median_seconds).cast("double"))
-        seconds = F.greatest(F.exp("prediction"), F.lit(self.shortest_seconds))
-        bounded = F.least(seconds, F.lit(self.longest_seconds))
-        scored = self.regression.transform(_with_features(tasks))
-        return scored.select(*tasks.columns, bounded.alias("predicted_seconds"))
+        seconds = F.exp(_within(F.col("prediction"), -_LARGEST_EXPONENT, _LARGEST_EXPONENT))
+        scored = self.regression.transform(tasks.withColumns(_numeric_features(self.log_sizes)))
+        return scored.select(*tasks.columns, seconds.alias("predicted_seconds"))
 
     def errors(self, predictions: DataFrame) -> DataFrame:
         """One row: the mean absolute log error of the model and of always guessing the median."""
@@ -89,13 +93,14 @@ def forecast_durations(
     return model, predictions.select("task_id", "actual_seconds", "predicted_seconds")
 
 
-def _numeric_features() -> dict[str, Column]:
+def _numeric_features(log_sizes: tuple[float, float]) -> dict[str, Column]:
     """An estimate that is null or not positive is unknown; a flag then stands in for it."""
     log_rows, log_width = F.log("estimated_rows"), F.log("avg_row_bytes")
-    log_size = log_rows + log_width
+    log_size = _log_size()
+    nearest_seen = _within(log_size, *log_sizes)
     terms = {
         "log_size": log_size,
-        "log_size_squared": log_size * log_size,
+        "log_size_squared": nearest_seen * (2 * log_size - nearest_seen),
         "only_log_rows": F.when(F.isnull(log_width), log_rows),
         "only_log_width": F.when(F.isnull(log_rows), log_width),
         "rows_unknown": F.isnull(log_rows).cast("double"),
@@ -105,16 +110,20 @@ def _numeric_features() -> dict[str, Column]:
     return {name: F.zeroifnull(term) for name, term in terms.items()}
 
 
-def _with_features(tasks: DataFrame) -> DataFrame:
-    return tasks.withColumns(_numeric_features())
+def _log_size() -> Column:
+    return F.log("estimated_rows") + F.log("avg_row_bytes")
 
 
-def _pipeline() -> Pipeline:
+def _within(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _pipeline(numeric_features: list[str]) -> Pipeline:
     """Hashing the categories keeps the model small whatever values turn up, and skips nulls."""
     return Pipeline(
         stages=[
             FeatureHasher(inputCols=_CATEGORIES, outputCol="kinds", numFeatures=_CATEGORY_SLOTS),
-            VectorAssembler(inputCols=[*_numeric_features(), "kinds"], outputCol="features"),
+            VectorAssembler(inputCols=[*numeric_features, "kinds"], outputCol="features"),
             LinearRegression(solver="normal", regParam=_RIDGE, standardization=False),
         ]
     )

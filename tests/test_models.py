@@ -57,6 +57,14 @@ def test_durations_beat_the_median_and_ignore_later_polls(spark):
     assert dict(rows_of(blind.drop("actual_seconds"))) == pytest.approx(predicted)
 
 
+def test_predictions_keep_growing_far_beyond_the_exports_seen(spark):
+    earlier = list(random_tasks(200, EARLIER, 1))
+    largest = max(task[3] or 0 for task in earlier)
+    later = [(LATER, "small", "none", largest * times, 500, None) for times in (1, 100, 10_000)]
+    seconds = [row[2] for row in sorted(rows_of(forecast(spark, earlier + later)[1]))]
+    assert all(30 < longer / shorter < 1000 for shorter, longer in zip(seconds, seconds[1:]))
+
+
 @pytest.mark.parametrize("durations, expected", [([], None), ([0], None), ([90], 90), ([9, 9], 9)])
 def test_durations_with_next_to_nothing_to_learn_from(spark, durations, expected):
     earlier = [(EARLIER, "small", "none", 10, 10, seconds) for seconds in durations]
