@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.functions import wildcards
-from tableferry.functions.json_text import as_string, member, parse_document
+from tableferry.functions.json_text import as_string, is_json, member, parse_document
 from tableferry.functions.planning import computed_once
 from tableferry.operators.joins import join_many_to_many
+from tableferry.session import shuffle_partitions
 from tableferry.storage import pin
 
 # The member names of a rule document, and the values that matter.
@@ -37,7 +38,8 @@ def selected_tables(tasks: DataFrame, mappings: str = "table_mappings") -> DataF
     """Add the ``table_name`` and ``rule_action`` of each document's first selection rule.
 
     That rule decides even if it excludes its table or names none. A document that yields no name
-    gets ``status_code`` 500 and an ``error`` code, and never stops the job.
+    gets ``status_code`` 500 and an ``error`` code, and never stops the job. Of repeated members,
+    the last counts.
     """
     document, rule = F.col("_document"), F.col("_first_rule")
     found = F.col("_name") != ""
@@ -75,6 +77,8 @@ def covered_tables(
         in_schema = wildcards.matches_pattern(F.col("folded_schema"), rule["schema"])
         return in_schema & wildcards.matches_pattern(F.col("folded_table"), rule["table"])
 
+    # A rule may match every table, so even a small catalog is spread over all tasks.
+    tables = tables.repartition(shuffle_partitions(tables.sparkSession), "table_name")
     return (
         join_many_to_many(_with_anchors(tables, inclusions.metrics["kinds"]), inclusions, "anchors")
         .where(matches(F.col("inclusion")) & ~F.exists("exclusions", matches))
@@ -89,14 +93,28 @@ def _parse(tasks: DataFrame, mappings: str) -> DataFrame:
     def ends_search(rule: Column) -> Column:
         return F.is_variant_null(rule) | _is_selection(rule)
 
+    text = F.col(mappings)
+    document = F.coalesce(parse_document(text), F.when(is_json(text), _last_members(text)))
     return (
-        tasks.withColumn("_document", parse_document(F.col(mappings)))
+        tasks.withColumn("_document", document)
         .withColumn("_rules", member(F.col("_document"), RULES, as_type="array<variant>"))
         .withColumn("_first_rule", F.get(F.filter("_rules", ends_search), 0))
         .withColumn("_name", as_string(member(F.col("_first_rule"), OBJECT_LOCATOR, TABLE_NAME)))
     )
 
 
+def _last_members(text: Column) -> Column:
+    """A document with repeated members, which no variant holds, cut down to those that matter.
+
+    Reading JSON into a struct overwrites a member each time that it occurs.
+    """
+    locator = f"struct<`{SCHEMA_NAME}`: variant, `{TABLE_NAME}`: variant>"
+    members = f"`{RULE_TYPE}` variant, `{RULE_ACTION}` variant, `{OBJECT_LOCATOR}` {locator}"
+    texts = F.from_json(text, f"{RULES} array<string>")[RULES]
+    rules = F.transform(texts, lambda rule: F.from_json(rule, members))
+    return F.parse_json(F.to_json(F.struct(rules.alias(RULES))))
+
+
 def _is_selection(rule: Column) -> Column:
     return member(rule, RULE_TYPE, as_type="string") == SELECTION
 

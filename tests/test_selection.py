@@ -58,6 +58,20 @@ def test_mistyped_and_repeated_members_never_stop_the_job(spark):
     assert_rows(covered_tables(tasks, frame(spark, TABLES_SCHEMA, [("5", "5", "")])), [])
 
 
+def test_the_last_of_repeated_members_counts(spark):
+    valid = document(5, rule("A"))
+    texts = [
+        valid.replace('"rule-type"', '"rule-id": 1, "rule-id": 2, "rule-type"'),
+        valid.replace('"rule-type"', '"rule-type": "other", "rule-type"'),
+        valid.replace('"table-name"', '"table-name": "B", "table-name"'),
+        valid.replace('"rules"', '"rules": [], "rules"'),
+    ]
+    tasks = frame(spark, TASKS_SCHEMA, enumerate(texts))
+    assert_rows(selected_tables(tasks).select("table_name"), [("A",)] * len(texts))
+    covered = covered_tables(tasks, frame(spark, TABLES_SCHEMA, [("a", "s", ""), ("b", "s", "")]))
+    assert_rows(covered, [(n, "a", True) for n in range(len(texts))])
+
+
 def test_a_filter_on_the_name_does_not_parse_again(spark):
     selected = selected_tables(spark.range(1).selectExpr("string(id) AS table_mappings"))
     filtered = selected.where("table_name IS NOT NULL")
