@@ -1,12 +1,13 @@
 """Load order and cutover groups from foreign keys.
 
-All three jobs shorten or shrink the graph in every pass, so a chain of n links takes about log(n)
-passes rather than n. Every pass is stored in the shared folder, and joins go through ``lookup``,
-because one hub may be the parent of a large part of the graph.
+The jobs shorten or shrink the graph in every pass, so a chain of n links takes about log(n) passes
+rather than n. The exception is ``load_waves`` on a deep mesh too large for one task's piece, which
+takes a pass each time that its longest path crosses into another piece. Every pass is stored in the
+shared folder, and joins go through ``lookup``, because one hub may be the parent of many nodes.
 """
 
 from tableferry.operators.dependencies.groups import cutover_groups
-from tableferry.operators.dependencies.hierarchy import parent_first_layers
+from tableferry.operators.dependencies.hierarchy import parent_first_layers, with_ancestors
 from tableferry.operators.dependencies.waves import load_waves
 
-__all__ = ["cutover_groups", "load_waves", "parent_first_layers"]
+__all__ = ["cutover_groups", "load_waves", "parent_first_layers", "with_ancestors"]

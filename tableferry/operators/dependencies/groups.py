@@ -6,14 +6,11 @@ leader, the node with the lowest hash that it can reach, until no edge is left.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.dependencies import pieces
-from tableferry.operators.dependencies.links import by_home, known_links
+from tableferry.operators.dependencies.links import by_home, known_links, tasks_for
 from tableferry.operators.joins import fits_broadcast, lookup
 from tableferry.storage import Pinned, pin
 
@@ -23,7 +20,7 @@ _ENDS = ("child", "parent")
 def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
     """Per table, the ``group_size`` of its group and, as ``group_name``, its smallest name."""
     nodes = tables.select(F.col("table_name").alias("node"))
-    members = connected_groups(nodes, known_links(tables, links), arrange=by_home).frame
+    members = connected_groups(nodes, known_links(tables, links)).frame
     groups = members.groupBy("leader").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
     )
@@ -32,17 +29,18 @@ def cutover_groups(tables: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def connected_groups(
-    nodes: DataFrame, edges: Pinned, arrange: Callable[[DataFrame], DataFrame] | None = None
-) -> Pinned:
+def connected_groups(nodes: DataFrame, edges: Pinned) -> Pinned:
     """Give each ``node`` a ``leader`` that it shares with exactly the nodes it is connected to.
 
-    ``edges`` lead from ``child`` to ``parent``, in either direction. ``arrange`` may partition them
-    for the first pass so that connected edges meet in one task, which saves passes.
+    ``edges`` join a ``child`` and a ``parent``. If they have a ``home``, the first pass gives each
+    task whole homes, which saves passes.
     """
     contractions = []
     while edges.rows:
-        graph = arrange(edges.frame) if arrange and not contractions else _in_full_pieces(edges)
+        if "home" in edges.frame.columns:
+            graph = by_home(edges.frame, edges.rows)
+        else:
+            graph = edges.frame.coalesce(tasks_for(edges.frame, edges.rows))
         leaders = pin(_choose_leaders(graph, seed=len(contractions)))
         contractions.append(leaders)
         edges = pin(_between_leaders(edges.frame, leaders))
@@ -50,10 +48,6 @@ def connected_groups(
     return _follow_all(alone, _compose(contractions))
 
 
-def _in_full_pieces(edges: Pinned) -> DataFrame:
-    return edges.frame.coalesce(math.ceil(edges.rows / pieces.PIECE_ROWS))
-
-
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["child"].dataType.simpleString()
     return (

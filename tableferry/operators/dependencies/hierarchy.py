@@ -46,6 +46,23 @@ def parent_first_layers(rows: DataFrame, key: str, parent_key: str) -> DataFrame
     )
 
 
+def with_ancestors(rows: DataFrame, key: str, parent_key: str, start: Pinned) -> Pinned:
+    """Each distinct ``node`` of ``start``, and all that their chains of parents name.
+
+    After n passes all nodes within 2^n - 1 links are known, and ``jumps`` spans 2^n links.
+    """
+    jumps = pin(rows.select(named(key).alias("node"), named(parent_key).alias("above")).dropna())
+    reached = start
+    while jumps.rows:
+        further = lookup(jumps.frame, reached, "node", "semi").select("above")
+        known, reached = reached.rows, pin(reached.frame.union(further).distinct())
+        if reached.rows == known:
+            break
+        twice = lookup(jumps.frame, jumps.renamed(node="above", above="beyond"), "above")
+        jumps = pin(twice.select("node", F.col("beyond").alias("above")))
+    return reached
+
+
 def _jump_to_ancestors(state: Pinned) -> DataFrame:
     """``top`` is the highest ancestor known so far, ``steps`` away; ``above`` is its parent."""
     ancestors = state.renamed(

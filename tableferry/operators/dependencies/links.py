@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators.dependencies import pieces
 from tableferry.operators.joins import lookup
+from tableferry.session import shuffle_partitions
 from tableferry.storage import Pinned, pin
 
 _MOST_STEPS = 2**40
@@ -31,10 +33,15 @@ def known_links(tables: DataFrame, links: DataFrame) -> Pinned:
     return pin(known.where(F.col("child") != F.col("parent")).distinct())
 
 
-def by_home(links: DataFrame) -> DataFrame:
-    """Ranges keep most schemas within one partition, and spread a large one over several."""
+def by_home(links: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows as full pieces. Ranges keep most homes whole and spread a large one."""
     order = ("home", "child", "parent")
-    return links.repartitionByRange(*order).sortWithinPartitions(*order)
+    return links.repartitionByRange(tasks_for(links, rows), *order).sortWithinPartitions(*order)
+
+
+def tasks_for(links: DataFrame, rows: int) -> int:
+    """As few tasks as give each a full piece, since every border between two may cost a pass."""
+    return min(rows // pieces.PIECE_ROWS + 1, shuffle_partitions(links.sparkSession))
 
 
 def add_steps(first: Column, second: Column) -> Column:

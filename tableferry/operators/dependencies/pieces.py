@@ -7,7 +7,6 @@ the fewer passes over the whole graph are left to do.
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,24 +42,37 @@ def settle_waves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     for rows in _pieces(batches):
         tables, links = rows[rows.parent.isna()], rows[rows.parent.notna()]
-        waiting, waves = dict(zip(tables.child, tables.open)), dict(zip(tables.child, tables.floor))
-        children = defaultdict(list)
-        for child, parent, steps in zip(links.child, links.parent, links.steps):
-            if child in waiting:
-                children[parent].append((child, steps))
-        settled = [table for table, parents in waiting.items() if not parents]
-        for parent in settled:
-            for child, steps in children[parent]:
-                waves[child] = max(waves[child], waves[parent] + steps)
-                waiting[child] -= 1
-                if not waiting[child]:
-                    settled.append(child)
-        is_open = np.fromiter(waiting.values(), bool)
+        names = pd.Index(tables.child)
+        children, parents = names.get_indexer(links.child), names.get_indexer(links.parent)
+        inner = (children >= 0) & (parents >= 0)
+        waiting, waves = (tables[name].to_numpy(np.int64, copy=True) for name in ("open", "floor"))
+        steps = links.steps.to_numpy(np.int64)[inner]
+        _peel(children[inner], parents[inner], steps, waiting, waves)
         yield tables.assign(
-            open=np.where(is_open, tables.open, 0),
-            floor=np.where(is_open, tables.floor, list(waves.values())),
+            open=np.where(waiting, tables.open, 0), floor=np.where(waiting, tables.floor, waves)
         )
-        yield links[~links.child.isin(settled)]
+        yield links[~links.child.isin(names[waiting == 0])]
+
+
+def _peel(
+    children: np.ndarray,
+    parents: np.ndarray,
+    steps: np.ndarray,
+    waiting: np.ndarray,
+    waves: np.ndarray,
+) -> None:
+    """Pass the waves of settled tables on to their children, a whole layer at a time, in place."""
+    by_parent = np.argsort(parents)
+    fan_out = np.bincount(parents, minlength=len(waiting))
+    stops, layer = np.cumsum(fan_out), np.flatnonzero(waiting == 0)
+    while len(layer):
+        sizes = fan_out[layer]
+        shifts = np.repeat(stops[layer] - np.cumsum(sizes), sizes)
+        links = by_parent[shifts + np.arange(len(shifts))]
+        np.maximum.at(waves, children[links], waves[parents[links]] + steps[links])
+        reached, times = np.unique(children[links], return_counts=True)
+        waiting[reached] -= times
+        layer = reached[waiting[reached] == 0]
 
 
 def _lowest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:

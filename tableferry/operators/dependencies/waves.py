@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.dependencies import pieces
+from tableferry.operators.dependencies.groups import connected_groups
 from tableferry.operators.dependencies.links import add_steps, by_home, homes, known_links
 from tableferry.operators.joins import lookup
 from tableferry.storage import Pinned, pin
 
+# If so many passes still make progress, the links evidently do not follow the schemas.
+_PASSES_BY_SCHEMA = 3
+
 
 def load_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
     """Per table, its distinct ``parents`` and its ``wave``: its longest chain of parents.
@@ -22,24 +26,36 @@ def load_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
     The wave is null for a table that lies on a cycle or leads into one. Those are all that is left
     once a pass settles no further table.
     """
-    edges = known_links(tables, links).frame
+    edges = known_links(tables, links)
     floors = homes(tables).withColumn("steps", F.lit(0).cast("long"))
-    bounds = floors.unionByName(edges.withColumn("steps", F.lit(1)), allowMissingColumns=True)
+    bounds = floors.unionByName(edges.frame.withColumn("steps", F.lit(1)), allowMissingColumns=True)
     settled = F.count_if(_is_settled())
-    state, settled_before = pin(_settle(bounds), settled=settled), 0
-    while state.metrics["settled"] not in (settled_before, state.rows):
-        settled_before = state.metrics["settled"]
+    state, counts = pin(_settle(bounds, 2 * edges.rows), settled=settled), [0]
+    while state.metrics["settled"] not in (counts[-1], state.rows):
+        counts.append(state.metrics["settled"])
         bounds = _absorb_settled_parents(_skip_chained_parents(_open_bounds(state), state), state)
-        state = pin(_settle(bounds).unionByName(state.frame.where(_is_settled())), settled=settled)
+        if len(counts) == _PASSES_BY_SCHEMA + 1:
+            bounds = _at_home_in_groups(bounds)
+        unsettled = _settle(bounds, state.rows - counts[-1])
+        state = pin(unsettled.unionByName(state.frame.where(_is_settled())), settled=settled)
     return (
         state.frame.where(_is_settled())
-        .unionByName(edges, allowMissingColumns=True)
+        .unionByName(edges.frame, allowMissingColumns=True)
         .groupBy(F.col("child").alias("table_name"))
         .agg(F.count("parent").alias("parents"), F.max("floor").cast("int").alias("wave"))
     )
 
 
-def _settle(bounds: DataFrame) -> DataFrame:
+def _at_home_in_groups(bounds: DataFrame) -> DataFrame:
+    """Give the tables that open bounds still connect one home, whatever their schemas are."""
+    stored = pin(bounds)
+    nodes = stored.frame.where(F.isnull("parent")).select(F.col("child").alias("node"))
+    groups = connected_groups(nodes, stored.part(F.isnotnull("parent"), "child", "parent"))
+    with_leaders = lookup(stored.frame, groups.renamed(node="child"), "child")
+    return with_leaders.withColumn("home", F.hash("leader")).drop("leader")
+
+
+def _settle(bounds: DataFrame, rows: int) -> DataFrame:
     """The state after each task has settled what it can: a row per table and per open bound."""
     is_floor = F.isnull("parent")
     tables = bounds.groupBy("home", "child").agg(
@@ -49,7 +65,7 @@ def _settle(bounds: DataFrame) -> DataFrame:
         F.max(F.when(~is_floor, F.col("steps"))).alias("next_steps"),
     )
     state = tables.unionByName(bounds.where(~is_floor), allowMissingColumns=True)
-    return by_home(state).mapInPandas(pieces.settle_waves, state.schema)
+    return by_home(state, rows).mapInPandas(pieces.settle_waves, state.schema)
 
 
 def _open_bounds(state: Pinned) -> DataFrame:

@@ -72,6 +72,19 @@ def test_a_deep_braid_within_a_schema_takes_few_passes(spark, few_passes):
     assert_rows(waves, [("hub", 0, 0), *((f"t{n}", min(n, 3) + 1, n + 1) for n in range(2000))])
 
 
+@pytest.mark.parametrize("braids, piece_rows", [(1, pieces.PIECE_ROWS), (10, 2500)])
+def test_braids_across_schemas_take_few_passes(spark, few_passes, monkeypatch, braids, piece_rows):
+    monkeypatch.setattr(pieces, "PIECE_ROWS", piece_rows)
+    links = [(f"t{n}", f"t{n - back * braids}") for n in range(2000) for back in (1, 2)]
+    tables = [(f"t{n}", f"schema{n}") for n in range(2000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        waves = dependencies.load_waves(
+            frame(spark, "table_name string, source_schema string", tables),
+            frame(spark, "child_table string, parent_table string", links),
+        )
+    assert_rows(waves, [(f"t{n}", min(n // braids, 2), n // braids) for n in range(2000)])
+
+
 def test_cutover_groups(graph, few_passes, either_join):
     groups = {name: {name} for name in NAMES}
     for child, parents in PARENTS.items():
