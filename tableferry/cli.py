@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError
 from tableferry.operators.conform import DEFAULT_MAX_CHARS, LOSSLESS_RULES, LoadRules
-from tableferry.plans.collect import collect_stage
+from tableferry.plans.collect import collect_catalog, collect_stage
 from tableferry.plans.load import LOAD_MODES
 from tableferry.plans.migrate import migrate_table
 from tableferry.plans.workflow import run_workflow
 from tableferry.queries import all_jobs
-from tableferry.queries.inputs import read_staged, read_tables, write_staged
+from tableferry.queries.inputs import read_tables, write_staged
 from tableferry.sources.catalogs import Catalog, FolderCatalog, MetastoreCatalog
 from tableferry.sources.csv_files import DEFAULT_FORMAT, LOSSLESS_FORMAT
 from tableferry.sources.database import SETTINGS_PREFIX, Database
+from tableferry.sources.exports import ExportFolders
 from tableferry.sources.folder_target import FolderDestination
 from tableferry.sources.stages import FileStage
 from tableferry.sources.target import Destination
@@ -53,7 +54,8 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    name, stage = arguments.table_name, FileStage(spark, _catalog(spark, arguments))
+    name = arguments.table_name
+    stage = FileStage(spark, _catalog(spark, arguments), arguments.in_blocks)
     target = _destination(spark, arguments).table(name)
     report = migrate_table(name, stage, target, _rules(arguments), arguments.mode)
     for row in report.sample:
@@ -67,8 +69,9 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _workflow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     tasks, polls = read_tables(spark, arguments.data_dir, "export_tasks", "task_polls")
-    staged, catalog = read_staged(spark, arguments.data_dir)
-    _deliver(run_workflow(tasks, polls, staged, catalog, _destination(spark, arguments)), arguments)
+    catalog = collect_catalog(spark, _catalog(spark, arguments))
+    destination = _destination(spark, arguments)
+    _deliver(run_workflow(tasks, polls, ExportFolders(), catalog, destination), arguments)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -150,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--id-columns", nargs="*", help="instead of all whose name contains 'id'")
     migrate.add_argument("--max-chars", type=_max_chars, default=DEFAULT_MAX_CHARS)
     migrate.add_argument("--on-error", choices=("null", "fail"), default="null")
+    migrate.add_argument("--in-blocks", action="store_true", help="share huge files among tasks")
 
     collect = commands.add_parser(
         "collect", parents=[catalog, data], help="gather all exports into the tables that jobs read"
@@ -157,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.set_defaults(action=_collect)
 
     workflow = commands.add_parser(
-        "workflow", parents=[data, target, output], help="load the table of every finished export"
+        "workflow", parents=[catalog, data, target, output], help="load every finished export"
     )
     workflow.set_defaults(action=_workflow)
 

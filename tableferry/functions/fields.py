@@ -16,12 +16,16 @@ UPDATE_FLAG = "U"
 DELETE_FLAG = "D"
 
 # The possessive group keeps the match linear and off the stack, however many quotes a field holds.
-_QUOTED = r'(?:"[^"]*")++'
+_QUOTED = r'(?:"[^"]*+")++'
+# Only a quote at the start of a field has a meaning. Any later one, as in 5" disk, is plain text.
+_ANY_FIELD = f"(?:{_QUOTED})?+[^,]*+"
+_CLOSED_FIELD = f'(?:{_QUOTED})?+(?!")[^,]*+'
+_WELL_FORMED_FIELD = f'(?>{_QUOTED}|(?!")[^,]*+)'
 
 
 def raw_fields(record: Column) -> Column:
     """All fields of a record, flag first, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
@@ -32,6 +36,20 @@ def field_count(record: Column) -> Column:
     return F.when(record.contains('"'), separators).otherwise(commas) + 1
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts a record leaves a quoted field open."""
+    return ~_consists_of(text, _CLOSED_FIELD)
+
+
+def has_text_after_quotes(record: Column) -> Column:
+    """Whether a quoted field of a complete record goes on after its closing quote."""
+    return record.contains('"') & ~_consists_of(record, _WELL_FORMED_FIELD)
+
+
+def _consists_of(text: Column, field: str) -> Column:
+    return text.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
 def has_flag(record: Column, flag: str) -> Column:
     """Whether field 0, quoted or not, is exactly ``flag``."""
     return F.substring_index(record, ",", 1).isin(flag, f'"{flag}"')

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.planning import constant
@@ -84,7 +84,11 @@ def assign_batches(rows: DataFrame, batch_rows: int = BATCH_ROWS) -> Batches:
     number is its position in its partition plus the rows of all partitions before, so only one
     count per partition leaves the executors.
     """
-    serial = _store_with_serials(rows)
+    seen = Observation()
+    serial = _store_with_serials(rows.observe(seen, F.count("*").alias("rows")))
+    if seen.get["rows"] < batch_rows:
+        only_batch = F.lit(0).cast("bigint")
+        return Batches(serial.drop(_SERIAL, _PARTITION).withColumn(BATCH, only_batch), range(1))
     sizes = dict(serial.groupBy(_PARTITION).count().collect())
     partitions = range(max(sizes, default=0) + 1)
     *starts, total = accumulate((sizes.get(partition, 0) for partition in partitions), initial=0)

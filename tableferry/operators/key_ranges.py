@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate, pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import named
+from tableferry.functions.names import backquoted, named
 from tableferry.functions.planning import constant
+from tableferry.storage import literal_path
 
 # A bound's rank is off by at most this fraction of the rows.
 RANK_ERROR = 0.0002
@@ -61,6 +65,29 @@ def range_predicates(quoted_key: str, bounds: Sequence[int]) -> list[str]:
     ]
 
 
+def scan_in_ranges(stored: DataFrame, key: str, ranges: int) -> DataFrame:
+    """Read a plain scan of Parquet files again, as independent scans of ranges of an integer key.
+
+    The bounds are the last keys of files, and a range opens only the files that reach into it. If
+    the files are in key order, each is read once. One row per file comes to the session.
+    """
+    value, reader = named(key), stored.sparkSession.read.schema(stored.schema)
+    figures = F.min(value), F.max(value), F.count(value), F.count_if(value.isNull())
+    per_file = stored.groupBy(F.input_file_name()).agg(*figures)
+    files = per_file.toDF("path", "first", "last", "keyed", "nulls").collect()
+    in_order = sorted((file for file in files if file.keyed), key=lambda file: file.last)
+    ranks = list(accumulate(file.keyed for file in in_order))
+    wanted = (ranks[-1] * part / ranges for part in range(1, ranges) if ranks)
+    bounds = sorted({in_order[bisect_left(ranks, rank)].last for rank in wanted})
+
+    scans, predicates = [], range_predicates(backquoted(key), bounds)
+    for predicate, (low, high) in zip(predicates, pairwise([-math.inf, *bounds, math.inf])):
+        own = {file.path for file in in_order if file.last > low and file.first <= high}
+        own |= {file.path for file in files if file.nulls and not scans}
+        scans.append(reader.parquet(*map(literal_path, sorted(own))).where(predicate))
+    return reduce(DataFrame.union, scans)
+
+
 def _quantiles(rows: DataFrame, column: str, parts: int, rank_error: float) -> list[float]:
     if parts < 2:
         return []

@@ -4,68 +4,48 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import LoadRefused
 from tableferry.operators.catalog import COLUMNS_SCHEMA, TABLES_SCHEMA, CatalogFrames
-from tableferry.operators.joins import lookup
-from tableferry.session import small_frame
-from tableferry.sources.catalogs import Catalog
-from tableferry.sources.large_files import collect_records
-from tableferry.storage import SmallFiles
+from tableferry.session import run_concurrently, small_frame
+from tableferry.sources.catalogs import Catalog, CatalogEntry
+from tableferry.sources.exports import ExportFolders
+from tableferry.sources.large_files import unclosed_quote
 
+_LOOKUPS_AT_ONCE = 16
 
-def collect_stage(spark: SparkSession, catalog: Catalog) -> tuple[DataFrame, CatalogFrames]:
-    """The records of all exports in a catalog as one staged frame, and the catalog as two frames.
 
-    Table names are lower-cased. A file in a subfolder of a location keeps that subfolder in its
-    ``file_name``. Lines may end in LF or CRLF. Lossless exports are refused, because their fields
-    carry marks that only their own load takes off again.
+def collect_catalog(spark: SparkSession, catalog: Catalog) -> CatalogFrames:
+    """A catalog as two frames, with table names in lower case.
+
+    Lossless exports are refused, because their fields carry marks that only their own load takes
+    off again.
     """
-    entries = [replace(catalog.lookup(name), name=name.lower()) for name in catalog.names()]
-    if not entries:
-        raise LoadRefused("no_data", "the catalog has no entries")
+
+    def look_up(name: str) -> CatalogEntry:
+        return replace(catalog.lookup(name), name=name.lower())
+
+    entries = list(run_concurrently(spark, look_up, catalog.names(), _LOOKUPS_AT_ONCE))
     if lossless := [entry.name for entry in entries if entry.csv_format.keeps_empty]:
         raise LoadRefused("lossless_export", f"migrate {', '.join(lossless)} one by one instead")
-    locations = {
-        entry.name: SmallFiles(spark, entry.location).qualified(entry.location) for entry in entries
-    }
-    tables = small_frame(spark, [(name, None, at) for name, at in locations.items()], TABLES_SCHEMA)
+    tables = ((entry.name, None, entry.location) for entry in entries)
     columns = (
         (entry.name, ordinal, *column)
         for entry in entries
         for ordinal, column in enumerate(entry.columns, start=1)
     )
-    records = collect_records(spark, sorted(set(locations.values())))
-    text = F.col("record_text")
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = records.withColumn("record_text", without_cr)
-    staged = _at_catalog_locations(records.withColumnRenamed("location", "folder"), tables)
-    return staged, CatalogFrames(tables, small_frame(spark, columns, COLUMNS_SCHEMA))
-
-
-def _at_catalog_locations(records: DataFrame, tables: DataFrame) -> DataFrame:
-    """Replace each record's ``folder`` by the nearest location at or above it."""
-    folders = (
-        records.select("folder")
-        .distinct()
-        .withColumn("location", F.explode(_with_parents(F.col("folder"))))
-        .join(tables, "location", "semi")
-        .groupBy("folder")
-        .agg(F.max("location").alias("location"))
-    )
-    subfolder = F.substr("folder", F.length("location") + 2)
-    return lookup(records, folders, "folder").select(
-        "record_id",
-        "landed_at",
-        "location",
-        F.concat(subfolder, "file_name").alias("file_name"),
-        "record_text",
+    return CatalogFrames(
+        small_frame(spark, tables, TABLES_SCHEMA), small_frame(spark, columns, COLUMNS_SCHEMA)
     )
 
 
-def _with_parents(folder: Column) -> Column:
-    depths = F.sequence(F.lit(1), F.regexp_count(folder, F.lit("/")))
-    names = F.split(folder, "/")
-    return F.transform(depths, lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
+def collect_stage(spark: SparkSession, catalog: Catalog) -> tuple[DataFrame, CatalogFrames]:
+    """The records of all exports in a catalog as one staged frame, and ``collect_catalog``."""
+    frames = collect_catalog(spark, catalog)
+    staged, cut_off = ExportFolders().fetch(frames.tables)
+    if staged is None:
+        raise LoadRefused("no_data", "no entry of the catalog has a folder")
+    if cut_off:
+        raise unclosed_quote(cut_off[0])
+    return staged, frames

@@ -17,36 +17,50 @@ from pyspark.sql import functions as F
 from tableferry.errors import LoadRefused, VerificationFailed
 from tableferry.operators.audits import check_staged_tables
 from tableferry.operators.catalog import CatalogFrames
+from tableferry.operators.joins import lookup
 from tableferry.operators.reconcile import compare_contents, count_altered_rows
 from tableferry.plans.load import LOADED
 from tableferry.plans.migrate import export_and_migrate, migrate_staged
 from tableferry.session import run_concurrently, small_frame
 from tableferry.sources.catalogs import CatalogEntry
+from tableferry.sources.ledger import CompletedLoad, LoadLedger
 from tableferry.sources.record_stage import bind_entry, split_by_table
-from tableferry.sources.stages import FileStage
+from tableferry.sources.stages import FileStage, StagedTable
 from tableferry.sources.target import Destination, Target
 from tableferry.storage import pin
 
+LOAD_FAILED = "load_failed"
+
 log = logging.getLogger(__name__)
 
 
 def migrate_all_tables(
-    staged: DataFrame, catalog: CatalogFrames, destination: Destination
+    staged: DataFrame,
+    catalog: CatalogFrames,
+    destination: Destination,
+    tasks: DataFrame | None = None,
 ) -> DataFrame:
     """Migrate every entry that has records into a new target, and report on each.
 
     ``status`` is ``loaded``, the reason for a refusal, or ``load_failed``. Neither a refusal nor a
     failure leaves a target or stops another table. ``target_rows`` and ``null_values`` are counted
     in the target as read back.
+
+    Loads are noted in the destination's ledger, with the table's ``task_id`` in ``tasks`` if given.
+    A target that the ledger shows as unfinished is loaded anew; no other is ever touched.
     """
-    spark = staged.sparkSession
-    loadable = F.isnull("problem")
-    due_rows = F.sum(F.when(loadable, F.col("staged_rows")))
-    checked = pin(check_staged_tables(staged, catalog), due_rows=F.zeroifnull(due_rows))
+    spark, ledger = staged.sparkSession, destination.ledger()
+    loadable, checks = F.isnull("problem"), check_staged_tables(staged, catalog)
+    due_rows = F.zeroifnull(F.sum(F.when(loadable, F.col("staged_rows"))))
+    checked, task_of = pin(checks, due_rows=due_rows), {}
+    if tasks is not None:
+        of_loadable = lookup(tasks, checked.part(loadable, "table_name"), "table_name", "semi")
+        task_of = dict(of_loadable.select("table_name", "task_id").collect())
 
     def migrate(table: tuple[CatalogEntry, DataFrame]) -> tuple:
         entry, records = table
-        return entry.name, *_migrate_records(entry, records, destination.table(entry.name))
+        target, task_id = destination.table(entry.name), task_of.get(entry.name)
+        return entry.name, *_migrate_once(bind_entry(entry, records), target, ledger, task_id)
 
     tables = split_by_table(staged, checked.frame.where(loadable), checked.metrics["due_rows"])
     reports = small_frame(
@@ -63,21 +77,27 @@ def migrate_all_tables(
     )
 
 
-def _migrate_records(
-    entry: CatalogEntry, records: DataFrame, target: Target
+def _migrate_once(
+    staged: StagedTable, target: Target, ledger: LoadLedger, task_id: int | None
 ) -> tuple[str, int | None, int | None]:
     """The result of one table's load, and the rows and nulls in its target if it succeeded."""
-    if target.exists():
+    if ledger.is_unfinished(target.name):
+        log.warning("%s: an earlier load never finished, so it starts again", target.name)
+        target.drop()
+    elif target.exists():
         return "target_exists", None, None
+    ledger.start(target.name)
     try:
-        report = migrate_staged(bind_entry(entry, records), target, count_nulls=True)
+        report = migrate_staged(staged, target, count_nulls=True)
     except LoadRefused as refusal:
+        ledger.abandon(target.name)
         return refusal.reason, None, None
     except (VerificationFailed, PySparkException, Py4JJavaError):
         log.exception("%s: the load failed", target.name)
-        # This run created the target. Half filled, the next run would take it for a loaded one.
         target.drop()
-        return "load_failed", None, None
+        ledger.abandon(target.name)
+        return LOAD_FAILED, None, None
+    ledger.complete(CompletedLoad(target.name, report.target_rows, task_id))
     return LOADED, report.target_rows, report.null_values
 
 

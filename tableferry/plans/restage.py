@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.fields import field_count, quote, raw_fields, unquote
+from tableferry.functions.fields import quote, raw_fields, unquote
 from tableferry.operators.batching import BATCH_ROWS, number_rows, whole_division
 from tableferry.operators.cells import without_blank_lines
 from tableferry.operators.staged_files import FILE
-from tableferry.sources.csv_files import ROWS_PER_FILE, text_reader
+from tableferry.sources.csv_files import ROWS_PER_FILE
 from tableferry.sources.large_files import collect_records
 from tableferry.sources.record_stage import folder_name
 
-# Spark's CSV reader pads every record to the widest. Beyond this width they are split one by one,
-# so that a single freak record cannot multiply the cost of all others.
-_MOST_PADDED_FIELDS = 64
-
 
 def restage_evenly(staged: DataFrame, root: str, records_per_file: int = BATCH_ROWS) -> DataFrame:
     """Rewrite each location as the fewest files of at most ``records_per_file`` records.
@@ -30,9 +26,14 @@ def restage_evenly(staged: DataFrame, root: str, records_per_file: int = BATCH_R
     file_no = whole_division(F.col("record_no"), records_per_file)
     folder = folder_name("location").alias("folder")
     lines = numbered.repartition("location", file_no).select(folder, "record_text")
-    width = _write_lines(lines, F.col("record_text"), root, records_per_file, "folder")
+    lines.write.option("maxRecordsPerFile", records_per_file).partitionBy("folder").text(root)
 
-    measured = _measure_records(staged.sparkSession, root, width)
+    measured = _read_back(staged.sparkSession, root).select(
+        F.regexp_extract("location", "/folder=([^/]+)/$", 1).alias("folder"),
+        "file_name",
+        F.array_size(F.array_compact("fields")).alias("filled_fields"),
+        F.length(F.array_join("fields", "")).alias("characters"),
+    )
     per_file = measured.groupBy("folder", "file_name").agg(
         F.count("*").alias("records"),
         F.sum("filled_fields").alias("filled_fields"),
@@ -57,56 +58,19 @@ def lay_out_and_scan(staged: DataFrame, root: str) -> DataFrame:
     """
     text = F.col("record_text")
     labelled = F.concat_ws(",", *(quote(F.col(name)) for name in FILE), text)
-    width = _write_lines(staged, F.when(text != "", labelled).otherwise(""), root, ROWS_PER_FILE)
-    if width > _MOST_PADDED_FIELDS:
-        places = F.transform("fields", lambda value, index: F.when(value.isNotNull(), index + 1))
-        last_filled = F.greatest(F.array_max(places), F.lit(len(FILE)))
-        labels = (F.coalesce(F.get("fields", index), F.lit("")) for index in range(len(FILE)))
-        return _split_one_by_one(staged.sparkSession, root).select(
-            *(label.alias(name) for label, name in zip(labels, FILE)),
-            F.slice("fields", len(FILE) + 1, last_filled - len(FILE)).alias("fields"),
-        )
-
-    files = text_reader(staged.sparkSession, len(FILE) + width).csv(root)
-    labels, values = files.columns[: len(FILE)], files.columns[len(FILE) :]
-    filled = (F.when(F.isnotnull(name), place) for place, name in enumerate(values, start=1))
-    return files.select(
-        *(F.coalesce(label, F.lit("")).alias(name) for label, name in zip(labels, FILE)),
-        F.slice(F.array(*values), 1, F.greatest(F.lit(0), *filled)).alias("fields"),
+    lines = staged.select(F.when(text != "", labelled).otherwise(""))
+    lines.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(root)
+
+    places = F.transform("fields", lambda value, index: F.when(value.isNotNull(), index + 1))
+    last_filled = F.greatest(F.array_max(places), F.lit(len(FILE)))
+    labels = (F.coalesce(F.get("fields", index), F.lit("")) for index in range(len(FILE)))
+    return _read_back(staged.sparkSession, root).select(
+        *(label.alias(name) for label, name in zip(labels, FILE)),
+        F.slice("fields", len(FILE) + 1, last_filled - len(FILE)).alias("fields"),
     )
 
 
-def _measure_records(spark: SparkSession, root: str, width: int) -> DataFrame:
-    """Per record below ``root``: its folder and file, ``filled_fields`` and ``characters``."""
-    if width > _MOST_PADDED_FIELDS:
-        measures = _split_one_by_one(spark, root).select(
-            F.regexp_extract("location", "/folder=([^/]+)/$", 1),
-            "file_name",
-            F.array_size(F.array_compact("fields")),
-            F.length(F.array_join("fields", "")),
-        )
-    else:
-        files = text_reader(spark, width, partitions=["folder"]).csv(root)
-        values = files.columns[:width]
-        tally = F.concat_ws("", *(F.when(F.isnotnull(name), "|") for name in values))
-        measures = files.select(
-            "folder", "_metadata.file_name", F.length(tally), F.length(F.concat_ws("", *values))
-        )
-    return measures.toDF("folder", "file_name", "filled_fields", "characters")
-
-
-def _split_one_by_one(spark: SparkSession, root: str) -> DataFrame:
+def _read_back(spark: SparkSession, root: str) -> DataFrame:
+    """Each record with just its own ``fields``. Spark's reader would pad all to the widest."""
     fields = F.transform(raw_fields(F.col("record_text")), unquote)
     return without_blank_lines(collect_records(spark, root)).withColumn("fields", fields)
-
-
-def _write_lines(
-    records: DataFrame, line: Column, root: str, lines_per_file: int, *partitions: str
-) -> int:
-    """Write one ``line`` per record; returns the number of fields that a reader must expect."""
-    seen = Observation()
-    widths = records.withColumn("width", field_count(F.col("record_text")))
-    measured = widths.observe(seen, F.max("width").alias("width"))
-    writer = measured.select(*partitions, line).write.option("maxRecordsPerFile", lines_per_file)
-    writer.partitionBy(*partitions).text(root)
-    return seen.get["width"] or 1

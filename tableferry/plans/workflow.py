@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.functions.export_status import READY
@@ -11,63 +11,58 @@ from tableferry.operators.catalog import CatalogFrames
 from tableferry.operators.exports import export_outcomes
 from tableferry.operators.joins import lookup
 from tableferry.operators.selection import selected_tables
-from tableferry.plans.fleet import migrate_all_tables
+from tableferry.plans.fleet import LOAD_FAILED, migrate_all_tables
 from tableferry.plans.load import LOADED
-from tableferry.session import small_frame
+from tableferry.session import run_concurrently, small_frame
+from tableferry.sources.exports import Exports
 from tableferry.sources.target import Destination
 from tableferry.storage import store
 
 TASK_REPORT_SCHEMA = "task_id bigint, table_name string, outcome string, loaded_rows bigint"
-
-# Up to this many locations are passed to the scan as a filter, so that it can skip the others.
-_FEW_LOCATIONS = 100
+# The outcomes that may change by themselves, because files are still landing or a fault passes.
+PASSING_OUTCOMES = ("no_data", "unclosed_quote", LOAD_FAILED)
 
 
 def run_workflow(
     tasks: DataFrame,
     polls: DataFrame,
-    staged: DataFrame,
+    exports: Exports,
     catalog: CatalogFrames,
     destination: Destination,
 ) -> DataFrame:
     """Load the table of every finished export, and give each task its ``outcome``.
 
     Where several tasks exported one table, the first to finish loads it and the others find that
-    the target exists. So does a later run, which therefore loads only what has become ready since.
+    the target exists. The workflow can be run again at any time, also after a crash: it reads only
+    the exports that the destination's ledger does not show as loaded, replaces half-filled targets,
+    and reports earlier loads as before.
     """
-    return finish_tasks(export_outcomes(tasks, polls), staged, catalog, destination)
+    return finish_tasks(export_outcomes(tasks, polls), exports, catalog, destination)
 
 
 def finish_tasks(
-    awaited: DataFrame, staged: DataFrame, catalog: CatalogFrames, destination: Destination
+    awaited: DataFrame, exports: Exports, catalog: CatalogFrames, destination: Destination
 ) -> DataFrame:
     """``run_workflow`` for tasks that already carry the outcome of their export."""
-    requests = store(_requests(awaited))
+    requests = store(load_requests(awaited))
     first_task = F.min(F.struct("decided_at", "task_id"))["task_id"].alias("first_task")
     first_requests = requests.dropna(subset="table_name").groupBy("table_name").agg(first_task)
-    existing = small_frame(
-        staged.sparkSession,
-        ((name, True) for name in destination.table_names()),
-        "table_name string, has_target boolean",
-    )
-    wanted = store(
-        catalog.tables.select("table_name", "location")
-        .join(first_requests, "table_name")
-        .join(existing, "table_name", "left")
-    )
-    due = CatalogFrames(wanted.where(F.isnull("has_target")), catalog.columns)
-    reports = _migrate_due_tables(staged, due, destination)
+    locations = catalog.tables.select("table_name", "location")
+    wanted = store(locations.join(first_requests, "table_name"))
 
-    per_table = wanted.drop("location").join(reports, "table_name", "left")
+    earlier = _completed_loads(wanted, destination)
+    due = CatalogFrames(wanted.join(earlier, "table_name", "anti"), catalog.columns)
+    results = earlier.unionByName(_migrate_due(exports, due, destination), allowMissingColumns=True)
+    loader = F.when(F.col("is_earlier"), F.col("loaded_by")).otherwise(F.col("first_task"))
     outcome = F.coalesce(
         "obstacle",
         F.when(F.isnull("first_task"), "unknown_table")
-        .when(F.col("has_target"), "target_exists")
         .when(F.isnull("status"), "no_data")
         .when(F.col("status") != LOADED, F.col("status"))
-        .when(F.col("task_id") != F.col("first_task"), "target_exists")
-        .otherwise(LOADED),
+        .when(F.col("task_id") == loader, LOADED)
+        .otherwise("target_exists"),
     )
+    per_table = wanted.drop("location").join(results, "table_name", "left")
     return lookup(requests, per_table, "table_name", "left").select(
         "task_id",
         F.col("spelled_name").alias("table_name"),
@@ -76,7 +71,7 @@ def finish_tasks(
     )
 
 
-def _requests(awaited: DataFrame) -> DataFrame:
+def load_requests(awaited: DataFrame) -> DataFrame:
     """Per task, the checked ``table_name`` that it asks to load, or else its ``obstacle``."""
     name = F.col("table_name")
     obstacle = (
@@ -93,15 +88,27 @@ def _requests(awaited: DataFrame) -> DataFrame:
     )
 
 
-def _migrate_due_tables(
-    staged: DataFrame, due: CatalogFrames, destination: Destination
-) -> DataFrame:
-    """``migrate_all_tables``, but where few tables are due, only their records are read."""
-    with_records = due.staged_in(staged).tables.select("location")
-    locations = [row.location for row in with_records.head(_FEW_LOCATIONS + 1)]
-    if not locations:
-        schema = "table_name string, status string, target_rows bigint"
-        return small_frame(staged.sparkSession, [], schema)
-    if len(locations) <= _FEW_LOCATIONS:
-        staged = staged.where(F.col("location").isin(locations))
-    return migrate_all_tables(staged, due, destination)
+def _completed_loads(wanted: DataFrame, destination: Destination) -> DataFrame:
+    """The ledger's loads of the wanted tables, unless their target has been dropped since."""
+    spark, schema = wanted.sparkSession, "table_name string, target_rows bigint, loaded_by bigint"
+    if loads := destination.ledger().completed():
+        loads = small_frame(spark, loads, schema).join(wanted, "table_name", "semi").collect()
+
+    def if_present(load: Row) -> Row | None:
+        return load if destination.table(load.table_name).exists() else None
+
+    present = filter(None, run_concurrently(spark, if_present, loads, destination.tables_at_once))
+    marks = {"status": F.lit(LOADED), "is_earlier": F.lit(True)}
+    return small_frame(spark, present, schema).withColumns(marks)
+
+
+def _migrate_due(exports: Exports, due: CatalogFrames, destination: Destination) -> DataFrame:
+    """The ``status`` and ``target_rows`` of each due table for which anything is staged."""
+    staged, cut_off = exports.fetch(due.tables)
+    is_cut_off = F.col("location").isin(*cut_off) if cut_off else F.lit(False)
+    results = due.tables.where(is_cut_off).selectExpr("table_name", "'unclosed_quote' AS status")
+    if staged is not None:
+        whole = due.tables.where(~is_cut_off).withColumnRenamed("first_task", "task_id")
+        reports = migrate_all_tables(staged, CatalogFrames(whole, due.columns), destination, whole)
+        results = results.unionByName(reports, allowMissingColumns=True)
+    return results.drop("staged_rows", "null_values")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.catalog import COLUMNS_SCHEMA, TABLES_SCHEMA, CatalogFrames
 from tableferry.operators.conform import DeclaredColumn, plan_columns
 from tableferry.sources.catalogs import FolderCatalog
+from tableferry.sources.database import Database
 from tableferry.sources.folder_target import FolderDestination
 from tableferry.sources.stages import FileStage
-from tableferry.sources.target import Target
+from tableferry.sources.target import Destination, Target
 from tableferry.storage import work_folder
 
 # The ledger's columns as its source declares them. Its export holds them all as text.
@@ -100,7 +104,10 @@ def new_stage(spark: SparkSession) -> tuple[FileStage, str]:
     return FileStage(spark, FolderCatalog(spark, f"{folder}/catalog")), f"{folder}/files"
 
 
-def new_destination(spark: SparkSession) -> FolderDestination:
+def new_destination(spark: SparkSession) -> Destination:
+    """The database in the session's settings, with a new prefix for tables; else a new folder."""
+    if database := Database.from_settings(spark):
+        return replace(database, table_prefix=f"run_{uuid.uuid4().hex[:8]}_")
     return FolderDestination(spark, work_folder(spark, "targets"))
 
 
@@ -113,5 +120,5 @@ def target_holding(rows: DataFrame, name: str) -> Target:
     """A target that starts as a copy of ``rows``, so that a job never changes its input."""
     target = new_target(rows.sparkSession, name)
     target.create(rows.schema)
-    target.append(rows)
+    target.append_in_bulk(rows)
     return target

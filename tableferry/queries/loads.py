@@ -19,6 +19,7 @@ from tableferry.queries.inputs import (
     read_table,
     target_holding,
 )
+from tableferry.session import shuffle_partitions
 from tableferry.storage import work_folder
 
 READ_RANGES = 16
@@ -85,8 +86,12 @@ def assign_write_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_target_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the loaded accounts back in evenly filled, independent ranges of their ids."""
-    loaded = read_table(spark, data_dir, "target_accounts").sortWithinPartitions("account_id")
-    return target_holding(loaded, "accounts").read_in_ranges("account_id", READ_RANGES)
+    loaded = read_table(spark, data_dir, "target_accounts")
+    # The hash lets the rows of one hot id spread over several tasks.
+    order = ["account_id", F.hash(*loaded.columns)]
+    tasks = max(READ_RANGES, shuffle_partitions(spark))
+    in_order = loaded.repartitionByRange(tasks, *order).sortWithinPartitions("account_id")
+    return target_holding(in_order, "accounts").read_in_ranges("account_id", READ_RANGES)
 
 
 def sample_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:

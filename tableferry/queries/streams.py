@@ -16,6 +16,7 @@ from tableferry.queries.inputs import (
     read_tables,
     target_holding,
 )
+from tableferry.sources.exports import CollectedExports
 from tableferry.sources.record_stage import find_entry
 from tableferry.streaming import loads, monitors
 from tableferry.streaming.runner import replay
@@ -26,12 +27,14 @@ def stream_migration_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each table as soon as a poll shows its export complete; returns the decided tasks."""
     tasks, polls = read_tables(spark, data_dir, "export_tasks", "task_polls")
     destination, board = new_destination(spark), new_target(spark, "decided_tasks")
+    staged, catalog = read_staged(spark, data_dir)
+    exports = CollectedExports(staged)
 
     def finish(decided: DataFrame) -> DataFrame:
-        return finish_tasks(decided, *read_staged(spark, data_dir), destination)
+        return finish_tasks(decided, exports, catalog, destination)
 
     replay(polls, "polled_at", lambda stream: launch_loads(stream, tasks, finish, board))
-    return board.read()
+    return board.read().drop("decided_at")
 
 
 def stream_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def stream_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     entry, target = find_entry(catalog, "payments"), new_target(spark, "payments")
     in_folder = staged.where(F.col("location") == entry.location)
     replay(in_folder, "landed_at", lambda stream: loads.load_records(stream, entry, target))
-    return target.read().drop(loads.RECORD_ID)
+    return target.read()
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,12 @@ Quoted fields may hold commas, doubled quotes and line breaks. An empty field is
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from urllib import parse
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.errors import LoadRefused
 from tableferry.functions import staged_text
 from tableferry.functions.fields import INSERT_FLAG, raw_fields, unquote
 from tableferry.functions.names import named
@@ -24,8 +20,6 @@ from tableferry.sources.large_files import collect_records
 # Spark cannot split a file with multi-line records, so exports are written as bounded files.
 ROWS_PER_FILE = 100_000
 
-_FIRST_RECORD_LINES = (100, 10_000, 1_000_000)
-
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -35,11 +29,14 @@ class CsvFormat:
         break of a file for it, even one inside quotes, and then rewrite all others.
     multiline: whether values may hold line breaks. Without them Spark can split large files.
     keeps_empty: whether empty text is guarded so that it stays apart from null.
+    field_slots: for how many fields of a record Spark's reader sets memory aside. It fails on a
+        wider record; the block reader takes any width.
     """
 
     line_end: str = "\n"
     multiline: bool = True
     keeps_empty: bool = False
+    field_slots: int = 2**20
 
     def options(self) -> dict[str, str]:
         return {
@@ -48,6 +45,7 @@ class CsvFormat:
             "charToEscapeQuoteEscaping": '"',
             "lineSep": self.line_end,
             "multiLine": str(self.multiline),
+            "maxColumns": str(self.field_slots),
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "timestampFormat": staged_text.TIMESTAMP_FORMAT,
@@ -89,15 +87,16 @@ def read_fields(
     """The first ``width`` fields of every record, flag first, as text columns ``_c0``, ``_c1``, …
 
     Missing fields are null and blank lines give no row. No type is inferred. ``in_blocks`` lets
-    several tasks share one multi-line file, at the cost of a shuffle.
+    several tasks share one multi-line file, at the cost of a second pass.
     """
     if in_blocks:
-        records = collect_records(spark, folder, csv_format.line_end)
+        records = collect_records(spark, folder, csv_format.line_end, strict=True)
         text = F.col("record_text")
         split = records.where(text != "").select(raw_fields(text).alias("fields"))
         fields = split.select(*(unquote(F.get("fields", i)).alias(f"_c{i}") for i in range(width)))
     else:
-        fields = text_reader(spark, width, csv_format).csv(folder, recursiveFileLookup=True)
+        reader = spark.read.schema(", ".join(f"_c{index} string" for index in range(width)))
+        fields = reader.options(**csv_format.options()).csv(folder, recursiveFileLookup=True)
     if not csv_format.keeps_empty:
         return fields
     return fields.select(
@@ -105,53 +104,6 @@ def read_fields(
     )
 
 
-def text_reader(
-    spark: SparkSession,
-    width: int,
-    csv_format: CsvFormat = DEFAULT_FORMAT,
-    partitions: Sequence[str] = (),
-) -> DataFrameReader:
-    """A reader of ``width`` text fields, followed by the named folder ``partitions``."""
-    names = [*(f"_c{index}" for index in range(width)), *partitions]
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return spark.read.schema(schema).options(**csv_format.options())
-
-
-def first_record(spark: SparkSession, folder: str) -> str | None:
-    """The first record of the first file that has one. It keeps the CR of a CRLF line end."""
-    for path in sorted(spark.read.text(folder, recursiveFileLookup=True).inputFiles()):
-        lines = spark.read.text(_literal_path(path), lineSep="\n")
-        if record := _up_to_closed_quotes(lines.where(~F.col("value").isin("", "\r")), path):
-            return record
-    return None
-
-
 def record_width(record: str | None) -> int | None:
     """The number of fields in the text of one record, if there is one."""
-    if record is None:
-        return None
-    outside_quotes = record.split('"')[::2]
-    return "".join(outside_quotes).count(",") + 1
-
-
-def largest_file_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of the largest file below ``folder``, from the listing alone."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.agg(F.max("length")).first()[0] or 0
-
-
-def _up_to_closed_quotes(lines: DataFrame, path: str) -> str:
-    """The first lines, up to the one that closes all quotes; empty if there are no lines."""
-    for limit in _FIRST_RECORD_LINES:
-        head = [line for (line,) in lines.head(limit)]
-        for last, quotes in enumerate(accumulate(line.count('"') for line in head)):
-            if quotes % 2 == 0:
-                return "\n".join(head[: last + 1])
-        if not head:
-            return ""
-    raise LoadRefused("unclosed_quote", f"the first record of {path} does not end")
-
-
-def _literal_path(uri: str) -> str:
-    """A listed file's URI as a path that Spark will not take for a glob."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", parse.unquote(uri))
+    return None if record is None else len(re.sub(r'(?:"[^"]*")+|[^,]+', "", record)) + 1

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -20,21 +21,21 @@ from tableferry.operators.changes import REMOVED
 from tableferry.operators.key_ranges import range_predicates
 from tableferry.session import run_concurrently
 from tableferry.sources.dialects import Derby, Dialect, Postgres
+from tableferry.sources.jdbc import ISOLATION_LEVEL, Connection, KeyMerger, sql_state
+from tableferry.sources.ledger import LoadLedger
 from tableferry.sources.target import Target
-from tableferry.storage import SmallFiles, runs_in_one_process
+from tableferry.storage import SmallFiles, runs_in_one_process, shared_root
 
-# The isolation level at which every transaction runs.
-ISOLATION_LEVEL = "REPEATABLE_READ"
 SETTINGS_PREFIX = "spark.tableferry.target"
 
-_MAX_READ_TASKS = 10_000
 _SAMPLED_KEYS_PER_RANGE = 100
 _SEND_ATTEMPTS = 4
 _ROW_TOKEN = "_row_token"
+_PORTION = "_portion_no"
 _QUOTED_BATCH = double_quoted(BATCH)
-# The SQLSTATE class of transactions that were rolled back over a conflict and may be run again.
-_CONFLICT_CLASS = "40"
-_CONFLICT_ATTEMPTS = 5
+
+# Moves one batch on from a transit table, given the FROM and WHERE clauses that select it as ``s``.
+_Move = Callable[[Connection, str], None]
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +45,16 @@ class Database:
     """How to reach a target database. All connections, those for DDL too, use the same settings.
 
     properties: JDBC connection properties, such as ``user``, on top of the dialect's.
-    password: called for every statement and every wave of batches, so that it can hand out
+    password: called for every connection and every wave of batches, so that it can hand out
         short-lived tokens. It is never stored or logged.
     wave_batches: the most batches of one Spark job, and so the most connections that it opens.
-    exactly_once: send batches through a transit table, so that a task that is lost between its
-        commit and its report cannot double its rows. Without it they go straight to the target, at
-        half the database's work, and only the final count would reveal such a batch.
-    connections: how many statements run at once when batches move on from the transit table.
+    exactly_once: executors normally write straight to the target. A task that is lost between its
+        commit and its report then doubles its batch, and the load fails its verification. With
+        this, batches pass through a transit table that catches those, at twice the database's work.
+    connections: how many are used to move batches on from a transit table, or to read a table.
+    table_prefix: put before the name of every target.
+    state_folder: a lasting shared folder for the record of loads and deliveries. By default it
+        lies below ``spark.checkpoint.dir``, beside the folders of single applications.
     """
 
     spark: SparkSession
@@ -60,10 +64,12 @@ class Database:
     dialect: Dialect = field(default_factory=Postgres)
     batch_rows: int = BATCH_ROWS
     wave_batches: int = WAVE_BATCHES
-    exactly_once: bool = True
+    exactly_once: bool = False
     connections: int = 16
     tables_at_once: int = 4
     rows_per_read_task: int = 1_000_000
+    table_prefix: str = ""
+    state_folder: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
@@ -109,7 +115,17 @@ class Database:
         return DatabaseTarget(self, name, schema)
 
     def table_names(self) -> list[str]:
-        return [name for (name,) in self.query(self.dialect.list_tables()).collect()]
+        names, prefix = self.query(self.dialect.list_tables()).collect(), self.table_prefix
+        return [name.removeprefix(prefix) for (name,) in names if name.startswith(prefix)]
+
+    def ledger(self) -> LoadLedger:
+        return LoadLedger(self.spark, self.state_path("load-ledger"))
+
+    def state_path(self, name: str) -> str:
+        """A path in the ``state_folder``, which is the same for every application."""
+        place = f"{self.url} {self.dialect.table(self.table_prefix + 'x')}".encode()
+        own_folder = f"tableferry/database-{hashlib.sha256(place).hexdigest()[:32]}"
+        return f"{self.state_folder or f'{shared_root(self.spark)}/{own_folder}'}/{name}"
 
     def connection_properties(self) -> dict[str, str]:
         secret = {"password": self.password()} if self.password else {}
@@ -136,38 +152,13 @@ class Database:
         return self.reader().option("query", sql).load()
 
     def execute(self, *statements: str) -> None:
-        """Run statements as one transaction, again if it loses a conflict with another."""
-        for attempts_left in reversed(range(_CONFLICT_ATTEMPTS)):
-            try:
-                return self._transaction(statements)
-            except Py4JJavaError as error:
-                if not (attempts_left and sql_state(error).startswith(_CONFLICT_CLASS)):
-                    raise
-
-    def _transaction(self, statements: Sequence[str]) -> None:
-        """Spark's writer cannot name types such as JSONB, nor delete, so this uses plain JDBC."""
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        properties.update(self.connection_properties())
-        connector = getattr(jvm, self.dialect.jdbc_class)()
-        with closing(connector.connect(self.url, properties)) as connection:
-            isolation = getattr(jvm.java.sql.Connection, f"TRANSACTION_{ISOLATION_LEVEL}")
-            connection.setTransactionIsolation(isolation)
-            connection.setAutoCommit(False)
-            try:
-                with closing(connection.createStatement()) as statement:
-                    for sql in statements:
-                        statement.execute(sql)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-
-def sql_state(error: Py4JJavaError) -> str:
-    """The SQLSTATE of a database's error; empty for any other error."""
-    cause = error.java_exception
-    return (cause.getSQLState() if "getSQLState" in dir(cause) else None) or ""
+        """Run statements as one transaction, on a connection of their own."""
+        with self.connect() as connection:
+            connection.execute(*statements)
+
+    def connect(self) -> closing[Connection]:
+        properties = self.connection_properties()
+        return closing(Connection(self.spark, self.dialect.jdbc_class, self.url, properties))
 
 
 class DatabaseTarget(Target):
@@ -175,7 +166,7 @@ class DatabaseTarget(Target):
         super().__init__(name, database.batch_rows)
         self._database = database
         self._dialect = database.dialect
-        self._table = database.dialect.table(name)
+        self._table = database.dialect.table(database.table_prefix + name)
         self._schema = schema
 
     def exists(self) -> bool:
@@ -189,7 +180,7 @@ class DatabaseTarget(Target):
 
     def create(self, schema: T.StructType) -> None:
         self.require_absent()
-        statement = self._dialect.create_table(self.name, schema)
+        statement = self._dialect.create_table(self._database.table_prefix + self.name, schema)
         log.info("%s", statement)
         self._database.execute(statement)
         self._schema = schema.toNullable()
@@ -199,50 +190,52 @@ class DatabaseTarget(Target):
             self._database.execute(f"DROP TABLE {self._table}")
         self._schema = None
 
-    def append(self, rows: DataFrame) -> int:
-        return self.append_batches(assign_batches(rows, self.batch_rows))
-
     def append_batches(self, batches: Batches) -> int:
         self._require_present()
-        columns = ", ".join(double_quoted(name) for name in batches.rows.columns if name != BATCH)
-
-        def move(transit_batch: str) -> list[str]:
-            return [f"INSERT INTO {self._table} ({columns}) SELECT {columns} {transit_batch}"]
+        copy = self._copy_statement(batches.rows)
 
         def send(wave: Batches) -> int:
             if self._database.exactly_once:
-                return self._send_through_transit(wave, move)
+                return self._send_through_transit(wave, lambda to, batch: to.execute(copy + batch))
             self._insert(wave.one_per_task().drop(BATCH), self._table)
             return wave.rows.count()
 
         return sum(map(send, batches.waves(self._database.wave_batches)))
 
+    def append_once(self, rows: DataFrame, delivery: str) -> None:
+        """The rows wait in a table of their own, which a batch leaves as it enters the target."""
+        self._require_present()
+        name = "delivery_" + hashlib.sha256(f"{self.name} {delivery}".encode()).hexdigest()[:32]
+        marker = self._database.state_path(f"deliveries/{name}")
+        files = SmallFiles(self._database.spark, marker)
+        waiting = replace(self._database, exactly_once=True).table(name)
+        if not files.exists(marker):
+            batches = assign_batches(rows, max(self.batch_rows // 2, 1))
+            numbered = batches.rows.withColumn(_PORTION, F.col(BATCH))
+            waiting.drop()
+            waiting.create(numbered.drop(BATCH).schema)
+            waiting.append_batches(Batches(numbered, batches.numbers))
+            files.write(marker, "")
+        if waiting.exists():
+            copy = self._copy_statement(rows)
+
+            def move(connection: Connection, batch: str) -> None:
+                connection.execute(copy + batch, f"DELETE {batch}")
+
+            portions = list(self._sizes(waiting._table, _PORTION))
+            self._move_on(waiting._table, _PORTION, portions, move)
+            waiting.drop()
+
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Every transaction deletes and inserts some keys. Index the key of a large table first."""
         self._require_present()
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        columns = ", ".join(double_quoted(name) for name in changes.columns if name != REMOVED)
-        pairs = [(f"t.{double_quoted(name)}", f"s.{double_quoted(name)}") for name in key]
-        equal = " AND ".join(f"{old} = {new}" for old, new in pairs)
-        # Matching nulls rules out indexes, so a statement of its own does it for the few null keys.
-        has_null = " OR ".join(f"{old} IS NULL" for old, _ in pairs)
-        alike = " AND ".join(
-            f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in pairs
-        )
-
-        def replace(transit_batch: str) -> list[str]:
-            delete = f"DELETE FROM {self._table} AS t WHERE"
-            return [
-                f"{delete} EXISTS (SELECT 1 {transit_batch} AND {equal})",
-                f"{delete} ({has_null}) AND EXISTS (SELECT 1 {transit_batch} AND {alike})",
-                f"INSERT INTO {self._table} ({columns}) "
-                f"SELECT {columns} {transit_batch} AND NOT {double_quoted(REMOVED)}",
-            ]
-
+        copy = self._copy_statement(changes)
+        merger = KeyMerger(self._table, key, copy, double_quoted(_ROW_TOKEN), self.batch_rows)
         batches = assign_batches(changes, max(self.batch_rows // 2, 1))
         for wave in batches.waves(self._database.wave_batches):
-            self._send_through_transit(wave, replace)
+            self._send_through_transit(wave, merger.merge)
 
     def count(self) -> int:
         self._require_present()
@@ -263,11 +256,15 @@ class DatabaseTarget(Target):
         return self._decode(self._database.query(first_rows))
 
     def read(self) -> DataFrame:
-        """A large table is read in parallel, in ranges of its first integer column or of a hash."""
+        """A large table is read over several connections, each of which scans it once.
+
+        They divide it by a hash of the whole row, which no hot key upsets. In a database without
+        one, they divide it by its first integer column.
+        """
         rows, whole = self.count(), self._unpartitioned()
-        tasks = min(rows // self._database.rows_per_read_task + 1, _MAX_READ_TASKS)
+        tasks = min(rows // self._database.rows_per_read_task + 1, self._database.connections)
         integers = (each.name for each in whole.schema if isinstance(each.dataType, T.IntegralType))
-        key = next(map(double_quoted, integers), None) or self._dialect.row_hash(whole.columns)
+        key = self._dialect.row_hash(whole.columns) or next(map(double_quoted, integers), None)
         if tasks == 1 or key is None:
             return self._decode(whole)
         return self._read_ranges(key, self._even_bounds(key, tasks, rows))
@@ -293,11 +290,15 @@ class DatabaseTarget(Target):
         )
         return self._decode(ranges)
 
-    def _send_through_transit(self, wave: Batches, statements: Callable[[str], list[str]]) -> int:
+    def _copy_statement(self, rows: DataFrame) -> str:
+        """An INSERT of the table's columns among those of ``rows``, up to its FROM clause."""
+        columns = ", ".join(map(double_quoted, rows.drop(BATCH, REMOVED).columns))
+        return f"INSERT INTO {self._table} ({columns}) SELECT {columns} "
+
+    def _send_through_transit(self, wave: Batches, move: _Move) -> int:
         """Executors insert a wave into a transit table; then each batch moves on in a transaction.
 
-        A batch that a retried task left there twice is not moved, but sent again. ``statements``
-        is given the FROM and WHERE clauses that select one batch under the alias ``s``. Returns the
+        A batch that a retried task left there twice is not moved, but sent again. Returns the
         number of rows.
         """
         missing = dict(wave.rows.groupBy(BATCH).count().collect())
@@ -307,9 +308,9 @@ class DatabaseTarget(Target):
                 break
             pending = Batches(wave.rows.where(F.col(BATCH).isin(*missing)), wave.numbers)
             with self._in_transit(pending) as transit:
-                sizes = self._batch_sizes(transit)
+                sizes = self._sizes(transit, BATCH)
                 whole = [number for number, size in sizes.items() if size == missing[number]]
-                self._move_on(transit, whole, statements)
+                self._move_on(transit, BATCH, whole, move)
             for number in whole:
                 del missing[number]
         if missing:
@@ -335,19 +336,21 @@ class DatabaseTarget(Target):
         finally:
             self._database.execute(f"DROP TABLE {transit}")
 
-    def _batch_sizes(self, transit: str) -> dict[int, int]:
-        sql = f"SELECT {_QUOTED_BATCH}, COUNT(*) AS n FROM {transit} GROUP BY {_QUOTED_BATCH}"
+    def _sizes(self, table: str, column: str) -> dict[int, int]:
+        number = double_quoted(column)
+        sql = f"SELECT {number}, COUNT(*) AS n FROM {table} GROUP BY {number}"
         return dict(self._database.query(sql).collect())
 
-    def _move_on(
-        self, transit: str, numbers: list[int], statements: Callable[[str], list[str]]
-    ) -> None:
+    def _move_on(self, table: str, column: str, numbers: list[int], move: _Move) -> None:
         database = self._database
 
-        def move(number: int) -> None:
-            database.execute(*statements(f"FROM {transit} s WHERE s.{_QUOTED_BATCH} = {number}"))
+        def move_share(first: int) -> None:
+            with database.connect() as connection:
+                for number in numbers[first :: database.connections]:
+                    move(connection, f"FROM {table} s WHERE s.{double_quoted(column)} = {number}")
 
-        list(run_concurrently(database.spark, move, numbers, database.connections))
+        shares = range(min(database.connections, len(numbers)))
+        list(run_concurrently(database.spark, move_share, shares, database.connections))
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         """Spark's writer commits once per partition; the database rolls a lost task's rows back."""

@@ -3,6 +3,7 @@
     <root>/<table>/v1/_schema.json              the table exists
     <root>/<table>/v1/appended/_step=1/         one file per batch
     <root>/<table>/v1/merged/_step=2/           changed rows, valid once _key.json is beside them
+    <root>/<table>/v1/delivered/_step=3/        a delivery, valid once receipts/3-<its name> exists
     <root>/<table>/v1/_dropped                  the table is gone; creating it again starts v2
 
 Files are only ever added. A merge writes just the changed rows, which hide older rows of their
@@ -15,18 +16,18 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import LoadRefused
-from tableferry.functions.names import TABLE_NAME_PATTERN, backquoted, named
+from tableferry.functions.names import TABLE_NAME_PATTERN, named
 from tableferry.operators.batching import BATCH, BATCH_ROWS, Batches
 from tableferry.operators.changes import REMOVED
 from tableferry.operators.joins import lookup
-from tableferry.operators.key_ranges import range_predicates, split_points
+from tableferry.operators.key_ranges import scan_in_ranges
+from tableferry.sources.ledger import LoadLedger
 from tableferry.sources.target import Target
 from tableferry.storage import SmallFiles
 
@@ -38,13 +39,18 @@ _STEP = "_step"
 
 @dataclass(frozen=True)
 class FolderDestination:
-    """A shared folder with one subfolder per table."""
+    """A shared folder with one subfolder per table.
+
+    Like a database, it commits each batch by itself. Without ``commit_per_batch`` each task commits
+    all its rows at once, which needs no shuffle and suits a table that is to stay in a data lake.
+    """
 
     spark: SparkSession
     root: str
     batch_rows: int = BATCH_ROWS
     merges_before_compaction: int = MERGES_BEFORE_COMPACTION
     tables_at_once: int = 8
+    commit_per_batch: bool = True
 
     def table(self, name: str) -> FolderTarget:
         return FolderTarget(self, name)
@@ -54,6 +60,9 @@ class FolderDestination:
         names = (name for name in folders if re.fullmatch(TABLE_NAME_PATTERN, name))
         return [name for name in names if self.table(name).exists()]
 
+    def ledger(self) -> LoadLedger:
+        return LoadLedger(self.spark, f"{self.root}/load-ledger")
+
 
 class FolderTarget(Target):
     def __init__(self, destination: FolderDestination, name: str):
@@ -75,6 +84,11 @@ class FolderTarget(Target):
             self._files.write(f"{version}/_dropped", "")
 
     def append(self, rows: DataFrame) -> int:
+        if not self._destination.commit_per_batch:
+            return self.append_in_bulk(rows)
+        return super().append(_fit(rows, self.schema()))
+
+    def append_in_bulk(self, rows: DataFrame) -> int:
         version, schema = self._definition()
         written = Observation()
         counted = _fit(rows, schema).observe(written, F.count("*").alias("rows"))
@@ -82,7 +96,14 @@ class FolderTarget(Target):
         return written.get["rows"]
 
     def append_batches(self, batches: Batches) -> int:
-        return self.append(batches.one_per_task().drop(BATCH))
+        return sum(self.append_in_bulk(wave.one_per_task().drop(BATCH)) for wave in batches.waves())
+
+    def append_once(self, rows: DataFrame, delivery: str) -> None:
+        version, schema = self._definition()
+        if delivery not in self._deliveries(version):
+            step = self._new_step(version, "delivered")
+            self._write_batches(_fit(rows, schema), step)
+            self._files.write(f"{version}/receipts/{step.rpartition('=')[2]}-{delivery}", "")
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
         version, schema = self._definition()
@@ -110,6 +131,8 @@ class FolderTarget(Target):
         columns = [named(name) for name in schema.fieldNames()]
         appends, merges = self._steps(version, "appended"), self._merges(version)
         appended = self._scan(schema, f"{version}/appended", appends)
+        if delivered := list(self._deliveries(version).values()):
+            appended = appended.union(self._scan(schema, f"{version}/delivered", delivered))
         if not merges:
             return appended.select(*columns)
         key = self._key_of(merges[0])
@@ -118,7 +141,7 @@ class FolderTarget(Target):
         last_merge = (
             merged.groupBy(*map(named, key))
             .agg(F.max(_STEP).alias("_last_merge"), F.count("*").alias("_merges"))
-            .where(F.lit(bool(appends)) | (F.col("_merges") > 1))
+            .where(F.lit(bool(appends or delivered)) | (F.col("_merges") > 1))
             .drop("_merges")
         )
         stored = appended.unionByName(merged.where(~F.col(REMOVED)).drop(REMOVED))
@@ -130,13 +153,13 @@ class FolderTarget(Target):
         return self._definition()[1]
 
     def read_in_ranges(self, key: str, ranges: int) -> DataFrame:
-        """Each range skips the files whose keys lie outside it, so load the rows in key order."""
-        rows = self.read()
-        bounds = split_points(rows, key, ranges)
-        return reduce(DataFrame.union, map(rows.where, range_predicates(backquoted(key), bounds)))
+        """Each range has files of its own if the rows were loaded in key order, and not merged."""
+        if self._merges(self._definition()[0]):
+            return self.read().repartitionByRange(ranges, named(key))
+        return scan_in_ranges(self.read(), key, ranges)
 
     def _write_batches(self, rows: DataFrame, step: str) -> None:
-        """Each file is one batch. The writer cuts them to size, so nothing is counted or shuffled.
+        """The writer cuts the files to the size of a batch, so nothing is counted or shuffled.
 
         This committer publishes a task's files as soon as it ends, independently of other tasks.
         A retried task writes the same file names again.
@@ -170,14 +193,18 @@ class FolderTarget(Target):
         return [f"{version}/{kind}/{_STEP}={number}" for number in numbers]
 
     def _new_step(self, version: str, kind: str) -> str:
-        taken = self._numbers(f"{version}/appended", f"{_STEP}=")
-        taken += self._numbers(f"{version}/merged", f"{_STEP}=")
+        folders = (f"{version}/{each}" for each in ("appended", "merged", "delivered"))
+        taken = [number for folder in folders for number in self._numbers(folder, f"{_STEP}=")]
         return f"{version}/{kind}/{_STEP}={max(taken, default=0) + 1}"
 
     def _merges(self, version: str) -> list[str]:
         steps = self._steps(version, "merged")
         return [step for step in steps if self._files.exists(f"{step}/_key.json")]
 
+    def _deliveries(self, version: str) -> dict[str, str]:
+        receipts = (name.split("-", 1) for name in self._files.names_in(f"{version}/receipts"))
+        return {name: f"{version}/delivered/{_STEP}={number}" for number, name in receipts}
+
     def _key_of(self, merge: str) -> list[str]:
         return json.loads(self._files.read(f"{merge}/_key.json"))
 

@@ -1,123 +1,129 @@
-"""Reading multi-line CSV files of any size in parallel.
+"""Reading multi-line CSV files of any size and width in parallel.
 
 Spark's CSV reader gives such a file to a single task, because from the middle of it one cannot
-tell whether a line break ends a record. But a break ends a record exactly if the number of quotes
-before it is even. So the files are read as plain lines, in blocks, and the quotes are added up:
-first within each block, then over the few blocks of each file.
+tell whether a line break ends a record. Here the files are read as plain lines, in blocks. A first
+pass finds how each block ends if it starts inside quotes and if it starts outside. Chaining those
+answers tells every block its true start, and a second pass joins the lines into records where they
+are. Only the one record that may cross each border between blocks is shuffled.
+
+As for Spark's reader, a quote opens a field only as its first character.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from functools import partial
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import LoadRefused
+from tableferry.functions.fields import ends_inside_quotes, has_text_after_quotes
 from tableferry.functions.times import utc_from_micros
-from tableferry.operators.joins import lookup
-from tableferry.storage import Pinned, pin
-
-_BLOCK = ["path", "block"]
+from tableferry.sources import quoted_lines
+from tableferry.storage import literal_path, pin
 
 
-def collect_records(
-    spark: SparkSession, folders: str | list[str], line_end: str = "\n"
-) -> DataFrame:
-    """All files below ``folders`` as a staged frame, with one row per record or blank line.
+class BlockReader:
+    """All files below ``folders``, as they are when it is made.
 
-    This is the input that the audits and the jobs over many tables take. ``location`` is the URI
-    of a file's folder. A file that ends inside quotes is refused.
+    ``paths`` are those that hold anything, and ``cut_off`` those among them that end inside quotes.
+    The session keeps a few bytes per block, far less than Spark's own list of the files takes.
     """
-    lines = pin(_numbered_lines(spark, folders, line_end)).frame
-    own_start = _latest_start(F.col("opens_quoted"))
-    ends_record = _is_odd(F.col("quotes_through")) == F.col("opens_quoted")
-    placed = lookup(lines, _block_states(lines), _BLOCK).select(
-        "path",
-        "landed_at",
-        "line_id",
-        F.coalesce(own_start, "carried_start").alias("record_id"),
-        F.col("line").alias("record_text"),
-        (own_start.eqNullSafe(F.col("line_id")) & ends_record).alias("whole"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "record_text")))["record_text"]
-    joined_up = (
-        placed.where(~F.col("whole"))
-        .groupBy("path", "landed_at", "record_id")
-        .agg(F.array_join(in_order, line_end).alias("record_text"))
-    )
-    return (
-        placed.where("whole")
-        .select(joined_up.columns)
-        .union(joined_up)
-        .select(
+
+    def __init__(self, spark: SparkSession, folders: str | list[str], line_end: str = "\n"):
+        self._lines, self._line_end = _read_lines(spark, folders, line_end), line_end
+        self._first_ids: dict[int, tuple[int, int | None]] = {}
+        self.paths: list[str] = []
+        self.cut_off: list[str] = []
+        effects = self._lines.drop("line", "modified")
+        blocks = effects.mapInArrow(quoted_lines.summarize_blocks, quoted_lines.SUMMARIES).collect()
+        for path, of_file in groupby(sorted(blocks), lambda block: block.path):
+            open_id = None
+            for block in of_file:
+                first_id, quoted = len(self._first_ids) * quoted_lines.IDS_PER_BLOCK, bool(open_id)
+                self._first_ids[block.block] = first_id, open_id
+                if not block.ends_quoted[quoted]:
+                    open_id = None
+                elif not quoted or block.ends_a_record[quoted]:
+                    open_id = first_id + quoted_lines.IDS_PER_BLOCK - 1
+            self.paths.append(path)
+            if open_id:
+                self.cut_off.append(path)
+
+    def records(self, strict: bool = False) -> DataFrame:
+        """The files that are not cut off as a staged frame: one row per record or blank line.
+
+        ``location`` is the URI of a file's folder, and ids follow the order of paths and lines.
+        ``strict`` refuses text after a closing quote, whose value CSV leaves undefined.
+        """
+        lines = self._lines.where(~F.col("path").isin(self.cut_off))
+        pieces = pin(_join_lines(lines, self._first_ids, self._line_end), crossing=F.count("part"))
+        records = pieces.frame.where(F.isnull("part")).drop("part")
+        if pieces.metrics["crossing"]:
+            in_order = F.sort_array(F.collect_list(F.struct("part", "record_text")))["record_text"]
+            records = records.union(
+                pieces.frame.where(F.isnotnull("part"))
+                .groupBy("path", "modified", "record_id")
+                .agg(F.array_join(in_order, self._line_end))
+            )
+        if strict and (odd := records.where(has_text_after_quotes(F.col("record_text"))).first()):
+            raise LoadRefused("malformed_quote", f"{odd.path} has text after a closing quote")
+        return records.select(
             "record_id",
-            "landed_at",
+            utc_from_micros(F.col("modified")).alias("landed_at"),
             _url_decoded(F.regexp_extract("path", "^.*/", 0)).alias("location"),
             _url_decoded(F.substring_index("path", "/", -1)).alias("file_name"),
             "record_text",
         )
-    )
 
 
-def _numbered_lines(spark: SparkSession, folders: str | list[str], line_end: str) -> DataFrame:
-    """Each line with an id in file order, and the id of the line that starts its record.
+def collect_records(
+    spark: SparkSession, folders: str | list[str], line_end: str = "\n", strict: bool = False
+) -> DataFrame:
+    """``BlockReader.records``, but a file that ends inside quotes is refused."""
+    reader = BlockReader(spark, folders, line_end)
+    if reader.cut_off:
+        raise unclosed_quote(reader.cut_off[0])
+    return reader.records(strict)
 
-    Whether its block opens inside quotes is not known yet, so there is a start for either case.
-    """
-    modified = F.unix_micros("_metadata.file_modification_time")
-    lines = spark.read.text(folders, lineSep=line_end, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        utc_from_micros(modified).alias("landed_at"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after_odd = _is_odd(F.col("quotes_through") - F.col("quotes"))
-    return (
-        lines.repartitionByRange(*_BLOCK)
-        .sortWithinPartitions(*_BLOCK, "line_id")
-        .withColumns({"line_id": F.monotonically_increasing_id(), "quotes": quotes})
-        .withColumn("quotes_through", F.sum("quotes").over(so_far))
-        .withColumns(
-            {
-                "start_if_plain": F.max(F.when(~after_odd, F.col("line_id"))).over(so_far),
-                "start_if_quoted": F.max(F.when(after_odd, F.col("line_id"))).over(so_far),
-            }
-        )
-    )
 
+def first_record(spark: SparkSession, folder: str) -> str | None:
+    """The first record of the first file that has one. It keeps the CR of a CRLF line end.
 
-def _block_states(lines: DataFrame) -> Pinned:
-    """Per block, whether it ``opens_quoted`` and where the record began that runs into it."""
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (
-        F.max(name).alias(name) for name in ("quotes_through", "start_if_plain", "start_if_quoted")
-    )
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(*totals)
-        .withColumn("opens_quoted", _is_odd(F.zeroifnull(F.sum("quotes_through").over(earlier))))
-        .select(
-            *_BLOCK,
-            "opens_quoted",
-            F.max(_latest_start(F.col("opens_quoted"))).over(earlier).alias("carried_start"),
-            _is_odd(F.sum("quotes_through").over(Window.partitionBy("path"))).alias("unclosed"),
-        )
+    One task reads that file from its start, and stops as soon as it has the record.
+    """
+    for path in sorted(spark.read.text(folder, recursiveFileLookup=True).inputFiles()):
+        lines = _read_lines(spark, literal_path(path), "\n").withColumn("block", F.lit(0))
+        records = _join_lines(lines.coalesce(1), {0: (0, None)}, "\n")
+        if first := records.where(~F.col("record_text").isin("", "\r")).first():
+            if first.part is not None:
+                raise unclosed_quote(path)
+            return first.record_text
+    return None
+
+
+def unclosed_quote(path: str) -> LoadRefused:
+    return LoadRefused("unclosed_quote", f"a file at {path} ends inside quotes")
+
+
+def _read_lines(spark: SparkSession, folders: str | list[str], line_end: str) -> DataFrame:
+    line, place = F.col("value"), ("_metadata.file_path", "_metadata.file_block_start")
+    has_quote = line.contains('"')
+    return spark.read.text(folders, lineSep=line_end, recursiveFileLookup=True).select(
+        *(F.col(column).alias(name) for column, name in zip(place, ("path", "offset"))),
+        F.xxhash64(*place).alias("block"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
+        line.alias("line"),
+        (has_quote & ends_inside_quotes(line)).alias("opens"),
+        (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
     )
-    states = pin(blocks, broken=F.min(F.when(F.col("unclosed"), F.col("path"))))
-    if states.metrics["broken"]:
-        raise LoadRefused("unclosed_quote", f"{states.metrics['broken']} ends inside quotes")
-    return states
-
-
-def _latest_start(opens_quoted: Column) -> Column:
-    return F.when(opens_quoted, F.col("start_if_quoted")).otherwise(F.col("start_if_plain"))
 
 
-def _is_odd(number: Column) -> Column:
-    return number.bitwiseAND(1) == 1
+def _join_lines(lines: DataFrame, first_ids: Mapping, line_end: str) -> DataFrame:
+    join = partial(quoted_lines.join_lines, first_ids, line_end)
+    return lines.mapInArrow(join, quoted_lines.PIECES)
 
 
 def _url_decoded(uri: Column) -> Column:

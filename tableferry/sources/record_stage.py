@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from tableferry.functions.fields import field_count
 from tableferry.functions.names import require_valid_table_name
 from tableferry.operators.catalog import CatalogFrames, business_columns
 from tableferry.operators.cells import FIELD_COUNT, bind_records, without_blank_lines
 from tableferry.operators.conform import DeclaredColumn
 from tableferry.operators.joins import lookup
 from tableferry.sources.catalogs import CatalogEntry, declared_columns, unknown_table
-from tableferry.sources.csv_files import ROWS_PER_FILE, record_width
+from tableferry.sources.csv_files import ROWS_PER_FILE, CsvFormat, record_width
 from tableferry.sources.stages import StagedTable, read_entry, require_width
 from tableferry.storage import work_folder
 
@@ -30,15 +30,24 @@ class RecordStage:
         self._catalog = catalog
 
     def read_table(self, name: str) -> StagedTable:
-        """Lay the table's records out as CSV files in the shared folder, and read those."""
+        """Lay the table's records out as CSV files in the shared folder, and read those.
+
+        They are counted on the way, so that a load notices if the reader finds another number.
+        """
         spark = self._staged.sparkSession
         entry = find_entry(self._catalog, name)
         folder, seen = work_folder(spark, "stage"), Observation()
-        first = F.min_by("record_text", "record_id").alias("first")
-        records = records_of(self._staged, entry).observe(seen, first).select("record_text")
-        records.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
+        records = records_of(self._staged, entry).observe(
+            seen,
+            F.min_by("record_text", "record_id").alias("first"),
+            F.max(field_count(F.col("record_text"))).alias("widest"),
+            F.count("*").alias("rows"),
+        )
+        records.select("record_text").write.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
         require_width(entry, record_width(seen.get["first"]))
-        return read_entry(spark, replace(entry, location=folder))
+        csv_format = CsvFormat(field_slots=max(seen.get["widest"] or 0, entry.record_width) + 1)
+        laid_out = CatalogEntry(name, folder, entry.columns, csv_format, seen.get["rows"])
+        return read_entry(spark, laid_out)
 
 
 def find_entry(catalog: CatalogFrames, name: str) -> CatalogEntry:

@@ -21,10 +21,9 @@ from tableferry.operators.conform import (
 from tableferry.sources import csv_files
 from tableferry.sources.catalogs import Catalog, CatalogEntry, already_registered, declared_columns
 from tableferry.sources.csv_files import DEFAULT_FORMAT, CsvFormat
+from tableferry.sources.large_files import first_record
 from tableferry.storage import SmallFiles
 
-LARGE_FILE_BYTES = 2**30
-
 
 @dataclass(frozen=True)
 class StagedTable:
@@ -46,14 +45,13 @@ class Stage(Protocol):
 class FileStage:
     """CSV files at the locations that a catalog names.
 
-    An export with a multi-line file above ``large_file_bytes`` is read in blocks.
+    Spark's reader takes one pass, but gives each multi-line file to a single task. Choose
+    ``in_blocks`` for exports that come as a few huge files; it gives the same rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, catalog: Catalog, large_file_bytes: int = LARGE_FILE_BYTES
-    ):
+    def __init__(self, spark: SparkSession, catalog: Catalog, in_blocks: bool = False):
         self._spark = spark
-        self._large_file_bytes = large_file_bytes
+        self._in_blocks = in_blocks
         self.catalog = catalog
 
     def export_table(
@@ -75,30 +73,24 @@ class FileStage:
     def read_fields(self, name: str) -> DataFrame:
         """The export's fields as text under their catalog names, the flag included."""
         entry = self._checked_entry(name)
-        fields = _read_fields(self._spark, entry, self._has_large_file(entry))
+        fields = _read_fields(self._spark, entry, self._in_blocks)
         return fields.toDF(FLAG_COLUMN, *entry.column_names)
 
     def read_table(self, name: str) -> StagedTable:
         entry = self._checked_entry(name)
-        return read_entry(self._spark, entry, self._has_large_file(entry))
+        return read_entry(self._spark, entry, self._in_blocks)
 
     def _checked_entry(self, name: str) -> CatalogEntry:
         """The first record of another tool's export tells its width and its line end."""
         entry = self.catalog.lookup(name)
         if _is_own_export(entry):
             return entry
-        first = csv_files.first_record(self._spark, entry.location)
+        first = first_record(self._spark, entry.location)
         require_width(entry, csv_files.record_width(first))
         if first and first.endswith("\r"):
             return replace(entry, csv_format=replace(entry.csv_format, line_end="\r\n"))
         return entry
 
-    def _has_large_file(self, entry: CatalogEntry) -> bool:
-        """Only other tools' exports can have one; ``export_table`` writes bounded files."""
-        if _is_own_export(entry) or not entry.csv_format.multiline:
-            return False
-        return csv_files.largest_file_bytes(self._spark, entry.location) > self._large_file_bytes
-
 
 def read_entry(spark: SparkSession, entry: CatalogEntry, in_blocks: bool = False) -> StagedTable:
     """Read the files of an entry, drop the flag and bind the other fields by position."""

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from tableferry.errors import LoadRefused
 from tableferry.functions.names import named, require_valid_table_name
-from tableferry.operators.batching import Batches
+from tableferry.operators.batching import Batches, assign_batches
+from tableferry.sources.ledger import LoadLedger
 
 
 class Target(ABC):
@@ -33,12 +34,17 @@ class Target(ABC):
     def drop(self) -> None:
         """Drop the table, rows and definition alike, if it exists."""
 
-    @abstractmethod
     def append(self, rows: DataFrame) -> int:
-        """Add rows in separately committed batches of at most ``batch_rows``; return how many.
+        """Add rows in separately committed batches of at most ``batch_rows``; return how many."""
+        return self.append_batches(assign_batches(rows, self.batch_rows))
 
-        A task that is retried, even after its commit, adds its rows once.
-        """
+    def append_in_bulk(self, rows: DataFrame) -> int:
+        """Like ``append``, in commits as large as this kind of target allows."""
+        return self.append(rows)
+
+    @abstractmethod
+    def append_once(self, rows: DataFrame, delivery: str) -> None:
+        """Add the rows of a named delivery. Calling again, also after a crash, doubles none."""
 
     @abstractmethod
     def append_batches(self, batches: Batches) -> int:
@@ -94,3 +100,6 @@ class Destination(Protocol):
 
     def table_names(self) -> list[str]:
         """The names of the targets that exist."""
+
+    def ledger(self) -> LoadLedger:
+        """The current record of the loads into this destination."""

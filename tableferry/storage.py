@@ -13,6 +13,7 @@ import uuid
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tableferry/{application}/{label}-{uuid.uuid4().hex}"
 
 
+def literal_path(uri: str) -> str:
+    """A listed file's URI as a path that Spark will not take for a glob."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(uri))
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, and read that.
 

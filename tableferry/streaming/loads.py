@@ -3,33 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.operators.cells import bind_records
 from tableferry.operators.changes import net_changes
-from tableferry.operators.conform import DEFAULT_RULES, LoadRules, conform, plan_columns
+from tableferry.operators.conform import DEFAULT_RULES, LoadRules
 from tableferry.plans.sync import row_columns
 from tableferry.sources.catalogs import CatalogEntry
-from tableferry.sources.record_stage import records_of
+from tableferry.sources.record_stage import bind_entry, records_of
 from tableferry.sources.target import Target
-from tableferry.streaming.runner import merge_into
-
-# The column in which a streamed target keeps the id of the record behind each row.
-RECORD_ID = "_record_id"
+from tableferry.streaming.runner import append_to, merge_into
 
 
 def load_records(
     staged: DataFrame, entry: CatalogEntry, target: Target, rules: LoadRules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Load one table's records from a stream of staged records, each exactly once.
+    """Append one table's records from a stream of staged records, each delivery exactly once.
 
-    The stream keeps no state: a record that comes again replaces its own row by ``RECORD_ID``.
+    The stream keeps no state, and the target has only the table's own columns.
     """
-    record_id = F.col("record_id").alias(RECORD_ID)
-    text = bind_records(records_of(staged, entry), entry.column_names, record_id)
-    rows = conform(text, plan_columns(entry.columns, rules), keep=[RECORD_ID])
-    return merge_into(rows, target, [RECORD_ID])
+    return append_to(bind_entry(entry, records_of(staged, entry)).typed(rules), target)
 
 
 def follow_changes(change_log: DataFrame, target: Target, key: str) -> DataStreamWriter:

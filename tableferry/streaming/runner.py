@@ -32,6 +32,19 @@ def merge_into(stream: DataFrame, target: Target, key: Sequence[str]) -> DataStr
     return writer.foreachBatch(lambda changes, _: target.merge(changes, key))
 
 
+def append_to(stream: DataFrame, target: Target) -> DataStreamWriter:
+    """Like ``merge_into``, but each micro-batch is appended, once however often it is run."""
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        # This id is kept in the checkpoint. A stream with another checkpoint counts from 0 again.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        target.append_once(rows, f"{stream_id}-{batch_id}")
+
+    if not target.exists():
+        target.create(stream.schema)
+    return stream.writeStream.foreachBatch(append)
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start from the saved progress, process everything that has arrived, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

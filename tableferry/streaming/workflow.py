@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from tableferry.functions.export_status import READY
 from tableferry.operators.exports import first_decisions, with_outcomes
-from tableferry.plans.workflow import TASK_REPORT_SCHEMA
+from tableferry.plans.workflow import PASSING_OUTCOMES, TASK_REPORT_SCHEMA
 from tableferry.sources.target import Target
 from tableferry.storage import pin, store
 
@@ -22,18 +24,24 @@ def launch_loads(
 ) -> DataStreamWriter:
     """Hand the tasks that each micro-batch of polls decides to ``finish``, and note how they ended.
 
-    ``finish`` is usually ``finish_tasks`` on a fresh read of the stage. A task that is on
-    the board has been dealt with, so later or repeated polls never launch it again. One that is
-    still waiting costs nothing: it has neither state nor a timer.
+    ``finish`` is usually ``finish_tasks``, which may be repeated after a crash. A task that is on
+    the board has been dealt with, so later or repeated polls never launch it again. Only one that
+    found no whole export or whose load failed is tried again, with every micro-batch. A task that
+    is still waiting costs nothing: it has neither state nor a timer.
     """
     if not board.exists():
-        board.create(T.DataType.fromDDL(TASK_REPORT_SCHEMA))
+        board.create(T.DataType.fromDDL(f"{TASK_REPORT_SCHEMA}, decided_at timestamp_ntz"))
 
     def launch(decisions: DataFrame, _batch_id: int) -> None:
+        noted = board.read()
         # Stored first, because the state is only committed once the whole micro-batch is read.
-        fresh = store(decisions).join(board.read(), "task_id", "anti")
-        due = pin(with_outcomes(tasks, fresh, how="inner"))
+        fresh = with_outcomes(tasks, store(decisions).join(noted, "task_id", "anti"), how="inner")
+        unsettled = noted.where(F.col("outcome").isin(*PASSING_OUTCOMES))
+        again = tasks.join(unsettled.select("task_id", "decided_at"), "task_id")
+        due = pin(fresh.unionByName(again.withColumn("outcome", F.lit(READY)), True))
         if due.rows:
-            board.merge(finish(due.frame), ["task_id"])
+            news = finish(due.frame).join(unsettled, ["task_id", "outcome"], "anti")
+            moments = due.frame.select("task_id", "decided_at")
+            board.merge(news.join(moments, "task_id"), ["task_id"])
 
     return first_decisions(polls).writeStream.outputMode("update").foreachBatch(launch)

@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -70,6 +71,17 @@ def catalog_frames(spark, **tables):
     )
 
 
+def tasks_and_polls(spark, exports):
+    """A task and its one poll per export, which starts with a table name, a status and a minute."""
+    tasks, polls = [], []
+    for n, (name, status, minute, *_) in enumerate(exports):
+        rule = {"rule-type": "selection", "object-locator": {"table-name": name}}
+        tasks.append((n, LANDED, json.dumps({"rules": [rule]})))
+        polls.append((n, n, LANDED + timedelta(minutes=minute), status, 100))
+    schema = "task_id bigint, started_at timestamp_ntz, table_mappings string"
+    return frame(spark, schema, tasks), frame(spark, POLLS_SCHEMA, polls)
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -55,5 +55,6 @@ def test_collecting_auditing_and_loading_a_stage(spark, catalog, folders, tmp_pa
     tasks.write.parquet(str(tmp_path / "data" / "export_tasks.parquet"))
     polls = frame(spark, POLLS_SCHEMA, [(1, 1, LANDED, "stopped", 100)])
     polls.write.parquet(str(tmp_path / "data" / "task_polls.parquet"))
-    assert cli.main(["workflow", *data, "--target-folder", folders.root]) == 0
-    assert_rows(folders.table("fees").read(), [(1, "abc\ndef"), (None, "y")])
+    (tmp_path / "the files" / "late" / "last.csv").write_text("I,3,z\n")
+    assert cli.main(["workflow", *catalog, *data, "--target-folder", folders.root]) == 0
+    assert_rows(folders.table("fees").read(), [(1, "abc\ndef"), (None, "y"), (3, "z")])

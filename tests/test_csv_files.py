@@ -2,6 +2,7 @@ import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +11,12 @@ from tableferry.functions.fields import raw_fields, unquote
 from tableferry.plans.restage import lay_out_and_scan, restage_evenly
 from tableferry.session import settings
 from tableferry.sources import csv_files
-from tableferry.sources.large_files import collect_records
+from tableferry.sources.large_files import collect_records, first_record
 from tests import models, samples
 from tests.helpers import assert_rows, frame, refused, rows_of, staged_frame
 
+STRAY_QUOTES = ['I,1,5" disk', 'I, "padded,x', 'I,a""b,"c\nd",e"', 'I,x","\n"']
+
 
 def awkward_records(count, seed=1):
     chooser = random.Random(seed)
@@ -22,7 +25,8 @@ def awkward_records(count, seed=1):
         models.record(chooser.choices(texts, k=chooser.randint(1, 4)), chooser.random() < 0.2)
         for _ in range(count)
     )
-    return ['I,"first\r\nbreak"', '""', ",", "   ", "#x", *filter(None, records)]
+    mixed = (chooser.choice(STRAY_QUOTES) if chooser.random() < 0.1 else one for one in records)
+    return ['I,"first\r\nbreak"', '""', ",", "   ", "#x", *filter(None, mixed)]
 
 
 def write_lines(path, lines, line_end="\n"):
@@ -60,6 +64,25 @@ def test_collected_records_keep_their_order_across_blocks(spark, tmp_path):
         assert [row.record_text for row in staged if row.file_name == name] == lines
 
 
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_another_tools_records_are_read_like_the_csv_module(spark, tmp_path, data_root, in_blocks):
+    stored = pq.read_table(data_root / "sf0.01" / "supplement_records.parquet")
+    records = stored["record_text"].to_pylist()
+    write_lines(tmp_path / "all.csv", records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        fields = csv_files.read_fields(spark, str(tmp_path), 14, in_blocks=in_blocks)
+        assert_rows(fields, [(models.fields(one) + [None] * 14)[:14] for one in records if one])
+
+
+def test_the_block_reader_refuses_text_after_a_closing_quote(spark, tmp_path):
+    # A malformed export, made up for the test.
+    lines = ['I,"a,\nb"c"d,e', "I,2"]
+    write_lines(tmp_path / "odd.csv", lines)
+    assert_rows(collect_records(spark, str(tmp_path)).select("record_text"), zip(lines))
+    with refused("malformed_quote"):
+        csv_files.read_fields(spark, str(tmp_path), 3, in_blocks=True)
+
+
 def test_a_file_that_ends_inside_quotes_is_refused(spark, tmp_path):
     # A cut-off export, made up for the test.
     write_lines(tmp_path / "cut.csv", ["I,1", 'I,"never', "closed"])
@@ -103,15 +126,15 @@ def test_how_values_are_spelled(spark, tmp_path):
 
 
 def test_width_of_the_first_record(spark, tmp_path):
-    assert csv_files.first_record(spark, str(tmp_path)) is None
+    assert first_record(spark, str(tmp_path)) is None
     write_lines(tmp_path / "0.csv", [])
     write_lines(tmp_path / "1.csv", ["", ""])
-    write_lines(tmp_path / "2 [x].csv", ["", 'I,"a,\nb",', "I"])
+    write_lines(tmp_path / "2 [x].csv", ["", 'I,"a,\nb",5" disk', "I"])
     write_lines(tmp_path / "3.csv", ["I,1,2,3,4"] * 100)
-    assert csv_files.record_width(csv_files.first_record(spark, str(tmp_path))) == 3
+    assert csv_files.record_width(first_record(spark, str(tmp_path))) == 3
 
 
-@pytest.mark.parametrize("widest", [5, 30_000])
+@pytest.mark.parametrize("widest", [63, 64, 30_000])
 def test_scanning_laid_out_files(spark, tmp_path, widest):
     files = {
         ("", "wide"): ["I" + ",x" * widest],

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tableferry import LOSSLESS_RULES, Database, VerificationFailed, load
 from tableferry.operators.catalog import target_ddl
 from tableferry.operators.conform import conform, plan_columns
+from tableferry.queries.loads import load_replace_target
 from tableferry.sources.database import SETTINGS_PREFIX, DatabaseTarget
 from tableferry.sources.dialects import Postgres
+from tableferry.sources.jdbc import Connection
 from tests.helpers import assert_rows, catalog_frames, frame
 
 URL = "jdbc:postgresql://db.example:5432/postgres"
@@ -36,7 +38,7 @@ def first_task_commits_twice(monkeypatch):
 
 
 def test_a_batch_that_commits_twice_arrives_once(spark, database, first_task_commits_twice):
-    target = database.table("t")
+    target = replace(database, exactly_once=True).table("t")
     load(spark.range(35), target)
     assert_rows(target.read(), zip(range(35)))
     assert user_tables(database) == ["t"]
@@ -44,7 +46,7 @@ def test_a_batch_that_commits_twice_arrives_once(spark, database, first_task_com
 
 def test_direct_writes_at_least_notice_such_a_batch(spark, database, first_task_commits_twice):
     with pytest.raises(VerificationFailed, match="expected 35 rows, found 45"):
-        load(spark.range(35), replace(database, exactly_once=False).table("t"))
+        load(spark.range(35), database.table("t"))
 
 
 @pytest.mark.parametrize("exactly_once", [True, False])
@@ -69,6 +71,39 @@ def test_waves_have_bounded_transactions_and_fresh_tokens(
     assert_rows(database.table("t").read(), zip(range(45)))
 
 
+@pytest.fixture
+def transactions(monkeypatch):
+    """The number of rows that each transaction issued by the session itself touches."""
+    touched, transaction = [], Connection._transaction
+    def watched(connection, statements):
+        touched.append(transaction(connection, statements))
+
+    monkeypatch.setattr(Connection, "_transaction", watched)
+    return touched
+
+
+def test_executors_write_a_load_by_themselves(spark, database, transactions):
+    load(spark.range(200), database.table("t"))
+    assert len(transactions) < 10 and not any(transactions)
+
+
+def test_a_merge_bounds_its_transactions_by_the_rows_they_touch(spark, database, transactions):
+    target = replace(database, batch_rows=100).table("t")
+    stored = [*((n % 10, "old") for n in range(300)), *[(None, "old"), (0, "old")] * 150]
+    load(frame(spark, "key bigint, text string", [*stored, (99, "stays")]), target)
+    changes = [(key, "new") for key in [None, *range(10)]]
+    target.merge(frame(spark, "key bigint, text string", changes), ["key"])
+    assert_rows(target.read(), [*changes, (99, "stays")])
+    assert max(transactions) <= 100
+
+
+def test_ready_made_loads_use_the_configured_database(spark, database, data_root, monkeypatch):
+    monkeypatch.setattr(Database, "from_settings", lambda _: replace(database, batch_rows=9_900))
+    counts = [load_replace_target(spark, str(data_root / "sf0.001")).count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0
+    assert [name.endswith("_accounts") for name in user_tables(database)] == [True, True]
+
+
 def test_a_failed_transaction_is_rolled_back(spark, database):
     load(spark.range(3), database.table("t"))
     with pytest.raises(Py4JJavaError):
@@ -85,7 +120,7 @@ def test_a_conflict_is_retried(spark, database, monkeypatch):
             raise outcome
 
     with monkeypatch.context() as patch:
-        patch.setattr(Database, "_transaction", transaction)
+        patch.setattr(Connection, "_transaction", transaction)
         database.execute("anything")
     assert outcomes == []
 
@@ -98,7 +133,7 @@ def test_each_key_range_is_a_task(spark, database):
 
 
 def test_a_large_table_is_read_evenly_however_its_keys_are_spread(spark, database):
-    target = replace(database, batch_rows=1000, rows_per_read_task=1001).table("t")
+    target = replace(database, batch_rows=1000, rows_per_read_task=10, connections=4).table("t")
     load(spark.range(4000).selectExpr("'text' AS note", "id * id * id * id AS key"), target)
     sizes = [size for _, size in target.read().groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4 and sum(sizes) == 4000 and max(sizes) < 1600

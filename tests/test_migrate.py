@@ -1,35 +1,39 @@
 """Migrations from end to end, of one table and of many."""
 
-import json
 import uuid
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry import (
     LOSSLESS_RULES,
     CatalogEntry,
     CatalogFrames,
+    CollectedExports,
+    ExportFolders,
     FileStage,
     FolderCatalog,
     MetastoreCatalog,
     RecordStage,
     VerificationFailed,
     export_and_migrate,
+    load,
     migrate_all_tables,
     migrate_schema,
     migrate_table,
     run_workflow,
 )
+from tableferry.operators.batching import assign_batches
 from tableferry.operators.catalog import TABLES_SCHEMA
 from tableferry.operators.conform import plan_columns
 from tableferry.plans.guarded import load_if_readable, load_with_quarantine
 from tableferry.sources.catalogs import declared_columns
 from tableferry.sources.folder_target import FolderTarget
 from tests import samples
-from tests.helpers import POLLS_SCHEMA, assert_rows, catalog_frames, frame, refused, staged_frame
+from tests.helpers import assert_rows, catalog_frames, frame, refused, staged_frame, tasks_and_polls
 
 COLUMNS = [("item_id", "decimal(38,10)"), ("op", "string"), ("units", "int")]
 
@@ -75,6 +79,21 @@ def test_a_refused_migration_leaves_no_target(spark, folders, name, reason):
     assert not folders.table("t").exists()
 
 
+def test_stray_quotes_and_any_number_of_surplus_fields_load(spark, folders):
+    staged = staged_frame(spark, {("items", "f"): ['I,1,5" disk,2', "I,2,b,3" + ",x" * 30_000]})
+    stage = RecordStage(staged, catalog_frames(spark, items=COLUMNS))
+    migrate_table("items", stage, folders.table("items"))
+    assert_rows(folders.table("items").read(), [(1, '5" disk', 2), (2, "b", 3)])
+
+
+def test_records_that_the_reader_runs_together_fail_the_verification(spark, folders):
+    # An unclosed quote, made up for the test.
+    staged = staged_frame(spark, {("items", "f"): ["I,1,a,1", 'I,2,"b,2', "I,3,c,3", "I,4,d,4"]})
+    stage = RecordStage(staged.coalesce(1), catalog_frames(spark, items=COLUMNS))
+    with pytest.raises(VerificationFailed, match="expected 4 rows, found 2"):
+        migrate_table("items", stage, folders.table("items"))
+
+
 def test_an_entry_without_records_gives_an_empty_target(spark, folders):
     stage = RecordStage(staged_frame(spark, {}), catalog_frames(spark, items=COLUMNS))
     assert migrate_table("items", stage, folders.table("items")).target_rows == 0
@@ -98,19 +117,19 @@ def test_a_table_of_hundreds_of_columns(spark, folders):
     assert_rows(folders.table("wide").read(), [row])
 
 
-@pytest.mark.parametrize("large_file_bytes", [1, 10**9])
+@pytest.mark.parametrize("in_blocks", [False, True])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_an_export_that_another_tool_registered(
-    spark, tmp_path, metastore, folders, large_file_bytes, line_end
+    spark, tmp_path, metastore, folders, in_blocks, line_end
 ):
     (tmp_path / "files").mkdir()
-    lines = ["", 'I,7.0,"two\nlines",1.005', "I,8.0,,x", ""]
+    lines = ["", 'I,8.0,,5"', 'I,7.0,"two\nlines",1.005' + ",surplus" * 30_000, ""]
     (tmp_path / "files" / "LOAD1.csv").write_bytes(line_end.join(lines).encode())
     spark.sql(
         f"CREATE TABLE {metastore}.fees (Op string, fee_id decimal(38,10), note varchar(12), "
         f"fee decimal(4,2)) USING csv LOCATION '{tmp_path}/files'"
     )
-    stage = FileStage(spark, MetastoreCatalog(spark, metastore), large_file_bytes)
+    stage = FileStage(spark, MetastoreCatalog(spark, metastore), in_blocks)
     assert stage.catalog.lookup("FEES").columns[1] == ("note", "varchar(12)")
     migrate_table("FEES", stage, folders.table("fees"))
     assert_rows(folders.table("fees").read(), [(7, "two\nlines", Decimal("1.01")), (8, None, None)])
@@ -250,7 +269,8 @@ def test_refused_tables_stop_no_others(many_tables, folders, either_join):
             ("bad", "bad_type", 1, None, None),
         ],
     )
-    assert sorted(path.name for path in Path(folders.root).iterdir()) == ["good", "padded", "twin"]
+    written = {path.name for path in Path(folders.root).iterdir()}
+    assert written == {"good", "padded", "twin", "load-ledger"}
 
 
 def test_a_failed_load_leaves_no_target_and_is_tried_again(many_tables, folders, monkeypatch):
@@ -270,7 +290,6 @@ def test_a_failed_load_leaves_no_target_and_is_tried_again(many_tables, folders,
 
 
 def test_the_workflow_loads_each_table_once(spark, many_tables, folders):
-    start = datetime(2025, 1, 1)
     # The selected name, the final status and its minute; then the expected name and outcome.
     cases = [
         ("good", "stopped", 9, "good", "target_exists"),
@@ -284,19 +303,47 @@ def test_the_workflow_loads_each_table_once(spark, many_tables, folders):
         ("blank", "stopped", 1, "blank", "no_data"),
         ("narrow", "stopped", 1, "narrow", "too_narrow"),
     ]
-    tasks, polls, expected = [], [], []
-    for n, (name, status, minute, *result) in enumerate(cases):
-        rule = {"rule-type": "selection", "object-locator": {"table-name": name}}
-        tasks.append((n, start, json.dumps({"rules": [rule]})))
-        polls.append((n, n, start + timedelta(minutes=minute), status, 100))
-        expected.append((n, *result, 2 if "loaded" in result else None))
-    inputs = (
-        frame(spark, "task_id bigint, started_at timestamp_ntz, table_mappings string", tasks),
-        frame(spark, POLLS_SCHEMA, polls),
-        *many_tables,
-    )
+    expected = [(n, *case[3:], 2 if "loaded" in case else None) for n, case in enumerate(cases)]
+    staged, catalog = many_tables
+    inputs = (*tasks_and_polls(spark, cases), CollectedExports(staged), catalog)
     assert_rows(run_workflow(*inputs, folders), expected)
-    assert [path.name for path in Path(folders.root).iterdir()] == ["good"]
-    expected[1] = (1, "GOOD", "target_exists", None)
+    assert folders.table_names() == ["good"]
+    files = sorted(Path(folders.root).rglob("*"))
     assert_rows(run_workflow(*inputs, folders), expected)
-    assert folders.table("good").count() == 2
+    assert sorted(Path(folders.root).rglob("*")) == files
+
+
+def test_the_workflow_reads_folders_as_they_are_and_mends_half_filled_targets(
+    spark, tmp_path, destination, monkeypatch
+):
+    names = ["late", "foreign", "cut", "absent"]
+    catalog = catalog_frames(spark, **dict.fromkeys(names, COLUMNS))
+    folder = F.concat(F.lit(f"{tmp_path}/the "), "location", F.lit("/"))
+    catalog = CatalogFrames(catalog.tables.withColumn("location", folder), catalog.columns)
+
+    def land(name, file_name, text):
+        (tmp_path / f"the {name}").mkdir(exist_ok=True)
+        (tmp_path / f"the {name}" / file_name).write_text(text)
+
+    def run(status):
+        inputs = tasks_and_polls(spark, [(name, status, 1) for name in names])
+        return run_workflow(*inputs, ExportFolders(), catalog, destination).drop("task_id")
+
+    def append_one_row_and_die(target, rows):
+        target.append_batches(assign_batches(rows.limit(1)))
+        raise ConnectionError("the machine is gone")
+
+    land("late", "1.csv", "I,1,a,1\n")
+    assert_rows(run("running"), [(None, "waiting", None)] * 4)
+    land("late", "2.csv", 'I,2,"b\nc",2\r\n')
+    land("foreign", "1.csv", "I,1,a,1\n")
+    land("cut", "1.csv", 'I,1,a,1\nI,2,"made up to end too ear')
+    load(spark.range(3), destination.table("foreign"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(type(destination.table("late")), "append", append_one_row_and_die)
+        run("stopped")
+    assert destination.table("late").count() == 1
+    outcomes = [("loaded", 2), ("target_exists", None), ("unclosed_quote", None), ("no_data", None)]
+    assert_rows(run("stopped"), [(name, *outcome) for name, outcome in zip(names, outcomes)])
+    assert_rows(destination.table("late").read(), [(1, "a", 1), (2, "b\nc", 2)])
+    assert destination.table("foreign").count() == 3

@@ -1,20 +1,33 @@
 """Streams that arrive out of order and with repeats, and crash before they can save progress."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tableferry import CatalogEntry, load
+from tableferry import CatalogEntry, CollectedExports, load
 from tableferry.operators.changes import before_any_change
 from tableferry.operators.conform import DeclaredColumn, plan_columns
+from tableferry.plans.workflow import finish_tasks
+from tableferry.sources.folder_target import FolderTarget
 from tableferry.streaming import loads, monitors
 from tableferry.streaming.runner import drain, merge_into, replay
 from tableferry.streaming.workflow import launch_loads
 from tests import test_exports, test_reconcile
-from tests.helpers import LANDED, POLLS_SCHEMA, STAGED_SCHEMA, assert_rows, frame
+from tests.helpers import (
+    LANDED,
+    POLLS_SCHEMA,
+    STAGED_SCHEMA,
+    assert_rows,
+    catalog_frames,
+    frame,
+    staged_frame,
+    tasks_and_polls,
+)
 
 # An hour that daylight saving time skips in the session's zone.
 HOUR = datetime(2024, 3, 10, 2)
@@ -22,17 +35,17 @@ HOUR = datetime(2024, 3, 10, 2)
 
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
-    """Runs a job on each delivery in turn. The second merge is followed by a crash."""
+    """Runs a job on each delivery in turn. The second write is followed by a crash."""
 
-    def run(job, target, schema, deliveries):
-        merge, merges = target.merge, count(1)
+    def run(job, target, schema, deliveries, method="merge"):
+        write, writes = getattr(target, method), count(1)
 
-        def merge_then_crash(changes, key):
-            merge(changes, key)
-            if next(merges) == 2:
+        def write_then_crash(*arguments):
+            write(*arguments)
+            if next(writes) == 2:
                 raise ConnectionError("the machine is gone")
 
-        monkeypatch.setattr(target, "merge", merge_then_crash)
+        monkeypatch.setattr(target, method, write_then_crash)
         inbox, progress = str(tmp_path / "inbox"), str(tmp_path / "progress")
         for number, rows in enumerate(deliveries, start=1):
             frame(spark, schema, rows).write.mode("append").parquet(inbox)
@@ -67,9 +80,10 @@ def test_loading_records(destination, feed):
         lambda stream, target: loads.load_records(stream, entry, target),
         destination.table("t"),
         STAGED_SCHEMA,
-        [rows[:3], rows[3:], rows[:3]],
+        [rows[:3], rows[3:]],
+        method="append_once",
     )
-    assert_rows(result, [(0, 1), (3, 1), (4, None)])
+    assert_rows(result, [(1,), (1,), (None,)])
 
 
 def test_export_board(folders, feed):
@@ -142,7 +156,38 @@ def test_each_decided_task_is_launched_once(spark, folders, feed):
         deliveries,
     )
     assert launches == [[1], [2]]
-    assert_rows(board, [(1, "t", "ready", 0), (2, "t", "failed", 0)])
+    assert_rows(board, [(1, "t", "ready", 0, HOUR), (2, "t", "failed", 0, HOUR)])
+
+
+def test_a_crash_before_the_board_loses_no_outcome_and_failed_loads_are_retried(
+    spark, folders, tmp_path, monkeypatch
+):
+    exports = [("good", "stopped", 1), ("good", "stopped", 2), ("shaky", "stopped", 1)]
+    tasks, polls = tasks_and_polls(spark, exports)
+    files = {("good", "f"): ["I,1"], ("shaky", "f"): ["I,2"]}
+    staged = CollectedExports(staged_frame(spark, files))
+    catalog = catalog_frames(spark, good=[("n", "int")], shaky=[("n", "int")])
+    board, inbox, append = folders.table("board"), str(tmp_path / "inbox"), FolderTarget.append
+
+    def run():
+        finish = partial(finish_tasks, exports=staged, catalog=catalog, destination=folders)
+        stream = spark.readStream.schema(POLLS_SCHEMA).parquet(inbox)
+        drain(launch_loads(stream, tasks, finish, board), str(tmp_path / "progress"))
+        return board.read().select("task_id", "outcome", "loaded_rows")
+
+    def lose_the_shaky_rows(target, rows):
+        return append(target, rows.where(F.lit(target.name != "shaky")))
+
+    polls.write.parquet(inbox)
+    settled = [(0, "loaded", 1), (1, "target_exists", None)]
+    with monkeypatch.context() as outage:
+        outage.setattr(FolderTarget, "append", lose_the_shaky_rows)
+        with monkeypatch.context() as crash, pytest.raises(StreamingQueryException, match="gone"):
+            crash.setattr(board, "merge", Mock(side_effect=ConnectionError("the machine is gone")))
+            run()
+        assert_rows(run(), [*settled, (2, "load_failed", None)])
+    polls.write.mode("append").parquet(inbox)
+    assert_rows(run(), [*settled, (2, "loaded", 1)])
 
 
 @pytest.mark.parametrize("minutes", [[], [5, 5], [0, 1, 50, 99, None]])

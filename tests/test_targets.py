@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry import VerificationFailed, load
+from tableferry.operators.batching import Batches
 from tableferry.operators.changes import REMOVED
 from tableferry.plans.load import sample_rows
-from tests.helpers import assert_rows, frame, refused
+from tests.helpers import assert_rows, frame, plan_of, refused
 
 SCHEMA = "key bigint, text string"
 ROWS = [(1, "a"), (1, "a"), (2, ""), (3, None), (None, " no key\r\n"), (-(2**63), "x" * 40_000)]
@@ -122,6 +123,45 @@ def test_folder_batches_are_bounded_and_never_rewritten(spark, folders):
     assert all(path.read_bytes() == content for path, content in before.items())
 
 
+def test_a_failed_write_leaves_only_whole_batches(spark, folders, monkeypatch):
+    target, one_per_task = replace(folders, batch_rows=9_900).table("t"), Batches.one_per_task
+
+    def last_full_batch_fails(batches):
+        def write_then_fail(rows):
+            import time
+
+            for some in rows:
+                yield some
+                if 25_000 in some["id"].to_pylist():
+                    time.sleep(3)
+                    raise OSError("out of disk")
+
+        return one_per_task(batches).mapInArrow(write_then_fail, batches.rows.schema)
+
+    monkeypatch.setattr(Batches, "one_per_task", last_full_batch_fails)
+    with pytest.raises(Exception, match="out of disk"):
+        load(spark.range(30_000, numPartitions=1), target)
+    batches = target.read().groupBy(F.expr("id div 9900")).count()
+    assert_rows(batches, [(0, 9_900), (1, 9_900), (3, 300)])
+
+
+def test_a_delivery_is_appended_once(spark, destination):
+    target = destination.table("t")
+    load(spark.range(1), target)
+    for delivery in ("a-1", "a-2", "a-1"):
+        target.append_once(spark.range(12), delivery)
+    assert_rows(target.read(), zip([0, *range(12), *range(12)]))
+    assert destination.table_names() == ["t"] and "Exchange" not in plan_of(target.read())
+
+
+def test_each_range_of_a_sorted_folder_reads_its_own_files(spark, folders):
+    target = replace(folders, commit_per_batch=False).table("t")
+    load(spark.range(160, numPartitions=2), target)
+    ranges = target.read_in_ranges("id", 16)
+    assert plan_of(ranges).count("InMemoryFileIndex(1 paths)") == 16
+    assert_rows(ranges, zip(range(160)))
+
+
 def test_folder_refuses_rows_of_other_types(spark, folders):
     target = folders.table("t")
     load(spark.range(1), target)
