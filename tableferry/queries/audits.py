@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators import audits, key_ranges, keys, profiling, readiness, shifts
+from tableferry.operators.foreign_keys import KeyCandidates
 from tableferry.queries.inputs import POSTING_PLANS, read_staged, read_table, read_tables
 
 KEY_RANGES = 16
@@ -63,6 +64,13 @@ def find_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_rows(postings, "account_id", accounts, "account_id")
 
 
+def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifier columns with nine in ten of their values in another, which may be its key."""
+    candidates = KeyCandidates.staged(*read_staged(spark, data_dir))
+    accounts = read_table(spark, data_dir, "source_accounts")
+    return candidates.plus("source_accounts", accounts, "account_id").inclusions()
+
+
 def find_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with so many postings that they would overload one writer or key range."""
     return keys.hot_keys(read_table(spark, data_dir, "staged_postings"), "account_id")

@@ -138,3 +138,28 @@ FROM (
 WHERE reason IS NOT NULL
 GROUP BY ALL
 """
+
+DISCOVER_FOREIGN_KEYS = f"""
+WITH {CELLS},
+counted AS (
+    SELECT *, count(*) AS copies, count(*) OVER own AS different, sum(count(*)) OVER own AS filled
+    FROM (
+        SELECT table_name, ordinal, column_name, location, {as_integer("value")} AS id
+        FROM cells JOIN catalog_tables USING (table_name)
+        WHERE identifier AND load_type = 'bigint'
+        UNION ALL
+        SELECT 'source_accounts', 0, 'account_id', NULL, account_id FROM source_accounts
+    )
+    WHERE id IS NOT NULL
+    GROUP BY table_name, ordinal, column_name, location, id
+    WINDOW own AS (PARTITION BY table_name, ordinal, location)
+)
+SELECT c.table_name AS child_table, c.ordinal AS child_ordinal, c.column_name AS child_column,
+       p.table_name AS parent_table, p.ordinal AS parent_ordinal, p.column_name AS parent_column,
+       c.different AS child_values, p.different AS parent_values, count(*) AS shared_values,
+       (max(c.filled) - sum(c.copies))::BIGINT AS orphan_rows,
+       max(p.filled - p.different)::BIGINT AS parent_repeats
+FROM counted c JOIN counted p ON c.id = p.id AND c.location IS DISTINCT FROM p.location
+GROUP BY ALL
+HAVING 10 * count(*) >= 9 * c.different
+"""

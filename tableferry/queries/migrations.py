@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tableferry.operators.conform import DEFAULT_RULES, LOSSLESS_RULES, LoadRules, plan_columns
+from pyspark.sql import functions as F
+
+from tableferry.operators.cells import bind_records
+from tableferry.operators.conform import (
+    DEFAULT_RULES,
+    LOSSLESS_RULES,
+    LoadRules,
+    conform,
+    plan_columns,
+)
 from tableferry.plans import fleet, guarded, migrate, workflow
+from tableferry.plans.related import KeyedTable, migrate_related
+from tableferry.plans.subset import migrate_subset
 from tableferry.queries.inputs import (
+    POSTING_PLANS,
     new_destination,
     new_stage,
     new_target,
@@ -17,6 +29,7 @@ from tableferry.queries.inputs import (
     read_tables,
 )
 from tableferry.sources.database import SETTINGS_PREFIX, Database
+from tableferry.sources.exports import CollectedExports
 from tableferry.sources.record_stage import RecordStage, find_entry, records_of
 from tableferry.sources.target import Destination
 from tableferry.storage import runs_in_one_process, store
@@ -33,6 +46,14 @@ SOURCE_SCHEMA = (
     "nation",
     "region",
 )
+# The keys of the billing tables, and the references between them.
+ACCOUNTS = KeyedTable("source_accounts", "account_id")
+STAGED_DEPENDENTS = (
+    KeyedTable("invoices", "invoice_id", {"account_id": ACCOUNTS.name}),
+    KeyedTable("tickets", "ticket_id", {"account_id": ACCOUNTS.name}),
+    KeyedTable("payments", "payment_id", {"invoice_id": "invoices"}),
+)
+PILOT_REGION = "WB"
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +101,40 @@ def run_migration_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the table of every finished export task, and report how each task ended."""
     tasks, polls = read_tables(spark, data_dir, "export_tasks", "task_polls")
     staged, catalog = read_staged(spark, data_dir)
-    return workflow.run_workflow(tasks, polls, staged, catalog, new_destination(spark))
+    exports = CollectedExports(staged)
+    return workflow.run_workflow(tasks, polls, exports, catalog, new_destination(spark))
+
+
+def migrate_related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate accounts, invoices, tickets and payments with all keys intact; returns verdicts."""
+    sources = {ACCOUNTS.name: read_table(spark, data_dir, ACCOUNTS.name)}
+    tables, destination = [ACCOUNTS, *STAGED_DEPENDENTS], new_destination(spark)
+    return migrate_related(tables, sources, *read_staged(spark, data_dir), destination)
+
+
+def migrate_account_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the pilot region's accounts with all that they own or need; returns what moved."""
+    owner = {"account_id": ACCOUNTS.name}
+    devices = KeyedTable("source_devices", "device_id", owner)
+    postings = KeyedTable("staged_postings", "record_id", owner)
+    tables = [ACCOUNTS, devices, postings, *STAGED_DEPENDENTS]
+    sources = {table.name: read_table(spark, data_dir, table.name) for table in tables[:3]}
+    sources[postings.name] = conform(sources[postings.name], POSTING_PLANS, keep=["record_id"])
+    staged, catalog = read_staged(spark, data_dir)
+    for entry in (find_entry(catalog, table.name) for table in STAGED_DEPENDENTS):
+        text = bind_records(records_of(staged, entry), entry.column_names, F.col("record_id"))
+        sources[entry.name] = conform(text, plan_columns(entry.columns), keep=["record_id"])
+
+    chosen = F.col("region_id") == PILOT_REGION
+    targets = migrate_subset(tables, sources, chosen, "parent_id", new_destination(spark))
+    roles = {ACCOUNTS.name: F.when(chosen, "chosen").otherwise("ancestor")}
+
+    def moved(table: KeyedTable) -> DataFrame:
+        row_id = "record_id" if table in STAGED_DEPENDENTS else table.key
+        role = roles.get(table.name, F.lit("dependent"))
+        return targets[table.name].read().select(F.lit(table.name), row_id, role)
+
+    return reduce(DataFrame.union, map(moved, tables)).toDF("table_name", "row_id", "role")
 
 
 def migrate_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,3 +162,57 @@ MIGRATE_SOURCE_SCHEMA = " UNION ALL ".join(
     FROM {table}"""
     for table, texts in _TEXT_COLUMNS.items()
 )
+
+_KEYED_RECORDS = f"""{RECORDS},
+keyed_records AS (
+    SELECT table_name, record_id, fields, {as_integer("fields[2]")} AS key_value,
+           {as_integer("fields[3]")} AS reference,
+           row_number() OVER (
+               PARTITION BY table_name, key_value ORDER BY landed_at DESC, record_id DESC) AS age
+    FROM records JOIN catalog_tables USING (location)
+)"""
+
+
+def _verdicts(table: str, parent_keys: str) -> str:
+    return f"""
+    SELECT table_name, record_id, key_value,
+           CASE WHEN key_value IS NULL THEN 'no_key'
+                WHEN age > 1 THEN 'superseded'
+                WHEN fields[1] = 'D' THEN 'deleted'
+                WHEN fields[3] IS NULL OR reference IN ({parent_keys}) THEN 'loaded'
+                ELSE 'orphan' END AS verdict
+    FROM keyed_records WHERE table_name = '{table}'"""
+
+
+MIGRATE_RELATED_TABLES = f"""
+WITH {_KEYED_RECORDS},
+invoices AS ({_verdicts("invoices", "SELECT account_id FROM source_accounts")})
+FROM invoices
+UNION ALL {_verdicts("tickets", "SELECT account_id FROM source_accounts")}
+UNION ALL {_verdicts("payments", "SELECT key_value FROM invoices WHERE verdict = 'loaded'")}
+"""
+
+MIGRATE_ACCOUNT_SUBSET = f"""
+WITH RECURSIVE {_KEYED_RECORDS},
+chosen AS (SELECT account_id FROM source_accounts WHERE region_id = 'WB'),
+needed(account_id) AS (
+    FROM chosen UNION SELECT parent_id FROM needed JOIN source_accounts USING (account_id)
+),
+owned AS (
+    FROM keyed_records WHERE table_name IN ('invoices', 'tickets') AND reference IN (FROM chosen)
+)
+SELECT 'source_accounts' AS table_name, account_id AS row_id,
+       if(region_id = 'WB', 'chosen', 'ancestor') AS role
+FROM source_accounts JOIN needed USING (account_id)
+UNION ALL
+SELECT 'source_devices', device_id, 'dependent' FROM source_devices JOIN chosen USING (account_id)
+UNION ALL
+SELECT 'staged_postings', record_id, 'dependent' FROM staged_postings
+WHERE {as_integer("account_id")} IN (FROM chosen)
+UNION ALL
+SELECT table_name, record_id, 'dependent' FROM owned
+UNION ALL
+SELECT table_name, record_id, 'dependent' FROM keyed_records
+WHERE table_name = 'payments'
+  AND reference IN (SELECT key_value FROM owned WHERE table_name = 'invoices')
+"""
