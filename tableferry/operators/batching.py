@@ -43,10 +43,11 @@ def whole_division(number: Column, divisor: int) -> Column:
 
 @dataclass(frozen=True)
 class Batches:
-    """Rows with a ``BATCH`` column whose values lie in ``numbers``."""
+    """Rows with a ``BATCH`` column whose values lie in ``numbers``, maybe ``placed`` by it."""
 
     rows: DataFrame
     numbers: range
+    placed: bool = False
 
     @classmethod
     def within(cls, rows: DataFrame, numbers: range) -> Batches:
@@ -55,6 +56,8 @@ class Batches:
 
     def one_per_task(self) -> DataFrame:
         """The rows with each batch in a partition of its own, which a writer commits as one."""
+        if self.placed:
+            return self.rows
         partition = (F.col(BATCH) - self.numbers.start).cast("int")
         return self.rows.repartitionById(len(self.numbers), partition)
 
@@ -87,8 +90,8 @@ def assign_batches(rows: DataFrame, batch_rows: int = BATCH_ROWS) -> Batches:
     seen = Observation()
     serial = _store_with_serials(rows.observe(seen, F.count("*").alias("rows")))
     if seen.get["rows"] < batch_rows:
-        only_batch = F.lit(0).cast("bigint")
-        return Batches(serial.drop(_SERIAL, _PARTITION).withColumn(BATCH, only_batch), range(1))
+        only_batch = serial.drop(_SERIAL, _PARTITION).withColumn(BATCH, F.lit(0).cast("bigint"))
+        return Batches(only_batch.coalesce(1), range(1), placed=True)
     sizes = dict(serial.groupBy(_PARTITION).count().collect())
     partitions = range(max(sizes, default=0) + 1)
     *starts, total = accumulate((sizes.get(partition, 0) for partition in partitions), initial=0)
