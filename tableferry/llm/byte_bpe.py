@@ -45,7 +45,8 @@ class BytePairCodec:
     """The encoder and decoder of one vocabulary, in which a token's id is its merge rank.
 
     The automaton works on text, so bytes are held as the Latin-1 characters of the same numbers.
-    Its tables are built on first use, once per Python worker.
+    Its tables are built on first use, once per Python worker. The split pattern knows the letters
+    and digits of the installed ``regex`` package, whose Unicode may be newer than tiktoken's.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):

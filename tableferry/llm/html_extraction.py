@@ -9,6 +9,7 @@ no task sees all pages of a host.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -141,16 +142,22 @@ def _main_text(outline: Outline, template: set[int]) -> str:
         one for one in elements if one.looks_like_furniture and not page.is_wrapper(one, core)
     )
     page.delete(filter(page.is_link_list, elements))
+    return page.text_of(*_article_of(page))
 
-    title = page.title()
+
+def _article_of(page: _Remainder) -> list[Element]:
+    """The marked article, or else what joins the title to the container with the most text.
+
+    Unmarked reader comments stay outside, since each has a small container of its own.
+    """
+    title, article, body = page.title(), page.largest_article(), page.fullest_container()
     if not title:
-        return page.text_of(page.largest_article() or page.whole)
-    if article := page.largest_article(around=title):
-        return page.text_of(article)
-    if (article := page.largest_article()) and page.holds_most(article):
-        return page.text_of(*[title] * (title.start < article.start), article)
-    around_title = (one for one in elements if _holds(one, title))
-    return page.text_of(next(filter(page.holds_most, around_title), page.whole))
+        return [article or (body if page.holds_most(body) else page.whole)]
+    if titled := page.largest_article(around=title):
+        return [titled]
+    if article and page.holds_most(article):
+        return [title, article] if title.start < article.start else [article]
+    return [page.smallest_around(title, body)]
 
 
 class _Remainder:
@@ -158,7 +165,7 @@ class _Remainder:
 
     def __init__(self, outline: Outline):
         self._outline, self._kept = outline, [True] * len(outline.blocks)
-        self.whole = Element("", 0, len(outline.blocks))
+        self.whole = outline.whole
 
     def delete(self, elements: Iterator[Element]) -> None:
         edges = [0] * (len(self._kept) + 1)
@@ -191,6 +198,16 @@ class _Remainder:
         fitting = (one for one in articles if around is None or _holds(one, around))
         return max(fitting, key=self.chars, default=None)
 
+    def fullest_container(self) -> Element:
+        own_chars, outline = Counter(), self._outline
+        for container, block, kept in zip(outline.containers, outline.blocks, self._kept):
+            own_chars[container] += len(block) * kept
+        return max(own_chars, key=own_chars.get, default=self.whole)
+
+    def smallest_around(self, *inner: Element) -> Element:
+        around = (one for one in self._outline.elements if all(_holds(one, part) for part in inner))
+        return next((one for one in around if self.blocks(one) > 1), self.whole)
+
     def is_wrapper(self, element: Element, core: Element | None) -> bool:
         if element.holds_comments:
             return False

@@ -19,6 +19,8 @@ _BLOCKS = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
+# The blocks that lay a page out, as opposed to those that structure one text.
+_CONTAINERS = frozenset("article aside center div footer form header main nav td".split())
 # The open elements that a start tag closes, innermost first.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -52,6 +54,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" describe an element's content or state.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# No code point has eight digits, and Python refuses to convert thousands of them.
+_NUMBERED_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -75,19 +79,22 @@ class Outline:
     """The ``blocks`` of text of a page in order, and the ``elements`` around them, inner first.
 
     A subtree's hash covers its block structure and its text, but no attributes and inline markup,
-    so a menu stays the same whichever of its links is highlighted.
+    so a menu stays the same whichever of its links is highlighted. For each block there are its
+    ``link_chars``, and in ``containers`` the innermost element of the layout that holds it.
     """
 
     def __init__(self, markup: str):
         self.blocks: list[str] = []
         self.link_chars: list[int] = []
+        self.containers: list[Element] = []
         self.elements: list[Element] = []
-        self._open, self._open_tags = [Element("", 0)], Counter()
+        self.whole = Element("", 0)
+        self._open, self._open_containers, self._open_tags = [self.whole], [self.whole], Counter()
         self._text, self._linked, self._in_link = [], 0, False
         self._skipped_tag, self._skipped_depth, self._skipped_in = "", 0, None
         for text, closing, tag, attributes in _tokens(markup):
             if text and not self._skipped_depth:
-                self._text.append(html.unescape(text))
+                self._text.append(_decoded(text))
                 self._linked += self._in_link * len(self._text[-1].strip())
             if tag in ("br", "hr"):
                 self._end_block()
@@ -98,6 +105,7 @@ class Outline:
         self._end_block()
         while len(self._open) > 1:
             self._close_innermost()
+        self.whole.stop = len(self.blocks)
 
     def _on_block_tag(self, tag: str, closing: bool, attributes: str) -> None:
         self._end_block()
@@ -110,6 +118,8 @@ class Outline:
                 self._close_innermost()
         self._open.append(_classified(tag, attributes, self._open[-1], len(self.blocks)))
         self._open_tags[tag] += 1
+        if tag in _CONTAINERS:
+            self._open_containers.append(self._open[-1])
 
     def _on_inline_tag(self, tag: str, closing: bool, attributes: str) -> None:
         """Follow links, and skip the text of inline furniture without ending the block."""
@@ -129,6 +139,7 @@ class Outline:
         if self._text and (text := " ".join("".join(self._text).split())):
             self.blocks.append(text)
             self.link_chars.append(min(self._linked, len(text)))
+            self.containers.append(self._open_containers[-1])
             self._open[-1].parts.append(text)
         self._text, self._linked = [], 0
 
@@ -136,6 +147,8 @@ class Outline:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         element.stop = len(self.blocks)
+        if element.tag in _CONTAINERS:
+            self._open_containers.pop()
         if element is self._skipped_in:
             self._skipped_depth = 0
         if element.parts:
@@ -160,6 +173,10 @@ def _tokens(markup: str) -> Iterator[tuple[str, bool, str, str]]:
     yield markup[position:], False, "", ""
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_NUMBERED_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _classified(tag: str, attributes: str, parent: Element, start: int) -> Element:
     element = Element(tag, start, is_furniture=tag in _FURNITURE_TAGS, is_article=tag == "article")
     words = {tag}

@@ -124,7 +124,11 @@ class _Index:
         return lookup(documents, of_sets, "set_digest", "left")
 
     def links(self, candidates: DataFrame) -> DataFrame:
-        """The pairs of ``child`` and ``parent`` that are similar enough, with their similarity."""
+        """The pairs of ``child`` and ``parent`` that are similar enough, with their similarity.
+
+        The pairs of a hot set are divided by fragment, and further by Spark's handling of skewed
+        joins, which applies since no later step depends on how either join is partitioned.
+        """
         fragments = F.explode(F.sequence(F.lit(0), F.lit(self._fragments - 1)))
         sides = self._scratch.pin(candidates.distinct()).frame.withColumn("fragment", fragments)
         for end in ("child", "parent"):

@@ -10,6 +10,7 @@ SINGLE_PAGES = {
     "<html><head><title>T</title></head><body> </body>": "",
     "plain  text < 3 &amp more": "plain text < 3 & more",
     "<p>a&nbsp;&lt;b&gt;\n &#233;&#x1F600; <b>bo</b>ld": "a <b> é😀 bold",
+    f"&#{'9' * 5000};&#{'0' * 5000}65;&#xD800;": "\ufffdA\ufffd",
     "<p><b>first<br><p>next<p>cut <a href='x": "first\nnext\ncut",
     '<p title="a > b">one<script>x="</p><p>no"</script><!-- <p>no -->two<style>p{}': "onetwo",
     "<ul><li>1<li>2<ul><li>inner</ul><li>3</ul><table><tr><td>a<td>b": "1\n2\ninner\n3\na\nb",
@@ -27,6 +28,9 @@ SINGLE_PAGES = {
     f"<p>Short<div id=comments><article>{BODY}</article></div>": "Short",
     f"<h1>Title</h1><p>Date<article><p>{BODY}<p>End</article>": f"Title\n{BODY}\nEnd",
     f"<div><h1>Title</h1><p>{BODY}</div><article>Teaser</article>": f"Title\n{BODY}",
+    f"<div><h1>Title</h1><p>{BODY}</div>" + f"<div><p>Al<p>{BODY[:99]}</div>" * 9: f"Title\n{BODY}",
+    f"<div><div><h1>Title</h1><p>Lead</div><div><p>{BODY}</div></div>": f"Title\nLead\n{BODY}",
+    f"<section><h1>Title</h1><p>{BODY}</section><section>End</section>": f"Title\n{BODY}\nEnd",
     "<pre>x <span class=comment># why</span></pre><video><p>No video</p></video>": "x # why",
     "<div>" * 20_000 + "deep" + "</b></p>" * 20_000: "deep",
     "<p>word" * 100_000 + "<a b='" * 20_000: "\n".join(["word"] * 100_000),
