@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import cached_property
 from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tableferry.operators.joins import lookup
 from tableferry.session import small_frame
 from tableferry.sources.large_files import BlockReader
-from tableferry.storage import Pinned, SmallFiles, pin
+from tableferry.storage import SmallFiles, pin
 
 # Up to this many locations are passed to the scan as a filter, so that it can skip the others.
 _FEW_LOCATIONS = 100
@@ -37,6 +36,7 @@ class CollectedExports:
 
     def __init__(self, staged: DataFrame):
         self._staged = staged
+        self._locations = pin(staged.select("location").distinct())
 
     def fetch(self, tables: DataFrame) -> Fetched:
         present = lookup(tables.select("location"), self._locations, "location", "semi")
@@ -45,10 +45,6 @@ class CollectedExports:
             return Fetched(self._staged)
         return Fetched(self._staged.where(F.col("location").isin(locations)) if locations else None)
 
-    @cached_property
-    def _locations(self) -> Pinned:
-        return pin(self._staged.select("location").distinct())
-
 
 class ExportFolders:
     """The CSV files in the tables' own folders, as they are at each call.
