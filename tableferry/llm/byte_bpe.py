@@ -2,7 +2,7 @@
 
 A sequence of tokens is the result of byte-pair merging exactly if every two neighbours are what
 merging gives for their own bytes. So there is no need to replay the merges over a text. An
-Aho-Corasick automaton finds the longest token at each position; the encoder takes it if it is
+automaton of the vocabulary finds the longest token at a position; the encoder takes it if it is
 compatible with the token before, and otherwise tries a shorter one or steps back. No position is
 entered twice, so the time is linear even for one word of a million bytes.
 
@@ -15,6 +15,7 @@ import base64
 import math
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from struct import pack as pack_integers
 from weakref import WeakMethod
@@ -37,7 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bounds the vocabulary that is broadcast. Public ones have a few hundred thousand tokens at most.
 _MOST_TOKENS = 2**21
 _MEMO_ENTRIES = 340_000
-_LONGEST_MEMOISED_PIECE = 32
+_LONGEST_MEMOISED_PIECE = 128
 _PORTION_BYTES = 2**20
 
 
@@ -55,6 +56,7 @@ class BytePairCodec:
         if max(ranks.values()) >= _MOST_TOKENS:
             raise ValueError(f"token ids must be below {_MOST_TOKENS}")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        self._longest_token = max(map(len, ranks))
         self._pattern = regex.compile(split_pattern)
 
     @classmethod
@@ -65,7 +67,8 @@ class BytePairCodec:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._ids_of_piece.__getitem__, self._pattern.findall(text)))
+        pieces = self._pattern.findall(text, concurrent=False)
+        return b"".join(map(self._ids_of_piece.__getitem__, pieces))
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The bytes that each value of packed ids stands for."""
@@ -82,42 +85,63 @@ class BytePairCodec:
         return pack_integers(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
 
     def _backtrack(self, piece: str) -> list[str]:
-        longest = [""] * (len(piece) + 1)
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
-        compatible, shorter = self._compatible, self._shorter
-        tokens, dead_ends, start, token = [""], set(), 0, longest[0]
+        compatible, token_within = self._compatible, self._token_within
+        matched, reach = self._automaton.longest_prefix, self._longest_token
+        tokens, dead_ends, start, token = [""], set(), 0, None
         while start < len(piece):
+            if token is None:
+                token = token_within[piece[start : start + matched(piece[start : start + reach])]]
             stop = start + len(token)
             if stop not in dead_ends and compatible[tokens[-1], token]:
                 tokens.append(token)
-                start, token = stop, longest[stop]
+                start, token = stop, None
             elif len(token) > 1:
-                token = shorter[token]
+                token = token_within[token[:-1]]
             else:
                 dead_ends.add(start)
                 token = tokens.pop()
                 start -= len(token)
         return tokens[1:]
 
-    def _merges_into(self, pair: tuple[str, str]) -> bool:
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives those two tokens.
 
-        At the start of a piece the first is empty, which rules out tokens that no merge reaches.
+        It does if the merge across their border is never the next one. At the start of a piece the
+        first token is empty, which only rules out tokens that no merging reaches.
         """
-        rank_of, parts = self._ranks.get, list("".join(pair))
-        ranks = [rank_of(left + right, math.inf) for left, right in zip(parts, parts[1:])]
-        while (lowest := min(ranks, default=math.inf)) < math.inf:
+        if not (self._history[pair[1]] and pair[0]):
+            return bool(self._history[pair[1]])
+        lefts, rights = iter(self._history[pair[0]]), iter(self._history[pair[1]])
+        (left_rank, _, before), (right_rank, after, _) = next(lefts), next(rights)
+        while True:
+            across = self._ranks.get(before + after, math.inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right_rank, after, _ = next(rights)
+            elif left_rank < math.inf:
+                left_rank, _, before = next(lefts)
+            else:
+                return True
+
+    def _replay_merges(self, token: str) -> list[tuple[float, str, str]]:
+        """Each state on the way to a token: the next merge's rank, the first part and the last.
+
+        There are none if merging the token's bytes does not lead to it.
+        """
+        parts, states = list(token), []
+        while len(parts) > 1:
+            ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+            if (lowest := min(ranks)) == math.inf:
+                return []
+            states.append((lowest, parts[0], parts[-1]))
             at = ranks.index(lowest)
             parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            for left in range(max(at - 1, 0), min(at + 1, len(ranks))):
-                ranks[left] = rank_of(parts[left] + parts[left + 1], math.inf)
-        return parts == list(filter(None, pair))
+        return [*states, (math.inf, token, token)]
 
-    def _longest_token_before_end(self, token: str) -> str:
-        prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
-        return next(prefix for prefix in prefixes if prefix in self._ranks)
+    def _longest_token_starting(self, match: str) -> str:
+        prefixes = (self._automaton.get(match[:size], None) for size in range(len(match), 0, -1))
+        return next(filter(None, prefixes))
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -129,11 +153,15 @@ class BytePairCodec:
 
     @cached_property
     def _compatible(self) -> _Memo:
-        return _Memo(self._merges_into)
+        return _Memo(self._stay_apart)
+
+    @cached_property
+    def _history(self) -> _Memo:
+        return _Memo(self._replay_merges)
 
     @cached_property
-    def _shorter(self) -> _Memo:
-        return _Memo(self._longest_token_before_end)
+    def _token_within(self) -> _Memo:
+        return _Memo(self._longest_token_starting)
 
     @cached_property
     def _ids_of_piece(self) -> _Memo:
