@@ -18,10 +18,11 @@ from tableferry.operators.cells import bind_records
 from tableferry.operators.conform import plan_columns
 from tableferry.operators.joins import lookup
 from tableferry.plans.load import LOADED, load
+from tableferry.session import run_concurrently
 from tableferry.sources.catalogs import CatalogEntry
 from tableferry.sources.record_stage import find_entry, records_of
 from tableferry.sources.target import Destination, Target
-from tableferry.storage import Pinned, pin
+from tableferry.storage import Pinned, pin, store
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,17 @@ class KeyedTable:
     references: Mapping[str, str] = field(default_factory=dict)
 
 
-def parents_first(tables: Sequence[KeyedTable]) -> list[KeyedTable]:
-    """The tables in an order for loading. A cycle or an unlisted parent is an error."""
-    by_name = {table.name: table for table in tables}
-    parents = {table.name: table.references.values() for table in tables}
-    order = list(TopologicalSorter(parents).static_order())
-    if unlisted := [name for name in order if name not in by_name]:
-        raise ValueError(f"references lead to tables that are not listed: {unlisted}")
-    return [by_name[name] for name in order]
+def parents_first(tables: Sequence[KeyedTable]) -> list[list[KeyedTable]]:
+    """The tables in waves that can load side by side. A cycle or an unlisted parent is an error."""
+    by_name, waves = {table.name: table for table in tables}, []
+    order = TopologicalSorter({table.name: table.references.values() for table in tables})
+    order.prepare()
+    while ready := order.get_ready():
+        if unlisted := [name for name in ready if name not in by_name]:
+            raise ValueError(f"references lead to tables that are not listed: {unlisted}")
+        waves.append([by_name[name] for name in ready])
+        order.done(*ready)
+    return waves
 
 
 def migrate_related(
@@ -58,20 +62,22 @@ def migrate_related(
     ``orphan``, if a reference is unreadable or not in the parent's target. Keys are compared after
     conversion, and checked on the targets as read back.
     """
-    ordered = parents_first(tables)
+    spark, waves = staged.sparkSession, parents_first(tables)
     entries = {one.name: find_entry(catalog, one.name) for one in tables if one.name not in sources}
+    if not entries:
+        raise ValueError("at least one of the tables must be a staged one")
     quarantines = {name: destination.table(f"{name}_quarantine") for name in entries}
     targets = {table.name: destination.table(table.name) for table in tables}
     for target in [*targets.values(), *quarantines.values()]:
         target.require_absent()
 
     keys, verdicts = {}, []
-    for table in ordered:
+
+    def migrate(table: KeyedTable) -> tuple[str, Pinned]:
         target = targets[table.name]
         if entry := entries.get(table.name):
             records = records_of(staged, entry)
-            judged = pin(_judge(records, entry, table, keys)).frame
-            passed = F.col("verdict") == LOADED
+            judged, passed = store(_judge(records, entry, table, keys)), F.col("verdict") == LOADED
             loaded = load(judged.where(passed).select("row.*"), target)
             set_aside = load(judged.where(~passed).drop("row"), quarantines[table.name])
             stored = loaded.target_rows + set_aside.target_rows
@@ -80,7 +86,10 @@ def migrate_related(
             verdicts.append(judged.select(name, "record_id", "key_value", "verdict"))
         else:
             load(sources[table.name], target)
-        keys[table.name] = _verified_keys(target, table, keys)
+        return table.name, _verified_keys(target, table, keys)
+
+    for wave in waves:
+        keys.update(run_concurrently(spark, migrate, wave, destination.tables_at_once))
     return reduce(DataFrame.union, verdicts)
 
 

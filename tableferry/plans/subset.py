@@ -12,6 +12,7 @@ from tableferry.operators.dependencies import with_ancestors
 from tableferry.operators.joins import lookup
 from tableferry.plans.load import load
 from tableferry.plans.related import KeyedTable, parents_first
+from tableferry.session import run_concurrently
 from tableferry.sources.target import Destination, Target
 from tableferry.storage import Pinned, pin
 
@@ -30,8 +31,8 @@ def migrate_subset(
     Every other target gets the rows that lead to a chosen row; an ancestor brings none along.
     Finally, each reference that resolves in the source must resolve in the targets as read back.
     """
-    root, *dependents = parents_first(tables)
-    if any(len(table.references) != 1 for table in dependents):
+    (root, *_), *waves = parents_first(tables)
+    if any(len(table.references) != 1 for table in tables if table is not root):
         raise ValueError("every table but the root needs exactly one reference")
     targets = {table.name: destination.table(table.name) for table in tables}
     for target in targets.values():
@@ -42,12 +43,16 @@ def migrate_subset(
     needed = with_ancestors(rows, root.key, parent_column, wanted[root.name])
     load(_among(rows, root.key, needed), targets[root.name])
     _verify_reference(targets[root.name], parent_column, root, targets, sources)
-    for table in dependents:
-        ((column, parent),) = table.references.items()
-        if parent not in wanted:
-            wanted[parent] = pin(_values(targets[parent].read(), by_name[parent].key))
-        load(_among(sources[table.name], column, wanted[parent]), targets[table.name])
-        _verify_reference(targets[table.name], column, by_name[parent], targets, sources)
+
+    def migrate(table: KeyedTable) -> None:
+        ((column, parent),), target = table.references.items(), targets[table.name]
+        load(_among(sources[table.name], column, wanted[parent]), target)
+        _verify_reference(target, column, by_name[parent], targets, sources)
+        if any(table.name in other.references.values() for other in tables):
+            wanted[table.name] = pin(_values(target.read(), table.key))
+
+    for wave in waves:
+        list(run_concurrently(rows.sparkSession, migrate, wave, destination.tables_at_once))
     return targets
 
 
