@@ -38,7 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bounds the vocabulary that is broadcast. Public ones have a few hundred thousand tokens at most.
 _MOST_TOKENS = 2**21
 _MEMO_ENTRIES = 340_000
-_LONGEST_MEMOISED_PIECE = 128
+_LONGEST_MEMOISED_PIECE = 32
 _PORTION_BYTES = 2**20
 
 
@@ -59,6 +59,10 @@ class BytePairCodec:
         self._longest_token = max(map(len, ranks))
         self._pattern = regex.compile(split_pattern)
 
+    def __getstate__(self) -> dict:
+        """Only the vocabulary travels to the tasks, not the tables built from it."""
+        return {name: vars(self)[name] for name in ("_ranks", "_longest_token", "_pattern")}
+
     @classmethod
     def from_rank_file(cls, path: str | Path, split_pattern: str = SPLIT_PATTERN) -> BytePairCodec:
         """Read a ``.tiktoken`` file: per line a token in Base64, and its rank."""
@@ -165,7 +169,7 @@ class BytePairCodec:
 
     @cached_property
     def _ids_of_piece(self) -> _Memo:
-        return _Memo(self._encode_piece)
+        return _Memo(self._encode_piece, _LONGEST_MEMOISED_PIECE)
 
     @cached_property
     def _bytes_by_id(self) -> pa.Array:
@@ -221,13 +225,13 @@ class _Memo(dict):
     It holds the method weakly, so that a worker frees a codec as soon as its job is over.
     """
 
-    def __init__(self, method: Callable):
-        self._method = WeakMethod(method)
+    def __init__(self, method: Callable, longest_key: float = math.inf):
+        self._method, self._longest_key = WeakMethod(method), longest_key
 
     def __missing__(self, key):
         value = self._method()(key)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        if len(key) <= _LONGEST_MEMOISED_PIECE:
+        if len(key) <= self._longest_key:
             self[key] = value
         return value

@@ -1,5 +1,6 @@
 import base64
 import os
+import pickle
 import random
 import struct
 from pathlib import Path
@@ -80,6 +81,11 @@ def test_null_ids_give_no_bytes_and_unknown_ones_an_error(spark):
         detokenize(frame(spark, "token_ids binary", [(packed([9999]),)]), codec).collect()
 
 
+def test_a_codec_that_has_been_used_can_still_be_sent_to_tasks():
+    codec = BytePairCodec(BYTES)
+    assert codec.encode("abc") == pickle.loads(pickle.dumps(codec)).encode("abc")
+
+
 def test_a_vocabulary_that_lacks_a_byte_is_refused():
     with pytest.raises(ValueError, match="256 bytes"):
         BytePairCodec({b"a": 0})
