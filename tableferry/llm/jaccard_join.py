@@ -4,7 +4,8 @@ The global order of all shingles is cut into fragments of equal weight, which cu
 segments. The overlap of a pair is counted in each fragment separately and summed, so no shingle is
 stored twice and a set that many others are compared with is spread over many tasks.
 
-Pairs are proposed by the prefix and position filters, which lose no link (Xiao et al., 2008).
+Pairs are proposed by the prefix, position and bitmap filters, which lose no link (Xiao et al.,
+2008; Sandes, Teodoro and Melo, 2020).
 Equal sets are joined once. To group near copies, sets are first compared only with the most central
 set that shares a prefix shingle; after that, only pairs from different groups are left to compare.
 A million near copies thus cost about a million comparisons, not their square.
@@ -29,7 +30,8 @@ from tableferry.storage import Pinned, Scratch
 
 # Centres are tried again while more than so many pairs per prefix entry are left to compare.
 _PAIRS_PER_ENTRY = 8
-_ENTRY = ("shingle", "node", "size", "reach")
+_ENTRY = ("shingle", "node", "size", "reach", "bitmap")
+_BITMAP_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,8 @@ class JaccardJoin:
         with Scratch(docs.sparkSession) as scratch:
             index = _Index(self, docs, scratch)
             apart = index.prefixes.frame.withColumn("leader", F.col("node"))
-            links = scratch.result(index.links(_all_pairs(_open_entries(apart, scratch), scratch)))
+            candidates = _all_pairs(_open_entries(apart, scratch), self.min_percent, scratch)
+            links = scratch.result(index.links(candidates))
             nodes = scratch.pin(index.sets.frame.select("set_digest", "node"))
             members = scratch.result(index.members(nodes))
         return (
@@ -104,7 +107,7 @@ class _Index:
     """The distinct sets that could have a link, each as a ``node``, cut up in two ways."""
 
     def __init__(self, join: JaccardJoin, docs: DataFrame, scratch: Scratch):
-        self._percent, self._scratch = join.min_percent, scratch
+        self.percent, self._scratch = join.min_percent, scratch
         self._documents = shingle_sets(
             docs, join.shingle_words, join.min_percent, join.block_bytes, scratch
         ).frame
@@ -138,7 +141,7 @@ class _Index:
         return (
             sides.groupBy("child", "parent", "sizes")
             .agg(F.sum(F.size(F.array_intersect("of_child", "of_parent"))).alias("overlap"))
-            .where(100 * overlap >= self._percent * union)
+            .where(100 * overlap >= self.percent * union)
             .select("child", "parent", (overlap / union).alias("similarity"))
         )
 
@@ -162,9 +165,9 @@ class _Index:
         the same sets only the first is kept, since the others propose no further pair.
         """
         shared, size = F.size("shingles"), F.col("size")
-        length = (shared - F.ceil(self._percent * size / 100) + 1).cast("int")
+        length = (shared - F.ceil(self.percent * size / 100) + 1).cast("int")
         rest = F.col("shared").cast("bigint") - F.col("position")
-        reach = F.floor(rest * (100 + self._percent) / self._percent) - size
+        reach = F.floor(rest * (100 + self.percent) / self.percent) - size
         entries = self._scratch.pin(
             self.sets.frame.select(
                 "node",
@@ -182,7 +185,23 @@ class _Index:
             .agg(F.min("shingle").alias("shingle"))
         )
         telling = self._scratch.pin(telling.select("shingle"))
-        return self._scratch.pin(lookup(entries, telling, "shingle", "semi"))
+        entries = self._scratch.pin(lookup(entries, telling, "shingle", "semi")).frame
+        bitmaps = self._scratch.pin(self.sets.frame.select("node", _bitmap().alias("bitmap")))
+        return self._scratch.pin(lookup(entries, bitmaps, "node"))
+
+
+def _bitmap() -> Column:
+    """The number of ``shingles``, and words in which each of them flips one bit.
+
+    Two sets differ in at least as many shingles as their words differ in bits.
+    """
+
+    def word(number: int) -> Column:
+        own = f"filter(shingles, rank -> shiftright(rank, 6) % {_BITMAP_WORDS} = {number})"
+        return F.expr(f"aggregate({own}, 0L, (bits, rank) -> bits ^ shiftleft(1L, int(rank & 63)))")
+
+    words = (word(number).alias(f"word{number}") for number in range(_BITMAP_WORDS))
+    return F.struct(F.size("shingles").cast("bigint").alias("shared"), *words)
 
 
 def _group_sets(index: _Index, scratch: Scratch) -> Pinned:
@@ -198,13 +217,13 @@ def _group_sets(index: _Index, scratch: Scratch) -> Pinned:
 
     entries = _open_entries(index.prefixes.frame.withColumn("leader", F.col("node")), scratch)
     while entries.rows:
-        before, groups = groups, merge(_pairs_with_centres(entries))
+        before, groups = groups, merge(_pairs_with_centres(entries, index.percent))
         if groups is before:
             break
         entries = _open_entries(lookup(entries.frame.select(*_ENTRY), groups, "node"), scratch)
         if (entries.metrics["pairs"] or 0) <= _PAIRS_PER_ENTRY * entries.rows:
             break
-    return merge(_all_pairs(entries, scratch)) if entries.rows else groups
+    return merge(_all_pairs(entries, index.percent, scratch)) if entries.rows else groups
 
 
 def _open_entries(entries: DataFrame, scratch: Scratch) -> Pinned:
@@ -217,7 +236,7 @@ def _open_entries(entries: DataFrame, scratch: Scratch) -> Pinned:
     lists = scratch.pin(
         entries.groupBy("shingle")
         .agg(
-            F.max(F.struct(room, "node", "size", "reach", "leader")).alias("centre"),
+            F.max(F.struct(room, "node", "size", "reach", "leader", "bitmap")).alias("centre"),
             (F.min("leader") != F.max("leader")).alias("divided"),
             F.min("size").alias("smallest"),
             F.max("reach").alias("farthest"),
@@ -236,21 +255,26 @@ def _is_outsider() -> Column:
     return F.col("leader") != F.col("centre.leader")
 
 
-def _pairs_with_centres(entries: Pinned) -> DataFrame:
-    return _fitting(entries.frame.where(_is_outsider()), F.col("centre"))
+def _pairs_with_centres(entries: Pinned, percent: int) -> DataFrame:
+    return _fitting(entries.frame.where(_is_outsider()), F.col("centre"), percent)
 
 
-def _all_pairs(entries: Pinned, scratch: Scratch) -> DataFrame:
+def _all_pairs(entries: Pinned, percent: int, scratch: Scratch) -> DataFrame:
     """All pairs from different groups. In each, a set lies outside the group of the centre."""
-    other = F.struct("node", "size", "reach", "leader").alias("other")
+    other = F.struct("node", "size", "reach", "leader", "bitmap").alias("other")
     outsiders = scratch.pin(entries.frame.where(_is_outsider()).select("shingle", other))
     once = ~_is_outsider() | (F.col("leader") < F.col("other.leader"))
     met = join_many_to_many(entries.frame, outsiders, "shingle")
-    return _fitting(met.where(once), F.col("other"))
+    return _fitting(met.where(once), F.col("other"), percent)
 
 
-def _fitting(entries: DataFrame, other: Column) -> DataFrame:
+def _fitting(entries: DataFrame, other: Column, percent: int) -> DataFrame:
     fits = (other["size"] <= F.col("reach")) & (F.col("size") <= other["reach"])
+    mine, theirs = F.col("bitmap"), other["bitmap"]
+    words = (f"word{number}" for number in range(_BITMAP_WORDS))
+    different = sum(F.bit_count(mine[word].bitwiseXOR(theirs[word])) for word in words)
+    most = F.shiftright(mine["shared"] + theirs["shared"] - different, 1)
+    fits &= 100 * most >= percent * (F.col("size") + other["size"] - most)
     return entries.where(fits).select(
         F.least("node", other["node"]).alias("child"),
         F.greatest("node", other["node"]).alias("parent"),
