@@ -50,13 +50,13 @@ def lookup(
     return _join(rows, copies.hint(strategy), keys, how, null_safe)
 
 
-def join_many_to_many(left: DataFrame, right: Pinned, on: str) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: Pinned, *keys: str) -> DataFrame:
     """An inner ``lookup`` for two sides that may both have hot keys."""
     if fits_broadcast(right):
-        return lookup(left, right, on)
-    right_rows, left = _spread_hot_keys(right.frame, left, [on], _SECOND_SALT)
-    left, right_rows = _spread_hot_keys(left, right_rows, [on], _SALT)
-    return _join(left, right_rows.hint("merge"), [on], "inner", null_safe=False)
+        return lookup(left, right, keys)
+    right_rows, left = _spread_hot_keys(right.frame, left, keys, _SECOND_SALT)
+    left, right_rows = _spread_hot_keys(left, right_rows, keys, _SALT)
+    return _join(left, right_rows.hint("merge"), keys, "inner", null_safe=False)
 
 
 def fits_broadcast(table: Pinned) -> bool:
@@ -71,7 +71,7 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def _spread_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str], salt: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Salt the rows of hot buckets, if there are any, and copy the table's rows to every salt.
 
@@ -106,7 +106,7 @@ def _scatter(schema: T.StructType) -> Column:
 
 
 def _join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
     salts = [salt for salt in (_SALT, _SECOND_SALT) if salt in left.columns]
     twins = {key: f"_join_key_{index}" for index, key in enumerate([*keys, *salts])}
