@@ -6,9 +6,11 @@ stored twice and a set that many others are compared with is spread over many ta
 
 Pairs are proposed by the prefix, position and bitmap filters, which lose no link (Xiao et al.,
 2008; Sandes, Teodoro and Melo, 2020).
-Equal sets are joined once. To group near copies, sets are first compared only with the most central
-set that shares a prefix shingle; after that, only pairs from different groups are left to compare.
-A million near copies thus cost about a million comparisons, not their square.
+
+Equal sets are joined once. To group near copies, sets are first compared only with a few centres
+that share a prefix shingle. After that a set is held against the bounds of each other group, and
+meets the members only of groups that it could link to. A million near copies thus cost about a
+million comparisons, not their square, even beside a million excerpts of the same text.
 
 Shingles are compared by fingerprints of 58 bits or more.
 """
@@ -16,6 +18,7 @@ Shingles are compared by fingerprints of 58 bits or more.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +31,12 @@ from tableferry.operators.dependencies.groups import connected_groups
 from tableferry.operators.joins import join_many_to_many, lookup
 from tableferry.storage import Pinned, Scratch
 
-# Centres are tried again while more than so many pairs per prefix entry are left to compare.
+# New centres are drawn while more than so many pairs per prefix entry are left to compare, and the
+# last draw left less than this share of the meetings between a set and another group.
 _PAIRS_PER_ENTRY = 8
-_ENTRY = ("shingle", "node", "size", "reach", "bitmap")
-_BITMAP_WORDS = 4
+_SHARE_LEFT = 0.75
+_SET = ("node", "size", "reach", "bitmap")
+_WORDS = ("word0", "word1", "word2", "word3")
 
 
 @dataclass(frozen=True)
@@ -197,10 +202,10 @@ def _bitmap() -> Column:
     """
 
     def word(number: int) -> Column:
-        own = f"filter(shingles, rank -> shiftright(rank, 6) % {_BITMAP_WORDS} = {number})"
+        own = f"filter(shingles, rank -> shiftright(rank, 6) % {len(_WORDS)} = {number})"
         return F.expr(f"aggregate({own}, 0L, (bits, rank) -> bits ^ shiftleft(1L, int(rank & 63)))")
 
-    words = (word(number).alias(f"word{number}") for number in range(_BITMAP_WORDS))
+    words = (word(number).alias(name) for number, name in enumerate(_WORDS))
     return F.struct(F.size("shingles").cast("bigint").alias("shared"), *words)
 
 
@@ -216,66 +221,127 @@ def _group_sets(index: _Index, scratch: Scratch) -> Pinned:
         return connected_groups(groups.frame, scratch.pin(links.frame.union(known)))
 
     entries = _open_entries(index.prefixes.frame.withColumn("leader", F.col("node")), scratch)
-    while entries.rows:
-        before, groups = groups, merge(_pairs_with_centres(entries, index.percent))
-        if groups is before:
+    for draw in count(1):
+        if not entries.rows:
             break
-        entries = _open_entries(lookup(entries.frame.select(*_ENTRY), groups, "node"), scratch)
-        if (entries.metrics["pairs"] or 0) <= _PAIRS_PER_ENTRY * entries.rows:
+        before, groups = entries, merge(_pairs_with_centres(entries, index.percent))
+        regrouped = lookup(entries.frame.select("shingle", *_SET), groups, "node")
+        entries = _open_entries(regrouped, scratch, draw)
+        scratch.discard(before)
+        stalled = entries.metrics["meetings"] >= _SHARE_LEFT * before.metrics["meetings"]
+        if entries.metrics["pairs"] <= _PAIRS_PER_ENTRY * entries.rows or (stalled and draw > 1):
             break
     return merge(_all_pairs(entries, index.percent, scratch)) if entries.rows else groups
 
 
-def _open_entries(entries: DataFrame, scratch: Scratch) -> Pinned:
-    """The prefix entries that may yet link two groups, each with the ``centre`` of its shingle.
+def _open_entries(entries: DataFrame, scratch: Scratch, draw: int = 0) -> Pinned:
+    """The prefix entries that may yet link two groups, each with the ``centres`` of its shingle.
 
-    The centre is the set with the most room for differences. The metric ``pairs`` bounds how many
-    pairs ``_all_pairs`` would look at.
+    The metric ``pairs`` bounds how many pairs of sets ``_all_pairs`` would look at, and
+    ``meetings`` estimates how many pairs of a set and a group.
     """
-    room = (F.col("reach") - F.col("size")).alias("room")
     lists = scratch.pin(
         entries.groupBy("shingle")
         .agg(
-            F.max(F.struct(room, "node", "size", "reach", "leader", "bitmap")).alias("centre"),
+            _centres(draw).alias("centres"),
             (F.min("leader") != F.max("leader")).alias("divided"),
             F.min("size").alias("smallest"),
             F.max("reach").alias("farthest"),
             F.count("*").alias("sets"),
+            F.count_if(F.col("node") == F.col("leader")).alias("leaders"),
         )
         .where("divided")
     )
     may_fit = (F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("farthest"))
+
+    def met_by_outsiders(column: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(_is_outsider(), F.col(column).cast("double"))))
+
     return scratch.pin(
         lookup(entries, lists, "shingle").where(may_fit).drop("divided", "smallest", "farthest"),
-        pairs=F.sum(F.when(_is_outsider(), F.col("sets"))),
+        pairs=met_by_outsiders("sets"),
+        meetings=met_by_outsiders("leaders"),
     )
 
 
+def _centres(draw: int) -> Column:
+    """Picks the sets that all others with the same prefix shingle are compared with.
+
+    At first that is the one with the most room for differences. Later draws take a random set,
+    which favours the largest group, and a random group, which favours sets that are still apart.
+    """
+    room = (F.col("reach") - F.col("size")).alias("room")
+    candidate = F.struct(room, *_SET, "leader")
+    if not draw:
+        return F.array(F.max(candidate))
+    lots = (F.xxhash64(F.lit(draw), "shingle", by).alias("lot") for by in ("node", "leader"))
+    return F.array(*(F.max(F.struct(lot, candidate.alias("set")))["set"] for lot in lots))
+
+
+def _main_group() -> Column:
+    return F.col("centres")[0]["leader"]
+
+
 def _is_outsider() -> Column:
-    return F.col("leader") != F.col("centre.leader")
+    return F.col("leader") != _main_group()
 
 
 def _pairs_with_centres(entries: Pinned, percent: int) -> DataFrame:
-    return _fitting(entries.frame.where(_is_outsider()), F.col("centre"), percent)
+    met = entries.frame.select(*_SET, "leader", F.explode("centres").alias("other"))
+    return _fitting(met.where(F.col("leader") != F.col("other.leader")), percent)
 
 
 def _all_pairs(entries: Pinned, percent: int, scratch: Scratch) -> DataFrame:
-    """All pairs from different groups. In each, a set lies outside the group of the centre."""
-    other = F.struct("node", "size", "reach", "leader", "bitmap").alias("other")
-    outsiders = scratch.pin(entries.frame.where(_is_outsider()).select("shingle", other))
-    once = ~_is_outsider() | (F.col("leader") < F.col("other.leader"))
-    met = join_many_to_many(entries.frame, outsiders, "shingle")
-    return _fitting(met.where(once), F.col("other"), percent)
-
-
-def _fitting(entries: DataFrame, other: Column, percent: int) -> DataFrame:
-    fits = (other["size"] <= F.col("reach")) & (F.col("size") <= other["reach"])
-    mine, theirs = F.col("bitmap"), other["bitmap"]
-    words = (f"word{number}" for number in range(_BITMAP_WORDS))
-    different = sum(F.bit_count(mine[word].bitwiseXOR(theirs[word])) for word in words)
+    """All pairs from different groups that pass the filters.
+
+    In each, a set lies outside the shingle's main group. It meets every other group as one row of
+    bounds, so neither its own group nor one that is out of reach costs it a step per member.
+    """
+    bounds = F.struct(
+        "leader",
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.max("bitmap.shared").alias("shared"),
+        *(F.bit_and(F.col("bitmap")[word]).alias(f"all_{word}") for word in _WORDS),
+        *(F.bit_or(F.col("bitmap")[word]).alias(f"any_{word}") for word in _WORDS),
+    )
+    groups = entries.frame.groupBy("shingle", "leader").agg(bounds.alias("group")).drop("leader")
+    group = F.col("group")
+    once = (group["leader"] == _main_group()) | (group["leader"] > F.col("leader"))
+    guests = scratch.pin(
+        join_many_to_many(entries.frame.where(_is_outsider()), scratch.pin(groups), "shingle")
+        .where(once & _may_link(_closest_within(group), percent))
+        .select("shingle", "group.leader", F.struct(*_SET).alias("other"))
+    )
+    hosts = entries.frame.select("shingle", "leader", *_SET)
+    return _fitting(join_many_to_many(hosts, guests, "shingle", "leader"), percent)
+
+
+def _closest_within(bounds: Column) -> Column:
+    """An imagined set that passes the filters with the row's set if any member of a group does."""
+    words = (
+        F.col("bitmap")[word]
+        .bitwiseAND(bounds[f"any_{word}"])
+        .bitwiseOR(bounds[f"all_{word}"])
+        .alias(word)
+        for word in _WORDS
+    )
+    shared, size, reach = (bounds[name].alias(name) for name in ("shared", "size", "reach"))
+    return F.struct(size, reach, F.struct(shared, *words).alias("bitmap"))
+
+
+def _may_link(other: Column, percent: int) -> Column:
+    """The position and bitmap filters."""
+    size, mine, theirs = F.col("size"), F.col("bitmap"), other["bitmap"]
+    different = sum(F.bit_count(mine[word].bitwiseXOR(theirs[word])) for word in _WORDS)
     most = F.shiftright(mine["shared"] + theirs["shared"] - different, 1)
-    fits &= 100 * most >= percent * (F.col("size") + other["size"] - most)
-    return entries.where(fits).select(
+    in_reach = (other["size"] <= F.col("reach")) & (size <= other["reach"])
+    return in_reach & (100 * most >= percent * (size + other["size"] - most))
+
+
+def _fitting(met: DataFrame, percent: int) -> DataFrame:
+    other = F.col("other")
+    return met.where(_may_link(other, percent)).select(
         F.least("node", other["node"]).alias("child"),
         F.greatest("node", other["node"]).alias("parent"),
         (F.col("size") + other["size"]).alias("sizes"),

@@ -61,20 +61,37 @@ def test_very_long_texts_are_compared_whole(spark):
     assert_matches_brute_force(spark, rows)
 
 
-def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, links = [], jaccard_join._Index.links
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs had their overlaps counted, step by step."""
+    counts, links = [], jaccard_join._Index.links
 
     def counted(index, candidates):
-        compared.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return links(index, candidates)
 
     monkeypatch.setattr(jaccard_join._Index, "links", counted)
+    return counts
+
+
+def test_near_copies_are_not_compared_pair_by_pair(spark, compared):
     rows = [(n, edited(prose("original", 200), n, n % 4)) for n in range(1500)]
     grouped = JaccardJoin().group(documents(spark, rows))
     assert_rows(grouped.select("component_id").distinct(), [(0,)])
     assert sum(compared) < 5 * len(rows)
 
 
+def test_near_copies_of_excerpts_are_not_compared_pair_by_pair(spark, compared):
+    words, copies = prose("original", 300).split(), 600
+    excerpts = [" ".join(words[:length]) for length in (300, 160, 90)]
+    rows = [(n, edited(excerpts[n // copies], n, 1)) for n in range(3 * copies)]
+    # With the endings so common, the rarest shingles of the longer texts lie in the shortest.
+    rows += [(3 * copies + n, " ".join(words[86:])) for n in range(4200)]
+    sizes = JaccardJoin().group(documents(spark, rows)).groupBy("component_id").count()
+    assert_rows(sizes, [(0, copies), (copies, copies), (2 * copies, copies), (3 * copies, 4200)])
+    assert sum(compared) < 30 * 3 * copies
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     rows, join = word_sets(2, 80), JaccardJoin(1, 60)
     links, members = join.pairs(documents(spark, rows))
