@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import fits_broadcast
+from tableferry.operators.joins import fits_broadcast, lookup
 from tableferry.storage import Pinned
 
 # The key of a row. It is never null, and tells apart different texts that share a ``doc_id``.
@@ -17,6 +17,11 @@ KEY_SCHEMA = "id bigint, digest bigint"
 LAST_ID = 2**63 - 1
 
 _USUAL_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# A Bloom filter of keys is broadcast as at most 2 ** 20 words of 64 bits, one row each. With 4
+# keys to a word it clears 99 in 100 other documents, and with 16 still five in six.
+_KEYS_PER_FILTER_WORD = 4
+_MOST_FILTER_WORDS = 2**20
+_MOST_FILTER_KEYS = 16 * _MOST_FILTER_WORDS
 
 
 def whole_text() -> Column:
@@ -63,14 +68,29 @@ def with_findings(
     return rows.join(table, key, "left").withColumns(results(F.col(found))).drop(*key, found)
 
 
-def without_documents(docs: DataFrame, unwanted: Pinned, once: bool = False) -> DataFrame:
-    """The documents whose ``KEY`` is not in ``unwanted``; with ``once``, one row for each key."""
+def without_documents(docs: DataFrame, unwanted: Pinned) -> DataFrame:
+    """The documents whose ``KEY`` is not in ``unwanted``.
+
+    If the keys are too many to broadcast, a Bloom filter of them clears most documents where they
+    are read, and only the others are shuffled to be checked exactly. All texts are shuffled only
+    if the keys would also overfill the largest filter.
+    """
+    if fits_broadcast(unwanted) or unwanted.rows > _MOST_FILTER_KEYS:
+        rows, key = _with_key(docs)
+        return rows.join(_hinted(unwanted).select(*KEY).toDF(*key), key, "anti").drop(*key)
+    cleared, suspects = _split_by_filter(docs, unwanted)
+    # An outer join, because Spark would move an anti join in front of the filter.
+    stays = unused_name(docs, "stays")
+    checked = with_findings(suspects, unwanted, lambda found: {stays: found.isNull()})
+    return cleared.union(checked.where(stays).drop(stays))
+
+
+def one_row_each(docs: DataFrame, wanted: Pinned) -> DataFrame:
+    """The documents whose ``KEY`` is in ``wanted``, each once however often its row repeats."""
     (rows, key), copy = _with_key(docs), unused_name(docs, "copy")
-    rows = rows.join(_hinted(unwanted).select(*KEY).toDF(*key), key, "anti")
-    if once:
-        number = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
-        rows = rows.withColumn(copy, number).where(F.col(copy) == 1)
-    return rows.drop(*key, copy)
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    rows = lookup(rows, wanted.renamed(**dict(zip(KEY, key))), key, "semi")
+    return rows.withColumn(copy, number).where(F.col(copy) == 1).drop(*key, copy)
 
 
 def keeping_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -82,6 +102,25 @@ def keeping_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) ->
     return work(docs.toDF(*names)).select(*names).toDF(*docs.columns)
 
 
+def _split_by_filter(docs: DataFrame, listed: Pinned) -> tuple[DataFrame, DataFrame]:
+    """The documents that are certainly not ``listed``, and those that may be."""
+    words = min(listed.rows // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+
+    def word_of(digest: str) -> Column:
+        return F.pmod(F.shiftright(digest, 18), F.lit(words))
+
+    def bits_of(digest: str) -> Column:
+        bits = (f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+        return F.expr(" | ".join(bits))
+
+    (rows, key), word, bits = _with_key(docs), unused_name(docs, "word"), unused_name(docs, "bits")
+    table = listed.frame.groupBy(word_of("digest")).agg(F.bit_or(bits_of("digest")))
+    rows = rows.withColumn(word, word_of(key[1]))
+    rows = rows.join(F.broadcast(table.toDF(word, bits)), word, "left")
+    suspect = F.equal_null(F.col(bits).bitwiseAND(bits_of(key[1])), bits_of(key[1]))
+    return rows.where(~suspect).drop(*key, word, bits), rows.where(suspect).drop(*key, word, bits)
+
+
 def _hinted(table: Pinned) -> DataFrame:
     return table.frame.hint("broadcast" if fits_broadcast(table) else "merge")
 

@@ -24,12 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.planning import constant
-from tableferry.llm.documents import KEY, LAST_ID, with_findings, without_documents
+from tableferry.llm.documents import KEY, LAST_ID, one_row_each, with_findings, without_documents
 from tableferry.llm.shingle_sets import shingle_sets
 from tableferry.llm.tally import BLOCK_BYTES
 from tableferry.operators.dependencies.groups import connected_groups
 from tableferry.operators.joins import join_many_to_many, lookup
-from tableferry.storage import Pinned, Scratch
+from tableferry.storage import Pinned, Scratch, pin
 
 # New centres are drawn while more than so many pairs per prefix entry are left to compare, and the
 # last draw left less than this share of the meetings between a set and another group.
@@ -74,8 +74,13 @@ class JaccardJoin:
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each group, once even if its row is repeated."""
-        later = self._components(docs).part(F.col("first") != F.struct(*KEY), *KEY)
-        return without_documents(docs, later, once=True)
+        is_first, is_repeated = F.col("first") == F.struct(*KEY), F.col("copies") > 1
+        found = self._components(docs).frame.where(~is_first | is_repeated)
+        set_aside = pin(found.select(*KEY, is_first.alias("stays")), stay=F.count_if("stays"))
+        kept = without_documents(docs, set_aside)
+        if not set_aside.metrics["stay"]:
+            return kept
+        return kept.union(one_row_each(docs, set_aside.part(F.col("stays"), *KEY)))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between two different sets, and the documents with their ``set_id``.
@@ -97,7 +102,7 @@ class JaccardJoin:
         )
 
     def _components(self, docs: DataFrame) -> Pinned:
-        """Per document, the ``size`` of its set and the key of the ``first`` in its group."""
+        """Per key: the ``copies`` of its row, its set's ``size``, and its group's ``first`` key."""
         with Scratch(docs.sparkSession) as scratch:
             index = _Index(self, docs, scratch)
             sets = index.sets.frame.select("set_digest", "node", "first")
@@ -105,7 +110,7 @@ class JaccardJoin:
             firsts = scratch.pin(sets.groupBy("leader").agg(F.min("first").alias("first")))
             grouped = scratch.pin(lookup(sets.select("set_digest", "leader"), firsts, "leader"))
             first = F.coalesce("first", F.struct(*KEY)).alias("first")
-            return scratch.result(index.members(grouped).select(*KEY, "size", first))
+            return scratch.result(index.members(grouped).select(*KEY, "copies", "size", first))
 
 
 class _Index:
@@ -128,7 +133,8 @@ class _Index:
 
     def members(self, of_sets: Pinned) -> DataFrame:
         """Each document's key and ``size``, with its row of a table that has a ``set_digest``."""
-        documents = self._documents.select(*KEY, "size", "set_digest").distinct()
+        copies = F.count("*").alias("copies")
+        documents = self._documents.groupBy(*KEY, "size", "set_digest").agg(copies)
         return lookup(documents, of_sets, "set_digest", "left")
 
     def links(self, candidates: DataFrame) -> DataFrame:
