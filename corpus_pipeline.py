@@ -3,6 +3,9 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given. Odd rows are treated as the
 operators in ``tableferry.llm`` treat them, and no documents give no documents.
+
+The stages that run Python lower the session's Arrow batch size. It stays so after they return,
+since their results are computed only when they are written.
 """
 
 from __future__ import annotations
@@ -18,9 +21,18 @@ from tableferry.llm.jaccard_join import JaccardJoin
 from tableferry.llm.language_id import LanguageProfiles
 from tableferry.llm.line_dedup import remove_boilerplate_lines
 from tableferry.llm.queries import multilingual_codec
+from tableferry.llm.tally import BLOCK_BYTES
 from tableferry.queries.inputs import read_table
 from tableferry.storage import Scratch
 
+# A little less than a block, so that a batch is still one block with the row that fills it.
+_ARROW_BATCH_BYTES = BLOCK_BYTES * 15 // 16
+
+
+def _use_small_arrow_batches(spark: SparkSession) -> None:
+    """Each task holds several copies of a batch outside the heap, and idle workers keep theirs."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no labelled language more than chance would have it.
@@ -28,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     These include null texts and those without a letter; without any label, all documents go. A
     null ``lang`` is filled in with the prediction.
     """
+    _use_small_arrow_batches(spark)
     profiles = LanguageProfiles.train(docs)
     return keeping_columns(
         docs,
@@ -57,6 +70,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once. Documents without words resemble nothing, and stay.
     """
+    _use_small_arrow_batches(spark)
     return JaccardJoin().keep_one_per_group(docs)
 
 
@@ -73,6 +87,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     The ids are decoded again on the spot, and ``round_trip_ok`` says whether that gave the text.
     """
+    _use_small_arrow_batches(spark)
     restored = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     encoded = tokenize(docs, multilingual_codec(), round_trip=True)
     return encoded.withColumn("round_trip_ok", restored).drop("text", "decoded")
