@@ -27,6 +27,8 @@ from tableferry.storage import Scratch
 
 # A little less than a block, so that a batch is still one block with the row that fills it.
 _ARROW_BATCH_BYTES = BLOCK_BYTES * 15 // 16
+# The tokenizer shares its executor with the idle Python workers of the stages before it.
+_MEMO_ENTRIES = 85_000
 
 
 def _use_small_arrow_batches(spark: SparkSession) -> None:
@@ -89,7 +91,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     _use_small_arrow_batches(spark)
     restored = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    encoded = tokenize(docs, multilingual_codec(), round_trip=True)
+    encoded = tokenize(docs, multilingual_codec(memo_entries=_MEMO_ENTRIES), round_trip=True)
     return encoded.withColumn("round_trip_ok", restored).drop("text", "decoded")
 
 

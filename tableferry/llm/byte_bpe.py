@@ -37,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Bounds the vocabulary that is broadcast. Public ones have a few hundred thousand tokens at most.
 _MOST_TOKENS = 2**21
-_MEMO_ENTRIES = 340_000
+MEMO_ENTRIES = 340_000
 _LONGEST_MEMOISED_PIECE = 32
 _PORTION_BYTES = 2**20
 
@@ -48,9 +48,15 @@ class BytePairCodec:
     The automaton works on text, so bytes are held as the Latin-1 characters of the same numbers.
     Its tables are built on first use, once per Python worker. The split pattern knows the letters
     and digits of the installed ``regex`` package, whose Unicode may be newer than tiktoken's.
+    Fewer ``memo_entries`` save a worker memory and cost it time; the ids are the same.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self,
+        ranks: Mapping[bytes, int],
+        split_pattern: str = SPLIT_PATTERN,
+        memo_entries: int = MEMO_ENTRIES,
+    ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         if max(ranks.values()) >= _MOST_TOKENS:
@@ -58,16 +64,21 @@ class BytePairCodec:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._longest_token = max(map(len, ranks))
         self._pattern = regex.compile(split_pattern)
+        self._memo_entries = memo_entries
 
     def __getstate__(self) -> dict:
         """Only the vocabulary travels to the tasks, not the tables built from it."""
-        return {name: vars(self)[name] for name in ("_ranks", "_longest_token", "_pattern")}
+        names = ("_ranks", "_longest_token", "_pattern", "_memo_entries")
+        return {name: vars(self)[name] for name in names}
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, split_pattern: str = SPLIT_PATTERN) -> BytePairCodec:
+    def from_rank_file(
+        cls, path: str | Path, split_pattern: str = SPLIT_PATTERN, memo_entries: int = MEMO_ENTRIES
+    ) -> BytePairCodec:
         """Read a ``.tiktoken`` file: per line a token in Base64, and its rank."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, split_pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls(ranks, split_pattern, memo_entries)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -157,19 +168,19 @@ class BytePairCodec:
 
     @cached_property
     def _compatible(self) -> _Memo:
-        return _Memo(self._stay_apart)
+        return _Memo(self._stay_apart, self._memo_entries)
 
     @cached_property
     def _history(self) -> _Memo:
-        return _Memo(self._replay_merges)
+        return _Memo(self._replay_merges, self._memo_entries)
 
     @cached_property
     def _token_within(self) -> _Memo:
-        return _Memo(self._longest_token_starting)
+        return _Memo(self._longest_token_starting, self._memo_entries)
 
     @cached_property
     def _ids_of_piece(self) -> _Memo:
-        return _Memo(self._encode_piece, _LONGEST_MEMOISED_PIECE)
+        return _Memo(self._encode_piece, self._memo_entries, _LONGEST_MEMOISED_PIECE)
 
     @cached_property
     def _bytes_by_id(self) -> pa.Array:
@@ -225,12 +236,12 @@ class _Memo(dict):
     It holds the method weakly, so that a worker frees a codec as soon as its job is over.
     """
 
-    def __init__(self, method: Callable, longest_key: float = math.inf):
-        self._method, self._longest_key = WeakMethod(method), longest_key
+    def __init__(self, method: Callable, entries: int, longest_key: float = math.inf):
+        self._method, self._entries, self._longest_key = WeakMethod(method), entries, longest_key
 
     def __missing__(self, key):
         value = self._method()(key)
-        if len(self) >= _MEMO_ENTRIES:
+        if len(self) >= self._entries:
             self.clear()
         if len(key) <= self._longest_key:
             self[key] = value

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm.byte_bpe import BytePairCodec, tokenize
+from tableferry.llm.byte_bpe import MEMO_ENTRIES, BytePairCodec, tokenize
 from tableferry.llm.decontamination import Decontaminator
 from tableferry.llm.documents import whole_text
 from tableferry.llm.expressions import WHITE_SPACE
@@ -39,10 +39,12 @@ URL_RULES = (
 )
 
 
-def multilingual_codec(folder: str | None = None) -> BytePairCodec:
+def multilingual_codec(
+    folder: str | None = None, memo_entries: int = MEMO_ENTRIES
+) -> BytePairCodec:
     """The multilingual vocabulary in ``folder``, by default the one named by TOKENIZER_DIR."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    return BytePairCodec.from_rank_file(Path(folder, VOCABULARY_FILE))
+    return BytePairCodec.from_rank_file(Path(folder, VOCABULARY_FILE), memo_entries=memo_entries)
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
